@@ -1,5 +1,6 @@
 """Expressions over one or several columns of any type."""
 
+import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -30,6 +31,11 @@ def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ~as_column(left).eqNullSafe(as_column(right))
 
 
+def clamped(value: Column, lowest: float, highest: float = math.inf) -> Column:
+    """``value`` held within a range; null counts as its lower end."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def portable_hash(text: Column) -> Column:
     """The first eight hexadecimal digits of the MD5 as an unsigned number, which any database can compute."""
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")

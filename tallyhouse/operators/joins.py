@@ -51,10 +51,10 @@ def fetch_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     and if they are small enough to broadcast the stored table is not shuffled at all.
     """
     key_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
-    lowest, highest, size = batch.agg(F.min(key), F.max(key), F.sum(key_bytes)).first()
+    *bounds, size = batch.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.sum(key_bytes)).first()
     if size is None:
         return stored.limit(0)
-    in_range = stored.where(F.col(key).between(lowest, highest))
+    in_range = stored.where(F.col(key).between(*(F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds)))
     if size > MAX_BROADCAST_KEY_BYTES:
         return where_key_in(in_range, batch, key)
     return in_range.join(F.broadcast(batch.select(key)), key, "left_semi").select(*stored.columns)

@@ -9,9 +9,11 @@ from tallyhouse.operators.ordered import OrderedGroups, running_count
 def with_next_keys(members: DataFrame, existing: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
     """Number new members in natural-key order, continuing after the greatest key in ``existing``.
 
-    The keys have no gaps and do not depend on partitioning or retries. ``members`` is read several times,
-    so cache it if it is costly. One writer per key space is assumed.
+    The keys have no gaps and do not depend on partitioning or retries. A null natural key gets none.
+    ``members`` is read several times, so cache it if it is costly. One writer per key space is assumed.
     """
     greatest = existing.agg(F.coalesce(F.max(surrogate_key), F.lit(0))).scalar()
-    numbered = OrderedGroups(members, [], [natural_key]).annotate(members, _number=running_count())
-    return numbered.withColumn(surrogate_key, greatest + F.col("_number")).drop("_number")
+    grouped = members.withColumn("_is_keyed", F.col(natural_key).isNotNull())
+    numbered = OrderedGroups(grouped, ["_is_keyed"], [natural_key]).annotate(grouped, _number=running_count())
+    key = F.when(F.col("_is_keyed"), greatest + F.col("_number"))
+    return numbered.select(*members.columns, key.alias(surrogate_key))

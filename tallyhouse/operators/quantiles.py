@@ -27,9 +27,14 @@ def percentile_of(value: str, percent: int) -> Column:
     return F.min(F.when(100 * F.col("at_or_below") >= percent * F.col("group_size"), F.col(value)))
 
 
-def lower_medians(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each key's ``group_size`` and middle value, the lower of the two if the size is even."""
-    distribution = value_distribution(rows, key, value)
-    return distribution.groupBy(*key).agg(
-        percentile_of(value, 50).alias(name), F.sum("frequency").alias("group_size")
+def lower_medians(rows: DataFrame, key: Sequence[str], value: str, row_id: str) -> DataFrame:
+    """Each key's ``group_size`` and ``median``: its middle value, the lower of the two if the size is even.
+
+    This ranks the rows themselves, which is cheaper than a distribution when few values repeat.
+    ``row_id`` breaks ties, so that even a group of equal values is split between tasks.
+    """
+    ranked = OrderedGroups(rows, key, [value, row_id]).annotate(
+        rows.select(*key, value, row_id), rank=running_count(), group_size=group_sum(F.lit(1))
     )
+    middle = ranked.where(F.col("rank") == F.ceil(F.col("group_size") / 2))
+    return middle.select(*key, F.col(value).alias("median"), "group_size")

@@ -40,16 +40,14 @@ def hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
 def slice_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column | None:
     """An expression that numbers contiguous slices of each hot key and is null for other keys.
 
-    Returns None if no key is hot. Without a key the whole input is one group, and is always sliced.
+    Returns None if no key is hot.
     """
-    position = F.struct(*key, *order)
-    if not key:
-        return _range_number(rows, position, rows.count())
     key_hash = F.xxhash64(*key)
     hot = hot_keys(rows, key_hash)
     if not hot:
         return None
     is_hot = key_hash.isin(*hot)
+    position = F.struct(key_hash.alias("key_hash"), *order)
     return F.when(is_hot, _range_number(rows.where(is_hot), position, sum(hot.values())))
 
 

@@ -35,12 +35,14 @@ def double_entries(postings: DataFrame, within_seconds: int = 600) -> DataFrame:
 def unusual_amounts(postings: DataFrame, min_group_size: int = 20, deviations: int = 10) -> DataFrame:
     """Postings many median absolute deviations away from the median of their account and type."""
     key = [ACCOUNT, "transaction_type"]
-    amounts = materialized(POSTINGS.latest(postings).dropna(subset=key).select(POSTING_ID, *key, "amount"), "amounts")
-    usual = lower_medians(amounts, key, "amount", "usual_amount").where(F.col("group_size") >= min_group_size)
-    deviation = F.abs(F.col("amount") - F.col("usual_amount"))
-    compared = materialized(
-        lookup(amounts, usual.drop("group_size"), *key, how="inner").withColumn("deviation", deviation), "deviations"
-    )
-    spread = lower_medians(compared, key, "deviation", "usual_deviation").where(F.col("usual_deviation") > 0)
-    unusual = lookup(compared, spread, *key, how="inner").where(F.col("deviation") > deviations * F.col("usual_deviation"))
-    return unusual.select(POSTING_ID, *key, "amount", "usual_amount", as_total("usual_deviation").alias("usual_deviation"))
+    current = POSTINGS.latest(postings).dropna(subset=key)
+    amounts = materialized(current.select(POSTING_ID, *key, "amount"), "amounts")
+
+    centres = lower_medians(amounts, key, "amount", POSTING_ID).where(F.col("group_size") >= min_group_size)
+    centred = lookup(amounts, centres.select(*key, F.col("median").alias("usual_amount")), *key, how="inner")
+    distance = F.abs(F.col("amount") - F.col("usual_amount"))
+    distances = materialized(centred.withColumn("distance", distance), "distances")
+
+    spreads = lower_medians(distances, key, "distance", POSTING_ID).where(F.col("median") > 0)
+    unusual = lookup(distances, spreads, *key, how="inner").where(F.col("distance") > deviations * F.col("median"))
+    return unusual.select(POSTING_ID, *key, "amount", "usual_amount", as_total("median").alias("usual_deviation"))

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import clamped
 from tallyhouse.functions.money import as_total, share, total
 from tallyhouse.functions.times import month_of, months_from
 from tallyhouse.operators.joins import lookup
@@ -62,8 +63,7 @@ def forecast_turnover(monthly: DataFrame, first_month: date, months: int = 3) ->
     a_year_ago = activity.select(F.add_months("month", _YEAR).alias("month"), F.col("activity").alias("a_year_ago"))
     comparable = activity.where(F.col("month") >= month(-_YEAR)).join(a_year_ago, "month")
     growth = F.coalesce(comparable.agg(F.median(share("activity", "a_year_ago"))).scalar(), F.lit(1.0))
-    slowest, fastest = map(F.lit, GROWTH_RANGE)
-    expected_activity = F.coalesce(F.col("a_year_ago") * F.least(F.greatest(growth, slowest), fastest), "usual_activity")
+    expected_activity = F.coalesce(F.col("a_year_ago") * clamped(growth, *GROWTH_RANGE), "usual_activity")
     return (
         levels.withColumn("month", F.explode(months_from(month(0), month(months - 1))))
         .join(a_year_ago, "month", "left")

@@ -48,8 +48,9 @@ _SHORTEST_FUZZY_NAME = 5
 
 def match_words(text: str, ignored: list[str]) -> Column:
     """The words of a text in one canonical Latin spelling, without the ``ignored`` ones."""
-    spelled = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    spelled = F.translate(F.regexp_replace(spelled, rf"(?<![^ ])(?:{'|'.join(ignored)})(?![^ ])", ""), _CYRILLIC, _LATIN)
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    telling_words = F.regexp_replace(words, f"(?<![^ ])(?:{'|'.join(ignored)})(?![^ ])", "")
+    spelled = F.translate(telling_words, _CYRILLIC, _LATIN)
     for variant, canonical in _RESPELLINGS.items():
         spelled = F.replace(spelled, F.lit(variant), F.lit(canonical))
     return F.split(F.trim(F.regexp_replace(spelled, r"(\p{L})(?=\1)", "")), " +")
@@ -81,8 +82,8 @@ def suggest_matches(organizations: DataFrame) -> DataFrame:
     oldest = members.groupBy(*block).agg(F.min("member").alias("match"), F.max("member.master_id").alias("newest"))
     mixed = oldest.where(F.col("newest") != F.col("match.master_id"))
     score = F.create_map(*(F.lit(item) for pair in SCORES.items() for item in pair))[F.col("evidence")]
-    suggestions = lookup(members, mixed, *block, how="inner").where(F.col("member.master_id") != F.col("match.master_id"))
-    described = suggestions.select(
+    paired = lookup(members, mixed, *block, how="inner")
+    described = paired.where(F.col("member.master_id") != F.col("match.master_id")).select(
         f"member.{ORGANIZATION}",
         "member.organization_name",
         F.col(f"match.{ORGANIZATION}").alias("match_id"),

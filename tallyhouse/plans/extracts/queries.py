@@ -44,7 +44,11 @@ def postings_changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting rows created or updated since their stored watermark, and which of the two they were."""
     watermark = _stored_watermark(spark, data_dir, POSTINGS)
     changed = POSTINGS.read(spark, data_dir).where(changed_since(watermark))
-    return changed.withColumns({f"{event}_since": holds(since(f"{event}_at", watermark)) for event in ("created", "updated")})
+    return changed.select(
+        "*",
+        holds(since("created_at", watermark)).alias("created_since"),
+        holds(since("updated_at", watermark)).alias("updated_since"),
+    )
 
 
 def accounts_updated_since(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +125,9 @@ def newest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_shaped_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting row cut down to the measures of a fact: its day, amount and a count of one."""
-    return POSTINGS.read(spark, data_dir).select(
-        POSTING_ID, ACCOUNT, date_of("transaction_date").alias("posting_day"), "amount", F.lit(1).alias("transaction_count")
-    )
+    day = date_of("transaction_date").alias("posting_day")
+    count = F.lit(1).alias("transaction_count")
+    return POSTINGS.read(spark, data_dir).select(POSTING_ID, ACCOUNT, day, "amount", count)
 
 
 def stamped_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,4 +177,5 @@ def daily_arrival_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MD5 of each posting row's description, for comparing texts with the source without moving them."""
-    return POSTINGS.read(spark, data_dir).select(POSTING_ID, "arrived_at", F.md5("description").alias("description_md5"))
+    digest = F.md5("description").alias("description_md5")
+    return POSTINGS.read(spark, data_dir).select(POSTING_ID, "arrived_at", digest)

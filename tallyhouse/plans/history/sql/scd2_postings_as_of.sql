@@ -1,5 +1,6 @@
 WITH periods AS (
-    SELECT *, lead(valid_from, 1, 'infinity') OVER (PARTITION BY analytic_account_number ORDER BY valid_from) AS valid_to
+    SELECT *,
+           lead(valid_from, 1, 'infinity') OVER (PARTITION BY analytic_account_number ORDER BY valid_from) AS valid_to
     FROM account_states
 )
 SELECT transaction_id, p.analytic_account_number, transaction_date, amount,

@@ -4,6 +4,9 @@ A delivery is a plain file, or, if it is too large for one writer, a folder ``fi
 volumes. Every physical file starts with a header line.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -11,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.functions.text import matches
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import INT, TEXT, row_type
-from tallyhouse.sources.workspace import materialized
+from tallyhouse.sources.workspace import snapshot
 
 HEADER = "id,value"
 LINES_PER_VOLUME = 100_000
@@ -27,7 +30,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
     """Turn archived ``(file_name, line_no, line_text)`` rows back into deliveries in a new folder."""
     place = ["file_name", "volume"]
     placed = lines.withColumn("volume", F.floor(F.col("line_no") / lines_per_volume))
-    volumes = placed.select(*place).distinct().withColumn("first", F.min("volume").over(Window.partitionBy("file_name")))
+    first_volume = F.min("volume").over(Window.partitionBy("file_name"))
+    volumes = placed.select(*place).distinct().withColumn("first", first_volume)
     headers = volumes.where(F.col("volume") > F.col("first")).select(*place, F.lit(HEADER).alias("line_text"))
     ordered = (
         placed.unionByName(headers, allowMissingColumns=True)
@@ -44,25 +48,27 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     both must be reported here.
     """
     text = reader.schema(row_type(line=TEXT)).text(folder, lineSep="\n", recursiveFileLookup=True)
+    line = F.col("line")
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1)).otherwise(F.col("line")).alias("line"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
 
 
-def parse_deliveries(scanned: DataFrame) -> DataFrame:
+@contextmanager
+def parsed_deliveries(scanned: DataFrame) -> Iterator[DataFrame]:
     """Parse the output of :func:`scan_lines`, once, into a snapshot that several writes can share.
 
     Good lines have ``id`` and ``value``, bad ones ``reason`` and ``raw_line``, and headers none of them.
     """
     positioned = scanned.withColumn("position", F.monotonically_increasing_id())
-    snapshot = materialized(parse_lines(positioned), "landing")
-    files = snapshot.where("in_first_split").groupBy("path").agg(F.min("position").alias("header_position"))
-    named = lookup(snapshot, files.withColumn("file_name", _delivery_name(F.col("path"))), "path", how="inner")
-    is_data = F.col("position") != F.col("header_position")
-    values = (F.when(is_data, F.col(name)).alias(name) for name in ("id", "value", "reason", "raw_line"))
-    return named.select("file_name", *values)
+    with snapshot(parse_lines(positioned), "landing") as lines:
+        files = lines.where("in_first_split").groupBy("path").agg(F.min("position").alias("header_position"))
+        named = lookup(lines, files.withColumn("file_name", _delivery_name(F.col("path"))), "path", how="inner")
+        is_data = F.col("position") != F.col("header_position")
+        values = (F.when(is_data, F.col(name)).alias(name) for name in ("id", "value", "reason", "raw_line"))
+        yield named.select("file_name", *values)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import where_key_in, where_key_not_in
-from tallyhouse.plans.landing.deliveries import parse_deliveries, scan_lines
+from tallyhouse.plans.landing.deliveries import parsed_deliveries, scan_lines
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import BIGINT, INT, TEXT, row_type
 from tallyhouse.sources.table import Table
@@ -44,23 +44,21 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def load_whole_files(tables: LandingTables, folder: str) -> RowCounts:
     """Load each file that has no bad line and is not loaded yet. The others load nothing."""
-    parsed = parse_deliveries(scan_lines(tables.spark.read, folder))
     is_clean = F.col("bad_lines") == 0
-    loaded = F.when(is_clean, F.col("lines_loaded")).otherwise(0)
-    tables.file_report.replace(_file_summaries(parsed).withColumn("lines_loaded", loaded))
-    accepted = where_key_in(good_lines(parsed), tables.file_report.read().where(is_clean), "file_name")
-    return reported(tables.rows.path, RowCounts(inserted=_append_new_files(tables.rows, accepted)))
+    lines_loaded = F.when(is_clean, F.col("lines_loaded")).otherwise(0)
+    with parsed_deliveries(scan_lines(tables.spark.read, folder)) as parsed:
+        tables.file_report.replace(_file_summaries(parsed).withColumn("lines_loaded", lines_loaded))
+        accepted = where_key_in(good_lines(parsed), tables.file_report.read().where(is_clean), "file_name")
+        return reported(tables.rows.path, RowCounts(inserted=_append_new_files(tables.rows, accepted)))
 
 
 def load_good_lines(tables: LandingTables, folder: str) -> RowCounts:
     """Load the good lines of each file that is not loaded yet, and quarantine its bad ones."""
-    parsed = parse_deliveries(scan_lines(tables.spark.read, folder))
-    counts = RowCounts(
-        inserted=_append_new_files(tables.rows, good_lines(parsed)),
-        skipped=_append_new_files(tables.quarantine, bad_lines(parsed)),
-    )
-    tables.file_report.replace(_file_summaries(parsed))
-    return reported(tables.rows.path, counts)
+    with parsed_deliveries(scan_lines(tables.spark.read, folder)) as parsed:
+        inserted = _append_new_files(tables.rows, good_lines(parsed))
+        skipped = _append_new_files(tables.quarantine, bad_lines(parsed))
+        tables.file_report.replace(_file_summaries(parsed))
+    return reported(tables.rows.path, RowCounts(inserted=inserted, skipped=skipped))
 
 
 def _append_new_files(table: Table, lines: DataFrame) -> int:

@@ -18,8 +18,9 @@ def write_within_bounds(table: Table, rejects: Table, rows: DataFrame, start: da
     dated = F.col(table.by_month_of)
     in_bounds = holds((dated >= start) & (dated < end))
     with cached(rows):
-        counts = RowCounts(inserted=table.replace(rows.where(in_bounds)), skipped=rejects.replace(rows.where(~in_bounds)))
-    return reported(table.path, counts)
+        inserted = table.replace(rows.where(in_bounds))
+        skipped = rejects.replace(rows.where(~in_bounds))
+    return reported(table.path, RowCounts(inserted=inserted, skipped=skipped))
 
 
 def footprint(table: Table) -> DataFrame:

@@ -1,11 +1,10 @@
 """Named layout queries. Each stores a table in some layout and answers from the stored copy."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.rows import stacked
 from tallyhouse.plans.layout import joins, partitions, trial
 from tallyhouse.plans.ledger import DAILY_FACT, daily_facts
@@ -18,7 +17,7 @@ from tallyhouse.sources.workspace import work_folder, work_table
 
 SEGMENTS = 9
 FACT_PARTITION_BOUNDS = (date(2024, 1, 1), date(2025, 1, 1))
-LOOKUP_RANGE = (date(2024, 12, 1), date(2025, 1, 1))
+LOOKUP_RANGE = (datetime(2024, 12, 1), datetime(2025, 1, 1))
 
 
 def _labelled(column: str, frames: dict[str, DataFrame]) -> DataFrame:
@@ -62,7 +61,7 @@ def payments_clustered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     table = layouts.ClusteredTable(spark, work_folder(spark, "payments"), PAYMENTS.schema, "created_at", LOANS.key)
     table.write(payments)
     end_loans = payments.agg(F.min(LOANS.key), F.max(LOANS.key)).first()
-    return _labelled("lookup", {"range": table.between(*map(timestamp, LOOKUP_RANGE)), "point": table.having(*end_loans)})
+    return _labelled("lookup", {"range": table.between(*LOOKUP_RANGE), "point": table.having(*end_loans)})
 
 
 def payments_join_small_loans(spark: SparkSession, data_dir: str) -> DataFrame:

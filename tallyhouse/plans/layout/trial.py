@@ -52,9 +52,10 @@ def run_layout_trial(
 
     def store(orientation: str) -> list[_Copy]:
         copies = [_Copy(orientation, arrangement, *work_table(spark, "payments")) for arrangement in ARRANGEMENTS]
+        storage = orientations[orientation]
         for copy in copies:
             key, sort = copy.arrangement.key, copy.arrangement.sort
-            layouts.write_bucketed(payments, copy.table_name, copy.path, key, buckets, orientations[orientation], sort=sort)
+            layouts.write_bucketed(payments, copy.table_name, copy.path, key, buckets, storage, sort=sort)
         return copies
 
     copies = [copy for stored in concurrently(spark, store, orientations) for copy in stored]

@@ -4,8 +4,6 @@ A loan younger than that has had less time to pay, which the model reads as miss
 scores only between loans whose four months are over.
 """
 
-from datetime import date
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -14,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import holds
+from tallyhouse.functions.columns import clamped, holds
 from tallyhouse.functions.money import share
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import DOUBLE
@@ -34,7 +32,7 @@ def loan_features(loans: DataFrame, payments: DataFrame) -> DataFrame:
         F.datediff("payment_date", "start_date").between(0, OBSERVED_DAYS) & (F.col("amount") > 0)
     )
     instalment = F.floor(F.months_between(F.date_add("payment_date", _DAYS_EARLY_ALLOWED), "start_date")).cast("int")
-    delay = F.greatest(F.datediff("payment_date", F.add_months("start_date", F.greatest(instalment, F.lit(1)))), F.lit(0))
+    delay = clamped(F.datediff("payment_date", F.add_months("start_date", F.greatest(instalment, F.lit(1)))), 0)
     conduct = early.groupBy(LOANS.key).agg(
         F.count("*").alias("payments"),
         F.max(delay).alias("worst_delay"),
@@ -42,15 +40,15 @@ def loan_features(loans: DataFrame, payments: DataFrame) -> DataFrame:
         F.sum("amount").alias("paid"),
         share(F.min("amount"), F.max("amount")).alias("evenness"),
     )
-    repaid = F.least(F.greatest(share("paid", "amount"), F.lit(0.0)), F.lit(1.0))
+    repaid = clamped(share("paid", "amount"), 0, 1)
     # Missing or uneven instalments mean nothing once the loan is paid off.
     outstanding = 1 - repaid
     signals = {
-        "size": F.log1p(F.greatest(F.col("amount").cast(DOUBLE), F.lit(0.0))),
-        "term": F.log1p(F.greatest(F.datediff("end_date", "start_date"), F.lit(0))),
+        "size": F.log1p(clamped(F.col("amount").cast(DOUBLE), 0)),
+        "term": F.log1p(clamped(F.datediff("end_date", "start_date"), 0)),
         "worst_delay": F.log1p("worst_delay"),
         "mean_delay": F.log1p("mean_delay"),
-        "missed": F.greatest(_INSTALMENTS_DUE - F.coalesce("payments", F.lit(0)), F.lit(0)) * outstanding,
+        "missed": clamped(_INSTALMENTS_DUE - F.coalesce("payments", F.lit(0)), 0) * outstanding,
         "shortfall": (1 - F.col("evenness")) * outstanding,
         "repaid": repaid,
     }

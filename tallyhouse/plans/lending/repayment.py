@@ -21,7 +21,8 @@ _TOLERANCE = 1e-12
 
 
 def _daily_payments(payments: DataFrame) -> DataFrame:
-    return payments.groupBy(LOANS.key, "payment_date").agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
+    days = payments.groupBy(LOANS.key, "payment_date")
+    return days.agg(F.count("*").alias("payments"), F.sum("amount").alias("paid"))
 
 
 def repayment_summary(loans: DataFrame, payments: DataFrame, today: date) -> DataFrame:
@@ -51,7 +52,8 @@ def effective_rates(loans: DataFrame, payments: DataFrame) -> DataFrame:
 
     The factor is null without payments, or if it lies outside ``FACTOR_RANGE``.
     """
-    closed = LOANS.latest(loans).where((F.col("status") == LOAN_CLOSED) & (F.col("amount") > 0)).dropna(subset="start_date")
+    started = LOANS.latest(loans).dropna(subset="start_date")
+    closed = started.where((F.col("status") == LOAN_CLOSED) & (F.col("amount") > 0))
     days = _daily_payments(payments.where(F.col("amount") > 0)).groupBy(LOANS.key).agg(
         F.sort_array(F.collect_list(F.struct("payment_date", "payments", "paid"))).alias("days")
     )
@@ -66,7 +68,9 @@ def effective_rates(loans: DataFrame, payments: DataFrame) -> DataFrame:
     flows = F.col("flows")
     payment_count = F.aggregate(flows, F.lit(0).cast("long"), lambda count, flow: count + flow["payments"])
     return closed.join(days, LOANS.key, "left").withColumn("flows", cash_flows).select(
-        LOANS.key, F.coalesce(payment_count, F.lit(0)).alias("payment_count"), _annual_factor(flows).alias("annual_factor")
+        LOANS.key,
+        F.coalesce(payment_count, F.lit(0)).alias("payment_count"),
+        _annual_factor(flows).alias("annual_factor"),
     )
 
 

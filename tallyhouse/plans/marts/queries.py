@@ -28,7 +28,7 @@ def accounts_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's end-of-day balance on each day of the first quarter of 2025."""
     daily = balances.daily_balances(*_ledger(spark, data_dir), *BALANCE_QUARTER)
-    return published(daily, "daily_balances", by_month_of="balance_date")
+    return published(daily, "daily_balances", by_month_of="balance_date", regroup=False)
 
 
 def mart_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:

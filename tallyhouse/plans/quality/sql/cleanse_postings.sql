@@ -1,5 +1,6 @@
 WITH cleaned AS (
-    SELECT transaction_id, nullif(regexp_replace(analytic_account_number, '[ -]', '', 'g'), '') AS analytic_account_number,
+    SELECT transaction_id,
+           nullif(regexp_replace(analytic_account_number, '[ -]', '', 'g'), '') AS analytic_account_number,
            amount, transaction_date,
            coalesce(nullif(translate(trim(transaction_type, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
                                      'abcdefghijklmnopqrstuvwxyz'), ''), 'unknown') AS transaction_type,

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.functions.times import date_of, month_of, plus_years, seconds_between
-from tallyhouse.operators.quantiles import percentile_of, value_distribution
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.quantiles import percentile_of, value_distribution
 from tallyhouse.plans.ledger import POSTING_ID
 from tallyhouse.schemas import BIGINT, TIMESTAMP
 from tallyhouse.sources.inputs import POSTINGS
@@ -35,9 +35,8 @@ def missed_versions(postings: DataFrame, hours_between_loads: int = 6) -> DataFr
         raise ValueError("loads must start at the same hours every day")
     hour = F.hour("arrived_at")
     watermark = date_of("arrived_at").cast(TIMESTAMP) + F.make_dt_interval(hours=hour - hour % hours_between_loads)
-    versions = postings.select(
-        POSTING_ID, "arrived_at", watermark.alias("watermark"), F.greatest("created_at", "updated_at").alias("changed_at")
-    )
+    changed_at = F.greatest("created_at", "updated_at")
+    versions = postings.select(POSTING_ID, "arrived_at", watermark.alias("watermark"), changed_at.alias("changed_at"))
     is_taken = holds(F.col("changed_at") >= F.col("watermark"))
     taken_ids = versions.where(is_taken).select(POSTING_ID).distinct().withColumn("taken", F.lit(True))
     return lookup(versions.where(~is_taken).distinct(), taken_ids, POSTING_ID).select(
@@ -55,7 +54,8 @@ def delay_profile(postings: DataFrame, lookback_days: int = 14) -> DataFrame:
 
     def delays(rows: DataFrame) -> DataFrame:
         delay = F.floor(seconds_between("transaction_date", F.coalesce("updated_at", "created_at")))
-        return rows.select(month_of("transaction_date").alias("transaction_month"), delay.cast(BIGINT).alias("delay")).dropna()
+        month = month_of("transaction_date")
+        return rows.select(month.alias("transaction_month"), delay.cast(BIGINT).alias("delay")).dropna()
 
     distribution = value_distribution(
         delays(POSTINGS.latest(postings)), ["transaction_month"], "delay", like=delays(postings)

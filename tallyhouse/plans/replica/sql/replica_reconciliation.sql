@@ -7,4 +7,5 @@ FROM (FROM payments EXCEPT FROM payments_replica) s
 LEFT JOIN payments_replica r ON r.payment_id = s.payment_id
 LEFT JOIN open_loans l ON l.loan_id = s.loan_id
 UNION ALL
-SELECT payment_id, 'extra', NULL, amount, 'deleted_at_source' FROM payments_replica ANTI JOIN payments USING (payment_id)
+SELECT payment_id, 'extra', NULL, amount, 'deleted_at_source'
+FROM payments_replica ANTI JOIN payments USING (payment_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import differs
 from tallyhouse.functions.times import timestamp
-from tallyhouse.operators.changes import row_changes, update_from
+from tallyhouse.operators.changes import INSERT, pair_rows, row_changes, update_from
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.filters import LOOKBACK_DAYS, within_lookback
 from tallyhouse.operators.joins import where_key_in
@@ -17,8 +17,9 @@ from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import TEXT, row_type
 from tallyhouse.session import cached
 from tallyhouse.sources.inputs import LOAN_OPEN, LOANS, PAYMENTS
-from tallyhouse.sources.merge import apply_changes, upsert
+from tallyhouse.sources.merge import apply_changes
 from tallyhouse.sources.table import Table
+from tallyhouse.sources.workspace import snapshot
 
 
 def replica_table(spark: SparkSession, path: str) -> Table:
@@ -46,13 +47,18 @@ def rolling_upsert(
 ) -> RowCounts:
     """Replace or add the open loans' payments that were dated or corrected in the last ``days`` days.
 
-    The source is read once, into the log, and both halves of the upsert work from that snapshot, so a
-    source that changes meanwhile cannot make them disagree. Deletions at the source do not propagate.
+    The source is read once, and both halves of the upsert work from that snapshot, so a source that
+    changes meanwhile cannot make them disagree. Deletions at the source do not propagate.
     """
-    batch = of_open_loans(source.where(within_lookback(today, days)), loans)
-    held = replica.read().select(PAYMENTS.key, F.lit("replaced").alias("action"))
-    log.replace(batch.join(held, PAYMENTS.key, "left").fillna({"action": "inserted"}))
-    return reported(replica.path, upsert(replica, log.read().drop("action"), PAYMENTS.key))
+    key = [PAYMENTS.key]
+    with (
+        snapshot(of_open_loans(source.where(within_lookback(today, days)), loans), "payments") as batch,
+        cached(pair_rows(replica.fetch(batch, PAYMENTS.key), batch, key)) as pairs,
+    ):
+        counts = apply_changes(replica, pairs.where(differs("old", "new")), key)
+        action = F.when(F.col("action") == INSERT, "inserted").otherwise("replaced")
+        log.replace(pairs.select("new.*", action.alias("action")))
+    return reported(replica.path, counts)
 
 
 @dataclass(frozen=True)

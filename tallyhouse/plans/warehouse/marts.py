@@ -103,5 +103,6 @@ def update_monthly_transactions(warehouse: Warehouse, run_at: datetime) -> RowCo
             day.alias("update_date"),
         )
 
-    changes = pair_rows(mart.read(), additions, key)
-    return reported(mart.path, apply_changes(mart, changes, key, run_note(run_at), accumulated))
+    with cached(additions):
+        changes = pair_rows(mart.read(mart.months_of(additions)), additions, key)
+        return reported(mart.path, apply_changes(mart, changes, key, run_note(run_at), accumulated))

@@ -1,17 +1,22 @@
 """Small file operations on whatever file system Spark is configured for: HDFS, an object store or local."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Hadoop's file system API. Nothing here deletes or overwrites."""
+    """A folder reached through Hadoop's file system API. Nothing that it finds there is deleted or overwritten."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
@@ -45,3 +50,13 @@ class Folder:
         self._files.mkdirs(self._at(target).getParent())
         if not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {source} to {target} in {self.path}")
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a random name, and remove that subfolder again after the block."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._at(name), True)

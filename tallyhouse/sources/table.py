@@ -65,6 +65,8 @@ class Table:
     not_null: Sequence[str] = ()
     primary_key: Sequence[str] = ()
     zstd_level: int = 3
+    regroup: bool = True
+    """Whether to gather rows by month before writing. Without it, each task writes a file to every month."""
 
     def read(self, months: Months | None = None, *, with_month: bool = False) -> DataFrame:
         """The published rows. Given ``months``, other partitions are not even listed."""
@@ -154,8 +156,10 @@ class Table:
     def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
         shaped = rows.select(*self.schema.names).to(self.schema)
         if self.by_month_of:
-            # Rebalancing gathers a small month in one file and splits a large one over many tasks.
-            shaped = shaped.withColumn(MONTH, month_of(self.by_month_of)).hint("rebalance", MONTH)
+            shaped = shaped.withColumn(MONTH, month_of(self.by_month_of))
+            if self.regroup:
+                # Rebalancing gathers a small month in one file and splits a large one over many tasks.
+                shaped = shaped.hint("rebalance", MONTH)
         written = Observation()
         nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in self.not_null)
         writer = shaped.observe(written, F.count("*").alias("_rows"), *nulls).write

@@ -1,27 +1,32 @@
 """Shared working space for intermediate results."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.table import create_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path under the cluster's checkpoint folder, which every executor can reach.
-
-    Only a local session may leave the folder unset; it then gets a temporary one.
-    """
+def _work_root(spark: SparkSession) -> str:
+    """Only a local session may leave the checkpoint folder unset; it then gets a temporary one."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tallyhouse-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/tallyhouse/{purpose}-{uuid4().hex}"
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tallyhouse"
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path under the cluster's checkpoint folder, which every executor can reach."""
+    return f"{_work_root(spark)}/{purpose}-{uuid4().hex}"
 
 
 def work_table(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -34,7 +39,18 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, outlives any executor, and tells the optimizer the true size of the result.
     """
-    path = work_folder(rows.sparkSession, purpose)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def snapshot(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialized`, for a copy that is needed only inside a block and is removed after it."""
+    spark = rows.sparkSession
+    with Folder(spark, _work_root(spark)).temporary_subfolder(purpose) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

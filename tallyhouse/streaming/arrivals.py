@@ -18,7 +18,11 @@ LATE_AFTER = "24 hours"
 
 def arrivals_table(spark: SparkSession, path: str) -> Table:
     schema = row_type(
-        window_start=TIMESTAMP, delivered_rows=BIGINT, version_count=BIGINT, total_amount=MONEY_TOTAL, late_versions=BIGINT
+        window_start=TIMESTAMP,
+        delivered_rows=BIGINT,
+        version_count=BIGINT,
+        total_amount=MONEY_TOTAL,
+        late_versions=BIGINT,
     )
     return Table(spark, path, schema)
 

@@ -12,7 +12,7 @@ from tallyhouse.operators.changes import row_changes
 from tallyhouse.operators.rows import distinct_new_rows
 from tallyhouse.plans.history.accounts import merge_account_history
 from tallyhouse.plans.history.corrections import merge_corrections
-from tallyhouse.plans.landing.deliveries import parse_deliveries, scan_lines
+from tallyhouse.plans.landing.deliveries import parsed_deliveries, scan_lines
 from tallyhouse.plans.landing.loading import LandingTables, bad_lines, good_lines
 from tallyhouse.plans.replica.sync import of_open_loans
 from tallyhouse.reports import RowCounts, reported
@@ -94,11 +94,9 @@ def ingest_deliveries(folder: str, tables: LandingTables, run: StreamRun) -> Str
     """Load the good lines, and quarantine the bad ones, of each file that appears in the landing folder."""
 
     def apply(batch: Batch) -> None:
-        parsed = parse_deliveries(batch.rows)
-        counts = RowCounts(
-            inserted=batch.append_to(tables.rows, good_lines(parsed)),
-            skipped=batch.append_to(tables.quarantine, bad_lines(parsed)),
-        )
-        reported(tables.rows.path, counts)
+        with parsed_deliveries(batch.rows) as parsed:
+            inserted = batch.append_to(tables.rows, good_lines(parsed))
+            skipped = batch.append_to(tables.quarantine, bad_lines(parsed))
+        reported(tables.rows.path, RowCounts(inserted=inserted, skipped=skipped))
 
     return run.start(scan_lines(tables.spark.readStream, folder), apply)

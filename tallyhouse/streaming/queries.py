@@ -5,6 +5,7 @@ takes what has arrived and stops, as a scheduled job would.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +42,7 @@ def _replay(spark: SparkSession, data_dir: str, sources: list[Source], start: Ca
     )
     for _ in zip(*feeds):
         streams = (read_stream(spark, source, inbox_of(root)) for source, root in zip(sources, roots))
-        start(*streams, run).awaitTermination()
+        start(*streams, run=run).awaitTermination()
 
 
 def _delivery_time(source: Source) -> str:
@@ -55,18 +56,17 @@ def _versions_table(spark: SparkSession, source: Source) -> Table:
 def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that a stream of postings fills, each version once."""
     staging = _versions_table(spark, POSTINGS)
-    _replay(spark, data_dir, [POSTINGS], lambda postings, run: loads.stage_versions(postings, staging, run))
+    _replay(spark, data_dir, [POSTINGS], partial(loads.stage_versions, staging=staging))
     return staging.read()
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that streams of postings and accounts keep current."""
     sources = [POSTINGS, ANALYTIC_ACCOUNTS]
-    seen = [_versions_table(spark, source) for source in sources]
+    seen_postings, seen_accounts = (_versions_table(spark, source) for source in sources)
     fact = corrected_fact_table(spark, work_folder(spark, "corrected_fact"))
-    _replay(
-        spark, data_dir, sources, lambda postings, accounts, run: loads.maintain_fact(postings, accounts, *seen, fact, run)
-    )
+    start = partial(loads.maintain_fact, seen_postings=seen_postings, seen_accounts=seen_accounts, fact=fact)
+    _replay(spark, data_dir, sources, start)
     return fact.read().drop("merged_at")
 
 
@@ -74,7 +74,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per account and month, kept current from a stream of postings."""
     seen = _versions_table(spark, POSTINGS)
     mart = totals.monthly_totals_table(spark, work_folder(spark, "monthly_totals"))
-    _replay(spark, data_dir, [POSTINGS], lambda postings, run: totals.maintain_monthly_totals(postings, seen, mart, run))
+    _replay(spark, data_dir, [POSTINGS], partial(totals.maintain_monthly_totals, seen=seen, totals=mart))
     return mart.read()
 
 
@@ -82,12 +82,7 @@ def stream_organization_balances(spark: SparkSession, data_dir: str) -> DataFram
     """Accounts and total balance per organization, kept current from a stream of account versions."""
     seen = _versions_table(spark, ANALYTIC_ACCOUNTS)
     mart = totals.organization_totals_table(spark, work_folder(spark, "organization_totals"))
-    _replay(
-        spark,
-        data_dir,
-        [ANALYTIC_ACCOUNTS],
-        lambda accounts, run: totals.maintain_organization_totals(accounts, seen, mart, run),
-    )
+    _replay(spark, data_dir, [ANALYTIC_ACCOUNTS], partial(totals.maintain_organization_totals, seen=seen, totals=mart))
     return totals.organization_balances(mart, ORGANIZATIONS.read(spark, data_dir))
 
 
@@ -95,12 +90,7 @@ def stream_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity periods of accounts, built from a stream of their versions."""
     seen = _versions_table(spark, ANALYTIC_ACCOUNTS)
     history = account_history_table(spark, work_folder(spark, "account_history"))
-    _replay(
-        spark,
-        data_dir,
-        [ANALYTIC_ACCOUNTS],
-        lambda accounts, run: loads.maintain_account_history(accounts, seen, history, run),
-    )
+    _replay(spark, data_dir, [ANALYTIC_ACCOUNTS], partial(loads.maintain_account_history, seen=seen, history=history))
     return history.read()
 
 
@@ -109,14 +99,14 @@ def stream_payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     replica = replica_table(spark, work_folder(spark, "replica"))
     replica.append(PAYMENTS_REPLICA.read(spark, data_dir))
     loans = LOANS.read(spark, data_dir)
-    _replay(spark, data_dir, [PAYMENTS], lambda payments, run: loads.maintain_replica(payments, loans, replica, run))
+    _replay(spark, data_dir, [PAYMENTS], partial(loads.maintain_replica, loans=loans, replica=replica))
     return replica.read()
 
 
 def stream_six_hour_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and lateness of arriving postings in each six-hour load window."""
     table = arrivals.arrivals_table(spark, work_folder(spark, "arrivals"))
-    _replay(spark, data_dir, [POSTINGS], lambda postings, run: arrivals.monitor_arrivals(postings, table, run))
+    _replay(spark, data_dir, [POSTINGS], partial(arrivals.monitor_arrivals, table=table))
     return table.read()
 
 
