@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import OrderedGroups, group_sum, running_sum
+from tallyhouse.operators.ordered import OrderedGroups, group_sum, running_count, running_sum
 
 
 def value_distribution(

@@ -15,8 +15,9 @@ HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 MAX_HOT_KEYS = 4096
-MAX_SLICES = 32_768
-_SLICES_PER_TASK = 16
+MAX_SLICES = 16_384
+_SLICES_PER_TASK = 8
+_SAMPLES_PER_SLICE = 8
 _SAMPLES_PER_HOT_KEY = 200
 
 
@@ -48,26 +49,32 @@ def slice_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> C
         return None
     is_hot = key_hash.isin(*hot)
     position = F.struct(key_hash.alias("key_hash"), *order)
-    return F.when(is_hot, _range_number(rows.where(is_hot), position, sum(hot.values())))
+    cuts, cut_count = _cut_points(rows.where(is_hot).select(position.alias("position")), sum(hot.values()))
+    return F.when(is_hot, _cuts_passed(position, cuts, cut_count))
 
 
-def _range_number(rows: DataFrame, position: Column, row_count: int) -> Column:
-    """How many sampled cut points lie at or before ``position``, found by binary search.
+def _cut_points(positions: DataFrame, row_count: int) -> tuple[Column, int]:
+    """Evenly spaced values of the column ``position`` as a literal array, and its length.
 
-    The cut points become a literal, so retried tasks and other branches of the plan agree on them.
+    Being a literal, it is the same for retried tasks and for every branch of the plan.
     """
-    spark = rows.sparkSession
-    wanted = min(
-        4 * row_count // hot_key_rows(spark), _SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES
-    )
-    positions = rows.select(position.alias("cut"))
-    sample = positions.sample(min(1.0, wanted / max(row_count, 1)), seed=0).orderBy("cut").limit(2 * wanted)
+    spark = positions.sparkSession
+    slices = min(4 * row_count // hot_key_rows(spark), _SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+    samples = slices * _SAMPLES_PER_SLICE
+    sample = positions.sample(min(1.0, samples / row_count), seed=0).orderBy("position").limit(2 * samples)
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    texts = [row[0] for row in sample.select(F.to_json("cut", exact_times)).collect()]
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(positions.schema["cut"].dataType), exact_times)
-    steps = F.lit([2**power for power in reversed(range(max(len(texts).bit_length(), 1)))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-    )
+    texts = [row[0] for row in sample.select(F.to_json("position", exact_times)).collect()]
+    spacing = max(len(texts) // slices, 1)
+    cuts = texts[spacing - 1 :: spacing]
+    array_type = ArrayType(positions.schema["position"].dataType)
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, exact_times), len(cuts)
+
+
+def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
+    """How many cut points lie at or before ``position``, found by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    halving_steps = [2**power for power in reversed(range(max(cut_count.bit_length(), 1)))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)

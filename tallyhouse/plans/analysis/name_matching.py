@@ -41,7 +41,7 @@ _RESPELLINGS = {
     "ie": "e",
 }
 
-SCORES = {"same_name_and_address": 1.0, "similar_name_same_address": 0.8, "same_name": 0.6}
+STRENGTHS = {"same_name_and_address": 1.0, "similar_name_same_address": 0.8, "same_name": 0.6}
 
 _SHORTEST_FUZZY_NAME = 5
 
@@ -69,7 +69,8 @@ def address_key(address: str) -> Column:
 def suggest_matches(organizations: DataFrame) -> DataFrame:
     """One row per organization and older company that it seems to be, with the strongest ``evidence``.
 
-    Former names and addresses count too. Ids that identifiers already tie together are not suggested.
+    Former names and addresses count too. Ids that identifiers already tie together are not suggested. The
+    ``score``, at most 1, falls with the number of companies that share the evidence: a popular name says little.
     """
     spellings = organizations.select(ORGANIZATION, "organization_name", "address").distinct()
     keyed = lookup(spellings, master_ids(organizations), ORGANIZATION, how="inner").select(
@@ -79,9 +80,11 @@ def suggest_matches(organizations: DataFrame) -> DataFrame:
     )
     block = ["evidence", "name", "address"]
     members = _blocks(materialized(keyed, "name_keys").dropna(subset="name"))
-    oldest = members.groupBy(*block).agg(F.min("member").alias("match"), F.max("member.master_id").alias("newest"))
-    mixed = oldest.where(F.col("newest") != F.col("match.master_id"))
-    score = F.create_map(*(F.lit(item) for pair in SCORES.items() for item in pair))[F.col("evidence")]
+    companies = members.groupBy(*block, "member.master_id").agg(F.min("member").alias("member"))
+    oldest = companies.groupBy(*block).agg(F.min("member").alias("match"), F.count("*").alias("companies"))
+    mixed = oldest.where(F.col("companies") > 1)
+    strength = F.create_map(*(F.lit(item) for pair in STRENGTHS.items() for item in pair))[F.col("evidence")]
+    score = strength / F.sqrt(F.col("companies") - 1)
     paired = lookup(members, mixed, *block, how="inner")
     described = paired.where(F.col("member.master_id") != F.col("match.master_id")).select(
         f"member.{ORGANIZATION}",

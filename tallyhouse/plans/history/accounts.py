@@ -21,7 +21,7 @@ from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, row_type
 from tallyhouse.sources.inputs import POSTINGS
 from tallyhouse.sources.merge import apply_changes
-from tallyhouse.sources.table import Notes, Table, run_note
+from tallyhouse.sources.table import Notes, Table
 from tallyhouse.sources.workspace import materialized
 
 TRACKED = (ORGANIZATION, LEDGER_ACCOUNT, "balance")
@@ -55,7 +55,7 @@ def merge_account_history(history: Table, accounts: Increment, notes: Notes) ->
 def load_account_history(history: Table, accounts: DataFrame, run_at: datetime) -> RowCounts:
     """Merge in the account versions that arrived since the history's last run."""
     increment = Increment.between(accounts, history.last_run, run_at)
-    return merge_account_history(history, increment, run_note(run_at))
+    return merge_account_history(history, increment, history.run_note(run_at))
 
 
 def postings_with_account_state(postings: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import TIMESTAMP, row_type
 from tallyhouse.session import cached
 from tallyhouse.sources.merge import apply_changes
-from tallyhouse.sources.table import Notes, Table, run_note
+from tallyhouse.sources.table import Notes, Table
 
 
 def corrected_fact_table(spark: SparkSession, path: str) -> Table:
@@ -52,7 +52,7 @@ def _affected_ids(postings: Increment, accounts: Increment) -> DataFrame:
 def load_corrections(fact: Table, postings: DataFrame, accounts: DataFrame, run_at: datetime) -> RowCounts:
     """Merge in the postings and accounts that arrived since the fact's last run."""
     increments = (Increment.between(versions, fact.last_run, run_at) for versions in (postings, accounts))
-    return merge_corrections(fact, *increments, run_at, run_note(run_at))
+    return merge_corrections(fact, *increments, run_at, fact.run_note(run_at))
 
 
 def reload_months(

@@ -28,7 +28,8 @@ def _daily_payments(payments: DataFrame) -> DataFrame:
 def repayment_summary(loans: DataFrame, payments: DataFrame, today: date) -> DataFrame:
     """What each loan has paid up to ``today``, how long it has been idle, and its longest pause."""
     daily = _daily_payments(payments.where(F.col("amount").isNotNull() & (F.col("payment_date") <= today)))
-    gap = F.datediff("payment_date", F.lag("payment_date").over(Window.partitionBy(LOANS.key).orderBy("payment_date")))
+    day_before = F.lag("payment_date").over(Window.partitionBy(LOANS.key).orderBy("payment_date"))
+    gap = F.coalesce(F.datediff("payment_date", day_before), F.when(F.col("payments") > 1, 0))
     paid = daily.withColumn("gap", gap).groupBy(LOANS.key).agg(
         F.sum("payments").alias("payments"),
         F.sum("paid").alias("paid"),

@@ -16,7 +16,7 @@ from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, row_type
 from tallyhouse.session import cached
 from tallyhouse.sources.merge import apply_changes
-from tallyhouse.sources.table import Table, run_note
+from tallyhouse.sources.table import Table
 
 
 def load_dimension(
@@ -52,7 +52,7 @@ def merge_members(
 
     kept_columns = stored.select(key, dimension.surrogate_key, "loaded_at", *compared)
     changes = row_changes(kept_columns, members, [key], compare=compared)
-    counts = apply_changes(table, changes, [key], run_note(run_at), keyed_members)
+    counts = apply_changes(table, changes, [key], table.run_note(run_at), keyed_members)
     return reported(table.path, replace(counts, skipped=increment.new.where(F.col(key).isNull()).count()))
 
 
@@ -81,5 +81,5 @@ def assign_account_keys(key_map: Table, postings: DataFrame, accounts: DataFrame
     stored = key_map.read()
     with cached(where_key_not_in(numbers, stored, ACCOUNT)) as unseen:
         keyed = with_next_keys(unseen, stored, ACCOUNT, "analytic_account_key")
-        assigned = key_map.append(keyed.withColumn("assigned_at", timestamp(run_at)), run_note(run_at))
+        assigned = key_map.append(keyed.withColumn("assigned_at", timestamp(run_at)), key_map.run_note(run_at))
     return reported(key_map.path, RowCounts(inserted=assigned))

@@ -20,7 +20,6 @@ from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, CORE, TYPE_DIMEN
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.session import cached, concurrently
 from tallyhouse.sources.inputs import POSTINGS
-from tallyhouse.sources.table import run_note
 
 FACT_WATERMARK = "fact_transactions"
 
@@ -104,10 +103,10 @@ def load_changed_facts(
 
     inserted = skipped = 0
     with cached(resolve_keys(warehouse, candidates)) as resolved:
-        if fact.last_run != run_at:
-            inserted = fact.append(_fact_rows(resolved, run_at), run_note(run_at))
-        if quarantine.last_run != run_at:
-            skipped = quarantine.append(_skipped_rows(resolved, run_at), run_note(run_at))
+        if fact.awaits(run_at):
+            inserted = fact.append(_fact_rows(resolved, run_at), fact.run_note(run_at))
+        if quarantine.awaits(run_at):
+            skipped = quarantine.append(_skipped_rows(resolved, run_at), quarantine.run_note(run_at))
     watermarks.advance([FACT_WATERMARK], run_at)
     return reported(fact.path, RowCounts(inserted=inserted, skipped=skipped))
 

@@ -14,8 +14,9 @@ from tallyhouse.plans.warehouse.facts import latest_changed_since, loadable, res
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, MART, ORGANIZATION_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import MONEY_TOTAL
+from tallyhouse.session import cached
 from tallyhouse.sources.merge import apply_changes
-from tallyhouse.sources.table import Table, run_note
+from tallyhouse.sources.table import Table
 
 BALANCES_WATERMARK = "mart_organization_balances"
 HISTORY_WATERMARK = "mart_transactions_history"
@@ -105,4 +106,4 @@ def update_monthly_transactions(warehouse: Warehouse, run_at: datetime) -> RowCo
 
     with cached(additions):
         changes = pair_rows(mart.read(mart.months_of(additions)), additions, key)
-        return reported(mart.path, apply_changes(mart, changes, key, run_note(run_at), accumulated))
+        return reported(mart.path, apply_changes(mart, changes, key, mart.run_note(run_at), accumulated))

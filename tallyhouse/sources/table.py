@@ -37,11 +37,6 @@ type Notes = Mapping[str, object]
 type Months = Collection[date | None]
 
 
-def run_note(run_at: datetime) -> Notes:
-    """The note by which a table remembers the run that last loaded it."""
-    return {_LAST_RUN: run_at.isoformat()}
-
-
 @dataclass(frozen=True)
 class _Listing:
     number: int = 0
@@ -107,10 +102,18 @@ class Table:
 
     @property
     def last_run(self) -> datetime | None:
-        """The time in the latest :func:`run_note`, if any."""
+        """The time in the latest :meth:`run_note`, if any."""
         noted = self.notes.get(_LAST_RUN)
         return datetime.fromisoformat(noted) if noted else None
 
+    def awaits(self, run_at: datetime) -> bool:
+        """Whether the table has yet to take the run that starts at ``run_at``."""
+        return (self.last_run or datetime.min) < run_at
+
+    def run_note(self, run_at: datetime) -> Notes:
+        """The note that records how far the table is loaded. Repeating an older run does not set it back."""
+        return {_LAST_RUN: max(run_at, self.last_run or run_at).isoformat()}
+
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Add ``rows``."""
         return self.replace_months((), rows, notes)
