@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_of, differs
-from tallyhouse.operators.filters import arrived_before
+from tallyhouse.functions.columns import any_of, differs, holds
+from tallyhouse.operators.filters import arrived_before, arrived_between
 from tallyhouse.operators.joins import fetch_keys
 
 INSERT = "insert"
@@ -45,6 +45,12 @@ def row_changes(
     return pair_rows(stored, wanted, key, deletes=deletes).where((F.col("action") != UPDATE) | altered)
 
 
+def new_is_not_older() -> Column:
+    """For paired rows, whether ``new`` was updated no earlier than ``old``, null being earliest."""
+    stored_at = F.col("old.updated_at")
+    return stored_at.isNull() | holds(F.col("new.updated_at") >= stored_at)
+
+
 def update_from(stored: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The updates that give each matched stored row the source's ``columns``, nulls included."""
     matched = stored.join(source.select(key, F.struct(*columns).alias("_source")), key)
@@ -67,10 +73,8 @@ class Increment:
     @classmethod
     def between(cls, versions: DataFrame, previous_run: datetime | None, run_at: datetime) -> "Increment":
         """Split the versions visible at ``run_at`` by whether the previous run could see them."""
-        visible = versions.where(arrived_before(run_at))
-        if previous_run is None:
-            return cls(visible)
-        return cls(visible.where(~arrived_before(previous_run)), versions.where(arrived_before(previous_run)))
+        earlier = versions.where(arrived_before(previous_run)) if previous_run else None
+        return cls(versions.where(arrived_between(previous_run, run_at)), earlier)
 
     def everything(self) -> DataFrame:
         """Earlier and new versions together."""

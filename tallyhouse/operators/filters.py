@@ -24,6 +24,11 @@ def arrived_before(run_at: datetime) -> Column:
     return F.col("arrived_at") < timestamp(run_at)
 
 
+def arrived_between(previous_run: datetime | None, run_at: datetime) -> Column:
+    """The row versions that a run sees and the run before it, if there was one, did not."""
+    return arrived_before(run_at) & since("arrived_at", previous_run) if previous_run else arrived_before(run_at)
+
+
 def changed_since(watermark: date | datetime) -> Column:
     """Rows created or updated at or after the watermark."""
     return since("created_at", watermark) | since("updated_at", watermark)

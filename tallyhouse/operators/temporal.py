@@ -11,6 +11,7 @@ from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, last_known, next_row, previous_row, running_count
 from tallyhouse.operators.rows import latest_rows
+from tallyhouse.session import shuffle_partitions
 
 
 def with_effective_time(versions: DataFrame, key: str) -> DataFrame:
@@ -81,6 +82,8 @@ def split_periods(periods: DataFrame, history: DataFrame, key: str) -> DataFrame
     version_at_end = F.coalesce("state._version", F.lit(0))
     spanned = (
         as_of_join(ends, numbered.select(key, "valid_from", "_version"), key, "_end")
+        # A fixed task count, as adaptive execution would size the tasks by their rows before they multiply.
+        .repartition(shuffle_partitions(periods.sparkSession), *periods.columns)
         .groupBy(*periods.columns)
         .agg(F.explode(F.sequence(F.min(version_at_end), F.max(version_at_end))).alias("_version"))
     )

@@ -24,20 +24,23 @@ def join_working_loans(payments: DataFrame, loans: DataFrame) -> DataFrame:
     return _joined(payments, first_rows(loans, WORKING_LOANS), "broadcast")
 
 
+def join_broadcast(payments: DataFrame, loans: DataFrame) -> DataFrame:
+    """Send the loans to every task if a count shows them to be few; else shuffle, with hot keys split."""
+    if loans.count() <= MAX_BROADCAST_LOANS:
+        return _joined(payments, loans, "broadcast")
+    keyed = loans.withColumnsRenamed(_PREFIXED).withColumn("loan_id", F.col("loan_loan_id"))
+    return lookup(payments, keyed, "loan_id", how="inner")
+
+
 def join_colocated(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """Join two tables that are bucketed alike on ``loan_id``, bucket by bucket, without a shuffle.
 
     A bucket is one task, so the payments of hot loans leave that join. They are read in ordinary file
-    splits and meet their few loan rows by broadcast, or by a splittable shuffle if those are not few.
+    splits and meet their few loan rows through :func:`join_broadcast`.
     """
     hot = hot_keys(payments, F.col("loan_id"))
     if not hot:
         return _joined(payments, loans, "merge")
     is_hot = F.col("loan_id").isin(*hot)
-    hot_payments, hot_loans = payments.where(is_hot), loans.where(is_hot)
-    if hot_loans.count() <= MAX_BROADCAST_LOANS:
-        of_hot_loans = _joined(hot_payments, hot_loans, "broadcast")
-    else:
-        keyed = hot_loans.withColumnsRenamed(_PREFIXED).withColumn("loan_id", F.col("loan_loan_id"))
-        of_hot_loans = lookup(hot_payments, keyed, "loan_id", how="inner")
-    return _joined(payments.where(~is_hot), loans.where(~is_hot), "merge").unionByName(of_hot_loans)
+    ordinary = _joined(payments.where(~is_hot), loans.where(~is_hot), "merge")
+    return ordinary.unionByName(join_broadcast(payments.where(is_hot), loans.where(is_hot)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import first_rows, stacked
-from tallyhouse.plans.layout.joins import join_colocated, join_working_loans
+from tallyhouse.plans.layout.joins import join_broadcast, join_colocated
 from tallyhouse.plans.replica.remote import WORKING_LOANS
 from tallyhouse.session import concurrently
 from tallyhouse.sources import layouts
@@ -66,7 +66,7 @@ def run_layout_trial(
 
 def _measure(copy: _Copy, working: DataFrame) -> DataFrame:
     spark = working.sparkSession
-    join = join_colocated if copy.arrangement.key == "loan_id" else join_working_loans
+    join = join_colocated if copy.arrangement.key == "loan_id" else join_broadcast
     joined = join(spark.table(copy.table_name), working)
     started = time.perf_counter()
     joined.write.format("noop").mode("append").save()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import date_of
 from tallyhouse.plans.ledger import ACCOUNT
-from tallyhouse.schemas import TEXT
+from tallyhouse.schemas import TEXT, local_rows, row_type
 from tallyhouse.sources.inputs import POSTINGS
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_MERGE_LANES = 256
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 5000
 
@@ -22,18 +23,32 @@ def _distinct_sketch(column: str) -> Column:
 
 
 def distinct_estimates(rows: DataFrame, table_name: str) -> DataFrame:
-    """Exact row and null counts and estimated distinct values of every column, in one scan."""
+    """Exact row and null counts and estimated distinct values of every column, in one scan.
+
+    The tasks' sketches are merged in two steps, so that no single task has to take them all.
+    """
     per_column = (
         F.struct(
-            F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("distinct_estimate"),
+            F.count("*").alias("rows"),
+            F.count_if(F.col(name).isNull()).alias("nulls"),
+            _distinct_sketch(name).alias("sketch"),
         )
         for name in rows.columns
     )
-    return rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    lanes = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), _MERGE_LANES))
+    partials = lanes.groupBy("_lane").agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    every_column = local_rows(rows.sparkSession, [(name,) for name in rows.columns], row_type(column_name=TEXT))
+    merged = (
+        partials.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("nulls").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
+    return merged.fillna(0)
 
 
 def amount_quantiles(postings: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 95, 99)) -> DataFrame:

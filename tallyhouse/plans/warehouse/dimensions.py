@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
-from tallyhouse.operators.changes import INSERT, UPDATE, Increment, row_changes
+from tallyhouse.operators.changes import INSERT, UPDATE, new_is_not_older, row_changes
+from tallyhouse.operators.filters import arrived_between
 from tallyhouse.operators.joins import where_key_not_in
 from tallyhouse.operators.keys import with_next_keys
 from tallyhouse.plans.ledger import ACCOUNT
@@ -22,24 +23,22 @@ from tallyhouse.sources.table import Table
 def load_dimension(
     warehouse: Warehouse, dimension: Dimension, staged: DataFrame, run_at: datetime, *, overwrite: bool = False
 ) -> RowCounts:
-    """Merge in the staged rows that arrived since the dimension's last run."""
-    increment = Increment.between(staged, warehouse.dimension(dimension).last_run, run_at)
-    return merge_members(warehouse, dimension, increment, run_at, overwrite=overwrite)
+    """Merge in the staged rows that arrived since the dimension's last run. Older ones are not read."""
+    arrivals = staged.where(arrived_between(warehouse.dimension(dimension).last_run, run_at))
+    return merge_members(warehouse, dimension, arrivals, run_at, overwrite=overwrite)
 
 
 def merge_members(
-    warehouse: Warehouse, dimension: Dimension, increment: Increment, run_at: datetime, *, overwrite: bool = False
+    warehouse: Warehouse, dimension: Dimension, arrivals: DataFrame, run_at: datetime, *, overwrite: bool = False
 ) -> RowCounts:
     """Insert the members that a dimension lacks, under the next surrogate keys.
 
-    Members stay as first loaded unless ``overwrite`` is set. Then each takes the values of its latest
-    version under its old key, so a late, older version overwrites nothing. Rows without a natural key
-    are counted as skipped.
+    Members stay as first loaded unless ``overwrite`` is set. Then a version that is not older than the
+    stored one replaces its values under the old key; on a tie it wins by having arrived later. Rows
+    without a natural key are counted as skipped.
     """
     table = warehouse.dimension(dimension)
     key = dimension.natural_key
-    compared = dimension.attributes if overwrite else ()
-    members = _members(dimension, increment.all_versions(key) if compared else increment.new)
     stored = table.read()
 
     def keyed_members(changes: DataFrame) -> DataFrame:
@@ -50,10 +49,13 @@ def merge_members(
         keyed = with_next_keys(inserts, stored, key, dimension.surrogate_key)
         return keyed.unionByName(updates).withColumn("changed_at", timestamp(run_at))
 
-    kept_columns = stored.select(key, dimension.surrogate_key, "loaded_at", *compared)
-    changes = row_changes(kept_columns, members, [key], compare=compared)
+    members = _members(dimension, arrivals)
+    if overwrite and dimension.attributes:
+        changes = row_changes(stored, members, [key]).where(new_is_not_older())
+    else:
+        changes = row_changes(stored.select(key, dimension.surrogate_key, "loaded_at"), members, [key], compare=())
     counts = apply_changes(table, changes, [key], table.run_note(run_at), keyed_members)
-    return reported(table.path, replace(counts, skipped=increment.new.where(F.col(key).isNull()).count()))
+    return reported(table.path, replace(counts, skipped=arrivals.where(F.col(key).isNull()).count()))
 
 
 def _members(dimension: Dimension, versions: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def assign_account_keys(key_map: Table, postings: DataFrame, accounts: DataFrame
     """Give the next keys to unseen account numbers, marking as ``inferred`` those only postings mention."""
     posted = postings.select(ACCOUNT, "arrived_at", F.lit(True).alias("inferred"))
     declared = accounts.select(ACCOUNT, "arrived_at", F.lit(False).alias("inferred"))
-    mentions = Increment.between(posted.unionByName(declared), key_map.last_run, run_at).new
+    mentions = posted.unionByName(declared).where(arrived_between(key_map.last_run, run_at))
     numbers = mentions.groupBy(ACCOUNT).agg(F.bool_and("inferred").alias("inferred"))
     stored = key_map.read()
     with cached(where_key_not_in(numbers, stored, ACCOUNT)) as unseen:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.functions.times import date_of, timestamp
-from tallyhouse.operators.changes import Increment
-from tallyhouse.operators.filters import arrived_before, changed_since, within_trailing_years
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.filters import arrived_before, arrived_between, changed_since, since, within_trailing_years
+from tallyhouse.operators.joins import fetch_keys, lookup
 from tallyhouse.plans.ledger import POSTING_ID
 from tallyhouse.plans.warehouse.dimensions import load_dimension, merge_members
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, CORE, TYPE_DIMENSION, Warehouse
@@ -57,12 +56,14 @@ def loadable(resolved: DataFrame) -> DataFrame:
 def latest_changed_since(postings: DataFrame, watermark: date | datetime) -> DataFrame:
     """The postings whose latest version was created or updated since the watermark.
 
-    A version created since then can still be outranked by one that was not, so the candidates' other
-    versions are looked up before choosing.
+    A version that passes only by its creation time can be outranked by one that does not pass at all, so
+    the other versions of such postings are looked up. Being new, their ids lie in a narrow range.
     """
     changed = changed_since(watermark)
-    versions = Increment(postings.where(changed), postings.where(~holds(changed))).all_versions(POSTING_ID)
-    return POSTINGS.latest(versions).where(changed)
+    candidates = postings.where(changed)
+    only_created = candidates.where(~holds(since("updated_at", watermark)))
+    rivals = fetch_keys(postings.where(~holds(changed)), only_created, POSTING_ID)
+    return POSTINGS.latest(candidates.unionByName(rivals)).where(changed)
 
 
 def load_initial_facts(
@@ -76,7 +77,7 @@ def load_initial_facts(
     concurrently(
         warehouse.spark,
         lambda load: merge_members(warehouse, *load, run_at),
-        [(ACCOUNT_DIMENSION, Increment(accounts)), (TYPE_DIMENSION, Increment(postings))],
+        [(ACCOUNT_DIMENSION, accounts), (TYPE_DIMENSION, postings)],
     )
     in_window = within_trailing_years(today, years) | F.col("transaction_date").isNull()
     with cached(resolve_keys(warehouse, POSTINGS.latest(postings).where(in_window))) as resolved:
@@ -120,7 +121,7 @@ def load_missing_facts(warehouse: Warehouse, staged: DataFrame, run_at: datetime
     """
     fact, quarantine = warehouse.fact_transactions, warehouse.skipped_postings
     retried_at = quarantine.notes.get("retried_at")
-    arrivals = Increment.between(staged, retried_at and datetime.fromisoformat(retried_at), run_at).new
+    arrivals = staged.where(arrived_between(retried_at and datetime.fromisoformat(retried_at), run_at))
     versions = arrivals.unionByName(quarantine.read().select(*POSTINGS.columns))
     candidates = _not_loaded(warehouse, POSTINGS.latest(versions), versions)
     with cached(resolve_keys(warehouse, candidates)) as resolved:

@@ -28,6 +28,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the entry that sorts last among those matching a glob."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

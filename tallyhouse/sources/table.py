@@ -12,9 +12,11 @@ Readers see the old table until that file appears. Superseded folders are never
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -139,13 +141,19 @@ class Table:
         current = self._listing()
         self._publish(_Listing(current.number + 1, current.folders, {**current.notes, **notes}))
 
+    def compact(self, max_loads: int = 30) -> int:
+        """Rewrite the months that appends have spread over more than ``max_loads`` folders."""
+        loads = Counter(map(_month_in, self._listing().folders))
+        scattered = {month for month, count in loads.items() if count > max_loads}
+        return self.replace_months(scattered, self.read(scattered)) if scattered else 0
+
     def superseded_folders(self) -> list[str]:
         """Folders outside the published table, for a retention job to remove while no load or reader runs."""
         loads = [name for name in self._folder.names() if name.startswith(f"{_LOAD}=")]
         stored = {folder for load in loads for folder in self._folders_of(load) or [load]}
         return sorted(f"{self.path}/{folder}" for folder in stored - set(self._listing().folders))
 
-    @property
+    @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
@@ -189,17 +197,13 @@ class Table:
         require_primary_key(self._scan(folders), self.primary_key, self.path)
 
     def _listing(self) -> _Listing:
-        folder = self._folder
-        published = [name for name in folder.names(_PUBLISHED) if name.endswith(".json")]
-        if not published:
-            return _Listing()
-        return _Listing(**json.loads(folder.read_text(f"{_PUBLISHED}/{published[-1]}")))
+        newest = self._folder.last_match(f"{_PUBLISHED}/*.json")
+        return _Listing(**json.loads(self._folder.read_text(f"{_PUBLISHED}/{newest}"))) if newest else _Listing()
 
     def _publish(self, listing: _Listing) -> None:
-        folder = self._folder
         draft = f"{_PUBLISHED}/{uuid4().hex}.draft"
-        folder.create_text(draft, json.dumps(vars(listing)))
-        folder.move(draft, f"{_PUBLISHED}/{listing.number:012d}.json")
+        self._folder.create_text(draft, json.dumps(vars(listing)))
+        self._folder.move(draft, f"{_PUBLISHED}/{listing.number:012d}.json")
 
 
 def _month_in(folder: str) -> date | None:

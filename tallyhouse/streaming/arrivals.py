@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.money import total
 from tallyhouse.functions.times import from_instant, to_instant
 from tallyhouse.plans.ledger import POSTING_ID
+from tallyhouse.reports import reported
 from tallyhouse.schemas import BIGINT, MONEY_TOTAL, TIMESTAMP, row_type
+from tallyhouse.session import session_settings
 from tallyhouse.sources.merge import upsert
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.batches import StreamRun
+from tallyhouse.streaming.batches import Batch, StreamRun
 
 LOAD_WINDOW = "6 hours"
 LATE_AFTER = "24 hours"
@@ -53,6 +55,19 @@ def arrival_windows(postings: DataFrame) -> DataFrame:
     return windows.select(from_instant("window.start").alias("window_start"), *windows.columns[1:])
 
 
-def monitor_arrivals(postings: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Upsert each window whenever it changes, so the table also shows the window that is still open."""
-    return run.start(arrival_windows(postings), lambda batch: upsert(table, batch.rows, "window_start"), mode="update")
+def monitor_arrivals(
+    postings: DataFrame, table: Table, run: StreamRun, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Upsert each window whenever it changes, so the table also shows the window that is still open.
+
+    The state spans only hours and each of its partitions writes files in every batch, so by default there
+    is one per core. The first run fixes their number.
+    """
+    spark = postings.sparkSession
+
+    def apply(batch: Batch) -> None:
+        reported(table.path, upsert(table, batch.rows, "window_start"))
+
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        return run.start(arrival_windows(postings), apply, mode="update")

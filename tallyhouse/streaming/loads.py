@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.columns import holds
 from tallyhouse.functions.times import timestamp
-from tallyhouse.operators.changes import row_changes
+from tallyhouse.operators.changes import new_is_not_older, row_changes
 from tallyhouse.operators.rows import distinct_new_rows
 from tallyhouse.plans.history.accounts import merge_account_history
 from tallyhouse.plans.history.corrections import merge_corrections
@@ -78,14 +77,13 @@ def maintain_account_history(accounts: DataFrame, seen: Table, history: Table, r
 
 def maintain_replica(payments: DataFrame, loans: DataFrame, replica: Table, run: StreamRun) -> StreamingQuery:
     """Upsert the payments of open loans. A streamed row wins unless the stored one was updated later."""
-    stored_at, streamed_at = F.col("old.updated_at"), F.col("new.updated_at")
-    streamed_wins = stored_at.isNull() | holds(streamed_at >= stored_at)
 
     def apply(batch: Batch) -> None:
         if batch.is_due(replica):
             incoming = PAYMENTS.latest(of_open_loans(batch.rows, loans))
             changes = row_changes(replica.fetch(batch.rows, PAYMENTS.key), incoming, [PAYMENTS.key])
-            reported(replica.path, apply_changes(replica, changes.where(streamed_wins), [PAYMENTS.key], batch.notes))
+            counts = apply_changes(replica, changes.where(new_is_not_older()), [PAYMENTS.key], batch.notes)
+            reported(replica.path, counts)
 
     return run.start(payments, apply)
 

@@ -111,10 +111,12 @@ def stream_six_hour_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good lines of all delivered files, loaded as the files appear."""
+    """The good lines of all delivered files, loaded as the files appear. A last run finds nothing new."""
     tables = LandingTables(spark, work_folder(spark, "landed"))
     run = StreamRun(work_folder(spark, "progress"))
     root = work_folder(spark, "landing")
+    ingest = partial(loads.ingest_deliveries, inbox_of(root), tables, run)
     for _ in replay_files(LANDING_LINES.read(spark, data_dir), len(RUN_TIMES), root):
-        loads.ingest_deliveries(inbox_of(root), tables, run).awaitTermination()
+        ingest().awaitTermination()
+    ingest().awaitTermination()
     return tables.rows.read()

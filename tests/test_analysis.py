@@ -48,7 +48,13 @@ def test_names_recover_the_groups_of_hidden_identifiers(spark, data_root):
     confirmed = [row for row in suggested if master[row.organization_id] == master[row.match_id]]
     duplicates = {number for number in master if master[number] != number}
     assert sum(row.score for row in confirmed) > 0.7 * sum(row.score for row in suggested)
-    assert len({row.organization_id for row in confirmed}) > 0.9 * len(duplicates)
+
+    # Suggestions point at the oldest bearer of a name, so two ids are reunited if they lead to the same one.
+    leads_to = {number: {number} for number in master}
+    for row in suggested:
+        leads_to[row.organization_id].add(row.match_id)
+    reunited = [number for number in duplicates if leads_to[number] & leads_to[master[number]]]
+    assert len(reunited) > 0.9 * len(duplicates)
 
 
 def test_predicted_types_beat_the_first_word_alone(spark, data_root):

@@ -78,6 +78,19 @@ def test_upserting_equal_rows_writes_nothing(spark, table):
     assert (set(table.read().inputFiles()), table.notes) == (files, {"run": 2})
 
 
+def test_compaction_rewrites_only_scattered_months(spark, table):
+    table.append(frame(spark, PAYMENTS, payment(5, "2024-01-20")))
+    before = listed(table.read())
+    assert [table.compact(max_loads=1) for _ in range(2)] == [2, 0]
+    assert (listed(table.read()), len(table.read().inputFiles())) == (before, 4)
+
+
+def test_the_newest_of_many_loads_is_read(table):
+    for run in range(2, 13):
+        table.note({"run": run})
+    assert table.notes == {"run": 12}
+
+
 def test_watermarks_start_at_the_epoch_and_match_names_exactly(spark, tmp_path):
     marks = Watermarks(spark, str(tmp_path))
     marks.advance(["a", "b"], at("2024-01-01"))
