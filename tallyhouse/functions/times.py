@@ -13,6 +13,7 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.schemas import DATE, TEXT, TIMESTAMP
 
 EPOCH = datetime(1970, 1, 1)
+HOURS_BETWEEN_LOADS = 6
 
 
 def timestamp(moment: date | datetime) -> Column:
@@ -59,11 +60,9 @@ def timestamp_text(value: ColumnOrName) -> Column:
     return F.concat(with_decimal_point, fraction)
 
 
-def to_instant(value: ColumnOrName) -> Column:
-    """Read a timestamp as UTC. Stream watermarks accept only instants."""
-    return F.timestamp_seconds(seconds_between(timestamp(EPOCH), value))
-
-
-def from_instant(value: ColumnOrName) -> Column:
-    """The inverse of :func:`to_instant`."""
-    return timestamp(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(as_column(value))
+def load_window_of(value: ColumnOrName, hours: int = HOURS_BETWEEN_LOADS) -> Column:
+    """The last load start at or before ``value``, for loads every ``hours`` hours from midnight."""
+    if 24 % hours:
+        raise ValueError("loads must start at the same hours every day")
+    hour = F.hour(value)
+    return date_of(value).cast(TIMESTAMP) + F.make_dt_interval(hours=hour - hour % hours)

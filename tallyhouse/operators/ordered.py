@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.operators.skew import slice_number
+from tallyhouse.operators.skew import Slicing
 
 _SLICE = "_slice"
 
@@ -118,13 +118,13 @@ class OrderedGroups:
     def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         self._key = list(key)
         self._order = list(order)
-        self._slice = slice_number(like, key, order)
+        self._slicing = Slicing.find(like, key, order)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """``rows`` with one more column for each measure."""
-        if self._slice is None:
+        if self._slicing is None:
             return rows.withColumns(self._within(self._key, measures))
-        sliced = rows.withColumn(_SLICE, self._slice)
+        sliced = self._slicing.numbered(rows, _SLICE)
         part = [*self._key, _SLICE]
         # One row per slice of a hot key, and both are capped, so the broadcast has a fixed bound.
         carries = F.broadcast(self._carries(sliced, measures))
@@ -140,7 +140,7 @@ class OrderedGroups:
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self._order)
         summaries = (
-            sliced.where(F.col(_SLICE).isNotNull())
+            sliced.where(self._slicing.is_hot)
             .groupBy(*self._key, _SLICE)
             .agg(*(m.summary(position).alias(name) for name, m in measures.items()))
         )

@@ -4,6 +4,7 @@ Both steps work on samples and only steer how work is spread: results are exact
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ MAX_SLICES = 16_384
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 8
 _SAMPLES_PER_HOT_KEY = 200
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -38,43 +40,53 @@ def hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     return {row["key"]: int(row["count"] / fraction) for row in largest.take(MAX_HOT_KEYS)}
 
 
-def slice_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers contiguous slices of each hot key and is null for other keys.
+@dataclass(frozen=True)
+class Slicing:
+    """Cut points that divide the rows of hot keys into contiguous slices of about equal size.
 
-    Returns None if no key is hot.
+    They are literals, so retried tasks and all branches of a plan place a row in the same slice.
     """
-    key_hash = F.xxhash64(*key)
-    hot = hot_keys(rows, key_hash)
-    if not hot:
-        return None
-    is_hot = key_hash.isin(*hot)
-    position = F.struct(key_hash.alias("key_hash"), *order)
-    cuts, cut_count = _cut_points(rows.where(is_hot).select(position.alias("position")), sum(hot.values()))
-    return F.when(is_hot, _cuts_passed(position, cuts, cut_count))
 
-
-def _cut_points(positions: DataFrame, row_count: int) -> tuple[Column, int]:
-    """Evenly spaced values of the column ``position`` as a literal array, and its length.
-
-    Being a literal, it is the same for retried tasks and for every branch of the plan.
-    """
+    is_hot: Column
+    position: Column
+    search_tree: Sequence[Column]
+    """The cut points as a binary search tree: one array per level, from the root down."""
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Slicing | None":
+        """Sample ``rows`` for hot keys and their cut points; None if no key is hot."""
+        key_hash = F.xxhash64(*key)
+        hot = hot_keys(rows, key_hash)
+        if not hot:
+            return None
+        is_hot = key_hash.isin(*hot)
+        position = F.struct(key_hash.alias("key_hash"), *order)
+        positions = rows.where(is_hot).select(position.alias("position"))
+        cuts = _cut_points(positions, sum(hot.values()))
+        array_type = ArrayType(positions.schema["position"].dataType)
+        strides = (2**height for height in reversed(range(len(cuts).bit_length())))
+        levels = (f"[{','.join(cuts[stride - 1 :: 2 * stride])}]" for stride in strides)
+        return cls(is_hot, position, [F.from_json(F.lit(level), array_type, _EXACT_TIMES) for level in levels])
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with their slice's number in the column ``name``, null for keys that are not hot.
+
+        Each level of the tree is a projection of its own, which keeps the search in generated code.
+        """
+        node = F.col(name)
+        placed = rows.withColumn(name, F.when(self.is_hot, 0)).withColumn("_position", self.position)
+        for level in self.search_tree:
+            goes_right = F.when(F.get(level, node) <= F.col("_position"), 1).otherwise(0)
+            placed = placed.withColumn(name, 2 * node + goes_right)
+        return placed.drop("_position")
+
+
+def _cut_points(positions: DataFrame, row_count: int) -> list[str]:
+    """Evenly spaced values of the column ``position``, in order, as JSON. The sample is of bounded size."""
     spark = positions.sparkSession
     slices = min(4 * row_count // hot_key_rows(spark), _SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
     samples = slices * _SAMPLES_PER_SLICE
     sample = positions.sample(min(1.0, samples / row_count), seed=0).orderBy("position").limit(2 * samples)
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    texts = [row[0] for row in sample.select(F.to_json("position", exact_times)).collect()]
+    texts = [row[0] for row in sample.select(F.to_json("position", _EXACT_TIMES)).collect()]
     spacing = max(len(texts) // slices, 1)
-    cuts = texts[spacing - 1 :: spacing]
-    array_type = ArrayType(positions.schema["position"].dataType)
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, exact_times), len(cuts)
-
-
-def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many cut points lie at or before ``position``, found by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in reversed(range(max(cut_count.bit_length(), 1)))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    return texts[spacing - 1 :: spacing]

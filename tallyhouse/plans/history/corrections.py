@@ -46,7 +46,8 @@ def _affected_ids(postings: Increment, accounts: Increment) -> DataFrame:
     if postings.earlier is None:
         return changed
     opened = where_key_not_in(accounts.new, accounts.earlier_versions(ACCOUNT), ACCOUNT)
-    return changed.unionByName(where_key_in(postings.earlier, opened, ACCOUNT).select(POSTING_ID))
+    released = where_key_in(postings.earlier, opened, ACCOUNT).select(POSTING_ID)
+    return changed.unionByName(released).distinct()
 
 
 def load_corrections(fact: Table, postings: DataFrame, accounts: DataFrame, run_at: datetime) -> RowCounts:

@@ -63,12 +63,16 @@ def parsed_deliveries(scanned: DataFrame) -> Iterator[DataFrame]:
     Good lines have ``id`` and ``value``, bad ones ``reason`` and ``raw_line``, and headers none of them.
     """
     positioned = scanned.withColumn("position", F.monotonically_increasing_id())
-    with snapshot(parse_lines(positioned), "landing") as lines:
-        files = lines.where("in_first_split").groupBy("path").agg(F.min("position").alias("header_position"))
-        named = lookup(lines, files.withColumn("file_name", _delivery_name(F.col("path"))), "path", how="inner")
+    # The file list is stored too: once Spark knows how small it is, the lines are not shuffled to meet it.
+    with snapshot(parse_lines(positioned), "lines") as lines, snapshot(_physical_files(lines), "files") as files:
         is_data = F.col("position") != F.col("header_position")
         values = (F.when(is_data, F.col(name)).alias(name) for name in ("id", "value", "reason", "raw_line"))
-        yield named.select("file_name", *values)
+        yield lookup(lines, files, "path", how="inner").select("file_name", *values)
+
+
+def _physical_files(lines: DataFrame) -> DataFrame:
+    first_lines = lines.where("in_first_split").groupBy("path").agg(F.min("position").alias("header_position"))
+    return first_lines.withColumn("file_name", _delivery_name(F.col("path")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.functions.times import date_of, month_of, plus_years, seconds_between
+from tallyhouse.functions.times import (
+    HOURS_BETWEEN_LOADS,
+    date_of,
+    load_window_of,
+    month_of,
+    plus_years,
+    seconds_between,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import percentile_of, value_distribution
 from tallyhouse.plans.ledger import POSTING_ID
-from tallyhouse.schemas import BIGINT, TIMESTAMP
+from tallyhouse.schemas import BIGINT
 from tallyhouse.sources.inputs import POSTINGS
 
 _SECONDS_PER_DAY = 86_400
@@ -25,16 +32,13 @@ def first_window(postings: DataFrame, years: int = 2) -> DataFrame:
     )
 
 
-def missed_versions(postings: DataFrame, hours_between_loads: int = 6) -> DataFrame:
+def missed_versions(postings: DataFrame, hours_between_loads: int = HOURS_BETWEEN_LOADS) -> DataFrame:
     """The versions that regular watermark loads never take, because they arrive behind the watermark.
 
     ``overlap_seconds`` is how far back the load would have had to look, and ``posting_lost`` says that no
     version of the posting is ever taken.
     """
-    if 24 % hours_between_loads:
-        raise ValueError("loads must start at the same hours every day")
-    hour = F.hour("arrived_at")
-    watermark = date_of("arrived_at").cast(TIMESTAMP) + F.make_dt_interval(hours=hour - hour % hours_between_loads)
+    watermark = load_window_of("arrived_at", hours_between_loads)
     changed_at = F.greatest("created_at", "updated_at")
     versions = postings.select(POSTING_ID, "arrived_at", watermark.alias("watermark"), changed_at.alias("changed_at"))
     is_taken = holds(F.col("changed_at") >= F.col("watermark"))

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.times import month_of
-from tallyhouse.operators.changes import DELETE, INSERT, UPDATE, row_changes
+from tallyhouse.operators.changes import DELETE, INSERT, UPDATE
 from tallyhouse.reports import RowCounts
 from tallyhouse.session import cached
 from tallyhouse.sources.table import Notes, Table
@@ -48,9 +49,17 @@ def apply_changes(
     return RowCounts(*counts)
 
 
-def upsert(table: Table, rows: DataFrame, key: str, notes: Notes | None = None) -> RowCounts:
-    """Let ``rows`` replace the stored rows of the same key, or add them. Identical rows are not rewritten."""
-    if table.is_empty:
-        return RowCounts(inserted=table.append(rows, notes))
-    with cached(rows):
-        return apply_changes(table, row_changes(table.fetch(rows, key), rows, [key]), [key], notes)
+def accumulate(totals: Table, amounts: DataFrame, group: Sequence[str], notes: Notes | None = None) -> None:
+    """Add signed ``amounts`` to stored sums. A group whose sums all reach zero disappears."""
+    measures = [name for name in totals.schema.names if name not in group]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))
+        return sums.where(any_of(F.col(name) != 0 for name in measures))
+
+    if totals.is_empty:
+        totals.append(summed(amounts), notes)
+        return
+    with cached(summed(amounts)) as movements:
+        months = totals.months_of(movements)
+        totals.replace_months(months, summed(totals.read(months).unionByName(movements)), notes)

@@ -1,6 +1,6 @@
 """The loads as Structured Streaming jobs.
 
 Versions can arrive months late and none may be dropped, so no watermark could ever release their state.
-These jobs therefore keep what they have seen in stored tables rather than in executor memory. Only the
-arrival monitor, whose input is in time order, uses the state store.
+These jobs therefore keep what they have seen in stored tables rather than in the state store, and apply
+each micro-batch with the same merges as the scheduled loads.
 """

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import total
-from tallyhouse.functions.times import from_instant, to_instant
+from tallyhouse.functions.times import load_window_of
 from tallyhouse.plans.ledger import POSTING_ID
-from tallyhouse.reports import reported
 from tallyhouse.schemas import BIGINT, MONEY_TOTAL, TIMESTAMP, row_type
-from tallyhouse.session import session_settings
-from tallyhouse.sources.merge import upsert
+from tallyhouse.sources.merge import accumulate
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.batches import Batch, StreamRun
 
-LOAD_WINDOW = "6 hours"
-LATE_AFTER = "24 hours"
+LATE_AFTER_HOURS = 24
 
 
 def arrivals_table(spark: SparkSession, path: str) -> Table:
+    """One row per load window with arrivals, the one still open included."""
     schema = row_type(
         window_start=TIMESTAMP,
         delivered_rows=BIGINT,
@@ -29,45 +27,46 @@ def arrivals_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema)
 
 
-def arrival_windows(postings: DataFrame) -> DataFrame:
-    """Running figures per load window of a stream that comes in order of ``arrived_at``.
-
-    A stream cannot count distinct rows, so each row is counted once as a delivery and, if it survives
-    deduplication, once more as a version. The watermark trails by one window and only frees state.
-    """
-    is_late = F.col("arrived_at") - F.col("transaction_date") > F.expr(f"INTERVAL {LATE_AFTER}")
-    deliveries = postings.select(
-        POSTING_ID, to_instant("arrived_at").alias("arrival"), "amount", is_late.alias("is_late")
-    ).withWatermark("arrival", LOAD_WINDOW)
-    versions = deliveries.dropDuplicates([POSTING_ID, "arrival"])
-    is_version = F.col("is_version")
-    windows = (
-        deliveries.withColumn("is_version", F.lit(False))
-        .unionByName(versions.withColumn("is_version", F.lit(True)))
-        .groupBy(F.window("arrival", LOAD_WINDOW))
-        .agg(
-            F.count_if(~is_version).alias("delivered_rows"),
-            F.count_if(is_version).alias("version_count"),
-            total(F.when(is_version, F.col("amount"))).alias("total_amount"),
-            F.count_if(is_version & F.col("is_late")).alias("late_versions"),
-        )
-    )
-    return windows.select(from_instant("window.start").alias("window_start"), *windows.columns[1:])
+def counted_versions_table(spark: SparkSession, path: str) -> Table:
+    """The versions that the monitor has counted, so that it knows a redelivery in a later batch."""
+    return Table(spark, path, row_type(transaction_id=BIGINT, arrived_at=TIMESTAMP))
 
 
-def monitor_arrivals(
-    postings: DataFrame, table: Table, run: StreamRun, state_partitions: int | None = None
-) -> StreamingQuery:
-    """Upsert each window whenever it changes, so the table also shows the window that is still open.
+def monitor_arrivals(postings: DataFrame, counted: Table, windows: Table, run: StreamRun) -> StreamingQuery:
+    """Add each batch to the figures of its windows.
 
-    The state spans only hours and each of its partitions writes files in every batch, so by default there
-    is one per core. The first run fixes their number.
+    Deduplicating in the state store under a watermark would drop rows whenever a backlog of files is cut
+    into batches out of time order, and would send all copies of a row to one task.
     """
-    spark = postings.sparkSession
 
     def apply(batch: Batch) -> None:
-        reported(table.path, upsert(table, batch.rows, "window_start"))
+        if batch.is_due(windows):
+            figures = window_figures(batch.rows, batch.contemporaries_in(counted))
+            accumulate(windows, figures, ["window_start"], batch.notes)
+        batch.append_to(counted, batch.rows)
+
+    return run.start(postings, apply)
 
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        return run.start(arrival_windows(postings), apply, mode="update")
+
+def window_figures(deliveries: DataFrame, counted: DataFrame) -> DataFrame:
+    """What ``deliveries`` add to each window: all of them as rows, and as versions those not yet ``counted``."""
+    version = [POSTING_ID, "arrived_at"]
+    is_late = F.col("arrived_at") - F.col("transaction_date") > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+    delivered = deliveries.select(*version, F.lit(1).alias("copies"), "amount", is_late.alias("is_late"))
+    versions = (
+        delivered.unionByName(counted.select(*version), allowMissingColumns=True)
+        .groupBy(*version)
+        .agg(
+            F.count("copies").alias("copies"),
+            (F.count("copies") == F.count("*")).alias("is_new"),
+            F.max("amount").alias("amount"),
+            F.max("is_late").alias("is_late"),
+        )
+    )
+    is_new = F.col("is_new")
+    return versions.groupBy(load_window_of("arrived_at").alias("window_start")).agg(
+        F.sum("copies").alias("delivered_rows"),
+        F.count_if(is_new).alias("version_count"),
+        total(F.when(is_new, F.col("amount"))).alias("total_amount"),
+        F.count_if(is_new & F.col("is_late")).alias("late_versions"),
+    )

@@ -4,9 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.changes import Increment
+from tallyhouse.schemas import row_type
 from tallyhouse.sources.inputs import Source
 from tallyhouse.sources.table import Notes, Table
 
@@ -37,14 +40,29 @@ class Batch:
         """Whether ``table`` has yet to take this batch."""
         return table.notes.get(self.stream_id, -1) < self.number
 
+    def contemporaries_in(self, table: Table) -> DataFrame:
+        """The stored rows that arrived in this batch's span of time.
+
+        A redelivered row keeps its ``arrived_at``, so only these can be copies, and other files are skipped.
+        """
+        span = self.rows.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+        if None in span:
+            return table.read().limit(0)
+        return table.read().where(F.col("arrived_at").between(*map(timestamp, span)))
+
     def append_to(self, table: Table, rows: DataFrame) -> int:
         """Append ``rows`` unless the table has taken this batch."""
         return table.append(rows, self.notes) if self.is_due(table) else 0
 
 
-def after(seen: Table, new: DataFrame) -> Increment:
+def seen_versions_table(spark: SparkSession, source: Source, path: str) -> Table:
+    """The versions that a stream has taken so far. Descriptions are most of the bytes and decide nothing."""
+    return Table(spark, path, row_type(*(column for column in source.schema if column.name != "description")))
+
+
+def increment_on(seen: Table, new: DataFrame) -> Increment:
     """``new`` versions as an increment on those already ``seen``."""
-    return Increment(new, None if seen.is_empty else seen.read())
+    return Increment(new.select(*seen.schema.names), None if seen.is_empty else seen.read())
 
 
 @dataclass(frozen=True)

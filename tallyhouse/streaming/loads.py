@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.changes import new_is_not_older, row_changes
 from tallyhouse.operators.rows import distinct_new_rows
 from tallyhouse.plans.history.accounts import merge_account_history
@@ -18,22 +17,15 @@ from tallyhouse.reports import RowCounts, reported
 from tallyhouse.sources.inputs import PAYMENTS
 from tallyhouse.sources.merge import apply_changes
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.batches import Batch, StreamRun, after
+from tallyhouse.streaming.batches import Batch, StreamRun, increment_on
 
 
 def stage_versions(versions: DataFrame, staging: Table, run: StreamRun) -> StreamingQuery:
-    """Append each version to staging once, however much later it is delivered again.
-
-    A redelivered row keeps its ``arrived_at``, so only the staged files in the batch's range of arrival
-    times are compared.
-    """
+    """Append each version to staging once, however much later it is delivered again."""
 
     def apply(batch: Batch) -> None:
-        first, last = batch.rows.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-        if first is not None:
-            staged = staging.read().where(F.col("arrived_at").between(timestamp(first), timestamp(last)))
-            inserted = batch.append_to(staging, distinct_new_rows(batch.rows, staged))
-            reported(staging.path, RowCounts(inserted=inserted))
+        unstaged = distinct_new_rows(batch.rows, batch.contemporaries_in(staging))
+        reported(staging.path, RowCounts(inserted=batch.append_to(staging, unstaged)))
 
     return run.start(versions, apply)
 
@@ -55,9 +47,8 @@ def maintain_fact(
         )
         if batch.is_due(fact):
             now = datetime.now(UTC).replace(tzinfo=None)
-            merge_corrections(
-                fact, after(seen_postings, new_postings), after(seen_accounts, new_accounts), now, batch.notes
-            )
+            increments = increment_on(seen_postings, new_postings), increment_on(seen_accounts, new_accounts)
+            merge_corrections(fact, *increments, now, batch.notes)
         batch.append_to(seen_postings, new_postings)
         batch.append_to(seen_accounts, new_accounts)
 
@@ -69,7 +60,7 @@ def maintain_account_history(accounts: DataFrame, seen: Table, history: Table, r
 
     def apply(batch: Batch) -> None:
         if batch.is_due(history):
-            merge_account_history(history, after(seen, batch.rows), batch.notes)
+            merge_account_history(history, increment_on(seen, batch.rows), batch.notes)
         batch.append_to(seen, batch.rows)
 
     return run.start(accounts, apply)

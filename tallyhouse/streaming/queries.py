@@ -28,7 +28,7 @@ from tallyhouse.sources.inputs import (
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.workspace import work_folder
 from tallyhouse.streaming import arrivals, loads, totals
-from tallyhouse.streaming.batches import StreamRun, read_stream
+from tallyhouse.streaming.batches import StreamRun, read_stream, seen_versions_table
 from tallyhouse.streaming.replay import inbox_of, replay_files, replay_rows
 
 
@@ -50,12 +50,12 @@ def _delivery_time(source: Source) -> str:
 
 
 def _versions_table(spark: SparkSession, source: Source) -> Table:
-    return Table(spark, work_folder(spark, f"seen_{source.name}"), source.schema)
+    return seen_versions_table(spark, source, work_folder(spark, f"seen_{source.name}"))
 
 
 def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that a stream of postings fills, each version once."""
-    staging = _versions_table(spark, POSTINGS)
+    staging = Table(spark, work_folder(spark, "staging"), POSTINGS.schema)
     _replay(spark, data_dir, [POSTINGS], partial(loads.stage_versions, staging=staging))
     return staging.read()
 
@@ -105,9 +105,10 @@ def stream_payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_six_hour_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and lateness of arriving postings in each six-hour load window."""
-    table = arrivals.arrivals_table(spark, work_folder(spark, "arrivals"))
-    _replay(spark, data_dir, [POSTINGS], partial(arrivals.monitor_arrivals, table=table))
-    return table.read()
+    counted = arrivals.counted_versions_table(spark, work_folder(spark, "counted_versions"))
+    windows = arrivals.arrivals_table(spark, work_folder(spark, "arrivals"))
+    _replay(spark, data_dir, [POSTINGS], partial(arrivals.monitor_arrivals, counted=counted, windows=windows))
+    return windows.read()
 
 
 def stream_landing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import holds
 from tallyhouse.operators.filters import since
 from tallyhouse.plans.landing.deliveries import restore_files
 from tallyhouse.sources.files import Folder
@@ -18,11 +17,13 @@ def inbox_of(root: str) -> str:
 
 
 def replay_rows(rows: DataFrame, time_column: str, breaks: Sequence[datetime], root: str) -> Iterator[None]:
-    """Deliver all rows in time order, pausing after each wave. ``breaks`` are the times between the waves."""
-    wave = sum((holds(since(time_column, moment)).cast("int") for moment in breaks), F.lit(0))
-    for number in range(len(breaks) + 1):
-        rows.where(wave == number).write.parquet(f"{root}/pending/{number}")
-        yield _deliver(rows, root, number)
+    """Deliver all rows in time order, nulls first, pausing after each wave. ``breaks`` part the waves."""
+    starts = [F.lit(True), *(since(time_column, moment) for moment in breaks)]
+    ends = [*(F.col(time_column).isNull() | ~start for start in starts[1:]), F.lit(True)]
+    for number, (has_started, has_not_ended) in enumerate(zip(starts, ends)):
+        rows.where(has_started & has_not_ended).write.parquet(f"{root}/pending/{number}")
+        _deliver(rows.sparkSession, root, number)
+        yield
 
 
 def replay_files(lines: DataFrame, waves: int, root: str) -> Iterator[None]:
@@ -30,9 +31,10 @@ def replay_files(lines: DataFrame, waves: int, root: str) -> Iterator[None]:
     wave = F.pmod(F.xxhash64("file_name"), waves)
     for number in range(waves):
         restore_files(lines.where(wave == number), f"{root}/pending/{number}")
-        yield _deliver(lines, root, number)
+        _deliver(lines.sparkSession, root, number)
+        yield
 
 
-def _deliver(rows: DataFrame, root: str, number: int) -> None:
+def _deliver(spark: SparkSession, root: str, number: int) -> None:
     """Move a finished wave into the inbox, so that the stream never sees a file half written."""
-    Folder(rows.sparkSession, root).move(f"pending/{number}", f"inbox/{number}")
+    Folder(spark, root).move(f"pending/{number}", f"inbox/{number}")

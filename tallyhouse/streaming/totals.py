@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.joins import where_key_in
 from tallyhouse.plans.ledger import ACCOUNT, ORGANIZATION
 from tallyhouse.schemas import BIGINT, DATE, MONEY_TOTAL, TEXT, row_type
 from tallyhouse.session import cached
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, POSTINGS, Source
-from tallyhouse.sources.table import Notes, Table
-from tallyhouse.streaming.batches import Batch, StreamRun
+from tallyhouse.sources.merge import accumulate
+from tallyhouse.sources.table import Table
+from tallyhouse.streaming.batches import Batch, StreamRun, increment_on
 
 
 def monthly_totals_table(spark: SparkSession, path: str) -> Table:
@@ -78,22 +78,11 @@ def _maintain(
 
     def apply(batch: Batch) -> None:
         if batch.is_due(totals):
-            with cached(source.latest(seen.fetch(batch.rows, source.key))) as before:
+            versions = increment_on(seen, batch.rows)
+            with cached(source.latest(versions.earlier_versions(source.key))) as before:
                 withdrawn = contributions(before).withColumns({name: -F.col(name) for name in measures})
-                added = contributions(source.latest(before.unionByName(batch.rows)))
-                _add_to(totals, added.unionByName(withdrawn), group, measures, batch.notes)
+                added = contributions(source.latest(before.unionByName(versions.new)))
+                accumulate(totals, added.unionByName(withdrawn), group, batch.notes)
         batch.append_to(seen, batch.rows)
 
     return run.start(stream, apply)
-
-
-def _add_to(totals: Table, amounts: DataFrame, group: Sequence[str], measures: Sequence[str], notes: Notes) -> None:
-    """Rewrite the months in which some total moves. A group whose measures all reach zero disappears."""
-
-    def summed(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))
-        return sums.where(any_of(F.col(name) != 0 for name in measures))
-
-    with cached(summed(amounts)) as movements:
-        months = totals.months_of(movements)
-        totals.replace_months(months, summed(totals.read(months).unionByName(movements)), notes)

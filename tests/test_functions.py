@@ -20,7 +20,7 @@ def value_of(spark):
 def test_timestamps_keep_their_wall_clock_time(value_of, written):
     moment = times.timestamp(at(written))
     assert value_of(times.timestamp_text(moment)) == written
-    assert value_of(times.from_instant(times.to_instant(moment))) == at(written)
+    assert value_of(times.load_window_of(moment, hours=1)) == at(written[:13])
 
 
 def test_seconds_between_ignores_daylight_saving(value_of):

@@ -78,7 +78,7 @@ def test_results_do_not_depend_on_what_was_sampled(spark, skewed, as_if_large):
 def test_a_hot_key_is_cut_into_small_slices_even_at_one_instant(spark):
     key = F.when(F.col("id") < 200_000, -1).otherwise(F.col("id"))
     rows = spark.range(600_000).select(key.alias("key"), F.lit(0).alias("time"), "id")
-    slices = rows.groupBy(skew.slice_number(rows, ["key"], ["time", "id"]).alias("slice")).count()
+    slices = skew.Slicing.find(rows, ["key"], ["time", "id"]).numbered(rows, "slice").groupBy("slice").count()
     sizes = {row["slice"]: row["count"] for row in slices.collect()}
     assert sizes.pop(None) == 400_000
     assert max(sizes.values()) < skew.DEFAULT_HOT_KEY_ROWS

@@ -15,7 +15,7 @@ from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, LOANS, ORGANIZATIONS, P
 from tallyhouse.sources.table import Table
 from tallyhouse.sql import statement
 from tallyhouse.streaming import arrivals, loads, totals
-from tallyhouse.streaming.batches import StreamRun, read_stream
+from tallyhouse.streaming.batches import StreamRun, read_stream, seen_versions_table
 from tests.support import assert_same_rows, listed, run_sql, stop_publishing
 
 
@@ -29,7 +29,7 @@ class Rehearsal:
         return str(self.folder / name)
 
     def seen(self, source):
-        return Table(self.spark, self.path(f"seen_{source.name}"), source.schema)
+        return seen_versions_table(self.spark, source, self.path(f"seen_{source.name}"))
 
     def play(self, start, sources, stop_at, order_by=None):
         def run():
@@ -62,9 +62,9 @@ def rehearsal(spark, awkward_dir, tmp_path):
     return Rehearsal(spark, awkward_dir, tmp_path)
 
 
-def test_redelivered_versions_are_staged_once(rehearsal):
-    staging = rehearsal.seen(POSTINGS)
-    rehearsal.play(partial(loads.stage_versions, staging=staging), [POSTINGS], "seen_postings")
+def test_redelivered_versions_are_staged_once(spark, rehearsal):
+    staging = Table(spark, rehearsal.path("staging"), POSTINGS.schema)
+    rehearsal.play(partial(loads.stage_versions, staging=staging), [POSTINGS], "staging")
     rehearsal.check(staging.read(), "stream_staging_load")
 
 
@@ -106,10 +106,13 @@ def test_replica(spark, rehearsal):
     rehearsal.check(replica.read(), "stream_payments_upsert")
 
 
-def test_arrival_windows_span_batches(spark, rehearsal):
-    table = arrivals.arrivals_table(spark, rehearsal.path("arrivals"))
-    rehearsal.play(partial(arrivals.monitor_arrivals, table=table), [POSTINGS], "arrivals", order_by="arrived_at")
-    rehearsal.check(table.read(), "stream_six_hour_arrivals")
+@pytest.mark.parametrize("order_by", ["arrived_at", None])
+def test_arrival_windows_span_batches(spark, rehearsal, order_by):
+    counted = arrivals.counted_versions_table(spark, rehearsal.path("counted"))
+    windows = arrivals.arrivals_table(spark, rehearsal.path("windows"))
+    start = partial(arrivals.monitor_arrivals, counted=counted, windows=windows)
+    rehearsal.play(start, [POSTINGS], "counted", order_by)
+    rehearsal.check(windows.read(), "stream_six_hour_arrivals")
 
 
 def test_each_delivered_file_is_loaded_once(spark, tmp_path):

@@ -11,7 +11,7 @@ from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources import workspace
 from tallyhouse.sources.inputs import PAYMENTS
-from tallyhouse.sources.merge import apply_changes, upsert
+from tallyhouse.sources.merge import apply_changes
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.watermarks import Watermarks
 from tests.support import at, day, frame, listed, payment
@@ -72,9 +72,10 @@ def test_a_merge_moves_rows_and_leaves_other_months_files_alone(spark, table):
     assert untouched < set(table.read().inputFiles())
 
 
-def test_upserting_equal_rows_writes_nothing(spark, table):
+def test_merging_equal_rows_writes_nothing(spark, table):
     files = set(table.read().inputFiles())
-    assert upsert(table, frame(spark, PAYMENTS, *STORED), "payment_id", {"run": 2}) == RowCounts()
+    changes = row_changes(table.read(), frame(spark, PAYMENTS, *STORED), ["payment_id"])
+    assert apply_changes(table, changes, ["payment_id"], {"run": 2}) == RowCounts()
     assert (set(table.read().inputFiles()), table.notes) == (files, {"run": 2})
 
 
