@@ -5,9 +5,11 @@ A command is a function of the session and its options. Its parameters become th
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -16,13 +18,15 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.operators.filters import LOOKBACK_DAYS
 from tallyhouse.plans.history import accounts, corrections
 from tallyhouse.plans.landing import generated, loading
-from tallyhouse.plans.replica import sync
+from tallyhouse.plans.replica import remote, sync
 from tallyhouse.plans.warehouse import facts, marts, staging
 from tallyhouse.plans.warehouse.model import Warehouse
 from tallyhouse.plans.warehouse.refresh import refresh_warehouse
 from tallyhouse.reports import logger
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, LOANS, PAYMENTS, POSTINGS, read_sources
+from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.table import Table
 from tallyhouse.streaming.batches import StreamRun
 from tallyhouse.streaming.loads import ingest_deliveries
 
@@ -87,6 +91,32 @@ def upsert_replica(
     sync.rolling_upsert(*tables, *read_sources(spark, sources, PAYMENTS, LOANS), today, days)
 
 
+def pull_replica(
+    spark: SparkSession, database: str, sources: str, replica: str, log: str, today: date, days: int = LOOKBACK_DAYS
+) -> None:
+    """Like upsert-replica, with the payments fetched from their database."""
+    recent = remote.recent_payments(_connect(spark, database), PAYMENTS.name, today, days)
+    tables = sync.replica_table(spark, replica), sync.change_log_table(spark, log)
+    sync.rolling_upsert(*tables, recent, LOANS.read(spark, sources), today, days)
+
+
+def copy_payments(spark: SparkSession, database: str, query: str, view: str, root: str) -> None:
+    """Copy payments out of their database into a bucketed table behind a catalog view."""
+    remote.copy_payments(_connect(spark, database), query, view, root)
+
+
+def copy_loans(spark: SparkSession, database: str, query: str, root: str) -> None:
+    """Copy loans out of their database, and cut the working table from them."""
+    tables = (Table(spark, f"{root}/{name}", LOANS.schema) for name in ("loans", "working_loans"))
+    remote.copy_loans(_connect(spark, database), query, *tables)
+
+
+def _connect(spark: SparkSession, settings_file: str) -> Database:
+    """Settings come from a JSON file with ``url`` and any JDBC properties, to keep passwords off the command line."""
+    properties = json.loads(Path(settings_file).read_text(encoding="utf-8"))
+    return Database(spark, properties.pop("url"), properties)
+
+
 def sync_replica(spark: SparkSession, sources: str, replica: str, log: str) -> None:
     """Make the replica equal to the source, deletions included."""
     tables = sync.replica_table(spark, replica), sync.change_log_table(spark, log)
@@ -131,6 +161,9 @@ COMMANDS = (
     merge_corrections,
     reload_months,
     upsert_replica,
+    pull_replica,
+    copy_payments,
+    copy_loans,
     sync_replica,
     load_files,
     ingest_files,

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordered import OrderedGroups, running_count
 
 
-def with_next_keys(members: DataFrame, existing: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
-    """Number new members in natural-key order, continuing after the greatest key in ``existing``.
+def with_next_keys(
+    members: DataFrame, natural_key: str, surrogate_key: str, last_key: int, row_count: int | None = None
+) -> DataFrame:
+    """Number new members in natural-key order, continuing after ``last_key``.
 
     The keys have no gaps and do not depend on partitioning or retries. A null natural key gets none.
-    ``members`` is read several times, so cache it if it is costly. One writer per key space is assumed.
+    Unless ``row_count`` shows them to be few, ``members`` are read several times and should be cached.
     """
-    greatest = existing.agg(F.coalesce(F.max(surrogate_key), F.lit(0))).scalar()
     grouped = members.withColumn("_is_keyed", F.col(natural_key).isNotNull())
-    numbered = OrderedGroups(grouped, ["_is_keyed"], [natural_key]).annotate(grouped, _number=running_count())
-    key = F.when(F.col("_is_keyed"), greatest + F.col("_number"))
-    return numbered.select(*members.columns, key.alias(surrogate_key))
+    in_order = OrderedGroups(grouped, ["_is_keyed"], [natural_key], row_count)
+    key = F.when(F.col("_is_keyed"), last_key + F.col("_number"))
+    return in_order.annotate(grouped, _number=running_count()).select(*members.columns, key.alias(surrogate_key))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.operators.skew import Slicing
+from tallyhouse.operators.skew import Slicing, hot_key_rows
 
 _SLICE = "_slice"
 
@@ -112,13 +112,15 @@ class OrderedGroups:
     """Rows grouped by ``key`` and sorted ascending, nulls first, by ``order``.
 
     ``like`` is sampled once to find the hot keys. It can be the rows themselves or anything cheaper to
-    scan whose key and order columns are spread about the same, such as the table they derive from.
+    scan whose key and order columns are spread about the same, such as the table they derive from. A
+    ``row_count`` too small for any key to be hot saves the sampling.
     """
 
-    def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[str], row_count: int | None = None) -> None:
         self._key = list(key)
         self._order = list(order)
-        self._slicing = Slicing.find(like, key, order)
+        is_small = row_count is not None and row_count < hot_key_rows(like.sparkSession)
+        self._slicing = None if is_small else Slicing.find(like, key, order)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """``rows`` with one more column for each measure."""

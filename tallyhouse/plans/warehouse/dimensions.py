@@ -16,9 +16,11 @@ from tallyhouse.plans.warehouse.model import CORE, Dimension, Warehouse
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, row_type
 from tallyhouse.session import cached
-from tallyhouse.sources.merge import apply_changes
+from tallyhouse.sources.merge import merging
 from tallyhouse.sources.table import Table
 
+_LAST_KEY = "last_key"
+
 
 def load_dimension(
     warehouse: Warehouse, dimension: Dimension, staged: DataFrame, run_at: datetime, *, overwrite: bool = False
@@ -38,23 +40,20 @@ def merge_members(
     without a natural key are counted as skipped.
     """
     table = warehouse.dimension(dimension)
-    key = dimension.natural_key
-    stored = table.read()
-
-    def keyed_members(changes: DataFrame) -> DataFrame:
-        inserts = changes.where(F.col("action") == INSERT).select("new.*", timestamp(run_at).alias("loaded_at"))
-        updates = changes.where(F.col("action") == UPDATE).select(
-            "new.*", "old.loaded_at", f"old.{dimension.surrogate_key}"
-        )
-        keyed = with_next_keys(inserts, stored, key, dimension.surrogate_key)
-        return keyed.unionByName(updates).withColumn("changed_at", timestamp(run_at))
-
-    members = _members(dimension, arrivals)
+    key, surrogate_key = dimension.natural_key, dimension.surrogate_key
+    stored, members = table.read(), _members(dimension, arrivals)
     if overwrite and dimension.attributes:
         changes = row_changes(stored, members, [key]).where(new_is_not_older())
     else:
-        changes = row_changes(stored.select(key, dimension.surrogate_key, "loaded_at"), members, [key], compare=())
-    counts = apply_changes(table, changes, [key], table.run_note(run_at), keyed_members)
+        changes = row_changes(stored.select(key, surrogate_key, "loaded_at"), members, [key], compare=())
+    inserts = changes.where(F.col("action") == INSERT).select("new.*", timestamp(run_at).alias("loaded_at"))
+    updates = changes.where(F.col("action") == UPDATE).select("new.*", "old.loaded_at", f"old.{surrogate_key}")
+
+    last_key = table.notes.get(_LAST_KEY, 0)
+    with merging(table, changes, [key]) as merge:
+        keyed = with_next_keys(inserts, key, surrogate_key, last_key, merge.counts.inserted)
+        notes = {**table.run_note(run_at), _LAST_KEY: last_key + merge.counts.inserted}
+        counts = merge.publish(keyed.unionByName(updates).withColumn("changed_at", timestamp(run_at)), notes)
     return reported(table.path, replace(counts, skipped=arrivals.where(F.col(key).isNull()).count()))
 
 
@@ -80,8 +79,10 @@ def assign_account_keys(key_map: Table, postings: DataFrame, accounts: DataFrame
     declared = accounts.select(ACCOUNT, "arrived_at", F.lit(False).alias("inferred"))
     mentions = posted.unionByName(declared).where(arrived_between(key_map.last_run, run_at))
     numbers = mentions.groupBy(ACCOUNT).agg(F.bool_and("inferred").alias("inferred"))
-    stored = key_map.read()
-    with cached(where_key_not_in(numbers, stored, ACCOUNT)) as unseen:
-        keyed = with_next_keys(unseen, stored, ACCOUNT, "analytic_account_key")
-        assigned = key_map.append(keyed.withColumn("assigned_at", timestamp(run_at)), key_map.run_note(run_at))
-    return reported(key_map.path, RowCounts(inserted=assigned))
+    last_key = key_map.notes.get(_LAST_KEY, 0)
+    with cached(where_key_not_in(numbers, key_map.read(), ACCOUNT)) as unseen:
+        count = unseen.count()
+        keyed = with_next_keys(unseen, ACCOUNT, "analytic_account_key", last_key, count)
+        notes = {**key_map.run_note(run_at), _LAST_KEY: last_key + count}
+        key_map.append(keyed.withColumn("assigned_at", timestamp(run_at)), notes)
+    return reported(key_map.path, RowCounts(inserted=count))

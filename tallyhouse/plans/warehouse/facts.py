@@ -122,7 +122,7 @@ def load_missing_facts(warehouse: Warehouse, staged: DataFrame, run_at: datetime
     fact, quarantine = warehouse.fact_transactions, warehouse.skipped_postings
     retried_at = quarantine.notes.get("retried_at")
     arrivals = staged.where(arrived_between(retried_at and datetime.fromisoformat(retried_at), run_at))
-    versions = arrivals.unionByName(quarantine.read().select(*POSTINGS.columns))
+    versions = arrivals.drop("description").unionByName(quarantine.read().drop("skip_reason", "skipped_at"))
     candidates = _not_loaded(warehouse, POSTINGS.latest(versions), versions)
     with cached(resolve_keys(warehouse, candidates)) as resolved:
         inserted = fact.append(_fact_rows(resolved, run_at))

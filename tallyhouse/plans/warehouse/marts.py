@@ -13,9 +13,8 @@ from tallyhouse.plans.ledger import ACCOUNT, ORGANIZATION, POSTING_ID
 from tallyhouse.plans.warehouse.facts import latest_changed_since, loadable, resolve_keys
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, MART, ORGANIZATION_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts, reported
-from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.session import cached
-from tallyhouse.sources.merge import apply_changes
+from tallyhouse.sources.merge import apply_changes, merging
 from tallyhouse.sources.table import Table
 
 BALANCES_WATERMARK = "mart_organization_balances"
@@ -91,19 +90,13 @@ def update_monthly_transactions(warehouse: Warehouse, run_at: datetime) -> RowCo
         .agg(total("amount").alias("total_amount"), F.sum("transaction_count").alias("transaction_count"))
     )
 
-    def accumulated(changes: DataFrame) -> DataFrame:
-        def summed(name: str) -> Column:
-            return F.col(f"new.{name}") + F.coalesce(f"old.{name}", F.lit(0))
-
-        day = F.lit(run_at.date())
-        return changes.select(
-            *key,
-            summed("total_amount").cast(MONEY_TOTAL).alias("total_amount"),
-            summed("transaction_count").alias("transaction_count"),
-            F.coalesce("old.load_date", day).alias("load_date"),
-            day.alias("update_date"),
-        )
+    def summed(name: str) -> Column:
+        return (F.col(f"new.{name}") + F.coalesce(f"old.{name}", F.lit(0))).alias(name)
 
+    day = F.lit(run_at.date())
+    dates = F.coalesce("old.load_date", day).alias("load_date"), day.alias("update_date")
     with cached(additions):
-        changes = pair_rows(mart.read(mart.months_of(additions)), additions, key)
-        return reported(mart.path, apply_changes(mart, changes, key, mart.run_note(run_at), accumulated))
+        pairs = pair_rows(mart.read(mart.months_of(additions)), additions, key)
+        totals = pairs.select(*key, summed("total_amount"), summed("transaction_count"), *dates)
+        with merging(mart, pairs, key) as merge:
+            return reported(mart.path, merge.publish(totals, mart.run_note(run_at)))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import BIGINT, DATE, INT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, row_type
+from tallyhouse.schemas import BIGINT, DATE, INT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, omitting, row_type
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS, SYNTHETIC_ACCOUNTS, Source
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.watermarks import Watermarks
@@ -101,8 +101,8 @@ class Warehouse:
 
     @property
     def skipped_postings(self) -> Table:
-        """Postings that the fact could not take, as they were staged, with the reason."""
-        schema = row_type(*POSTINGS.schema, skip_reason=TEXT, skipped_at=TIMESTAMP)
+        """Postings that the fact could not take, with the reason. Their long descriptions stay in staging."""
+        schema = row_type(*omitting(POSTINGS.schema, "description"), skip_reason=TEXT, skipped_at=TIMESTAMP)
         return self.table(CORE, "skipped_postings", schema)
 
     @property

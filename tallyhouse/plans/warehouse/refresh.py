@@ -1,6 +1,7 @@
 """One full cycle of the warehouse, meant to run four times a day."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tallyhouse.operators.rows import stacked
 from tallyhouse.plans.warehouse.dimensions import load_dimension
 from tallyhouse.plans.warehouse.facts import load_missing_facts
 from tallyhouse.plans.warehouse.marts import update_organization_balances, update_transactions_history
-from tallyhouse.plans.warehouse.model import CORE, DIMENSIONS, MART, STAGING, Dimension, Warehouse
+from tallyhouse.plans.warehouse.model import CORE, DIMENSIONS, MART, STAGING, Warehouse
 from tallyhouse.plans.warehouse.staging import load_staging
 from tallyhouse.reports import RowCounts
 from tallyhouse.schemas import MONEY_TOTAL
@@ -28,31 +29,22 @@ def refresh_warehouse(warehouse: Warehouse, sources: str, run_at: datetime) -> R
     Returns the rows changed per layer and table. Every table tracks its own progress and is published
     in one step, so a stopped run is finished by starting it again.
     """
-    report = {
-        (STAGING, load.table_name): RowCounts(inserted=load.rows_inserted)
-        for load in load_staging(warehouse, sources, run_at)
+    staging_reports = load_staging(warehouse, sources, run_at)
+    report = {(STAGING, load.table_name): RowCounts(inserted=load.rows_inserted) for load in staging_reports}
+    staged = {source.name: warehouse.staging(source).read() for source in ACCOUNTING_SOURCES}
+    postings = staged[POSTINGS.name]
+
+    dimension_loads = {
+        (CORE, each.name): partial(load_dimension, warehouse, each, staged[each.source.name], overwrite=True)
+        for each in DIMENSIONS
     }
-
-    def refresh_dimension(dimension: Dimension) -> RunReport:
-        staged = warehouse.staging(dimension.source).read()
-        return {(CORE, dimension.name): load_dimension(warehouse, dimension, staged, run_at, overwrite=True)}
-
-    postings = warehouse.staging(POSTINGS).read()
-
-    def refresh_fact() -> RunReport:
-        return {(CORE, "fact_transactions"): load_missing_facts(warehouse, postings, run_at)}
-
-    def refresh_marts() -> RunReport:
-        # The marts share a watermark table, which takes one writer at a time.
-        return {
-            (MART, "organization_balances"): update_organization_balances(warehouse, run_at),
-            (MART, "transactions_history"): update_transactions_history(warehouse, postings, run_at),
-        }
-
-    for part in concurrently(warehouse.spark, refresh_dimension, DIMENSIONS):
-        report |= part
-    for part in concurrently(warehouse.spark, lambda step: step(), [refresh_fact, refresh_marts]):
-        report |= part
+    dependent_loads = {
+        (CORE, "fact_transactions"): partial(load_missing_facts, warehouse, postings),
+        (MART, "organization_balances"): partial(update_organization_balances, warehouse),
+        (MART, "transactions_history"): partial(update_transactions_history, warehouse, postings),
+    }
+    for loads in (dimension_loads, dependent_loads):
+        report.update(zip(loads, concurrently(warehouse.spark, lambda load: load(run_at), loads.values())))
     return report
 
 

@@ -25,6 +25,11 @@ def row_type(*fields: T.StructField, **columns: T.DataType) -> T.StructType:
     return T.StructType([*fields, *(T.StructField(name, kind) for name, kind in columns.items())])
 
 
+def omitting(schema: T.StructType, *names: str) -> T.StructType:
+    """``schema`` without the named columns."""
+    return row_type(*(column for column in schema if column.name not in names))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
     """A few bookkeeping rows as a DataFrame whose size the optimizer knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,6 +1,8 @@
 """Inserts, updates and deletes on a stored table, rewriting only the months that lose a row."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,44 +11,58 @@ from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.changes import DELETE, INSERT, UPDATE
 from tallyhouse.reports import RowCounts
+from tallyhouse.schemas import DATE
 from tallyhouse.session import cached
-from tallyhouse.sources.table import Notes, Table
+from tallyhouse.sources.table import Months, Notes, Table
 
 
-def _new_rows(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("action") != DELETE).select("new.*")
+@dataclass(frozen=True)
+class Merge:
+    """The output of :func:`row_changes`, cached and counted, waiting to be published."""
 
+    table: Table
+    changes: DataFrame
+    key: Sequence[str]
+    counts: RowCounts
+    stale_months: Months
+    """The months that hold a row to be updated or deleted."""
 
-def apply_changes(
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    notes: Notes | None = None,
-    rows_to_add: Callable[[DataFrame], DataFrame] | None = None,
-) -> RowCounts:
-    """Publish the output of :func:`row_changes` in one step.
+    def publish(self, new_rows: DataFrame, notes: Notes | None = None) -> RowCounts:
+        """Remove the updated and deleted rows and add ``new_rows``, in one step.
 
-    Inserts only add files. Months that hold an updated or deleted row are rewritten, which also moves a
-    row whose month changed; the files of all other months stay as they are. ``rows_to_add`` builds the
-    stored rows from the changes when they are more than the ``new`` structs.
-    """
-    if table.is_empty and rows_to_add is None:
-        return RowCounts(inserted=table.append(_new_rows(changes), notes))
+        Inserts only add files. The stale months are rewritten, which also moves a row whose month
+        changed, and the files of all other months stay as they are.
+        """
+        if self.counts != RowCounts():
+            displaced = self.changes.where(F.col("action") != INSERT).select(*self.key)
+            survivors = self.table.read(self.stale_months).join(displaced, list(self.key), "left_anti")
+            rows = survivors.unionByName(new_rows.select(*survivors.columns))
+            self.table.replace_months(self.stale_months, rows, notes)
+        elif notes:
+            self.table.note(notes)
+        return self.counts
+
+
+@contextmanager
+def merging(table: Table, changes: DataFrame, key: Sequence[str]) -> Iterator[Merge]:
+    """Prepare a merge whose stored rows take more work than reading the ``new`` structs."""
+    old_month = month_of(f"old.{table.by_month_of}") if table.by_month_of else F.lit(None).cast(DATE)
     with cached(changes):
-        displaces = F.col("action") != INSERT
-        old_month = month_of(f"old.{table.by_month_of}") if table.by_month_of else F.lit(None).cast("date")
         *counts, stale = changes.agg(
             *(F.count_if(F.col("action") == action) for action in (INSERT, UPDATE, DELETE)),
-            F.collect_set(F.when(displaces, F.struct(old_month.alias("month")))),
+            # The struct keeps the null month, which a set of plain values would drop.
+            F.collect_set(F.when(F.col("action") != INSERT, F.struct(old_month.alias("month")))),
         ).first()
-        if any(counts):
-            months = {entry["month"] for entry in stale}
-            survivors = table.read(months).join(changes.where(displaces).select(*key), list(key), "left_anti")
-            added = (rows_to_add or _new_rows)(changes).select(*table.schema.names)
-            table.replace_months(months, survivors.unionByName(added), notes)
-        elif notes:
-            table.note(notes)
-    return RowCounts(*counts)
+        yield Merge(table, changes, key, RowCounts(*counts), {entry["month"] for entry in stale})
+
+
+def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], notes: Notes | None = None) -> RowCounts:
+    """Publish the output of :func:`row_changes` as it is."""
+    new_rows = changes.where(F.col("action") != DELETE).select("new.*")
+    if table.is_empty:
+        return RowCounts(inserted=table.append(new_rows, notes))
+    with merging(table, changes, key) as merge:
+        return merge.publish(new_rows, notes)
 
 
 def accumulate(totals: Table, amounts: DataFrame, group: Sequence[str], notes: Notes | None = None) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from tallyhouse.schemas import local_rows
 from tallyhouse.sources.inputs import LOAD_MARKS
 from tallyhouse.sources.table import Table
 
+# Loads that run side by side in one job share a watermark table, which takes one writer at a time.
+_advancing = Lock()
+
 
 def watermark_of(marks: DataFrame, table_name: str) -> datetime:
     """A table's watermark; the epoch, which admits everything, if it is absent or null."""
@@ -38,6 +42,7 @@ class Watermarks:
 
         The start, not the end: a row changed while the load ran is then picked up by the next one.
         """
-        others = self.table.read().where(~F.col("table_name").isin(*table_names))
         advanced = local_rows(self.table.spark, [(name, run_at) for name in table_names], LOAD_MARKS.schema)
-        self.table.replace(others.unionByName(advanced).coalesce(1))
+        with _advancing:
+            others = self.table.read().where(~F.col("table_name").isin(*table_names))
+            self.table.replace(others.unionByName(advanced).coalesce(1))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.changes import Increment
-from tallyhouse.schemas import row_type
+from tallyhouse.schemas import omitting
 from tallyhouse.sources.inputs import Source
 from tallyhouse.sources.table import Notes, Table
 
@@ -45,10 +45,10 @@ class Batch:
 
         A redelivered row keeps its ``arrived_at``, so only these can be copies, and other files are skipped.
         """
-        span = self.rows.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-        if None in span:
+        first, last = self.rows.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+        if first is None:
             return table.read().limit(0)
-        return table.read().where(F.col("arrived_at").between(*map(timestamp, span)))
+        return table.read().where(F.col("arrived_at").between(timestamp(first), timestamp(last)))
 
     def append_to(self, table: Table, rows: DataFrame) -> int:
         """Append ``rows`` unless the table has taken this batch."""
@@ -57,7 +57,7 @@ class Batch:
 
 def seen_versions_table(spark: SparkSession, source: Source, path: str) -> Table:
     """The versions that a stream has taken so far. Descriptions are most of the bytes and decide nothing."""
-    return Table(spark, path, row_type(*(column for column in source.schema if column.name != "description")))
+    return Table(spark, path, omitting(source.schema, "description"))
 
 
 def increment_on(seen: Table, new: DataFrame) -> Increment:
