@@ -122,11 +122,15 @@ class OrderedGroups:
         is_small = row_count is not None and row_count < hot_key_rows(like.sparkSession)
         self._slicing = None if is_small else Slicing.find(like, key, order)
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a helper column that holds their slice, so that several annotations share one shuffle."""
+        return rows if self._slicing is None or _SLICE in rows.columns else self._slicing.numbered(rows, _SLICE)
+
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """``rows`` with one more column for each measure."""
         if self._slicing is None:
             return rows.withColumns(self._within(self._key, measures))
-        sliced = self._slicing.numbered(rows, _SLICE)
+        sliced = self.placed(rows)
         part = [*self._key, _SLICE]
         # One row per slice of a hot key, and both are capped, so the broadcast has a fixed bound.
         carries = F.broadcast(self._carries(sliced, measures))

@@ -33,36 +33,30 @@ def effective_states(versions: DataFrame, key: str) -> DataFrame:
 def validity_periods(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """A type 2 history: one row per key and longest period in which the ``tracked`` values stay the same."""
     groups = OrderedGroups(with_effective_time(versions, key), [key], ["valid_from"])
-    states = effective_states(versions, key).select(key, "valid_from", *tracked)
+    states = groups.placed(effective_states(versions, key).select(key, "valid_from", *tracked))
     openings = groups.annotate(states, before=previous_row(*tracked)).where(differs("before", F.struct(*tracked)))
     periods = groups.annotate(openings, after=next_row("valid_from"))
     return periods.select(key, "valid_from", F.col("after.valid_from").alias("valid_to"), *tracked)
 
 
-def as_of_join(
-    events: DataFrame, states: DataFrame, key: str, at: str, like: DataFrame | None = None
-) -> DataFrame:
+def as_of_join(events: DataFrame, states: DataFrame, key: str, at: str, like: DataFrame | None = None) -> DataFrame:
     """Give each event a struct ``state``: its key's last state with ``valid_from`` at or before ``at``.
 
     ``states`` holds one row per non-null key and ``valid_from``. Events and states are merged into one
     sorted sequence rather than paired, so the work is their sum, not their product, even for a key
     with very many of both. ``like`` is a cheaper stand-in for ``events`` when looking for hot keys.
     """
-
-    def placed(rows: DataFrame, time: str, is_event: bool) -> list:
-        spread = F.xxhash64(*rows.columns)
-        return [key, F.col(time).alias("_at"), F.lit(is_event).alias("_is_event"), spread.alias("_spread")]
-
     values = F.struct(*(name for name in states.columns if name not in (key, "valid_from")))
-    state_rows = states.select(*placed(states.select(key), "valid_from", False), values.alias("_state"))
+    state_rows = states.select(key, F.col("valid_from").alias(at), values.alias("_state"))
 
     def merged(rows: DataFrame) -> DataFrame:
-        event_rows = rows.select(*placed(rows, at, True), *(name for name in rows.columns if name != key))
+        # The hash lets simultaneous events be sliced apart. A state has none, so it sorts before them.
+        event_rows = rows.withColumn("_event", F.xxhash64(*rows.columns))
         return event_rows.unionByName(state_rows, allowMissingColumns=True)
 
-    groups = OrderedGroups(merged(events if like is None else like), [key], ["_at", "_is_event", "_spread"])
+    groups = OrderedGroups(merged(events if like is None else like), [key], [at, "_event"])
     filled = groups.annotate(merged(events), state=last_known("_state"))
-    return filled.where("_is_event").select(*events.columns, "state")
+    return filled.where(F.col("_event").isNotNull()).select(*events.columns, "state")
 
 
 def split_periods(periods: DataFrame, history: DataFrame, key: str) -> DataFrame:

@@ -25,7 +25,7 @@ def double_entries(postings: DataFrame, within_seconds: int = 600) -> DataFrame:
     dated = complete_postings(postings).dropna(subset=ACCOUNT).select(*key, *order)
     pause = F.col("transaction_date") - F.col("before.transaction_date")
     is_suspect = holds(pause <= F.make_dt_interval(secs=F.lit(within_seconds)))
-    compared = alike.annotate(dated, before=previous_row(*order))
+    compared = alike.annotate(alike.placed(dated), before=previous_row(*order))
     chained = alike.annotate(compared, original_id=last_known(F.when(~is_suspect, F.col(POSTING_ID))))
     return chained.where(is_suspect).select(
         POSTING_ID, ACCOUNT, "amount", F.col(f"before.{POSTING_ID}").alias("previous_id"), "original_id"

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from tallyhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import build_session, session_settings
 from tests.awkward_data import write_awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -16,9 +15,6 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
 }
 
-# Makes a few rows behave like very many: keys turn hot early and nothing is broadcast unasked.
-AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="session")
 def spark():

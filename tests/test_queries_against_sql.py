@@ -6,8 +6,7 @@ import pytest
 
 from tallyhouse.catalog import PACKAGES, named_queries, queries_of
 from tallyhouse.sql import statement
-from tests.conftest import AS_IF_LARGE
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
 # Estimates, models and generated rows, which have tests of their own.
 WITHOUT_SQL = {
