@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of, differs, holds
-from tallyhouse.operators.filters import arrived_before, arrived_between
+from tallyhouse.operators.filters import arrived_before
 from tallyhouse.operators.joins import fetch_keys
 
 INSERT = "insert"
@@ -73,8 +73,10 @@ class Increment:
     @classmethod
     def between(cls, versions: DataFrame, previous_run: datetime | None, run_at: datetime) -> "Increment":
         """Split the versions visible at ``run_at`` by whether the previous run could see them."""
-        earlier = versions.where(arrived_before(previous_run)) if previous_run else None
-        return cls(versions.where(arrived_between(previous_run, run_at)), earlier)
+        visible = versions.where(arrived_before(run_at))
+        if previous_run is None:
+            return cls(visible)
+        return cls(visible.where(~arrived_before(previous_run)), versions.where(arrived_before(previous_run)))
 
     def everything(self) -> DataFrame:
         """Earlier and new versions together."""

@@ -1,16 +1,18 @@
 """Time predicates of the loads.
 
-Lower bounds are inclusive, a null time passes no test, and bounds are literals, so they reach
-Parquet row groups and remote databases.
+Lower bounds are inclusive, a null time passes no test, and bounds are literals, so they can be pushed down.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.times import plus_years, timestamp
 
+CHANGE_TIMES = ("created_at", "updated_at")
 LOOKBACK_DAYS = 14
 
 
@@ -19,19 +21,19 @@ def since(column: str, moment: date | datetime) -> Column:
     return F.col(column) >= timestamp(moment)
 
 
+def any_since(columns: Iterable[str], moment: date | datetime) -> Column:
+    """Rows in which any of ``columns`` is at or after ``moment``."""
+    return any_of(since(column, moment) for column in columns)
+
+
 def arrived_before(run_at: datetime) -> Column:
     """The row versions that a run starting at ``run_at`` can see."""
     return F.col("arrived_at") < timestamp(run_at)
 
 
-def arrived_between(previous_run: datetime | None, run_at: datetime) -> Column:
-    """The row versions that a run sees and the run before it, if there was one, did not."""
-    return arrived_before(run_at) & since("arrived_at", previous_run) if previous_run else arrived_before(run_at)
-
-
 def changed_since(watermark: date | datetime) -> Column:
     """Rows created or updated at or after the watermark."""
-    return since("created_at", watermark) | since("updated_at", watermark)
+    return any_since(CHANGE_TIMES, watermark)
 
 
 def within_lookback(today: date, days: int = LOOKBACK_DAYS) -> Column:

@@ -1,32 +1,70 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import hot_keys
+from tallyhouse.session import shuffle_partitions
+
 MAX_BROADCAST_KEY_BYTES = 16 * 2**20
+MAX_SALTS = 4096
+_SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
-    """Join possibly skewed ``rows`` to a ``table`` with one row, or a few, per key.
+@dataclass(frozen=True)
+class Salting:
+    """How a :func:`lookup` finds its hot keys and spreads their rows."""
+
+    like: DataFrame
+    """What to sample: the rows themselves, or anything cheaper to scan with about the same keys."""
+    row_id: str
+    """A column that differs between the rows of one key."""
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, *key: str, how: str = "left", salting: Salting | None = None
+) -> DataFrame:
+    """An inner or left join of possibly skewed ``rows`` to a ``table`` with one row, or a few, per key.
+
+    Spark broadcasts the table if it is small. Otherwise ``salting`` deals the rows of each hot key out over
+    many tasks and gives each task its own copy of that key's table rows.
 
-    Spark broadcasts the table if it measures as small. Otherwise adaptive execution splits oversized
-    partitions of ``rows``, but only when both sides come straight from the join's own shuffle and
-    nothing after it relies on that partitioning. A table that was just deduplicated by the same key
-    would break the first rule and a following ``groupBy`` the second. Joining on the key together
-    with its hash gives the join a partitioning of its own, so the split is always allowed.
+    Adaptive execution splits what skew remains, but only when both sides come straight from the join's own
+    shuffle and nothing after it relies on that partitioning. A table just deduplicated by the same key
+    would break the first rule and a following ``groupBy`` the second. So even without salting, the join
+    has an extra key column that gives it a partitioning of its own.
     """
-    key_hash = F.xxhash64(*key)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), [*key, "_key_hash"], how
-    )
-    added = [name for name in joined.columns if name not in (*rows.columns, "_key_hash")]
+    row_salt, table_salts = _salts(table, key, salting)
+    joined = rows.withColumn("_salt", row_salt).join(table.withColumn("_salt", table_salts), [*key, "_salt"], how)
+    added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
     return joined.select(*rows.columns, *added)
 
 
-def where_key_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+def _salts(table: DataFrame, key: Sequence[str], salting: Salting | None) -> tuple[Column, Column]:
+    key_hash = F.xxhash64(*key)
+    hot = hot_keys(salting.like, key_hash) if salting and not _will_be_broadcast(table) else {}
+    if not hot:
+        return key_hash, key_hash
+    is_hot = key_hash.isin(*hot)
+    salts = min(_SALTS_PER_TASK * shuffle_partitions(table.sparkSession), MAX_SALTS)
+    row_salt = F.when(is_hot, F.pmod(F.hash(salting.row_id), salts)).otherwise(0)
+    return row_salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(plan.stats().sizeInBytes())) <= threshold
+
+
+def where_key_in(rows: DataFrame, other: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
     """The rows whose key occurs in ``other``. Repeats there multiply nothing, and null matches nothing."""
-    return lookup(rows, other.select(key).distinct(), key, how="left_semi")
+    return lookup(rows, other.select(key).distinct(), key, how="left_semi", salting=salting)
 
 
 def where_key_not_in(rows: DataFrame, other: DataFrame, key: str, *, null_aware: bool = False) -> DataFrame:
@@ -44,7 +82,7 @@ def where_key_not_in(rows: DataFrame, other: DataFrame, key: str, *, null_aware:
     return lookup(rows.where(F.col(key).isNotNull()), other.select(key).distinct(), key, how="left_anti")
 
 
-def fetch_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def fetch_keys(stored: DataFrame, batch: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
     """The rows of a large stored table whose key occurs in a batch.
 
     The batch's keys are measured first. Their range goes to the scan, which skips files outside it,
@@ -56,5 +94,5 @@ def fetch_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         return stored.limit(0)
     in_range = stored.where(F.col(key).between(*(F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds)))
     if size > MAX_BROADCAST_KEY_BYTES:
-        return where_key_in(in_range, batch, key)
+        return where_key_in(in_range, batch, key, salting)
     return in_range.join(F.broadcast(batch.select(key)), key, "left_semi").select(*stored.columns)

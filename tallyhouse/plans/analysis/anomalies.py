@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.functions.money import as_total
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.operators.ordered import OrderedGroups, last_known, previous_row
 from tallyhouse.operators.quantiles import lower_medians
 from tallyhouse.plans.ledger import ACCOUNT, POSTING_ID, complete_postings
@@ -35,14 +35,18 @@ def double_entries(postings: DataFrame, within_seconds: int = 600) -> DataFrame:
 def unusual_amounts(postings: DataFrame, min_group_size: int = 20, deviations: int = 10) -> DataFrame:
     """Postings many median absolute deviations away from the median of their account and type."""
     key = [ACCOUNT, "transaction_type"]
+
+    def with_group_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
+        return lookup(rows, figures, *key, how="inner", salting=Salting(rows, POSTING_ID))
+
     current = POSTINGS.latest(postings).dropna(subset=key)
     amounts = materialized(current.select(POSTING_ID, *key, "amount"), "amounts")
 
     centres = lower_medians(amounts, key, "amount", POSTING_ID).where(F.col("group_size") >= min_group_size)
-    centred = lookup(amounts, centres.select(*key, F.col("median").alias("usual_amount")), *key, how="inner")
+    centred = with_group_figures(amounts, centres.select(*key, F.col("median").alias("usual_amount")))
     distance = F.abs(F.col("amount") - F.col("usual_amount"))
     distances = materialized(centred.withColumn("distance", distance), "distances")
 
     spreads = lower_medians(distances, key, "distance", POSTING_ID).where(F.col("median") > 0)
-    unusual = lookup(distances, spreads, *key, how="inner").where(F.col("distance") > deviations * F.col("median"))
+    unusual = with_group_figures(distances, spreads).where(F.col("distance") > deviations * F.col("median"))
     return unusual.select(POSTING_ID, *key, "amount", "usual_amount", as_total("median").alias("usual_deviation"))

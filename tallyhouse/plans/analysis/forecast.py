@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import clamped
 from tallyhouse.functions.money import as_total, share, total
 from tallyhouse.functions.times import month_of, months_from
-from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.ledger import ACCOUNT, LEDGER_ACCOUNT, complete_postings
+from tallyhouse.plans.ledger import ACCOUNT, LEDGER_ACCOUNT, booked_with
 from tallyhouse.schemas import DOUBLE
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS
 
@@ -28,7 +27,7 @@ def monthly_turnover(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The sum of absolute amounts, and the postings, per ledger account and month with any."""
     ledger_of = ANALYTIC_ACCOUNTS.latest(accounts).select(ACCOUNT, LEDGER_ACCOUNT).dropna()
     return (
-        lookup(complete_postings(postings), ledger_of, ACCOUNT, how="inner")
+        booked_with(postings, ledger_of)
         .groupBy(LEDGER_ACCOUNT, month_of("transaction_date").alias("month"))
         .agg(total(F.abs("amount")).alias("turnover"), F.count("*").alias("postings"))
     )

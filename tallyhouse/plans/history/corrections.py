@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import month_of, timestamp
 from tallyhouse.operators.changes import Increment, row_changes
-from tallyhouse.operators.joins import fetch_keys, where_key_in, where_key_not_in
+from tallyhouse.operators.joins import Salting, fetch_keys, where_key_not_in
 from tallyhouse.plans.ledger import ACCOUNT, DAILY_FACT, POSTING_ID, daily_facts
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import TIMESTAMP, row_type
@@ -46,8 +46,8 @@ def _affected_ids(postings: Increment, accounts: Increment) -> DataFrame:
     if postings.earlier is None:
         return changed
     opened = where_key_not_in(accounts.new, accounts.earlier_versions(ACCOUNT), ACCOUNT)
-    released = where_key_in(postings.earlier, opened, ACCOUNT).select(POSTING_ID)
-    return changed.unionByName(released).distinct()
+    released = fetch_keys(postings.earlier, opened, ACCOUNT, Salting(postings.earlier, POSTING_ID))
+    return changed.unionByName(released.select(POSTING_ID)).distinct()
 
 
 def load_corrections(fact: Table, postings: DataFrame, accounts: DataFrame, run_at: datetime) -> RowCounts:

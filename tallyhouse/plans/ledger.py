@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.times import date_of
-from tallyhouse.operators.joins import where_key_in
+from tallyhouse.operators.joins import Salting, lookup, where_key_in
 from tallyhouse.schemas import BIGINT, DATE, MONEY, TEXT, row_type
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS, SYNTHETIC_ACCOUNTS
 
@@ -24,7 +24,12 @@ def complete_postings(postings: DataFrame) -> DataFrame:
 
 def booked_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The complete postings whose account is known."""
-    return where_key_in(complete_postings(postings), accounts, ACCOUNT)
+    return where_key_in(complete_postings(postings), accounts, ACCOUNT, Salting(postings, POSTING_ID))
+
+
+def booked_with(postings: DataFrame, per_account: DataFrame) -> DataFrame:
+    """The complete postings whose account has a row in ``per_account``, with that row's columns."""
+    return lookup(complete_postings(postings), per_account, ACCOUNT, how="inner", salting=Salting(postings, POSTING_ID))
 
 
 def daily_facts(postings: DataFrame, accounts: DataFrame) -> DataFrame:

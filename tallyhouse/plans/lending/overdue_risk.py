@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import clamped, holds
 from tallyhouse.functions.money import share
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.schemas import DOUBLE
-from tallyhouse.sources.inputs import LOAN_OVERDUE, LOANS
+from tallyhouse.sources.inputs import LOAN_OVERDUE, LOANS, PAYMENTS
 
 OBSERVED_DAYS = 120
 
@@ -28,9 +28,9 @@ _SIGNALS = ("size", "term", "worst_delay", "mean_delay", "missed", "shortfall",
 def loan_features(loans: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per started loan: ``start_date``, ``is_overdue``, and what the model may know about it."""
     started = LOANS.latest(loans).dropna(subset="start_date")
-    early = lookup(payments, started.select(LOANS.key, "start_date"), LOANS.key, how="inner").where(
-        F.datediff("payment_date", "start_date").between(0, OBSERVED_DAYS) & (F.col("amount") > 0)
-    )
+    starts = started.select(LOANS.key, "start_date")
+    dated = lookup(payments, starts, LOANS.key, how="inner", salting=Salting(payments, PAYMENTS.key))
+    early = dated.where(F.datediff("payment_date", "start_date").between(0, OBSERVED_DAYS) & (F.col("amount") > 0))
     instalment = F.floor(F.months_between(F.date_add("payment_date", _DAYS_EARLY_ALLOWED), "start_date")).cast("int")
     delay = clamped(F.datediff("payment_date", F.add_months("start_date", F.greatest(instalment, F.lit(1)))), 0)
     conduct = early.groupBy(LOANS.key).agg(

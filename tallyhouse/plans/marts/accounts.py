@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.plans.ledger import ACCOUNT, LEDGER_ACCOUNT, ORGANIZATION
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, ORGANIZATIONS, SYNTHETIC_ACCOUNTS
 
@@ -21,7 +21,8 @@ def wide_accounts(accounts: DataFrame, ledger_accounts: DataFrame, organizations
     """The chart of accounts with each owner's attributes too, so that reports need no further joins."""
     attributes = ["organization_name", "registration_number", "address", "contact_info"]
     owners = ORGANIZATIONS.latest(organizations).select(ORGANIZATION, *attributes)
-    wide = lookup(chart_of_accounts(accounts, ledger_accounts), owners, ORGANIZATION)
+    chart = chart_of_accounts(accounts, ledger_accounts)
+    wide = lookup(chart, owners, ORGANIZATION, salting=Salting(accounts, ACCOUNT))
     return wide.select(
         ACCOUNT, ORGANIZATION, LEDGER_ACCOUNT, "balance", *attributes, "ledger_description", "account_type"
     )

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_total, signed_amount, total
 from tallyhouse.functions.times import date_of, month_of, months_from
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, running_count, running_sum
-from tallyhouse.plans.ledger import ACCOUNT, LEDGER_ACCOUNT, POSTING_ID, booked_postings, complete_postings
+from tallyhouse.plans.ledger import ACCOUNT, LEDGER_ACCOUNT, POSTING_ID, booked_postings, booked_with, complete_postings
 from tallyhouse.plans.marts.turnover import flow_totals
 from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS
@@ -54,7 +53,7 @@ def trial_balance(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Opening balance, inflow, outflow and closing balance per ledger account and month, idle months too."""
     ledger_of = ANALYTIC_ACCOUNTS.latest(accounts).select(ACCOUNT, LEDGER_ACCOUNT)
     active_months = (
-        lookup(complete_postings(postings), ledger_of, ACCOUNT, how="inner")
+        booked_with(postings, ledger_of)
         .groupBy(LEDGER_ACCOUNT, month_of("transaction_date").alias("month"))
         .agg(*flow_totals())
     )
@@ -91,7 +90,7 @@ def reconcile_balances(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         ACCOUNT, F.col("balance").alias("stored_balance"), F.col("updated_at").alias("stored_at")
     )
     posted = (
-        lookup(complete_postings(postings), stored, ACCOUNT, how="inner")
+        booked_with(postings, stored)
         .where(F.col("stored_at").isNull() | (F.col("transaction_date") <= F.col("stored_at")))
         .groupBy(ACCOUNT)
         .agg(F.sum(signed_amount()).alias("posted"))

@@ -11,7 +11,7 @@ from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.changes import INSERT, pair_rows, row_changes, update_from
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.filters import LOOKBACK_DAYS, within_lookback
-from tallyhouse.operators.joins import where_key_in
+from tallyhouse.operators.joins import Salting, where_key_in
 from tallyhouse.operators.rows import bind_by_name
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import TEXT, row_type
@@ -39,7 +39,7 @@ def open_loans(loans: DataFrame) -> DataFrame:
 
 def of_open_loans(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """The payments whose loan has at least one open row."""
-    return where_key_in(payments, open_loans(loans), LOANS.key)
+    return where_key_in(payments, open_loans(loans), LOANS.key, Salting(payments, PAYMENTS.key))
 
 
 def rolling_upsert(
@@ -47,7 +47,7 @@ def rolling_upsert(
 ) -> RowCounts:
     """Replace or add the open loans' payments that were dated or corrected in the last ``days`` days.
 
-    The source is read once, and both halves of the upsert work from that snapshot, so a source that
+    The batch is stored once, and both halves of the upsert work from that snapshot, so a source that
     changes meanwhile cannot make them disagree. Deletions at the source do not propagate.
     """
     key = [PAYMENTS.key]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.changes import INSERT, UPDATE, new_is_not_older, row_changes
-from tallyhouse.operators.filters import arrived_between
 from tallyhouse.operators.joins import where_key_not_in
 from tallyhouse.operators.keys import with_next_keys
 from tallyhouse.plans.ledger import ACCOUNT
@@ -16,17 +15,19 @@ from tallyhouse.plans.warehouse.model import CORE, Dimension, Warehouse
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, row_type
 from tallyhouse.session import cached
+from tallyhouse.sources import versions
 from tallyhouse.sources.merge import merging
 from tallyhouse.sources.table import Table
+from tallyhouse.sources.versions import Versions
 
 _LAST_KEY = "last_key"
 
 
 def load_dimension(
-    warehouse: Warehouse, dimension: Dimension, staged: DataFrame, run_at: datetime, *, overwrite: bool = False
+    warehouse: Warehouse, dimension: Dimension, staged: Versions, run_at: datetime, *, overwrite: bool = False
 ) -> RowCounts:
-    """Merge in the staged rows that arrived since the dimension's last run. Older ones are not read."""
-    arrivals = staged.where(arrived_between(warehouse.dimension(dimension).last_run, run_at))
+    """Merge in the staged rows that arrived since the dimension's last run."""
+    arrivals = versions.arrivals(staged, warehouse.dimension(dimension).last_run, run_at)
     return merge_members(warehouse, dimension, arrivals, run_at, overwrite=overwrite)
 
 
@@ -57,11 +58,11 @@ def merge_members(
     return reported(table.path, replace(counts, skipped=arrivals.where(F.col(key).isNull()).count()))
 
 
-def _members(dimension: Dimension, versions: DataFrame) -> DataFrame:
+def _members(dimension: Dimension, arrivals: DataFrame) -> DataFrame:
     if dimension.attributes:
-        members = dimension.source.latest(versions).select(dimension.natural_key, *dimension.attributes)
+        members = dimension.source.latest(arrivals).select(dimension.natural_key, *dimension.attributes)
     else:
-        members = versions.select(dimension.natural_key).dropna().distinct()
+        members = arrivals.select(dimension.natural_key).dropna().distinct()
     return members.select("*", *(F.lit(text).alias(name) for name, text in dimension.labels.items()))
 
 
@@ -77,7 +78,7 @@ def assign_account_keys(key_map: Table, postings: DataFrame, accounts: DataFrame
     """Give the next keys to unseen account numbers, marking as ``inferred`` those only postings mention."""
     posted = postings.select(ACCOUNT, "arrived_at", F.lit(True).alias("inferred"))
     declared = accounts.select(ACCOUNT, "arrived_at", F.lit(False).alias("inferred"))
-    mentions = posted.unionByName(declared).where(arrived_between(key_map.last_run, run_at))
+    mentions = versions.arrivals(posted.unionByName(declared), key_map.last_run, run_at)
     numbers = mentions.groupBy(ACCOUNT).agg(F.bool_and("inferred").alias("inferred"))
     last_key = key_map.notes.get(_LAST_KEY, 0)
     with cached(where_key_not_in(numbers, key_map.read(), ACCOUNT)) as unseen:

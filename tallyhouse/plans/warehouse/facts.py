@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.functions.times import date_of, timestamp
-from tallyhouse.operators.filters import arrived_before, arrived_between, changed_since, since, within_trailing_years
-from tallyhouse.operators.joins import fetch_keys, lookup
+from tallyhouse.operators.filters import changed_since, since, within_trailing_years
+from tallyhouse.operators.joins import Salting, fetch_keys, lookup
 from tallyhouse.plans.ledger import POSTING_ID
 from tallyhouse.plans.warehouse.dimensions import load_dimension, merge_members
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, CORE, TYPE_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.session import cached, concurrently
+from tallyhouse.sources import versions
 from tallyhouse.sources.inputs import POSTINGS
+from tallyhouse.sources.versions import Versions
 
 FACT_WATERMARK = "fact_transactions"
 
@@ -32,12 +34,15 @@ def load_fact_dimensions(warehouse: Warehouse, postings: DataFrame, accounts: Da
     )
 
 
-def resolve_keys(warehouse: Warehouse, postings: DataFrame) -> DataFrame:
-    """Add both surrogate keys, and a ``skip_reason`` that is null if the posting can be loaded."""
+def resolve_keys(warehouse: Warehouse, postings: DataFrame, like: DataFrame) -> DataFrame:
+    """Add both surrogate keys, and a ``skip_reason`` that is null if the posting can be loaded.
+
+    ``like``, the versions that the postings were chosen from, is sampled for hot keys.
+    """
     resolved = postings
     for dimension in (ACCOUNT_DIMENSION, TYPE_DIMENSION):
         keys = warehouse.dimension(dimension).read().select(dimension.natural_key, dimension.surrogate_key)
-        resolved = lookup(resolved, keys, dimension.natural_key)
+        resolved = lookup(resolved, keys, dimension.natural_key, salting=Salting(like, POSTING_ID))
     return resolved.withColumn(
         "skip_reason",
         F.when(F.col("transaction_date").isNull(), "no_date")
@@ -53,16 +58,16 @@ def loadable(resolved: DataFrame) -> DataFrame:
     return accepted.withColumn("transaction_date", date_of("transaction_date"))
 
 
-def latest_changed_since(postings: DataFrame, watermark: date | datetime) -> DataFrame:
-    """The postings whose latest version was created or updated since the watermark.
+def latest_changed_since(postings: Versions, watermark: datetime, run_at: datetime) -> DataFrame:
+    """The postings whose latest visible version was created or updated since the watermark.
 
     A version that passes only by its creation time can be outranked by one that does not pass at all, so
     the other versions of such postings are looked up. Being new, their ids lie in a narrow range.
     """
     changed = changed_since(watermark)
-    candidates = postings.where(changed)
+    candidates = versions.changes(postings, watermark, run_at)
     only_created = candidates.where(~holds(since("updated_at", watermark)))
-    rivals = fetch_keys(postings.where(~holds(changed)), only_created, POSTING_ID)
+    rivals = fetch_keys(versions.visible(postings, run_at).where(~holds(changed)), only_created, POSTING_ID)
     return POSTINGS.latest(candidates.unionByName(rivals)).where(changed)
 
 
@@ -80,14 +85,14 @@ def load_initial_facts(
         [(ACCOUNT_DIMENSION, accounts), (TYPE_DIMENSION, postings)],
     )
     in_window = within_trailing_years(today, years) | F.col("transaction_date").isNull()
-    with cached(resolve_keys(warehouse, POSTINGS.latest(postings).where(in_window))) as resolved:
+    with cached(resolve_keys(warehouse, POSTINGS.latest(postings).where(in_window), postings)) as resolved:
         inserted = warehouse.fact_transactions.replace(_fact_rows(resolved, run_at))
         skipped = warehouse.skipped_postings.replace(_skipped_rows(resolved, run_at))
     return reported(warehouse.fact_transactions.path, RowCounts(inserted=inserted, skipped=skipped))
 
 
 def load_changed_facts(
-    warehouse: Warehouse, postings: DataFrame, run_at: datetime, *, only_new: bool = True
+    warehouse: Warehouse, postings: Versions, run_at: datetime, *, only_new: bool = True
 ) -> RowCounts:
     """Append the postings changed since the fact's watermark, then advance it.
 
@@ -97,13 +102,13 @@ def load_changed_facts(
     fact, quarantine = warehouse.fact_transactions, warehouse.skipped_postings
     watermarks = warehouse.watermarks(CORE)
     watermark = watermarks.get(FACT_WATERMARK)
-    visible = postings.where(arrived_before(run_at))
-    candidates = latest_changed_since(visible, watermark)
+    changed = versions.changes(postings, watermark, run_at)
+    candidates = latest_changed_since(postings, watermark, run_at)
     if only_new:
-        candidates = _not_loaded(warehouse, candidates, visible.where(changed_since(watermark)))
+        candidates = _not_loaded(warehouse, candidates, changed)
 
     inserted = skipped = 0
-    with cached(resolve_keys(warehouse, candidates)) as resolved:
+    with cached(resolve_keys(warehouse, candidates, changed)) as resolved:
         if fact.awaits(run_at):
             inserted = fact.append(_fact_rows(resolved, run_at), fact.run_note(run_at))
         if quarantine.awaits(run_at):
@@ -112,7 +117,7 @@ def load_changed_facts(
     return reported(fact.path, RowCounts(inserted=inserted, skipped=skipped))
 
 
-def load_missing_facts(warehouse: Warehouse, staged: DataFrame, run_at: datetime) -> RowCounts:
+def load_missing_facts(warehouse: Warehouse, staged: Versions, run_at: datetime) -> RowCounts:
     """Append every staged posting that the fact lacks, including those skipped before.
 
     A posting that is neither loaded nor skipped yet must have arrived since the last run. So only new
@@ -121,10 +126,10 @@ def load_missing_facts(warehouse: Warehouse, staged: DataFrame, run_at: datetime
     """
     fact, quarantine = warehouse.fact_transactions, warehouse.skipped_postings
     retried_at = quarantine.notes.get("retried_at")
-    arrivals = staged.where(arrived_between(retried_at and datetime.fromisoformat(retried_at), run_at))
-    versions = arrivals.drop("description").unionByName(quarantine.read().drop("skip_reason", "skipped_at"))
-    candidates = _not_loaded(warehouse, POSTINGS.latest(versions), versions)
-    with cached(resolve_keys(warehouse, candidates)) as resolved:
+    arrivals = versions.arrivals(staged, retried_at and datetime.fromisoformat(retried_at), run_at)
+    pending = arrivals.drop("description").unionByName(quarantine.read().drop("skip_reason", "skipped_at"))
+    candidates = _not_loaded(warehouse, POSTINGS.latest(pending), pending)
+    with cached(resolve_keys(warehouse, candidates, pending)) as resolved:
         inserted = fact.append(_fact_rows(resolved, run_at))
         skipped = quarantine.replace(_skipped_rows(resolved, run_at), {"retried_at": run_at.isoformat()})
     return reported(fact.path, RowCounts(inserted=inserted, skipped=skipped))

@@ -1,21 +1,23 @@
 """The marts that each run maintains from what changed, rather than rebuilds."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.times import EPOCH, month_of, timestamp
 from tallyhouse.operators.changes import pair_rows, row_changes
-from tallyhouse.operators.filters import arrived_before, since
+from tallyhouse.operators.filters import since
 from tallyhouse.plans.ledger import ACCOUNT, ORGANIZATION, POSTING_ID
 from tallyhouse.plans.warehouse.facts import latest_changed_since, loadable, resolve_keys
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, MART, ORGANIZATION_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.session import cached
+from tallyhouse.sources import versions
 from tallyhouse.sources.merge import apply_changes, merging
 from tallyhouse.sources.table import Table
+from tallyhouse.sources.versions import Versions
 
 BALANCES_WATERMARK = "mart_organization_balances"
 HISTORY_WATERMARK = "mart_transactions_history"
@@ -47,7 +49,7 @@ def update_organization_balances(
 
 
 def update_transactions_history(
-    warehouse: Warehouse, staged: DataFrame, run_at: datetime, *, replace_today: bool = True
+    warehouse: Warehouse, staged: Versions, run_at: datetime, *, replace_today: bool = True
 ) -> RowCounts:
     """Record, under the run's date, the postings changed since the mart's newest load date.
 
@@ -56,12 +58,11 @@ def update_transactions_history(
     """
     mart = warehouse.transactions_history
     day = run_at.date()
-    bound = newest_load_date(mart)
-    changed = latest_changed_since(staged.where(arrived_before(run_at)), bound)
-    dated = loadable(resolve_keys(warehouse, changed)).withColumns(
-        {"load_date": F.lit(day), "update_date": F.lit(day)}
-    )
-    if bound < day or not replace_today:
+    bound = datetime.combine(newest_load_date(mart), time.min)
+    changed = latest_changed_since(staged, bound, run_at)
+    resolved = resolve_keys(warehouse, changed, versions.changes(staged, bound, run_at))
+    dated = loadable(resolved).withColumns({"load_date": F.lit(day), "update_date": F.lit(day)})
+    if bound.date() < day or not replace_today:
         counts = RowCounts(inserted=mart.append(dated))
     else:
         recorded_today = mart.read_between(day, day + date.resolution)
@@ -82,10 +83,10 @@ def update_monthly_transactions(warehouse: Warehouse, run_at: datetime) -> RowCo
     """Add the facts loaded since the mart's last run to the totals per account and month."""
     mart = warehouse.monthly_transactions
     key = mart.primary_key
-    loaded_at = F.col("loaded_at")
+    loaded_at, last_run = F.col("loaded_at"), mart.last_run or EPOCH
     additions = (
-        warehouse.fact_transactions.read()
-        .where((loaded_at > timestamp(mart.last_run or EPOCH)) & (loaded_at <= timestamp(run_at)))
+        warehouse.fact_transactions.read_since(last_run, "loaded_at")
+        .where((loaded_at > timestamp(last_run)) & (loaded_at <= timestamp(run_at)))
         .groupBy(ACCOUNT, month_of("transaction_date").alias("transaction_month"))
         .agg(total("amount").alias("total_amount"), F.sum("transaction_count").alias("transaction_count"))
     )

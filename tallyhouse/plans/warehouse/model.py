@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.filters import CHANGE_TIMES
 from tallyhouse.schemas import BIGINT, DATE, INT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, omitting, row_type
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS, SYNTHETIC_ACCOUNTS, Source
 from tallyhouse.sources.table import Table
@@ -84,7 +85,7 @@ class Warehouse:
 
     def staging(self, source: Source) -> Table:
         """Every fetched version of a source's rows, unchanged."""
-        return self.table(STAGING, source.name, source.schema)
+        return self.table(STAGING, source.name, source.schema, searched_times=(*CHANGE_TIMES, "arrived_at"))
 
     def dimension(self, dimension: Dimension) -> Table:
         return self.table(CORE, dimension.name, dimension.schema)
@@ -96,7 +97,12 @@ class Warehouse:
             *_KEYED_POSTING, transaction_count=INT, created_at=TIMESTAMP, updated_at=TIMESTAMP, loaded_at=TIMESTAMP
         )
         return self.table(
-            CORE, "fact_transactions", schema, by_month_of="transaction_date", not_null=["transaction_date"]
+            CORE,
+            "fact_transactions",
+            schema,
+            by_month_of="transaction_date",
+            searched_times=["loaded_at"],
+            not_null=["transaction_date"],
         )
 
     @property

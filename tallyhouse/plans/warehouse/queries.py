@@ -178,7 +178,7 @@ def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _fresh_warehouse(spark)
     postings, accounts = read_sources(spark, data_dir, POSTINGS, ANALYTIC_ACCOUNTS)
     facts.load_fact_dimensions(warehouse, postings, accounts, RUN_TIMES[-1])
-    resolved = facts.resolve_keys(warehouse, POSTINGS.latest(postings))
+    resolved = facts.resolve_keys(warehouse, POSTINGS.latest(postings), postings)
     return resolved.select("transaction_id", "analytic_account_key", "transaction_type_key", "skip_reason")
 
 

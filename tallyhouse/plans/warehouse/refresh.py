@@ -31,11 +31,9 @@ def refresh_warehouse(warehouse: Warehouse, sources: str, run_at: datetime) -> R
     """
     staging_reports = load_staging(warehouse, sources, run_at)
     report = {(STAGING, load.table_name): RowCounts(inserted=load.rows_inserted) for load in staging_reports}
-    staged = {source.name: warehouse.staging(source).read() for source in ACCOUNTING_SOURCES}
-    postings = staged[POSTINGS.name]
-
+    postings = warehouse.staging(POSTINGS)
     dimension_loads = {
-        (CORE, each.name): partial(load_dimension, warehouse, each, staged[each.source.name], overwrite=True)
+        (CORE, each.name): partial(load_dimension, warehouse, each, warehouse.staging(each.source), overwrite=True)
         for each in DIMENSIONS
     }
     dependent_loads = {

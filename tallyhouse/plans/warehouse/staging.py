@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.filters import arrived_before, changed_since, since
+from tallyhouse.operators.filters import arrived_before, since
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import distinct_new_rows
 from tallyhouse.plans.warehouse.model import STAGING, Warehouse
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.session import concurrently
+from tallyhouse.sources import versions
 from tallyhouse.sources.inputs import ACCOUNTING_SOURCES, POSTINGS
 from tallyhouse.sources.table import Table
 
@@ -47,8 +48,9 @@ def load_staging(
         source = STAGED_SOURCES[table_name]
         staging = warehouse.staging(source)
         watermark = watermarks.get(table_name)
-        visible = source.read(warehouse.spark, sources).where(arrived_before(run_at))
-        inserted = staging.append(unstaged_changes(visible, staging.read(), watermark))
+        changed = versions.changes(source.read(warehouse.spark, sources), watermark, run_at)
+        # A staged copy of a changed row passes the same test, so the rest of staging need not be read.
+        inserted = staging.append(distinct_new_rows(changed, versions.changes(staging, watermark, run_at)))
         return reported(staging.path, StagingReport(run_at, table_name, watermark, inserted, staging.read().count()))
 
     reports = concurrently(warehouse.spark, load, table_names)
@@ -56,15 +58,6 @@ def load_staging(
     return reports
 
 
-def unstaged_changes(source_rows: DataFrame, staged: DataFrame, watermark: datetime) -> DataFrame:
-    """The distinct source rows changed since the watermark that are not staged yet.
-
-    A staged copy of such a row passes the same filter, so the rest of staging is never read.
-    """
-    changed = changed_since(watermark)
-    return distinct_new_rows(source_rows.where(changed), staged.where(changed))
-
-
 def flag_latest(postings: DataFrame) -> DataFrame:
     """Add ``is_latest``, true on each posting's latest version."""
     newest = POSTINGS.latest(postings).select(POSTINGS.key, F.col("arrived_at").alias("_newest"))

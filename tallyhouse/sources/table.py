@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.times import month_of
+from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.times import date_of, month_of
 from tallyhouse.operators.constraints import ConstraintViolation, require_primary_key
+from tallyhouse.operators.filters import any_since
 from tallyhouse.operators.joins import fetch_keys
 from tallyhouse.schemas import DATE, TEXT, local_rows, row_type
 from tallyhouse.sources.files import Folder
@@ -59,6 +61,8 @@ class Table:
     schema: StructType
     by_month_of: str | None = None
     """The date column whose calendar months partition the table. Null dates form one more partition."""
+    searched_times: Sequence[str] = ()
+    """The timestamp columns by which :meth:`read_since` can skip files."""
     not_null: Sequence[str] = ()
     primary_key: Sequence[str] = ()
     zstd_level: int = 3
@@ -79,6 +83,17 @@ class Table:
         kind = self.schema[self.by_month_of].dataType
         return self.read(months).where((column >= F.lit(start).cast(kind)) & (column < F.lit(end).cast(kind)))
 
+    def read_since(self, moment: datetime, *columns: str) -> DataFrame:
+        """The rows in which any of ``columns`` is at or after ``moment``.
+
+        Spark skips Parquet row groups by dates but not by timestamps without a zone. So the day of each
+        of the ``searched_times`` is stored beside it and is tested too.
+        """
+        rows = self._scan(self._listing().folders).where(any_since(columns, moment))
+        if set(columns) <= set(self.searched_times):
+            rows = rows.where(any_of(F.col(f"{name}_day") >= moment.date() for name in columns))
+        return rows.select(*self.schema.names)
+
     def fetch(self, batch: DataFrame, key: str) -> DataFrame:
         """The published rows whose ``key`` occurs in ``batch``."""
         return self.read() if self.is_empty else fetch_keys(self.read(), batch, key)
@@ -158,7 +173,8 @@ class Table:
         return Folder(self.spark, self.path)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = row_type(*self.schema, **{_LOAD: TEXT}, **({MONTH: DATE} if self.by_month_of else {}))
+        days = {f"{name}_day": DATE for name in self.searched_times}
+        schema = row_type(*self.schema, **days, **{_LOAD: TEXT}, **({MONTH: DATE} if self.by_month_of else {}))
         if not folders:
             return local_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -166,6 +182,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
         shaped = rows.select(*self.schema.names).to(self.schema)
+        shaped = shaped.select("*", *(date_of(name).alias(f"{name}_day") for name in self.searched_times))
         if self.by_month_of:
             shaped = shaped.withColumn(MONTH, month_of(self.by_month_of))
             if self.regroup:

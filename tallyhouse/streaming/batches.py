@@ -48,7 +48,7 @@ class Batch:
         first, last = self.rows.agg(F.min("arrived_at"), F.max("arrived_at")).first()
         if first is None:
             return table.read().limit(0)
-        return table.read().where(F.col("arrived_at").between(timestamp(first), timestamp(last)))
+        return table.read_since(first, "arrived_at").where(F.col("arrived_at") <= timestamp(last))
 
     def append_to(self, table: Table, rows: DataFrame) -> int:
         """Append ``rows`` unless the table has taken this batch."""

@@ -15,6 +15,7 @@ from tallyhouse.plans.history.accounts import account_history_table
 from tallyhouse.plans.history.corrections import corrected_fact_table
 from tallyhouse.plans.landing.loading import LandingTables
 from tallyhouse.plans.replica.sync import replica_table
+from tallyhouse.plans.warehouse.model import Warehouse
 from tallyhouse.sources.inputs import (
     ANALYTIC_ACCOUNTS,
     LANDING_LINES,
@@ -55,7 +56,7 @@ def _versions_table(spark: SparkSession, source: Source) -> Table:
 
 def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that a stream of postings fills, each version once."""
-    staging = Table(spark, work_folder(spark, "staging"), POSTINGS.schema)
+    staging = Warehouse(spark, work_folder(spark, "warehouse")).staging(POSTINGS)
     _replay(spark, data_dir, [POSTINGS], partial(loads.stage_versions, staging=staging))
     return staging.read()
 

@@ -145,6 +145,22 @@ def test_lookup_splits_a_hot_key_between_a_deduplication_and_an_aggregation(spar
     assert "skew=true" in split
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_row(spark, skewed, as_if_large, how):
+    rows = numbers(spark, "key step value", skewed)
+    table = numbers(spark, "key label", [(1, 10), (1, 11), (None, 12), *((key, key) for key in range(30, 70))])
+    salted = joins.lookup(rows, table, "key", how=how, salting=joins.Salting(rows, "step"))
+    assert listed(salted) == listed(rows.join(table, "key", how))
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, as_if_large):
+    rows = spark.range(9000).withColumn("key", F.greatest(F.col("id"), F.lit(6000)))
+    table = spark.range(9000).toDF("key")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup(rows, table, "key", how="inner", salting=joins.Salting(rows, "id"))
+        assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 @pytest.mark.parametrize("limit", [0, 2**20])
 def test_keys_are_broadcast_only_if_they_measure_small(spark, as_if_large, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", limit)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.operators.changes import row_changes
 from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.operators.filters import CHANGE_TIMES
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources import workspace
 from tallyhouse.sources.inputs import PAYMENTS
@@ -34,6 +35,16 @@ def test_reading_a_date_range_opens_only_its_months(table):
     assert all("partition_month=2024-02-01" in name for name in rows.inputFiles())
 
 
+def test_reading_since_a_time_skips_older_row_groups(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAYMENTS.schema, searched_times=CHANGE_TIMES)
+    table.append(frame(spark, PAYMENTS, *(payment(number, created_at="2024-01-01") for number in range(3, 99))))
+    table.append(frame(spark, PAYMENTS, payment(1, created_at="2024-02-01"), payment(2, updated_at="2024-02-01 12:00")))
+    recent = table.read_since(at("2024-02-01 12:00"), *CHANGE_TIMES)
+    assert [row.payment_id for row in recent.collect()] == [2]
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
+
+
 def test_a_table_can_be_replaced_from_itself_while_readers_keep_the_old_rows(table):
     before = table.read()
     assert table.replace(before.where("payment_id > 2")) == 2
