@@ -5,10 +5,10 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, any_of, as_column
 
 WHITESPACE = " \t\r\n"
-NO_BREAK_SPACE = " "
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
@@ -28,7 +28,10 @@ def folded(text: ColumnOrName) -> Column:
 
 def single_spaced(text: ColumnOrName, blanks: str = WHITESPACE) -> Column:
     """Each run of ``blanks`` as one space, without outer spaces; null if nothing remains."""
-    return null_if_empty(F.trim(F.regexp_replace(text, f"[{blanks}]+", " ")))
+    # Most texts are single-spaced already, and searching their bytes is far cheaper than a regular expression.
+    is_untidy = any_of(as_column(text).contains(blank) for blank in ("  ", *blanks.replace(" ", "")))
+    spaced = F.when(is_untidy, F.regexp_replace(text, f"[{blanks}]+", " ")).otherwise(as_column(text))
+    return null_if_empty(F.trim(spaced))
 
 
 def without(text: ColumnOrName, characters: str) -> Column:

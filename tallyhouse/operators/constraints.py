@@ -29,10 +29,13 @@ def require_primary_key(rows: DataFrame, key: Sequence[str], table_name: str) ->
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per null or repeated key value: its ``row_count`` and whether its rows are ``conflicting``.
 
-    Copies are folded first and then counted by key, so neither step gathers a key's rows in one place.
+    Rows are compared by a 64-bit hash, so only keys and three numbers each are shuffled. The null flags
+    go into the hash because it would otherwise ignore which column a null is in.
     """
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    keys = variants.groupBy(*key).agg(F.sum("_copies").alias("row_count"), (F.count("*") > 1).alias("conflicting"))
+    content = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+    keys = rows.select(*key, content.alias("_content")).groupBy(*key).agg(
+        F.count("*").alias("row_count"), (F.min("_content") != F.max("_content")).alias("conflicting")
+    )
     return keys.where(has_null(key) | (F.col("row_count") > 1))
 
 

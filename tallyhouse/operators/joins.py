@@ -46,7 +46,8 @@ def lookup(
 
 def _salts(table: DataFrame, key: Sequence[str], salting: Salting | None) -> tuple[Column, Column]:
     key_hash = F.xxhash64(*key)
-    hot = hot_keys(salting.like, key_hash) if salting and not _will_be_broadcast(table) else {}
+    may_need_salt = salting and not _will_be_broadcast(table.withColumn("_salt", key_hash))
+    hot = hot_keys(salting.like, key_hash) if may_need_salt else {}
     if not hot:
         return key_hash, key_hash
     is_hot = key_hash.isin(*hot)

@@ -120,9 +120,16 @@ class Warehouse:
 
     @property
     def transactions_history(self) -> Table:
+        """One row per posting and load date. A run's rows all share one month, so they need no regrouping."""
         schema = row_type(*_KEYED_POSTING, load_date=DATE, update_date=DATE)
         return self.table(
-            MART, "transactions_history", schema, by_month_of="load_date", not_null=schema.names, zstd_level=5
+            MART,
+            "transactions_history",
+            schema,
+            by_month_of="load_date",
+            not_null=schema.names,
+            zstd_level=5,
+            regroup=False,
         )
 
     @property

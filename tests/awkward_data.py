@@ -32,7 +32,7 @@ OFFSETS = [0, 0, 0, -0.000001, 0.000001, 0.5, 600, 600.000001, -3600, 86_400, -1
 
 HOT_ACCOUNT = "00000000000000000001"
 ACCOUNTS = [f"{number:020d}" for number in range(2, 30)]
-ACCOUNTS += ["", f" {HOT_ACCOUNT}", "0000000000-0000000002", "я", "😀", "￮"]
+ACCOUNTS += ["", f" {HOT_ACCOUNT}", "0000000000-0000000002", "я", "😀", "\uffee"]
 LEDGER_ACCOUNTS = ["10", "20", "30", " 10", "99"]
 TYPES = ["deposit", "deposit", "fee", " FEE ", "Transfer", "withdrawal", "", " ", "ДОХОД", "fee\t"]
 AMOUNTS = ["0", "10", "10", "10", "-10", "0.01", "-0.50", "11", "12.50", "9", "1200", "9999999999999.99"]

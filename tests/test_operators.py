@@ -104,7 +104,7 @@ def test_as_of_join_matches_brute_force(spark, skewed, either_path):
 
 
 def test_keys_continue_without_gaps_in_code_point_order(spark, either_path):
-    names = ["", " b", "Z", "a", "я", "￮", "😀", *(f"n{number}" for number in range(200))]
+    names = ["", " b", "Z", "a", "я", "\uffee", "😀", *(f"n{number}" for number in range(200))]
     members = local_rows(spark, [(name,) for name in [None, *names]], row_type(name=TEXT)).repartition(5)
     keyed = with_next_keys(members, "name", "key", last_key=7)
     assert listed(keyed, "key", "name") == [(None, None), *enumerate(sorted(names), start=8)]
