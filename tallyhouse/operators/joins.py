@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data.
+
+Membership tests are inner and left joins here, not semi and anti joins. The optimizer moves those below
+aggregations and windows, which would shuffle the very rows that were to be reduced first.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -65,7 +69,7 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 
 def where_key_in(rows: DataFrame, other: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
     """The rows whose key occurs in ``other``. Repeats there multiply nothing, and null matches nothing."""
-    return lookup(rows, other.select(key).distinct(), key, how="left_semi", salting=salting)
+    return lookup(rows, other.select(key).distinct(), key, how="inner", salting=salting)
 
 
 def where_key_not_in(rows: DataFrame, other: DataFrame, key: str, *, null_aware: bool = False) -> DataFrame:
@@ -80,7 +84,17 @@ def where_key_not_in(rows: DataFrame, other: DataFrame, key: str, *, null_aware:
             return rows
         if size["keys"] < size["rows"]:
             return rows.limit(0)
-    return lookup(rows.where(F.col(key).isNotNull()), other.select(key).distinct(), key, how="left_anti")
+    found = other.select(key, F.lit(True).alias("_found")).distinct()
+    return lookup(rows.dropna(subset=key), found, key).where(F.isnull("_found")).drop("_found")
+
+
+def unmatched(reduced: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or not in ``other``, for input just reduced to one row per key.
+
+    Such input cannot be skewed, and the join reuses its partitioning.
+    """
+    found = other.select(key, F.lit(True).alias("_found"))
+    return reduced.join(found, key, "left").where(F.isnull("_found")).select(*reduced.columns)
 
 
 def fetch_keys(stored: DataFrame, batch: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:

@@ -122,6 +122,10 @@ class OrderedGroups:
         is_small = row_count is not None and row_count < hot_key_rows(like.sparkSession)
         self._slicing = None if is_small else Slicing.find(like, key, order)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without copies. If no key is hot, this shares its shuffle with the annotation that follows."""
+        return (rows if self._slicing else rows.repartition(*self._key)).distinct()
+
     def placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a helper column that holds their slice, so that several annotations share one shuffle."""
         return rows if self._slicing is None or _SLICE in rows.columns else self._slicing.numbered(rows, _SLICE)

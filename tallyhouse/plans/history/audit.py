@@ -16,9 +16,9 @@ AUDITED = (ACCOUNT, "amount", "transaction_date", "transaction_type", "descripti
 
 def amendments(postings: DataFrame) -> DataFrame:
     """One row per version after a posting's first, with the names of the columns that it changed."""
-    versions = OrderedGroups(postings, [POSTING_ID], POSTINGS.recency).annotate(
-        postings.drop("created_at").distinct(), version_no=running_count(), before=previous_row(*AUDITED)
-    )
+    groups = OrderedGroups(postings, [POSTING_ID], POSTINGS.recency)
+    distinct = groups.distinct(postings.drop("created_at"))
+    versions = groups.annotate(distinct, version_no=running_count(), before=previous_row(*AUDITED))
     changed = F.concat_ws(",", *(F.when(differs(name, f"before.{name}"), name) for name in AUDITED))
     return versions.where(F.col("before").isNotNull()).select(
         POSTING_ID,
@@ -37,10 +37,9 @@ def restatements(postings: DataFrame) -> DataFrame:
     when each version was first outranked therefore answers for all months in one pass.
     """
     month = month_of("transaction_date").alias("transaction_month")
-    versions = OrderedGroups(postings, [POSTING_ID], POSTINGS.recency).annotate(
-        postings.select(POSTING_ID, *POSTINGS.recency, month, "amount").distinct(),
-        outranked_at=least_after("arrived_at"),
-    )
+    groups = OrderedGroups(postings, [POSTING_ID], POSTINGS.recency)
+    distinct = groups.distinct(postings.select(POSTING_ID, *POSTINGS.recency, month, "amount"))
+    versions = groups.annotate(distinct, outranked_at=least_after("arrived_at"))
     close = F.add_months("transaction_month", 1).cast(TIMESTAMP)
     is_current = F.col("outranked_at").isNull()
     was_reported = (F.col("arrived_at") < close) & (is_current | (F.col("outranked_at") >= close))

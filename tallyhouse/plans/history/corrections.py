@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import month_of, timestamp
 from tallyhouse.operators.changes import Increment, row_changes
-from tallyhouse.operators.joins import Salting, fetch_keys, where_key_not_in
+from tallyhouse.operators.joins import Salting, fetch_keys, unmatched
 from tallyhouse.plans.ledger import ACCOUNT, DAILY_FACT, POSTING_ID, daily_facts
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import TIMESTAMP, row_type
@@ -45,7 +45,9 @@ def _affected_ids(postings: Increment, accounts: Increment) -> DataFrame:
     changed = postings.new.select(POSTING_ID)
     if postings.earlier is None:
         return changed
-    opened = where_key_not_in(accounts.new, accounts.earlier_versions(ACCOUNT), ACCOUNT)
+    opened = accounts.new.select(ACCOUNT).distinct()
+    if accounts.earlier is not None:
+        opened = unmatched(opened, accounts.earlier.select(ACCOUNT).distinct(), ACCOUNT)
     released = fetch_keys(postings.earlier, opened, ACCOUNT, Salting(postings.earlier, POSTING_ID))
     return changed.unionByName(released.select(POSTING_ID)).distinct()
 

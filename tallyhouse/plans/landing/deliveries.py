@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.functions.text import matches
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import INT, TEXT, row_type
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import snapshot
 
 HEADER = "id,value"
@@ -35,7 +36,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
     headers = volumes.where(F.col("volume") > F.col("first")).select(*place, F.lit(HEADER).alias("line_text"))
     ordered = (
         placed.unionByName(headers, allowMissingColumns=True)
-        .repartition(*place)
+        .repartition(shuffle_partitions(lines.sparkSession), *place)
         .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
     )
     ordered.select(*place, "line_text").write.partitionBy(*place).text(folder, lineSep="\r\n")

@@ -10,6 +10,7 @@ from tallyhouse.plans.landing.deliveries import parsed_deliveries, scan_lines
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import BIGINT, INT, TEXT, row_type
 from tallyhouse.sources.table import Table
+from tallyhouse.sources.workspace import snapshot
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,10 @@ def load_good_lines(tables: LandingTables, folder: str) -> RowCounts:
 
 
 def _append_new_files(table: Table, lines: DataFrame) -> int:
-    return table.append(where_key_not_in(lines, table.read(), "file_name"))
+    if table.is_empty:
+        return table.append(lines)
+    with snapshot(table.read().select("file_name").distinct(), "loaded") as loaded:
+        return table.append(where_key_not_in(lines, loaded, "file_name"))
 
 
 def _file_summaries(parsed: DataFrame) -> DataFrame:

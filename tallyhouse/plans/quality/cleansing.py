@@ -116,9 +116,9 @@ def _store(
     versions: DataFrame, current: DataFrame, reason: Column, clean: Callable[[DataFrame], DataFrame], root: str
 ) -> Cleansed:
     is_accepted = F.col("reject_reason").isNull()
-    with cached(current.withColumn("reject_reason", reason)) as judged:
-        clean_table = create_table(clean(judged.where(is_accepted)), f"{root}/clean")
-        quarantine = create_table(judged.where(~is_accepted), f"{root}/quarantine")
+    with cached(current.withColumn("reject_reason", reason)) as checked:
+        clean_table = create_table(clean(checked.where(is_accepted)), f"{root}/clean")
+        quarantine = create_table(checked.where(~is_accepted), f"{root}/quarantine")
     accepted, rejected = clean_table.read().count(), quarantine.read().count()
     counts = CleansingCounts(versions.count() - accepted - rejected, accepted, rejected)
     return Cleansed(clean_table, quarantine, reported(root, counts))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.changes import INSERT, UPDATE, new_is_not_older, row_changes
-from tallyhouse.operators.joins import where_key_not_in
+from tallyhouse.operators.joins import unmatched
 from tallyhouse.operators.keys import with_next_keys
 from tallyhouse.plans.ledger import ACCOUNT
 from tallyhouse.plans.warehouse.model import CORE, Dimension, Warehouse
@@ -79,9 +79,9 @@ def assign_account_keys(key_map: Table, postings: DataFrame, accounts: DataFrame
     posted = postings.select(ACCOUNT, "arrived_at", F.lit(True).alias("inferred"))
     declared = accounts.select(ACCOUNT, "arrived_at", F.lit(False).alias("inferred"))
     mentions = versions.arrivals(posted.unionByName(declared), key_map.last_run, run_at)
-    numbers = mentions.groupBy(ACCOUNT).agg(F.bool_and("inferred").alias("inferred"))
+    numbers = mentions.dropna(subset=ACCOUNT).groupBy(ACCOUNT).agg(F.bool_and("inferred").alias("inferred"))
     last_key = key_map.notes.get(_LAST_KEY, 0)
-    with cached(where_key_not_in(numbers, key_map.read(), ACCOUNT)) as unseen:
+    with cached(unmatched(numbers, key_map.read(), ACCOUNT)) as unseen:
         count = unseen.count()
         keyed = with_next_keys(unseen, ACCOUNT, "analytic_account_key", last_key, count)
         notes = {**key_map.run_note(run_at), _LAST_KEY: last_key + count}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import holds
 from tallyhouse.functions.times import date_of, timestamp
 from tallyhouse.operators.filters import changed_since, since, within_trailing_years
-from tallyhouse.operators.joins import Salting, fetch_keys, lookup
+from tallyhouse.operators.joins import Salting, fetch_keys, lookup, unmatched
 from tallyhouse.plans.ledger import POSTING_ID
 from tallyhouse.plans.warehouse.dimensions import load_dimension, merge_members
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, CORE, TYPE_DIMENSION, Warehouse
@@ -136,8 +136,7 @@ def load_missing_facts(warehouse: Warehouse, staged: Versions, run_at: datetime)
 
 
 def _not_loaded(warehouse: Warehouse, candidates: DataFrame, their_versions: DataFrame) -> DataFrame:
-    loaded = warehouse.fact_transactions.fetch(their_versions, POSTING_ID)
-    return candidates.join(loaded.select(POSTING_ID), POSTING_ID, "left_anti")
+    return unmatched(candidates, warehouse.fact_transactions.fetch(their_versions, POSTING_ID), POSTING_ID)
 
 
 def _fact_rows(resolved: DataFrame, run_at: datetime) -> DataFrame:

@@ -62,7 +62,7 @@ def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _fresh_warehouse(spark).staging(POSTINGS)
     table.append(POSTINGS.read(spark, data_dir))
     staging.compact_postings(table, KEEP_VERSIONS_SINCE)
-    return staging.flag_latest(table.read())
+    return staging.flag_latest(table.read(), KEEP_VERSIONS_SINCE)
 
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:

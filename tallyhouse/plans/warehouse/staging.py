@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import arrived_before, since
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import distinct_new_rows
 from tallyhouse.plans.warehouse.model import STAGING, Warehouse
 from tallyhouse.reports import RowCounts, reported
@@ -58,13 +57,6 @@ def load_staging(
     return reports
 
 
-def flag_latest(postings: DataFrame) -> DataFrame:
-    """Add ``is_latest``, true on each posting's latest version."""
-    newest = POSTINGS.latest(postings).select(POSTINGS.key, F.col("arrived_at").alias("_newest"))
-    flagged = lookup(postings, newest, POSTINGS.key, how="inner")
-    return flagged.select(*postings.columns, (F.col("arrived_at") == F.col("_newest")).alias("is_latest"))
-
-
 def compact_postings(staging: Table, keep_since: datetime) -> RowCounts:
     """Drop repeated rows, and superseded versions that arrived before ``keep_since``."""
     stored = staging.read()
@@ -72,3 +64,12 @@ def compact_postings(staging: Table, keep_since: datetime) -> RowCounts:
     old_but_latest = POSTINGS.latest(stored).where(arrived_before(keep_since))
     kept = staging.replace(recent.unionByName(old_but_latest))
     return reported(staging.path, RowCounts(deleted=stored.count() - kept))
+
+
+def flag_latest(compacted: DataFrame, keep_since: datetime) -> DataFrame:
+    """Add ``is_latest`` to compacted postings. Only those that arrived since ``keep_since`` can be superseded."""
+    is_recent = since("arrived_at", keep_since)
+    version = [POSTINGS.key, "arrived_at"]
+    latest = POSTINGS.latest(compacted).where(is_recent).select(*version, F.lit(True).alias("is_latest"))
+    recent = compacted.where(is_recent).join(latest, version, "left").fillna({"is_latest": False})
+    return compacted.where(~is_recent).withColumn("is_latest", F.lit(True)).unionByName(recent)
