@@ -12,9 +12,7 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
 }
 
 
