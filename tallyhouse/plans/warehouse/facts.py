@@ -76,7 +76,8 @@ def load_initial_facts(
 ) -> RowCounts:
     """Fill both dimensions and replace the fact with the postings of the trailing ``years``.
 
-    A first load takes all that the source holds, whenever it arrived.
+    A first load takes all that the source holds, whenever it arrived. It sets the watermark, so that the next
+    :func:`load_changed_facts` does not bring back the years left out.
     """
     run_at = datetime.combine(today, time.min)
     concurrently(
@@ -88,6 +89,7 @@ def load_initial_facts(
     with cached(resolve_keys(warehouse, POSTINGS.latest(postings).where(in_window), postings)) as resolved:
         inserted = warehouse.fact_transactions.replace(_fact_rows(resolved, run_at))
         skipped = warehouse.skipped_postings.replace(_skipped_rows(resolved, run_at))
+    warehouse.watermarks(CORE).advance([FACT_WATERMARK], run_at)
     return reported(warehouse.fact_transactions.path, RowCounts(inserted=inserted, skipped=skipped))
 
 

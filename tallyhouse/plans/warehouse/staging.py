@@ -41,6 +41,8 @@ def load_staging(
     The watermarks move last, and rows already staged are skipped, so a run that was stopped at any point
     can simply be started again.
     """
+    if unknown := [name for name in table_names if name not in STAGED_SOURCES]:
+        raise ValueError(f"cannot stage {', '.join(unknown)}; the sources are {', '.join(STAGED_SOURCES)}")
     watermarks = warehouse.watermarks(STAGING)
 
     def load(table_name: str) -> StagingReport:

@@ -132,6 +132,17 @@ def test_the_initial_load_replaces_the_fact(warehouse, postings, accounts):
     assert warehouse.fact_transactions.read().count() == 3
 
 
+def test_later_loads_do_not_bring_back_what_the_initial_load_left_out(warehouse, postings, accounts):
+    assert facts.load_initial_facts(warehouse, postings, accounts, at("2026-02-11").date()).inserted == 1
+    assert facts.load_changed_facts(warehouse, postings, at("2026-02-12")) == RowCounts()
+
+
+def test_an_unknown_table_is_refused_before_any_is_staged(warehouse, sources):
+    with pytest.raises(ValueError, match="nothing"):
+        staging.load_staging(warehouse, sources, FIRST, ["postings", "nothing"])
+    assert warehouse.staging(POSTINGS).is_empty
+
+
 @pytest.mark.parametrize(("only_new", "amounts"), [(True, [10]), (False, [10, 15])])
 def test_a_restarted_watermark_load_doubles_nothing(warehouse, postings, accounts, only_new, amounts):
     facts.load_fact_dimensions(warehouse, postings, accounts, FIRST)
