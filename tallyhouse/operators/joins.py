@@ -103,11 +103,21 @@ def fetch_keys(stored: DataFrame, batch: DataFrame, key: str, salting: Salting |
     The batch's keys are measured first. Their range goes to the scan, which skips files outside it,
     and if they are small enough to broadcast the stored table is not shuffled at all.
     """
-    key_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
-    *bounds, size = batch.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.sum(key_bytes)).first()
-    if size is None:
-        return stored.limit(0)
-    in_range = stored.where(F.col(key).between(*(F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds)))
+    in_batch_range, size = _measure_keys(batch, key)
+    if size > MAX_BROADCAST_KEY_BYTES:
+        # Most serial keys in a batch are new and lie beyond the stored ones, so they cannot match.
+        in_stored_range, _ = _measure_keys(stored.where(in_batch_range), key)
+        batch = batch.where(in_stored_range)
+        in_batch_range, size = _measure_keys(batch, key)
+    candidates = stored.where(in_batch_range)
     if size > MAX_BROADCAST_KEY_BYTES:
-        return where_key_in(in_range, batch, key, salting)
-    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi").select(*stored.columns)
+        return where_key_in(candidates, batch, key, salting)
+    return candidates.join(F.broadcast(batch.select(key)), key, "left_semi").select(*stored.columns)
+
+
+def _measure_keys(rows: DataFrame, key: str) -> tuple[Column, int]:
+    """A test for lying within the range of the keys, and roughly how many bytes they take."""
+    key_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
+    # The bounds travel as text, which keeps Python's idea of time zones out of them.
+    *bounds, size = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.sum(key_bytes)).first()
+    return F.col(key).between(*(F.lit(bound).cast(rows.schema[key].dataType) for bound in bounds)), size or 0

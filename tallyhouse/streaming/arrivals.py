@@ -45,7 +45,7 @@ def monitor_arrivals(postings: DataFrame, counted: Table, windows: Table, run: S
             accumulate(windows, figures, ["window_start"], batch.notes)
         batch.append_to(counted, batch.rows)
 
-    return run.start(postings, apply)
+    return run.start(postings.select(*counted.schema.names, "amount", "transaction_date"), apply)
 
 
 def window_figures(deliveries: DataFrame, counted: DataFrame) -> DataFrame:

@@ -73,11 +73,13 @@ class StreamRun:
     every: str | None = None
     """An interval such as ``"5 minutes"`` to keep running; by default it takes what is there and stops."""
 
-    def start(self, stream: DataFrame, apply: Callable[[Batch], object], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, apply: Callable[[Batch], object]) -> StreamingQuery:
+        """Call ``apply`` with each batch. Spark prunes no column of a batch, so select those needed beforehand."""
+
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             apply(Batch(rows, f"stream:{stream_id or self.checkpoint}", number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint)

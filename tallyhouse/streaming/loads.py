@@ -14,6 +14,7 @@ from tallyhouse.plans.landing.deliveries import parsed_deliveries, scan_lines
 from tallyhouse.plans.landing.loading import LandingTables, bad_lines, good_lines
 from tallyhouse.plans.replica.sync import of_open_loans
 from tallyhouse.reports import RowCounts, reported
+from tallyhouse.session import cached
 from tallyhouse.sources.inputs import PAYMENTS
 from tallyhouse.sources.merge import apply_changes
 from tallyhouse.sources.table import Table
@@ -37,22 +38,23 @@ def maintain_fact(
 
     A posting whose account is unknown waits in ``seen_postings`` and loads in the batch that brings it.
     """
-    both = postings.select(F.struct("*").alias("posting")).unionByName(
-        accounts.select(F.struct("*").alias("account")), allowMissingColumns=True
-    )
+    as_postings = postings.select(F.struct(*seen_postings.schema.names).alias("posting"))
+    as_accounts = accounts.select(F.struct(*seen_accounts.schema.names).alias("account"))
 
     def apply(batch: Batch) -> None:
-        new_postings, new_accounts = (
+        new_postings, account_rows = (
             batch.rows.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("posting", "account")
         )
-        if batch.is_due(fact):
-            now = datetime.now(UTC).replace(tzinfo=None)
-            increments = increment_on(seen_postings, new_postings), increment_on(seen_accounts, new_accounts)
-            merge_corrections(fact, *increments, now, batch.notes)
-        batch.append_to(seen_postings, new_postings)
-        batch.append_to(seen_accounts, new_accounts)
-
-    return run.start(both, apply)
+        # Every use of the few accounts would otherwise read all of the batch's postings again.
+        with cached(account_rows) as new_accounts:
+            if batch.is_due(fact):
+                now = datetime.now(UTC).replace(tzinfo=None)
+                increments = increment_on(seen_postings, new_postings), increment_on(seen_accounts, new_accounts)
+                merge_corrections(fact, *increments, now, batch.notes)
+            batch.append_to(seen_postings, new_postings)
+            batch.append_to(seen_accounts, new_accounts)
+
+    return run.start(as_postings.unionByName(as_accounts, allowMissingColumns=True), apply)
 
 
 def maintain_account_history(accounts: DataFrame, seen: Table, history: Table, run: StreamRun) -> StreamingQuery:

@@ -85,4 +85,4 @@ def _maintain(
                 accumulate(totals, added.unionByName(withdrawn), group, batch.notes)
         batch.append_to(seen, batch.rows)
 
-    return run.start(stream, apply)
+    return run.start(stream.select(*seen.schema.names), apply)

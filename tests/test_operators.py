@@ -169,6 +169,14 @@ def test_keys_are_broadcast_only_if_they_measure_small(spark, as_if_large, monke
     assert ("BroadcastHashJoin" in executed_plan(fetched)) == bool(limit)
 
 
+def test_keys_beyond_the_stored_ones_do_not_count_against_a_broadcast(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 1000)
+    fetched = joins.fetch_keys(spark.range(100), spark.range(98, 10_000), "id")
+    assert listed(fetched) == [(98,), (99,)]
+    assert "BroadcastHashJoin" in executed_plan(fetched)
+    assert joins.fetch_keys(spark.range(100), spark.range(100, 10_000), "id").isEmpty()
+
+
 def test_latest_rows_are_chosen_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") > 5)
     assert "row_number(), 1, Partial" in executed_plan(latest_rows(rows, ["key"], ["id"]))
