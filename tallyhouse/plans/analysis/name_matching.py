@@ -20,26 +20,16 @@ LEGAL_FORMS = "ооо оао зао пао ао ип артель ooo oao zao pa
 # Words that say what part of an address follows: town, street, house.
 ADDRESS_MARKERS = "г город ул улица д дом g gorod ul ulitsa d dom".split()
 
-# Russian letters that take one Latin letter; the hard and soft signs at the end take none.
-_CYRILLIC = "абвгдеёзийклмнопрстуфхцыэъь"
-_LATIN = "abvgdeeziiklmnoprstufhcie"
-# The remaining Russian letters, then Latin spellings of one sound that romanizations disagree on.
-_RESPELLINGS = {
-    "ж": "zh",
-    "ч": "ch",
-    "ш": "sh",
-    "щ": "shch",
-    "ю": "iu",
-    "я": "ia",
-    "kh": "h",
-    "ts": "c",
-    "x": "ks",
-    "w": "v",
-    "y": "i",
-    "j": "i",
-    "io": "e",
-    "ie": "e",
-}
+# The Russian alphabet and each letter's Latin spelling. The hard and soft signs have none.
+ROMANIZATION = dict(
+    zip(
+        "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+        "a,b,v,g,d,e,e,zh,z,i,i,k,l,m,n,o,p,r,s,t,u,f,h,c,ch,sh,shch,,i,,e,iu,ia".split(","),
+        strict=True,
+    )
+)
+# Latin spellings that romanizations disagree on, and the one they are all reduced to.
+RESPELLINGS = {"kh": "h", "ts": "c", "x": "ks", "w": "v", "y": "i", "j": "i", "io": "e", "ie": "e"}
 
 STRENGTHS = {"same_name_and_address": 1.0, "similar_name_same_address": 0.8, "same_name": 0.6}
 
@@ -50,8 +40,10 @@ def match_words(text: str, ignored: list[str]) -> Column:
     """The words of a text in one canonical Latin spelling, without the ``ignored`` ones."""
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     telling_words = F.regexp_replace(words, f"(?<![^ ])(?:{'|'.join(ignored)})(?![^ ])", "")
-    spelled = F.translate(telling_words, _CYRILLIC, _LATIN)
-    for variant, canonical in _RESPELLINGS.items():
+    one_letter = {letter: latin for letter, latin in ROMANIZATION.items() if len(latin) == 1}
+    other_letters = {letter: latin for letter, latin in ROMANIZATION.items() if len(latin) != 1}
+    spelled = F.translate(telling_words, "".join(one_letter), "".join(one_letter.values()))
+    for variant, canonical in (other_letters | RESPELLINGS).items():
         spelled = F.replace(spelled, F.lit(variant), F.lit(canonical))
     return F.split(F.trim(F.regexp_replace(spelled, r"(\p{L})(?=\1)", "")), " +")
 

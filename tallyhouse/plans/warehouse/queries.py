@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.business_calendar import RUN_TIMES, TODAY
 from tallyhouse.functions.times import EPOCH, timestamp
-from tallyhouse.operators.rows import stacked
+from tallyhouse.plans.extracts.queries import newest_changes
 from tallyhouse.plans.warehouse import dimensions, facts, marts, staging
 from tallyhouse.plans.warehouse.model import (
     ACCOUNT_DIMENSION,
@@ -23,7 +23,6 @@ from tallyhouse.plans.warehouse.refresh import control_totals, refresh_warehouse
 from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, local_rows, row_type
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import ACCOUNTING_SOURCES, ANALYTIC_ACCOUNTS, LOAD_MARKS, POSTINGS, read_sources
-from tallyhouse.sources.watermarks import newest_change
 from tallyhouse.sources.workspace import work_folder
 
 HISTORY_RUN_TIMES = (RUN_TIMES[0], datetime(2024, 12, 31, 12), datetime(2024, 12, 31, 18), RUN_TIMES[-1])
@@ -72,10 +71,7 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     before = watermarks.table.read().select("table_name", F.struct("last_load_date").alias("before"))
     watermarks.advance([source.name for source in ACCOUNTING_SOURCES], RUN_TIMES[-1])
 
-    newest = stacked(
-        source.read(spark, data_dir).agg(F.lit(source.name).alias("table_name"), newest_change())
-        for source in ACCOUNTING_SOURCES
-    )
+    newest = newest_changes(spark, data_dir)
     action = (
         F.when(F.col("high_water_mark").isNull(), "kept")
         .when(F.col("before").isNull(), "inserted")

@@ -51,7 +51,8 @@ class Rehearsal:
             inbox = self.folder / "inbox" / source.name
             inbox.mkdir(parents=True, exist_ok=True)
             middle = len(rows) // 2
-            pq.write_table(rows[middle:] if half else rows[:middle], inbox / f"{half}.parquet")
+            pq.write_table(rows[middle:] if half else rows[:middle], self.folder / "writing")
+            (self.folder / "writing").rename(inbox / f"{half}.parquet")
 
     def check(self, rows, query):
         assert_same_rows(rows.toArrow(), run_sql(statement("streaming", query), self.data_dir))
@@ -133,6 +134,20 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     assert listed(tables.quarantine.read()) == [("a.csv", "bad_shape", "broken")]
 
 
+def test_a_running_stream_picks_up_later_files(spark, rehearsal):
+    staging = Table(spark, rehearsal.path("staging"), POSTINGS.schema, searched_times=["arrived_at"])
+    rehearsal.deliver([POSTINGS], 0)
+    run = StreamRun(rehearsal.path("progress"), every="100 milliseconds")
+    query = loads.stage_versions(read_stream(spark, POSTINGS, rehearsal.path("inbox")), staging, run)
+    try:
+        query.processAllAvailable()
+        rehearsal.deliver([POSTINGS], 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rehearsal.check(staging.read(), "stream_staging_load")
+
+
 def test_batches_run_adaptively_and_carry_their_streams_id(spark, rehearsal):
     seen = []
 
