@@ -22,7 +22,7 @@ from tallyhouse.plans.replica import remote, sync
 from tallyhouse.plans.warehouse import facts, marts, staging
 from tallyhouse.plans.warehouse.model import Warehouse
 from tallyhouse.plans.warehouse.refresh import refresh_warehouse
-from tallyhouse.reports import logger
+from tallyhouse.reports import logger, reported
 from tallyhouse.session import build_session
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, LOANS, PAYMENTS, POSTINGS, read_sources
 from tallyhouse.sources.jdbc import Database
@@ -46,6 +46,13 @@ def compact_staging(spark: SparkSession, warehouse: str, keep_since: datetime) -
     staging.compact_postings(Warehouse(spark, warehouse).staging(POSTINGS), keep_since)
 
 
+def compact_files(spark: SparkSession, warehouse: str, max_loads: int = 30) -> None:
+    """Gather the months of the fact and the marts that appends have scattered over many folders."""
+    target = Warehouse(spark, warehouse)
+    for table in (target.fact_transactions, target.transactions_history, target.monthly_transactions):
+        reported(table.path, f"{table.compact(max_loads)} rows rewritten")
+
+
 def initial_facts(spark: SparkSession, sources: str, warehouse: str, today: date, years: int = 2) -> None:
     """Replace the fact with the trailing years of the source's postings."""
     ledger = read_sources(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
@@ -154,6 +161,7 @@ COMMANDS = (
     refresh,
     stage,
     compact_staging,
+    compact_files,
     initial_facts,
     changed_facts,
     monthly_mart,

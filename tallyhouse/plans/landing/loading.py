@@ -22,10 +22,12 @@ class LandingTables:
 
     @property
     def rows(self) -> Table:
+        """The loaded lines, repeats included."""
         return Table(self.spark, f"{self.root}/rows", row_type(file_name=TEXT, id=INT, value=TEXT))
 
     @property
     def quarantine(self) -> Table:
+        """The bad lines as they were delivered."""
         return Table(self.spark, f"{self.root}/quarantine", row_type(file_name=TEXT, reason=TEXT, raw_line=TEXT))
 
     @property
@@ -36,10 +38,12 @@ class LandingTables:
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that hold an id and a value."""
     return parsed.where(F.col("id").isNotNull())
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that have a reason to be set aside."""
     return parsed.where(F.col("reason").isNotNull())
 
 

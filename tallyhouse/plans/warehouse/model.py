@@ -78,9 +78,11 @@ class Warehouse:
     root: str
 
     def table(self, layer: str, name: str, schema: StructType, **layout) -> Table:
+        """A table of one layer; ``layout`` takes the options of :class:`Table`."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", schema, **layout)
 
     def watermarks(self, layer: str) -> Watermarks:
+        """The watermarks of one layer's loads."""
         return Watermarks(self.spark, f"{self.root}/{layer}/watermarks")
 
     def staging(self, source: Source) -> Table:
@@ -88,6 +90,7 @@ class Warehouse:
         return self.table(STAGING, source.name, source.schema, searched_times=(*CHANGE_TIMES, "arrived_at"))
 
     def dimension(self, dimension: Dimension) -> Table:
+        """One row per member, with the runs that inserted it and last changed it."""
         return self.table(CORE, dimension.name, dimension.schema)
 
     @property
@@ -113,6 +116,7 @@ class Warehouse:
 
     @property
     def organization_balances(self) -> Table:
+        """One row per organization, as of the last run that found one of its accounts changed."""
         schema = row_type(
             organization_key=BIGINT, organization_id=BIGINT, total_balance=MONEY_TOTAL, last_updated=TIMESTAMP
         )
@@ -134,6 +138,7 @@ class Warehouse:
 
     @property
     def monthly_transactions(self) -> Table:
+        """One row per account and month, with the dates of the first and last run that added to it."""
         schema = row_type(
             analytic_account_number=TEXT,
             transaction_month=DATE,

@@ -115,6 +115,7 @@ class Table:
 
     @property
     def notes(self) -> Notes:
+        """The latest value of every note published so far."""
         return self._listing().notes
 
     @property

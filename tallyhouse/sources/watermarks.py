@@ -35,6 +35,7 @@ class Watermarks:
         self.table = Table(spark, path, LOAD_MARKS.schema, primary_key=["table_name"])
 
     def get(self, table_name: str) -> datetime:
+        """The mark of one table; see :func:`watermark_of`."""
         return watermark_of(self.table.read(), table_name)
 
     def advance(self, table_names: Collection[str], run_at: datetime) -> None:

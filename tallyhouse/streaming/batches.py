@@ -34,6 +34,7 @@ class Batch:
 
     @property
     def notes(self) -> Notes:
+        """What a table must publish with the rows that it takes from this batch."""
         return {self.stream_id: self.number}
 
     def is_due(self, table: Table) -> bool:

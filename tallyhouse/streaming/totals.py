@@ -18,6 +18,7 @@ from tallyhouse.streaming.batches import Batch, StreamRun, increment_on
 
 
 def monthly_totals_table(spark: SparkSession, path: str) -> Table:
+    """One row per account and month that currently has postings."""
     schema = row_type(
         analytic_account_number=TEXT, transaction_month=DATE, total_amount=MONEY_TOTAL, transaction_count=BIGINT
     )
