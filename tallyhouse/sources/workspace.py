@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +42,15 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, work_folder(rows.sparkSession, purpose))
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder under the cluster's checkpoint folder, which is removed after the block."""
+    return Folder(spark, _work_root(spark)).temporary_subfolder(purpose)
+
+
 @contextmanager
 def snapshot(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialized`, for a copy that is needed only inside a block and is removed after it."""
-    spark = rows.sparkSession
-    with Folder(spark, _work_root(spark)).temporary_subfolder(purpose) as folder:
+    with temporary_folder(rows.sparkSession, purpose) as folder:
         yield _written(rows, f"{folder}/rows")
 
 
