@@ -5,6 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
