@@ -1,33 +1,36 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by alternating large-star and small-star steps: union-find on a table of edges.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
 with the logarithm of the longest chain, and no pass adds edges.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.sources.workspace import materialized
 
 
 def link_to_smallest(memberships: DataFrame, group: str, node: str) -> DataFrame:
     """Edges ``(node, parent)`` from each member of a group to its smallest one: a star, not all pairs."""
     smallest = memberships.groupBy(group).agg(F.min(node).alias("_smallest"))
-    linked = lookup(memberships, smallest, group, how="inner")
+    linked = lookup(memberships, smallest, group, how="inner", salting=Salting(memberships, node))
     edges = linked.select(F.col(node).alias("node"), F.col("_smallest").alias("parent"))
     return edges.where(F.col("node") != F.col("parent"))
 
 
-def smallest_connected(edges: DataFrame) -> DataFrame:
+def smallest_connected(edges: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """For edges with ``node`` above ``parent``, each node with the smallest node that it is connected to.
 
-    The smallest node of a component gets no row. Every pass is written to the shared folder, so a lost
-    executor costs at most that pass.
+    The smallest node of a component gets no row. Every pass is written to the shared folder, or by ``store``, so a
+    lost executor costs at most that pass.
     """
-    edges = materialized(edges.distinct(), "components")
+    store = store or (lambda rows: materialized(rows, "components"))
+    edges = store(edges.distinct())
     while not _all_stars(edges):
-        edges = materialized(_small_star(_large_star(edges)), "components")
+        edges = store(_small_star(store(_large_star(edges))))
     return edges
 
 
@@ -37,13 +40,14 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge on to its parent's least parent."""
-    hopped = lookup(edges, _least_parents(edges).withColumnRenamed("node", "parent"), "parent")
+    of_parents = _least_parents(edges).withColumnRenamed("node", "parent")
+    hopped = lookup(edges, of_parents, "parent", salting=Salting(edges, "node"))
     return hopped.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and all of its parents, to the least of those parents."""
-    with_least = lookup(edges, _least_parents(edges), "node", how="inner")
+    with_least = lookup(edges, _least_parents(edges), "node", how="inner", salting=Salting(edges, "parent"))
     attached = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return with_least.select(attached.alias("node"), F.col("least").alias("parent")).distinct()
 
