@@ -1,6 +1,8 @@
 """Small NumPy helpers for ragged arrays and for random numbers that are a pure function of a key."""
 
 import numpy as np
+import pyarrow as pa
+from numpy.typing import DTypeLike
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 """The increment of the SplitMix64 generator."""
@@ -36,3 +38,62 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def stream(seeds: np.ndarray, counters: np.ndarray | int) -> np.ndarray:
+    """The value at each counter in the SplitMix64 sequence of its seed, without running through those before it."""
+    return mix(seeds + (np.atleast_1d(counters).astype(np.uint64) + np.uint64(1)) * GOLDEN)
+
+
+def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The runs of an array as Arrow byte strings, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def from_binary(strings: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`as_binary`: the content of all strings as one array, and where each starts in it."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
+class IntegerMap:
+    """An open-addressing map between non-negative integers that looks up a whole array at once."""
+
+    def __init__(self, bits: int = 16) -> None:
+        self.size = 0
+        self._bits = bits
+        self._slots = np.full((2**bits, 2), -1, np.int64)
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * GOLDEN) >> np.uint64(64 - self._bits)).view(np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The values, with -1 for keys that are absent."""
+        places = self._home(keys)
+        stored, values = self._slots.take(places, axis=0).T
+        displaced = np.flatnonzero((stored != keys) & (stored >= 0))
+        while len(displaced):
+            places[displaced] += 1
+            stored, values[displaced] = self._slots.take(places[displaced], axis=0, mode="wrap").T
+            displaced = displaced[(stored != keys[displaced]) & (stored >= 0)]
+        return values
+
+    def put(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Add distinct keys that are absent."""
+        self.size += len(keys)
+        if 2 * self.size > len(self._slots):
+            old = self._slots[self._slots[:, 0] >= 0]
+            keys, values = np.concatenate([old[:, 0], keys]), np.concatenate([old[:, 1], values])
+            self._bits = (2 * self.size).bit_length()
+            self._slots = np.full((2**self._bits, 2), -1, np.int64)
+        places = self._home(keys)
+        while len(keys):
+            free = self._slots[places, 0] < 0
+            self._slots[places[free], 0] = keys[free]
+            won = self._slots[places, 0] == keys
+            self._slots[places[won], 1] = values[won]
+            keys, values, places = keys[~won], values[~won], (places[~won] + 1) % len(self._slots)

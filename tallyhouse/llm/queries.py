@@ -4,12 +4,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_contamination
-from tallyhouse.llm.inputs import WORD_TOKENIZER, read_table, tokenizer_file
+from tallyhouse.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, read_table, tokenizer_file
+from tallyhouse.llm.language_id import identify_languages, learn_languages
+from tallyhouse.llm.line_dedup import dedup_lines
+from tallyhouse.llm.main_text import extract_main_text
+from tallyhouse.llm.near_duplicates import near_duplicate_classes
 from tallyhouse.llm.personal_data import KINDS, find_personal_data
+from tallyhouse.llm.piece_sampling import sample_segmentations
 from tallyhouse.llm.quality_rules import judge_quality, learn_quality_rules
 from tallyhouse.llm.token_counts import count_tokens
+from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.sources.workspace import work_folder
 
 CONTEXT_TOKENS = 2048
+END_OF_DOCUMENT = 2
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three different SentencePiece segmentations of every document, with their inclusion scores."""
+    return sample_segmentations(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of its exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus written as coded token ids and read back: each document's position, length and checksum."""
+    folder = work_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and other furniture."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +88,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is too long for one context."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document. A third of them are ``held_out`` from training, to measure it by."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    marked = predicted.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return marked.select("doc_id", "held_out", "lang_pred", "score", "rejected")

@@ -17,7 +17,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import GOLDEN
+from tallyhouse.llm.arrays import IntegerMap
 
 START = 0
 MAX_TRANSITIONS = 1_000_000
@@ -51,7 +51,8 @@ class CountingTransducer:
             for token in model["vocab"]
             for length in range(1, len(token) - (len(self._word_end) - 1) * token.endswith(self._word_end))
         }
-        front = Tokenizer.from_str(json.dumps({**settings, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
+        without_tokens = {**settings, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
+        front = Tokenizer.from_str(json.dumps(without_tokens))
         self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
@@ -62,7 +63,7 @@ class CountingTransducer:
         self._states = [_SPACE]
         self._numbers = {_SPACE: START}
         self._boundary_masks: dict[str, int] = {"": 1}
-        self._table = _TransitionTable()
+        self._table = IntegerMap()
 
     def trim(self) -> None:
         """Bound the memory held. State numbers from before the call mean nothing after it."""
@@ -99,7 +100,8 @@ class CountingTransducer:
     def _classify(self, code: int) -> tuple[str, str]:
         """A character's class and its bytes, asked of the tokenizer's own splitter so that Unicode versions agree."""
         if code not in self._characters:
-            alone, twice, after_letter = map(self._splitter.pre_tokenize_str, (chr(code), chr(code) * 2, f"a{chr(code)}"))
+            probes = (chr(code), chr(code) * 2, f"a{chr(code)}")
+            alone, twice, after_letter = map(self._splitter.pre_tokenize_str, probes)
             kind = _DIGIT if len(twice) == 2 else _LETTER if len(after_letter) == 1 else _SIGN
             self._characters[code] = (kind, alone[0][0]) if alone else (_SPACE, "")
         return self._characters[code]
@@ -157,55 +159,24 @@ class CountingTransducer:
         return tokens
 
 
-def check_compilable(settings: dict) -> None:
-    """Refuse a tokenizer whose counts the transducer would get wrong."""
+def is_word_tokenizer(settings: dict) -> bool:
+    """Whether a tokenizer's definition is that of a lower-casing, byte-level BPE with word ends."""
     model = settings["model"]
     splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])
     normalizers = (settings["normalizer"] or {}).get("normalizers", [])
-    if not (
-        model.get("end_of_word_suffix")
+    steps = [step.get("type") for step in (*normalizers, *splitters)]
+    return (
+        bool(model.get("end_of_word_suffix"))
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        and [step.get("type") for step in (*normalizers, *splitters)] == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+        and steps == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+        and (normalizers[1]["pattern"], normalizers[1]["content"]) == ({"Regex": r"\s+"}, " ")
         and splitters[0]["pattern"] == {"Regex": _SPLIT_PATTERN}
         and not any(token["normalized"] or token["single_word"] for token in settings["added_tokens"])
-    ):
-        raise ValueError("only lower-casing, byte-level BPE tokenizers with word ends can be compiled")
+        and not any(re.search(r"\s", token["content"]) for token in settings["added_tokens"])
+    )
 
 
-class _TransitionTable:
-    """An open-addressing map between non-negative integers that looks up a whole array at once."""
-
-    def __init__(self, bits: int = 16) -> None:
-        self.size = 0
-        self._bits = bits
-        self._slots = np.full((2**bits, 2), -1, np.int64)
-
-    def _home(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) * GOLDEN) >> np.uint64(64 - self._bits)).view(np.int64)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The values, with -1 for keys that are absent."""
-        places = self._home(keys)
-        stored, values = self._slots.take(places, axis=0).T
-        displaced = np.flatnonzero((stored != keys) & (stored >= 0))
-        while len(displaced):
-            places[displaced] += 1
-            stored, values[displaced] = self._slots.take(places[displaced], axis=0, mode="wrap").T
-            displaced = displaced[(stored != keys[displaced]) & (stored >= 0)]
-        return values
-
-    def put(self, keys: np.ndarray, values: np.ndarray) -> None:
-        """Add distinct keys that are absent."""
-        self.size += len(keys)
-        if 2 * self.size > len(self._slots):
-            old = self._slots[self._slots[:, 0] >= 0]
-            keys, values = np.concatenate([old[:, 0], keys]), np.concatenate([old[:, 1], values])
-            self._bits = (2 * self.size).bit_length()
-            self._slots = np.full((2**self._bits, 2), -1, np.int64)
-        places = self._home(keys)
-        while len(keys):
-            free = self._slots[places, 0] < 0
-            self._slots[places[free], 0] = keys[free]
-            won = self._slots[places, 0] == keys
-            self._slots[places[won], 1] = values[won]
-            keys, values, places = keys[~won], values[~won], (places[~won] + 1) % len(self._slots)
+def check_compilable(settings: dict) -> None:
+    """Refuse a tokenizer whose counts the transducer would get wrong."""
+    if not is_word_tokenizer(settings):
+        raise ValueError("only lower-casing, byte-level BPE tokenizers with word ends can be compiled")

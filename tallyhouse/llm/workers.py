@@ -47,6 +47,11 @@ def keyed_texts(rows: DataFrame, keys: Sequence[str], text: str = "text") -> Dat
     return rows.select(*keys, F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias(text))
 
 
+def schema_after(rows: DataFrame, keys: Sequence[str], results: str) -> StructType:
+    """The ``keys`` of ``rows``, followed by the columns that ``results`` declares."""
+    return StructType([*(StructField(key, rows.schema[key].dataType) for key in keys), *StructType.fromDDL(results)])
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[list[str]], Sequence[tuple]],
@@ -55,9 +60,8 @@ def map_texts(
     text: str = "text",
 ) -> DataFrame:
     """One row per input row: its ``keys``, then the ``results`` columns that ``compute`` gives for a batch of texts."""
-    added = StructType.fromDDL(results)
-    arrow_type = pa.struct(to_arrow_schema(added))
-    schema = StructType([*(StructField(key, rows.schema[key].dataType) for key in keys), *added])
+    schema = schema_after(rows, keys, results)
+    arrow_type = pa.struct(to_arrow_schema(schema[len(keys) :]))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
