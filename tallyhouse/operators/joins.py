@@ -4,11 +4,13 @@ Membership tests are inner and left joins here, not semi and anti joins. The opt
 aggregations and windows, which would shuffle the very rows that were to be reduced first.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.skew import hot_keys
 from tallyhouse.session import shuffle_partitions
@@ -17,6 +19,8 @@ MAX_BROADCAST_KEY_BYTES = 16 * 2**20
 MAX_SALTS = 4096
 _SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 16
+_MAX_KEY_RANGES = 32
+_BLOOM_FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -61,10 +65,11 @@ def _salts(table: DataFrame, key: Sequence[str], salting: Salting | None) -> tup
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(plan.stats().sizeInBytes())) <= threshold
+    """Whether the optimizer would broadcast a table with a column ``_salt`` to meet a huge one."""
+    probe = "EXPLAIN SELECT * FROM range(1000000000000) AS huge LEFT JOIN {table} AS small ON huge.id = small._salt"
+    plan = table.sparkSession.sql(probe, table=table).first()[0]
+    outermost_join = re.search(r"\w+Join\b", plan)
+    return outermost_join is None or outermost_join[0] == "BroadcastHashJoin"
 
 
 def where_key_in(rows: DataFrame, other: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
@@ -100,24 +105,56 @@ def unmatched(reduced: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def fetch_keys(stored: DataFrame, batch: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
     """The rows of a large stored table whose key occurs in a batch.
 
-    The batch's keys are measured first. Their range goes to the scan, which skips files outside it,
-    and if they are small enough to broadcast the stored table is not shuffled at all.
+    The batch's keys are measured first. Their ranges go to the scan, which skips what lies outside them. If the keys
+    are small enough to broadcast, nothing stored is shuffled; otherwise only what passes a Bloom filter of them.
     """
-    in_batch_range, size = _measure_keys(batch, key)
-    if size > MAX_BROADCAST_KEY_BYTES:
+    keys = _Keys.of(batch, key)
+    if keys.size > MAX_BROADCAST_KEY_BYTES:
         # Most serial keys in a batch are new and lie beyond the stored ones, so they cannot match.
-        in_stored_range, _ = _measure_keys(stored.where(in_batch_range), key)
-        batch = batch.where(in_stored_range)
-        in_batch_range, size = _measure_keys(batch, key)
-    candidates = stored.where(in_batch_range)
-    if size > MAX_BROADCAST_KEY_BYTES:
-        return where_key_in(candidates, batch, key, salting)
+        batch = batch.where(_Keys.of(stored.where(keys.in_span()), key).in_span())
+        keys = _Keys.of(batch, key)
+    candidates = stored.where(keys.in_ranges())
+    if keys.size > MAX_BROADCAST_KEY_BYTES:
+        return where_key_in(_bloom_filtered(candidates, batch, key), batch, key, salting)
     return candidates.join(F.broadcast(batch.select(key)), key, "left_semi").select(*stored.columns)
 
 
-def _measure_keys(rows: DataFrame, key: str) -> tuple[Column, int]:
-    """A test for lying within the range of the keys, and roughly how many bytes they take."""
-    key_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
-    # The bounds travel as text, which keeps Python's idea of time zones out of them.
-    *bounds, size = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.sum(key_bytes)).first()
-    return F.col(key).between(*(F.lit(bound).cast(rows.schema[key].dataType) for bound in bounds)), size or 0
+@dataclass(frozen=True)
+class _Keys:
+    """The bounds of a key, as text to keep Python's idea of time zones out of them, and roughly its bytes."""
+
+    rows: DataFrame
+    key: str
+    least: str | None
+    greatest: str | None
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "_Keys":
+        key_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
+        *bounds, size = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.sum(key_bytes)).first()
+        return cls(rows, key, *bounds, size or 0)
+
+    def in_span(self) -> Column:
+        kind = self.rows.schema[self.key].dataType
+        return F.col(self.key).between(F.lit(self.least).cast(kind), F.lit(self.greatest).cast(kind))
+
+    def in_ranges(self) -> Column:
+        """Like :meth:`in_span`, but without the gaps between integer keys: one old id does not widen the search."""
+        if self.least is None or not isinstance(self.rows.schema[self.key].dataType, IntegralType):
+            return self.in_span()
+        cell = F.shiftright(self.key, ((int(self.greatest) - int(self.least)) // _MAX_KEY_RANGES).bit_length())
+        cells = self.rows.dropna(subset=self.key).groupBy(cell).agg(F.min(self.key), F.max(self.key)).collect()
+        return F.expr(" OR ".join(f"`{self.key}` >= {low} AND `{self.key}` <= {high}" for _, low, high in sorted(cells)))
+
+
+def _bloom_filtered(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may be in the batch. The broadcast filter has a fixed size; a key sets three bits of a word."""
+    key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    word = F.pmod(key_hash, _BLOOM_FILTER_WORDS).alias("_word")
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = batch.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    met = rows.select("*", word).join(F.broadcast(words), "_word")
+    return met.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)

@@ -10,7 +10,8 @@ from tallyhouse.functions.money import share
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import BIGINT, DATE, TEXT, local_rows, row_type
 from tallyhouse.session import cached
-from tallyhouse.sources.table import MONTH, Table
+from tallyhouse.sources.partitioning import MONTH
+from tallyhouse.sources.table import Table
 
 
 def write_within_bounds(table: Table, rejects: Table, rows: DataFrame, start: date, end: date) -> RowCounts:
@@ -35,4 +36,4 @@ def footprint(table: Table) -> DataFrame:
 def _rows_per_file(table: Table) -> DataFrame:
     if table.is_empty:
         return local_rows(table.spark, [], row_type(**{MONTH: DATE}, file_path=TEXT, file_size=BIGINT, count=BIGINT))
-    return table.read(with_month=True).groupBy(MONTH, "_metadata.file_path", "_metadata.file_size").count()
+    return table.read(with_partition=True).groupBy(MONTH, "_metadata.file_path", "_metadata.file_size").count()

@@ -87,7 +87,7 @@ def fact_month_partitioned_write(spark: SparkSession, data_dir: str) -> DataFram
     rejects = Table(spark, work_folder(spark, "fact_rejects"), DAILY_FACT)
     facts = daily_facts(*read_sources(spark, data_dir, POSTINGS, ANALYTIC_ACCOUNTS))
     partitions.write_within_bounds(fact, rejects, facts, *FACT_PARTITION_BOUNDS)
-    return fact.read(with_month=True).unionByName(rejects.read(), allowMissingColumns=True)
+    return fact.read(with_partition=True).unionByName(rejects.read(), allowMissingColumns=True)
 
 
 def partition_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ from tallyhouse.sources.versions import Versions
 _LAST_KEY = "last_key"
 
 
+def last_key(table: Table) -> int:
+    """The greatest surrogate key given out so far."""
+    return table.notes.get(_LAST_KEY, 0)
+
+
 def load_dimension(
     warehouse: Warehouse, dimension: Dimension, staged: Versions, run_at: datetime, *, overwrite: bool = False
 ) -> RowCounts:
@@ -50,10 +55,10 @@ def merge_members(
     inserts = changes.where(F.col("action") == INSERT).select("new.*", timestamp(run_at).alias("loaded_at"))
     updates = changes.where(F.col("action") == UPDATE).select("new.*", "old.loaded_at", f"old.{surrogate_key}")
 
-    last_key = table.notes.get(_LAST_KEY, 0)
+    taken = last_key(table)
     with merging(table, changes, [key]) as merge:
-        keyed = with_next_keys(inserts, key, surrogate_key, last_key, merge.counts.inserted)
-        notes = {**table.run_note(run_at), _LAST_KEY: last_key + merge.counts.inserted}
+        keyed = with_next_keys(inserts, key, surrogate_key, taken, merge.counts.inserted)
+        notes = {**table.run_note(run_at), _LAST_KEY: taken + merge.counts.inserted}
         counts = merge.publish(keyed.unionByName(updates).withColumn("changed_at", timestamp(run_at)), notes)
     return reported(table.path, replace(counts, skipped=arrivals.where(F.col(key).isNull()).count()))
 
@@ -80,10 +85,10 @@ def assign_account_keys(key_map: Table, postings: DataFrame, accounts: DataFrame
     declared = accounts.select(ACCOUNT, "arrived_at", F.lit(False).alias("inferred"))
     mentions = versions.arrivals(posted.unionByName(declared), key_map.last_run, run_at)
     numbers = mentions.dropna(subset=ACCOUNT).groupBy(ACCOUNT).agg(F.bool_and("inferred").alias("inferred"))
-    last_key = key_map.notes.get(_LAST_KEY, 0)
+    taken = last_key(key_map)
     with cached(unmatched(numbers, key_map.read(), ACCOUNT)) as unseen:
         count = unseen.count()
-        keyed = with_next_keys(unseen, ACCOUNT, "analytic_account_key", last_key, count)
-        notes = {**key_map.run_note(run_at), _LAST_KEY: last_key + count}
+        keyed = with_next_keys(unseen, ACCOUNT, "analytic_account_key", taken, count)
+        notes = {**key_map.run_note(run_at), _LAST_KEY: taken + count}
         key_map.append(keyed.withColumn("assigned_at", timestamp(run_at)), notes)
     return reported(key_map.path, RowCounts(inserted=count))

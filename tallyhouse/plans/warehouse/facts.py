@@ -1,7 +1,7 @@
 """Postings to the fact table, with account and type resolved to surrogate keys.
 
 The loads differ in which postings they consider. All take a posting's latest visible version, never
-change a loaded fact, and put what they cannot load in ``skipped_postings``.
+change a loaded fact, and put what they cannot load in quarantine.
 """
 
 from datetime import date, datetime, time
@@ -14,6 +14,7 @@ from tallyhouse.functions.times import date_of, timestamp
 from tallyhouse.operators.filters import changed_since, since, within_trailing_years
 from tallyhouse.operators.joins import Salting, fetch_keys, lookup, unmatched
 from tallyhouse.plans.ledger import POSTING_ID
+from tallyhouse.plans.warehouse import quarantine
 from tallyhouse.plans.warehouse.dimensions import load_dimension, merge_members
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, CORE, TYPE_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts, reported
@@ -23,6 +24,11 @@ from tallyhouse.sources.inputs import POSTINGS
 from tallyhouse.sources.versions import Versions
 
 FACT_WATERMARK = "fact_transactions"
+INITIAL_YEARS = 2
+
+# Notes of the quarantine: up to which run every posting is loaded or held, and how many are held.
+_COMPLETE_UNTIL = "complete_until"
+_HELD = "held"
 
 
 def load_fact_dimensions(warehouse: Warehouse, postings: DataFrame, accounts: DataFrame, run_at: datetime) -> None:
@@ -34,6 +40,15 @@ def load_fact_dimensions(warehouse: Warehouse, postings: DataFrame, accounts: Da
     )
 
 
+def fill_fact_dimensions(warehouse: Warehouse, postings: DataFrame, accounts: DataFrame, run_at: datetime) -> None:
+    """Like :func:`load_fact_dimensions`, from all rows whenever they arrived."""
+    concurrently(
+        warehouse.spark,
+        lambda load: merge_members(warehouse, *load, run_at),
+        [(ACCOUNT_DIMENSION, accounts), (TYPE_DIMENSION, postings)],
+    )
+
+
 def resolve_keys(warehouse: Warehouse, postings: DataFrame, like: DataFrame) -> DataFrame:
     """Add both surrogate keys, and a ``skip_reason`` that is null if the posting can be loaded.
 
@@ -71,8 +86,13 @@ def latest_changed_since(postings: Versions, watermark: datetime, run_at: dateti
     return POSTINGS.latest(candidates.unionByName(rivals)).where(changed)
 
 
+def latest_in_window(postings: DataFrame, today: date, years: int = INITIAL_YEARS) -> DataFrame:
+    """The postings whose latest version is dated in the trailing ``years``, or later, or not at all."""
+    return POSTINGS.latest(postings).where(within_trailing_years(today, years) | F.col("transaction_date").isNull())
+
+
 def load_initial_facts(
-    warehouse: Warehouse, postings: DataFrame, accounts: DataFrame, today: date, years: int = 2
+    warehouse: Warehouse, postings: DataFrame, accounts: DataFrame, today: date, years: int = INITIAL_YEARS
 ) -> RowCounts:
     """Fill both dimensions and replace the fact with the postings of the trailing ``years``.
 
@@ -80,15 +100,11 @@ def load_initial_facts(
     :func:`load_changed_facts` does not bring back the years left out.
     """
     run_at = datetime.combine(today, time.min)
-    concurrently(
-        warehouse.spark,
-        lambda load: merge_members(warehouse, *load, run_at),
-        [(ACCOUNT_DIMENSION, accounts), (TYPE_DIMENSION, postings)],
-    )
-    in_window = within_trailing_years(today, years) | F.col("transaction_date").isNull()
-    with cached(resolve_keys(warehouse, POSTINGS.latest(postings).where(in_window), postings)) as resolved:
+    fill_fact_dimensions(warehouse, postings, accounts, run_at)
+    candidates = latest_in_window(postings, today, years).drop("description")
+    with cached(resolve_keys(warehouse, candidates, postings)) as resolved:
         inserted = warehouse.fact_transactions.replace(_fact_rows(resolved, run_at))
-        skipped = warehouse.skipped_postings.replace(_skipped_rows(resolved, run_at))
+        skipped = warehouse.skipped_postings.replace(_skipped_rows(resolved, run_at), {_COMPLETE_UNTIL: None})
     warehouse.watermarks(CORE).advance([FACT_WATERMARK], run_at)
     return reported(warehouse.fact_transactions.path, RowCounts(inserted=inserted, skipped=skipped))
 
@@ -101,20 +117,22 @@ def load_changed_facts(
     A skipped posting gets another chance only if it changes again. With ``only_new`` off, a corrected
     posting is appended beside its loaded version.
     """
-    fact, quarantine = warehouse.fact_transactions, warehouse.skipped_postings
+    fact, entries = warehouse.fact_transactions, warehouse.skipped_postings
     watermarks = warehouse.watermarks(CORE)
     watermark = watermarks.get(FACT_WATERMARK)
-    changed = versions.changes(postings, watermark, run_at)
-    candidates = latest_changed_since(postings, watermark, run_at)
-    if only_new:
-        candidates = _not_loaded(warehouse, candidates, changed)
-
     inserted = skipped = 0
-    with cached(resolve_keys(warehouse, candidates, changed)) as resolved:
+    with (
+        cached(latest_changed_since(postings, watermark, run_at).drop("description")) as tried,
+        cached(resolve_keys(warehouse, _not_loaded(warehouse, tried, tried) if only_new else tried, tried)) as resolved,
+    ):
         if fact.awaits(run_at):
             inserted = fact.append(_fact_rows(resolved, run_at), fact.run_note(run_at))
-        if quarantine.awaits(run_at):
-            skipped = quarantine.append(_skipped_rows(resolved, run_at), quarantine.run_note(run_at))
+        if entries.awaits(run_at):
+            rejected = _skipped_rows(resolved, run_at)
+            retried = quarantine.still_held(entries.fetch(tried, POSTING_ID))
+            notes = {**entries.run_note(run_at), _COMPLETE_UNTIL: None}
+            entries.append(quarantine.with_releases(rejected, retried, run_at), notes)
+            skipped = rejected.count()
     watermarks.advance([FACT_WATERMARK], run_at)
     return reported(fact.path, RowCounts(inserted=inserted, skipped=skipped))
 
@@ -122,19 +140,29 @@ def load_changed_facts(
 def load_missing_facts(warehouse: Warehouse, staged: Versions, run_at: datetime) -> RowCounts:
     """Append every staged posting that the fact lacks, including those skipped before.
 
-    A posting that is neither loaded nor skipped yet must have arrived since the last run. So only new
-    arrivals and the skipped postings are read, not all of staging. The skipped postings are published
-    last and carry the run's time, which makes a stopped run safe to repeat.
+    A posting that is neither loaded nor held must have arrived since the last run, and a held one can fare better
+    only with a new version or a new account or type. So only those are read, resolved and looked for in the fact.
+    The quarantine is published last and carries the run's time, which makes a stopped run safe to repeat.
+    ``skipped`` counts all postings held afterwards.
     """
-    fact, quarantine = warehouse.fact_transactions, warehouse.skipped_postings
-    retried_at = quarantine.notes.get("retried_at")
-    arrivals = versions.arrivals(staged, retried_at and datetime.fromisoformat(retried_at), run_at)
-    pending = arrivals.drop("description").unionByName(quarantine.read().drop("skip_reason", "skipped_at"))
-    candidates = _not_loaded(warehouse, POSTINGS.latest(pending), pending)
-    with cached(resolve_keys(warehouse, candidates, pending)) as resolved:
-        inserted = fact.append(_fact_rows(resolved, run_at))
-        skipped = quarantine.replace(_skipped_rows(resolved, run_at), {"retried_at": run_at.isoformat()})
-    return reported(fact.path, RowCounts(inserted=inserted, skipped=skipped))
+    fact, entries = warehouse.fact_transactions, warehouse.skipped_postings
+    noted = entries.notes
+    last_run = noted.get(_COMPLETE_UNTIL) and datetime.fromisoformat(noted[_COMPLETE_UNTIL])
+    if last_run and last_run >= run_at:
+        return reported(fact.path, RowCounts(skipped=noted[_HELD]))
+    columns = [name for name in POSTINGS.columns if name in entries.schema.names]
+    arrivals = versions.arrivals(staged, last_run, run_at).select(*columns)
+    members = quarantine.members_note(warehouse)
+    with cached(quarantine.due_for_retry(warehouse, arrivals)) as retried:
+        pending = arrivals.unionByName(retried.select(*columns))
+        candidates = _not_loaded(warehouse, POSTINGS.latest(pending), pending)
+        with cached(resolve_keys(warehouse, candidates, pending)) as resolved:
+            inserted = fact.append(_fact_rows(resolved, run_at))
+            skipped = _skipped_rows(resolved, run_at)
+            held = skipped.count() + (noted[_HELD] - retried.count() if last_run else 0)
+            notes = {**members, _COMPLETE_UNTIL: run_at.isoformat(), _HELD: held}
+            entries.append(quarantine.with_releases(skipped, retried, run_at), notes)
+    return reported(fact.path, RowCounts(inserted=inserted, skipped=held))
 
 
 def _not_loaded(warehouse: Warehouse, candidates: DataFrame, their_versions: DataFrame) -> DataFrame:
@@ -146,4 +174,4 @@ def _fact_rows(resolved: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def _skipped_rows(resolved: DataFrame, run_at: datetime) -> DataFrame:
-    return resolved.where(F.col("skip_reason").isNotNull()).withColumn("skipped_at", timestamp(run_at))
+    return resolved.where(F.col("skip_reason").isNotNull()).withColumn("tried_at", timestamp(run_at))

@@ -2,26 +2,29 @@
 
 from datetime import date, datetime, time
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.functions.times import EPOCH, month_of, timestamp
-from tallyhouse.operators.changes import pair_rows, row_changes
+from tallyhouse.functions.times import EPOCH, date_of, month_of, timestamp
+from tallyhouse.operators.changes import row_changes
 from tallyhouse.operators.filters import since
-from tallyhouse.plans.ledger import ACCOUNT, ORGANIZATION, POSTING_ID
+from tallyhouse.plans.ledger import ORGANIZATION, POSTING_ID
 from tallyhouse.plans.warehouse.facts import latest_changed_since, loadable, resolve_keys
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, MART, ORGANIZATION_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.session import cached
 from tallyhouse.sources import versions
-from tallyhouse.sources.merge import apply_changes, merging
+from tallyhouse.sources.merge import apply_changes
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.versions import Versions
 
 BALANCES_WATERMARK = "mart_organization_balances"
 HISTORY_WATERMARK = "mart_transactions_history"
 
+_FACT_VERSION = "fact_version"
+_RUN_DATES = ("load_date", "update_date")
+
 
 def update_organization_balances(
     warehouse: Warehouse, run_at: datetime, *, changed_accounts_only: bool = False
@@ -79,25 +82,29 @@ def newest_load_date(history: Table) -> date:
     return history.read([max(history.months)]).agg(F.max("load_date")).first()[0]
 
 
-def update_monthly_transactions(warehouse: Warehouse, run_at: datetime) -> RowCounts:
-    """Add the facts loaded since the mart's last run to the totals per account and month."""
-    mart = warehouse.monthly_transactions
-    key = mart.primary_key
-    loaded_at, last_run = F.col("loaded_at"), mart.last_run or EPOCH
-    additions = (
-        warehouse.fact_transactions.read_since(last_run, "loaded_at")
-        .where((loaded_at > timestamp(last_run)) & (loaded_at <= timestamp(run_at)))
-        .groupBy(ACCOUNT, month_of("transaction_date").alias("transaction_month"))
-        .agg(total("amount").alias("total_amount"), F.sum("transaction_count").alias("transaction_count"))
-    )
+def update_monthly_transactions(warehouse: Warehouse) -> RowCounts:
+    """Make the totals per account and month equal to the fact as it is published now.
 
-    def summed(name: str) -> Column:
-        return (F.col(f"new.{name}") + F.coalesce(f"old.{name}", F.lit(0))).alias(name)
+    The mart notes which version of the fact it has taken in. Facts appended since then are added to the totals, and
+    a month that the fact has rewritten or lost is summed anew, so no order of loads and stops can part the two.
+    """
+    fact, mart = warehouse.fact_transactions, warehouse.monthly_transactions
+    key, notes = mart.primary_key, {_FACT_VERSION: fact.version}
+    facts, rewritten = fact.read_added(mart.notes.get(_FACT_VERSION, 0), notes[_FACT_VERSION])
+    as_totals = facts.withColumnRenamed("amount", "total_amount").withColumns(
+        {"transaction_month": month_of("transaction_date")} | dict.fromkeys(_RUN_DATES, date_of("loaded_at"))
+    )
 
-    day = F.lit(run_at.date())
-    dates = F.coalesce("old.load_date", day).alias("load_date"), day.alias("update_date")
-    with cached(additions):
-        pairs = pair_rows(mart.read(mart.months_of(additions)), additions, key)
-        totals = pairs.select(*key, summed("total_amount"), summed("transaction_count"), *dates)
-        with merging(mart, pairs, key) as merge:
-            return reported(mart.path, merge.publish(totals, mart.run_note(run_at)))
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(
+            total("total_amount").alias("total_amount"),
+            F.sum("transaction_count").alias("transaction_count"),
+            F.min("load_date").alias("load_date"),
+            F.max("update_date").alias("update_date"),
+        )
+
+    with cached(summed(as_totals)) as additions:
+        touched = mart.months_of(additions) | rewritten
+        wanted = summed(mart.read(touched - rewritten).unionByName(additions))
+        changes = row_changes(mart.read(touched), wanted, key, deletes=True)
+        return reported(mart.path, apply_changes(mart, changes, key, notes))

@@ -1,14 +1,18 @@
 """The warehouse's tables and where they lie."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.filters import CHANGE_TIMES
-from tallyhouse.schemas import BIGINT, DATE, INT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, omitting, row_type
+from tallyhouse.schemas import BIGINT, DATE, DOUBLE, INT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, omitting, row_type
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS, SYNTHETIC_ACCOUNTS, Source
+from tallyhouse.sources.partitioning import Buckets
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.watermarks import Watermarks
 
@@ -16,6 +20,8 @@ STAGING = "staging"
 CORE = "core"
 MART = "mart"
 
+_LAYOUT_FILE = "layout.json"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -77,6 +83,24 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def with_buckets(cls, spark: SparkSession, root: str, buckets: int) -> "Warehouse":
+        """Start a warehouse whose large tables lie in buckets of their distribution keys. Every later load follows."""
+        folder = Folder(spark, root)
+        if buckets < 1 or folder.names():
+            raise ValueError(f"a positive number of buckets must be chosen while {root} is still empty")
+        folder.create_text(_LAYOUT_FILE, json.dumps({"buckets": buckets}))
+        return cls(spark, root)
+
+    @cached_property
+    def buckets(self) -> int | None:
+        """The number given to :meth:`with_buckets`, if the warehouse was started that way."""
+        folder = Folder(self.spark, self.root)
+        return json.loads(folder.read_text(_LAYOUT_FILE))["buckets"] if folder.exists(_LAYOUT_FILE) else None
+
+    def _distributed_by(self, key: str) -> Buckets | None:
+        return self.buckets and Buckets(key, self.buckets)
+
     def table(self, layer: str, name: str, schema: StructType, **layout) -> Table:
         """A table of one layer; ``layout`` takes the options of :class:`Table`."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", schema, **layout)
@@ -86,8 +110,21 @@ class Warehouse:
         return Watermarks(self.spark, f"{self.root}/{layer}/watermarks")
 
     def staging(self, source: Source) -> Table:
-        """Every fetched version of a source's rows, unchanged."""
-        return self.table(STAGING, source.name, source.schema, searched_times=(*CHANGE_TIMES, "arrived_at"))
+        """Every fetched version of a source's rows, unchanged, with the start of the run that fetched it.
+
+        A row lies in the month of the latest of its times, so a load that looks for recent ones lists no old month.
+        """
+        times = (*CHANGE_TIMES, "arrived_at")
+        return self.table(
+            STAGING,
+            source.name,
+            row_type(*source.schema, staged_at=TIMESTAMP),
+            by_month_of=(*times, "staged_at"),
+            slices=self._distributed_by(source.key) if source == POSTINGS else None,
+            sorted_by=[source.key],
+            searched_times=times,
+            regroup=False,
+        )
 
     def dimension(self, dimension: Dimension) -> Table:
         """One row per member, with the runs that inserted it and last changed it."""
@@ -104,15 +141,16 @@ class Warehouse:
             "fact_transactions",
             schema,
             by_month_of="transaction_date",
-            searched_times=["loaded_at"],
+            slices=self._distributed_by(ANALYTIC_ACCOUNTS.key),
+            sorted_by=[POSTINGS.key],
             not_null=["transaction_date"],
         )
 
     @property
     def skipped_postings(self) -> Table:
-        """Postings that the fact could not take, with the reason. Their long descriptions stay in staging."""
-        schema = row_type(*omitting(POSTINGS.schema, "description"), skip_reason=TEXT, skipped_at=TIMESTAMP)
-        return self.table(CORE, "skipped_postings", schema)
+        """Each time a posting entered the quarantine, with the reason, or left it. Descriptions stay in staging."""
+        schema = row_type(*omitting(POSTINGS.schema, "description"), skip_reason=TEXT, tried_at=TIMESTAMP)
+        return self.table(CORE, "skipped_postings", schema, sorted_by=[POSTINGS.key])
 
     @property
     def organization_balances(self) -> Table:
@@ -131,6 +169,8 @@ class Warehouse:
             "transactions_history",
             schema,
             by_month_of="load_date",
+            slices=self._distributed_by(POSTINGS.key),
+            sorted_by=[POSTINGS.key],
             not_null=schema.names,
             zstd_level=5,
             regroup=False,
@@ -155,3 +195,10 @@ class Warehouse:
             not_null=schema.names,
             primary_key=["analytic_account_number", "transaction_month"],
         )
+
+    @property
+    def run_reports(self) -> Table:
+        """One row per finished refresh and table."""
+        counts = dict.fromkeys(("rows_inserted", "rows_updated", "row_count"), BIGINT)
+        schema = row_type(run_at=TIMESTAMP, layer=TEXT, table_name=TEXT, **counts, execution_seconds=DOUBLE)
+        return self.table(MART, "run_reports", schema)

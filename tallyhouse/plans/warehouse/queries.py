@@ -1,15 +1,18 @@
 """Named warehouse queries. Each replays past runs into a fresh warehouse and returns what it then holds."""
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.business_calendar import RUN_TIMES, TODAY
 from tallyhouse.functions.times import EPOCH, timestamp
+from tallyhouse.operators.rows import stacked
 from tallyhouse.plans.extracts.queries import newest_changes
-from tallyhouse.plans.warehouse import dimensions, facts, marts, staging
+from tallyhouse.plans.warehouse import dimensions, facts, marts, quarantine, staging, star
 from tallyhouse.plans.warehouse.model import (
     ACCOUNT_DIMENSION,
     LEDGER_DIMENSION,
@@ -20,25 +23,59 @@ from tallyhouse.plans.warehouse.model import (
     Warehouse,
 )
 from tallyhouse.plans.warehouse.refresh import control_totals, refresh_warehouse
-from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, local_rows, row_type
+from tallyhouse.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, local_rows, row_type
 from tallyhouse.session import concurrently
+from tallyhouse.sources import versions
 from tallyhouse.sources.inputs import ACCOUNTING_SOURCES, ANALYTIC_ACCOUNTS, LOAD_MARKS, POSTINGS, read_sources
 from tallyhouse.sources.workspace import work_folder
 
 HISTORY_RUN_TIMES = (RUN_TIMES[0], datetime(2024, 12, 31, 12), datetime(2024, 12, 31, 18), RUN_TIMES[-1])
 KEEP_VERSIONS_SINCE = datetime(2025, 1, 1)
+BUCKETS = 9
+REPORT_BY = ("organization_id", "account_type", "transaction_type", "transaction_month", "organization_name")
+
+_FACT_SOURCES = (POSTINGS.name, ANALYTIC_ACCOUNTS.name)
+_SKIPPED_VALUES = ("transaction_id", "analytic_account_number", "amount", "transaction_date", "transaction_type")
+
+type _Runs = Iterator[tuple[datetime, DataFrame, DataFrame]]
+"""After each run of a load: its start, the postings that it tried, and its stored quarantine."""
 
 
 def _fresh_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
+def _refreshed(warehouse: Warehouse, data_dir: str, names: Sequence[str] = tuple(staging.STAGED_SOURCES)) -> Warehouse:
+    for run_at in RUN_TIMES:
+        refresh_warehouse(warehouse, data_dir, run_at, names)
+    return warehouse
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and money total of every warehouse table after three full cycles."""
-    warehouse = _fresh_warehouse(spark)
-    for run_at in RUN_TIMES:
-        refresh_warehouse(warehouse, data_dir, run_at)
-    return control_totals(warehouse)
+    return control_totals(_refreshed(_fresh_warehouse(spark), data_dir))
+
+
+def warehouse_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each of three full cycles inserted and updated in every table, and how long each load took."""
+    return _refreshed(_fresh_warehouse(spark), data_dir).run_reports.read()
+
+
+def warehouse_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly postings by owner, ledger account type and posting type, from the stored fact and its dimensions."""
+    return star.publish_star_report(_refreshed(_fresh_warehouse(spark), data_dir), "monthly", REPORT_BY).read()
+
+
+def warehouse_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that are missing from the stored fact or outdated there, and the layer at which each got stuck."""
+    warehouse = _refreshed(_fresh_warehouse(spark), data_dir, _FACT_SOURCES)
+    return star.reconcile_with_source(warehouse, POSTINGS.read(spark, data_dir))
+
+
+def warehouse_key_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket and row count of every distribution key, after three cycles into a warehouse with nine buckets."""
+    warehouse = Warehouse.with_buckets(spark, work_folder(spark, "warehouse"), BUCKETS)
+    return star.key_placement(_refreshed(warehouse, data_dir, _FACT_SOURCES))
 
 
 def staging_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,17 +88,18 @@ def staging_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
         watermark_used=TIMESTAMP,
         rows_inserted=BIGINT,
         rows_staged=BIGINT,
+        seconds=DOUBLE,
         message=TEXT,
     )
-    return local_rows(spark, [(*astuple(report), str(report)) for report in reports], schema)
+    return local_rows(spark, [(*astuple(report), str(report)) for report in reports], schema).drop("seconds")
 
 
 def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged postings without repeats and without versions superseded before 2025."""
     table = _fresh_warehouse(spark).staging(POSTINGS)
-    table.append(POSTINGS.read(spark, data_dir))
+    table.append(POSTINGS.read(spark, data_dir).withColumn("staged_at", timestamp(TODAY)))
     staging.compact_postings(table, KEEP_VERSIONS_SINCE)
-    return staging.flag_latest(table.read(), KEEP_VERSIONS_SINCE)
+    return staging.flag_latest(table.read().drop("staged_at"), KEEP_VERSIONS_SINCE)
 
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +107,7 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     watermarks = _fresh_warehouse(spark).watermarks(STAGING)
     watermarks.table.append(LOAD_MARKS.read(spark, data_dir))
     before = watermarks.table.read().select("table_name", F.struct("last_load_date").alias("before"))
-    watermarks.advance([source.name for source in ACCOUNTING_SOURCES], RUN_TIMES[-1])
+    watermarks.advance([source.name for source in ACCOUNTING_SOURCES], RUN_TIMES[-1], rewind=True)
 
     newest = newest_changes(spark, data_dir)
     action = (
@@ -169,11 +207,43 @@ def fact_new_ids_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact_transactions.read()
 
 
+def fact_skipped_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine that each of the three fact loads leaves after each run, with the reason for every posting."""
+    postings, accounts = read_sources(spark, data_dir, POSTINGS, ANALYTIC_ACCOUNTS)
+
+    def new_ids(warehouse: Warehouse) -> _Runs:
+        for run_at in RUN_TIMES:
+            facts.load_fact_dimensions(warehouse, postings, accounts, run_at)
+            facts.load_missing_facts(warehouse, postings, run_at)
+            yield run_at, versions.visible(postings, run_at), quarantine.held_after(warehouse, run_at)
+
+    def incremental(warehouse: Warehouse) -> _Runs:
+        for watermark, run_at in pairwise((EPOCH, *RUN_TIMES)):
+            facts.load_fact_dimensions(warehouse, postings, accounts, run_at)
+            facts.load_changed_facts(warehouse, postings, run_at)
+            tried = facts.latest_changed_since(postings, watermark, run_at)
+            yield run_at, tried, quarantine.skipped_in(warehouse, run_at)
+
+    def initial(warehouse: Warehouse) -> _Runs:
+        facts.load_initial_facts(warehouse, postings, accounts, TODAY)
+        yield RUN_TIMES[-1], facts.latest_in_window(postings, TODAY), quarantine.skipped_in(warehouse, RUN_TIMES[-1])
+
+    def replay(load: Callable[[Warehouse], _Runs]) -> DataFrame:
+        warehouse, quarantines = _fresh_warehouse(spark), []
+        for run_at, tried, held in load(warehouse):
+            quarantine.require_accounted_for(warehouse, tried, held)
+            labels = F.lit(load.__name__).alias("load_name"), timestamp(run_at).alias("run_at")
+            quarantines.append(held.select(*labels, *_SKIPPED_VALUES, F.col("skip_reason").alias("reason")))
+        return stacked(quarantines)
+
+    return stacked(concurrently(spark, replay, [new_ids, incremental, initial]))
+
+
 def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with the surrogate keys it resolves to today, or the reason why it cannot be loaded."""
     warehouse = _fresh_warehouse(spark)
     postings, accounts = read_sources(spark, data_dir, POSTINGS, ANALYTIC_ACCOUNTS)
-    facts.load_fact_dimensions(warehouse, postings, accounts, RUN_TIMES[-1])
+    facts.fill_fact_dimensions(warehouse, postings, accounts, RUN_TIMES[-1])
     resolved = facts.resolve_keys(warehouse, POSTINGS.latest(postings), postings)
     return resolved.select("transaction_id", "analytic_account_key", "transaction_type_key", "skip_reason")
 
@@ -210,5 +280,5 @@ def mart_monthly_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_at in RUN_TIMES:
         facts.load_fact_dimensions(warehouse, postings, accounts, run_at)
         facts.load_missing_facts(warehouse, postings, run_at)
-        marts.update_monthly_transactions(warehouse, run_at)
+        marts.update_monthly_transactions(warehouse)
     return warehouse.monthly_transactions.read()

@@ -1,5 +1,6 @@
 """One full cycle of the warehouse, meant to run four times a day."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,51 +12,92 @@ from tallyhouse.plans.warehouse.dimensions import load_dimension
 from tallyhouse.plans.warehouse.facts import load_missing_facts
 from tallyhouse.plans.warehouse.marts import update_organization_balances, update_transactions_history
 from tallyhouse.plans.warehouse.model import CORE, DIMENSIONS, MART, STAGING, Warehouse
-from tallyhouse.plans.warehouse.staging import load_staging
-from tallyhouse.reports import RowCounts
-from tallyhouse.schemas import MONEY_TOTAL
+from tallyhouse.plans.warehouse.staging import STAGED_SOURCES, load_staging
+from tallyhouse.reports import RowCounts, timed
+from tallyhouse.schemas import MONEY_TOTAL, local_rows
 from tallyhouse.session import concurrently
-from tallyhouse.sources.inputs import ACCOUNTING_SOURCES, POSTINGS
+from tallyhouse.sources.inputs import ACCOUNTING_SOURCES, ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS
+from tallyhouse.sources.merge import rows_ever_updated
 from tallyhouse.sources.table import Table
 
-type RunReport = dict[tuple[str, str], RowCounts]
+type TableName = tuple[str, str]
+type RunReport = dict[TableName, RowCounts]
 
+_OPENED = "opened"
 _MONEY_COLUMNS = ("amount", "balance", "total_balance")
 
 
-def refresh_warehouse(warehouse: Warehouse, sources: str, run_at: datetime) -> RunReport:
-    """Carry the source changes visible at ``run_at`` through staging, dimensions, fact and marts.
+def refresh_warehouse(
+    warehouse: Warehouse, sources: str, run_at: datetime, table_names: Sequence[str] = tuple(STAGED_SOURCES)
+) -> RunReport:
+    """Carry the changes that the named source tables show at ``run_at`` through staging, dimensions, fact and marts.
 
-    Returns the rows changed per layer and table. Every table tracks its own progress and is published
-    in one step, so a stopped run is finished by starting it again.
+    Every table tracks its own progress and is published in one step, so a stopped run is finished by starting it
+    again. The result holds the rows that this call changed, per layer and table. A finished run is recorded once in
+    ``run_reports``, with the rows of all its attempts and the seconds of the last.
     """
-    staging_reports = load_staging(warehouse, sources, run_at)
-    report = {(STAGING, load.table_name): RowCounts(inserted=load.rows_inserted) for load in staging_reports}
+    reports = warehouse.run_reports
+    is_unreported = reports.awaits(run_at)
+    if is_unreported and reports.notes.get(_OPENED) != run_at.isoformat():
+        opening = {"/".join(name): _tally(table) for name, table in refreshed_tables(warehouse).items()}
+        reports.note({_OPENED: run_at.isoformat(), **opening})
+    outcomes = _load_layers(warehouse, sources, run_at, table_names)
+    if is_unreported:
+        _record_run(warehouse, run_at, {name: seconds for name, (_, seconds) in outcomes.items()})
+    return {name: counts for name, (counts, _) in outcomes.items()}
+
+
+def _load_layers(
+    warehouse: Warehouse, sources: str, run_at: datetime, table_names: Sequence[str]
+) -> dict[TableName, tuple[RowCounts, float]]:
+    staged = load_staging(warehouse, sources, run_at, table_names)
+    outcomes = {(STAGING, load.table_name): (RowCounts(inserted=load.rows_inserted), load.seconds) for load in staged}
     postings = warehouse.staging(POSTINGS)
+    overwrite_members = partial(load_dimension, warehouse, run_at=run_at, overwrite=True)
     dimension_loads = {
-        (CORE, each.name): partial(load_dimension, warehouse, each, warehouse.staging(each.source), overwrite=True)
+        (CORE, each.name): partial(overwrite_members, each, warehouse.staging(each.source))
         for each in DIMENSIONS
+        if each.source.name in table_names
     }
-    dependent_loads = {
-        (CORE, "fact_transactions"): partial(load_missing_facts, warehouse, postings),
-        (MART, "organization_balances"): partial(update_organization_balances, warehouse),
-        (MART, "transactions_history"): partial(update_transactions_history, warehouse, postings),
-    }
-    for loads in (dimension_loads, dependent_loads):
-        report.update(zip(loads, concurrently(warehouse.spark, lambda load: load(run_at), loads.values())))
-    return report
+    later_loads = {}
+    if POSTINGS.name in table_names:
+        later_loads[CORE, "fact_transactions"] = partial(load_missing_facts, warehouse, postings, run_at)
+        later_loads[MART, "transactions_history"] = partial(update_transactions_history, warehouse, postings, run_at)
+    if ANALYTIC_ACCOUNTS.name in table_names and ORGANIZATIONS.name in table_names:
+        later_loads[MART, "organization_balances"] = partial(update_organization_balances, warehouse, run_at)
+    for loads in (dimension_loads, later_loads):
+        outcomes.update(zip(loads, concurrently(warehouse.spark, timed, loads.values())))
+    return outcomes
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """Each refreshed table's row count and the sum of its money column, for reconciling the layers."""
-    tables = {
+def _tally(table: Table) -> tuple[int, int]:
+    return table.row_count, rows_ever_updated(table)
+
+
+def _record_run(warehouse: Warehouse, run_at: datetime, seconds: dict[TableName, float]) -> None:
+    """The counts are what each table has published since the run was first started."""
+    reports, tables, rows = warehouse.run_reports, refreshed_tables(warehouse), []
+    opening = reports.notes
+    for name, duration in seconds.items():
+        (rows_before, updated_before), (row_count, updated) = opening["/".join(name)], _tally(tables[name])
+        rows.append((run_at, *name, row_count - rows_before, updated - updated_before, row_count, duration))
+    reports.append(local_rows(warehouse.spark, rows, reports.schema).coalesce(1), reports.run_note(run_at))
+
+
+def refreshed_tables(warehouse: Warehouse) -> dict[TableName, Table]:
+    """The tables that a refresh loads, by layer and name."""
+    return {
         **{(STAGING, source.name): warehouse.staging(source) for source in ACCOUNTING_SOURCES},
         **{(CORE, dimension.name): warehouse.dimension(dimension) for dimension in DIMENSIONS},
         (CORE, "fact_transactions"): warehouse.fact_transactions,
         (MART, "organization_balances"): warehouse.organization_balances,
         (MART, "transactions_history"): warehouse.transactions_history,
     }
-    return stacked(_control_total(layer, name, table) for (layer, name), table in tables.items())
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Each refreshed table's row count and the sum of its money column, for reconciling the layers."""
+    return stacked(_control_total(layer, name, table) for (layer, name), table in refreshed_tables(warehouse).items())
 
 
 def _control_total(layer: str, name: str, table: Table) -> DataFrame:

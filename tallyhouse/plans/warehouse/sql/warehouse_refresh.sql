@@ -1,55 +1,17 @@
-WITH staged_postings AS (
-    SELECT s.*, min(run_at) AS staged_at FROM postings s
-    JOIN runs ON arrived_at < run_at AND (created_at >= watermark OR updated_at >= watermark) GROUP BY ALL
-), staged_accounts AS (
-    SELECT s.*, min(run_at) AS staged_at FROM analytic_accounts s
-    JOIN runs ON arrived_at < run_at AND (created_at >= watermark OR updated_at >= watermark) GROUP BY ALL
-), staged_ledger_accounts AS (
-    SELECT s.*, min(run_at) AS staged_at FROM synthetic_accounts s
-    JOIN runs ON arrived_at < run_at AND (created_at >= watermark OR updated_at >= watermark) GROUP BY ALL
-), staged_organizations AS (
-    SELECT s.*, min(run_at) AS staged_at FROM organizations s
-    JOIN runs ON arrived_at < run_at AND (created_at >= watermark OR updated_at >= watermark) GROUP BY ALL
-), members AS (
-    SELECT * FROM staged_accounts JOIN runs ON staged_at <= run_at WHERE analytic_account_number IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY run_at, analytic_account_number
-        ORDER BY updated_at DESC, arrived_at DESC, organization_id DESC, synthetic_account_number DESC,
-                 balance DESC, created_at DESC) = 1
-), newest AS (
-    SELECT * FROM staged_postings JOIN runs ON staged_at <= run_at
-    QUALIFY row_number() OVER (PARTITION BY run_at, transaction_id ORDER BY updated_at DESC, arrived_at DESC) = 1
-), loadable AS (
-    SELECT *, greatest(created_at, updated_at) AS changed_at
-    FROM newest SEMI JOIN members USING (run_at, analytic_account_number)
-    WHERE transaction_date IS NOT NULL AND transaction_type IS NOT NULL
-), fact AS (
-    SELECT arg_min(amount, run_at) AS amount FROM loadable GROUP BY transaction_id
-), history_1 AS (
-    SELECT * FROM loadable WHERE run_at = '2024-07-01' AND changed_at >= '1970-01-01'
-), history_2 AS (
-    FROM history_1 UNION ALL FROM loadable
-    WHERE run_at = '2025-01-01' AND changed_at >= (SELECT coalesce(max(run_at), '1970-01-01') FROM history_1)
-), history_3 AS (
-    FROM history_2 UNION ALL FROM loadable
-    WHERE run_at = '2025-04-01' AND changed_at >= (SELECT coalesce(max(run_at), '1970-01-01') FROM history_2)
-), balances AS (
-    SELECT sum(balance) AS balance FROM members m
-    WHERE organization_id IN (SELECT organization_id FROM staged_organizations o WHERE o.staged_at <= m.run_at)
-    GROUP BY organization_id, run_at HAVING bool_or(updated_at >= watermark)
-    QUALIFY run_at = max(run_at) OVER (PARTITION BY organization_id)
-), totals (layer, table_name, row_count, total) AS (
+WITH totals (layer, table_name, row_count, total) AS (
     SELECT 'staging', 'postings', count(*), sum(amount) FROM staged_postings
     UNION ALL SELECT 'staging', 'analytic_accounts', count(*), sum(balance) FROM staged_accounts
     UNION ALL SELECT 'staging', 'synthetic_accounts', count(*), NULL FROM staged_ledger_accounts
     UNION ALL SELECT 'staging', 'organizations', count(*), NULL FROM staged_organizations
-    UNION ALL SELECT 'core', 'analytic_accounts', count(*), sum(balance) FROM members WHERE run_at = '2025-04-01'
+    UNION ALL SELECT 'core', 'analytic_accounts', count(*), sum(balance)
+              FROM refreshed_members WHERE run_at = '2025-04-01'
     UNION ALL SELECT 'core', 'synthetic_accounts', count(DISTINCT synthetic_account_number), NULL
               FROM staged_ledger_accounts
     UNION ALL SELECT 'core', 'organizations', count(DISTINCT organization_id), NULL FROM staged_organizations
     UNION ALL SELECT 'core', 'transaction_types', count(DISTINCT transaction_type), NULL FROM staged_postings
-    UNION ALL SELECT 'core', 'fact_transactions', count(*), sum(amount) FROM fact
-    UNION ALL SELECT 'mart', 'organization_balances', count(*), sum(balance) FROM balances
-    UNION ALL SELECT 'mart', 'transactions_history', count(*), sum(amount) FROM history_3
+    UNION ALL SELECT 'core', 'fact_transactions', count(*), sum(amount) FROM refreshed_fact
+    UNION ALL SELECT 'mart', 'organization_balances', count(*), sum(balance)
+              FROM (FROM refreshed_balances QUALIFY run_at = max(run_at) OVER (PARTITION BY organization_id))
+    UNION ALL SELECT 'mart', 'transactions_history', count(*), sum(amount) FROM refreshed_history_3
 )
 SELECT layer, table_name, row_count, total::DECIMAL(25, 2) AS total FROM totals

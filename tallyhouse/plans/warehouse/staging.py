@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.filters import arrived_before, since
+from tallyhouse.functions.times import timestamp
+from tallyhouse.operators.filters import arrived_before, changed_since, since
 from tallyhouse.operators.rows import distinct_new_rows
 from tallyhouse.plans.warehouse.model import STAGING, Warehouse
-from tallyhouse.reports import RowCounts, reported
+from tallyhouse.reports import RowCounts, reported, timed
 from tallyhouse.session import concurrently
 from tallyhouse.sources import versions
 from tallyhouse.sources.inputs import ACCOUNTING_SOURCES, POSTINGS
@@ -28,6 +29,7 @@ class StagingReport:
     watermark_used: datetime
     rows_inserted: int
     rows_staged: int
+    seconds: float
 
     def __str__(self) -> str:
         return f"Incremental load for table {self.table_name} completed. Rows inserted: {self.rows_inserted}"
@@ -39,7 +41,8 @@ def load_staging(
     """Stage the rows of the named source tables that changed since each one's watermark.
 
     The watermarks move last, and rows already staged are skipped, so a run that was stopped at any point
-    can simply be started again.
+    can simply be started again. A source that lacks one of its columns is refused, except that ``arrived_at`` may
+    be absent: such rows count as having arrived in the last instant before the run.
     """
     if unknown := [name for name in table_names if name not in STAGED_SOURCES]:
         raise ValueError(f"cannot stage {', '.join(unknown)}; the sources are {', '.join(STAGED_SOURCES)}")
@@ -47,25 +50,36 @@ def load_staging(
 
     def load(table_name: str) -> StagingReport:
         source = STAGED_SOURCES[table_name]
-        staging = warehouse.staging(source)
-        watermark = watermarks.get(table_name)
-        changed = versions.changes(source.read(warehouse.spark, sources), watermark, run_at)
-        # A staged copy of a changed row passes the same test, so the rest of staging need not be read.
-        inserted = staging.append(distinct_new_rows(changed, versions.changes(staging, watermark, run_at)))
-        return reported(staging.path, StagingReport(run_at, table_name, watermark, inserted, staging.read().count()))
+        staging, watermark = warehouse.staging(source), watermarks.get(table_name)
+        rows = source.read_checked(warehouse.spark, sources, optional=["arrived_at"])
+        inserted, seconds = timed(lambda: staging.append(_unstaged(rows, staging, watermark, run_at)))
+        report = StagingReport(run_at, table_name, watermark, inserted, staging.row_count, seconds)
+        return reported(f"{staging.path}, {seconds:.1f} s", report)
 
     reports = concurrently(warehouse.spark, load, table_names)
     watermarks.advance(table_names, run_at)
     return reports
 
 
+def _unstaged(rows: DataFrame, staging: Table, watermark: datetime, run_at: datetime) -> DataFrame:
+    stamps = {"staged_at": timestamp(run_at)}
+    if "arrived_at" in rows.columns:
+        rows = versions.visible(rows, run_at)
+    else:
+        stamps["arrived_at"] = timestamp(run_at - datetime.resolution)
+    # A staged copy of a changed row passes the same test, so the rest of staging need not be read.
+    staged = versions.changes(staging, watermark, datetime.max).select(*rows.columns)
+    return distinct_new_rows(rows.where(changed_since(watermark)), staged).withColumns(stamps)
+
+
 def compact_postings(staging: Table, keep_since: datetime) -> RowCounts:
     """Drop repeated rows, and superseded versions that arrived before ``keep_since``."""
-    stored = staging.read()
-    recent = stored.where(since("arrived_at", keep_since)).distinct()
+    stored, row_count = staging.read(), staging.row_count
+    first_staged = F.min("staged_at").alias("staged_at")
+    recent = stored.where(since("arrived_at", keep_since)).groupBy(*POSTINGS.columns).agg(first_staged)
     old_but_latest = POSTINGS.latest(stored).where(arrived_before(keep_since))
     kept = staging.replace(recent.unionByName(old_but_latest))
-    return reported(staging.path, RowCounts(deleted=stored.count() - kept))
+    return reported(staging.path, RowCounts(deleted=row_count - kept))
 
 
 def flag_latest(compacted: DataFrame, keep_since: datetime) -> DataFrame:

@@ -1,6 +1,8 @@
 """What a load tells its caller."""
 
 import logging
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 logger = logging.getLogger("tallyhouse")
@@ -20,3 +22,9 @@ def reported[T](subject: str, outcome: T) -> T:
     """Log the outcome of a job under the name of what it worked on, and hand the outcome back."""
     logger.info("%s: %s", subject, outcome)
     return outcome
+
+
+def timed[T](step: Callable[[], T]) -> tuple[T, float]:
+    """The outcome of a step, and the seconds that it took."""
+    started = time.perf_counter()
+    return step(), time.perf_counter() - started

@@ -7,6 +7,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+"""For file streams. By default Spark ignores, without a word, a file that is a week older than the newest it knows."""
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. Nothing that it finds there is deleted or overwritten."""
@@ -33,11 +36,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the entry that sorts last among those matching a glob."""
-        matches = self._files.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

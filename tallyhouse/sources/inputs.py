@@ -1,5 +1,6 @@
 """The tables that the source systems deliver, each with its declared schema."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,14 @@ class Source:
         """All rows of ``<folder>/<name>.parquet``, which can be one file or a folder of them."""
         return spark.read.schema(self.schema).parquet(f"{folder}/{self.name}.parquet")
 
+    def read_checked(self, spark: SparkSession, folder: str, optional: Collection[str] = ()) -> DataFrame:
+        """Like :meth:`read`, but a column that the table lacks is an error, or is left out if it is ``optional``."""
+        delivered = {name.lower() for name in spark.read.parquet(f"{folder}/{self.name}.parquet").columns}
+        absent = [name for name in self.columns if name not in delivered]
+        if required := [name for name in absent if name not in optional]:
+            raise ValueError(f"{self.name} in {folder} lacks {', '.join(required)}")
+        return self.read(spark, folder).drop(*absent)
+
     def latest(self, versions: DataFrame) -> DataFrame:
         """The latest version of each non-null key. The remaining columns break ties, in table order."""
         others = [name for name in self.columns if name not in (self.key, *self.recency)]
@@ -85,6 +94,12 @@ ORGANIZATIONS = Source(
     ),
 )
 
+BRANCH_ORGANIZATIONS = Source(
+    "branch_organizations",
+    row_type(organization_id=BIGINT, organization_name=TEXT, registration_number=TEXT, address=TEXT),
+    recency=(),
+)
+
 LOANS = Source(
     "loans",
     row_type(

@@ -1,6 +1,6 @@
-"""Inserts, updates and deletes on a stored table, rewriting only the months that lose a row."""
+"""Inserts, updates and deletes on a stored table, rewriting only the partitions that lose a row."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
-from tallyhouse.functions.times import month_of
 from tallyhouse.operators.changes import DELETE, INSERT, UPDATE
 from tallyhouse.reports import RowCounts
-from tallyhouse.schemas import DATE
 from tallyhouse.session import cached
-from tallyhouse.sources.table import Months, Notes, Table
+from tallyhouse.sources.partitioning import Partition
+from tallyhouse.sources.table import Notes, Table
+
+_ROWS_UPDATED = "rows_updated"
+
+
+def rows_ever_updated(table: Table) -> int:
+    """The sum of the updates of all merges into a table."""
+    return table.notes.get(_ROWS_UPDATED, 0)
 
 
 @dataclass(frozen=True)
@@ -24,20 +30,21 @@ class Merge:
     changes: DataFrame
     key: Sequence[str]
     counts: RowCounts
-    stale_months: Months
-    """The months that hold a row to be updated or deleted."""
+    stale: Collection[Partition]
+    """The partitions that hold a row to be updated or deleted."""
 
     def publish(self, new_rows: DataFrame, notes: Notes | None = None) -> RowCounts:
         """Remove the updated and deleted rows and add ``new_rows``, in one step.
 
-        Inserts only add files. The stale months are rewritten, which also moves a row whose month
-        changed, and the files of all other months stay as they are.
+        Inserts only add files. The stale partitions are rewritten, which also moves a row whose month
+        changed, and the files of all other partitions stay as they are.
         """
         if self.counts != RowCounts():
             displaced = self.changes.where(F.col("action") != INSERT).select(*self.key)
-            survivors = self.table.read(self.stale_months).join(displaced, list(self.key), "left_anti")
+            survivors = self.table.read_partitions(self.stale).join(displaced, list(self.key), "left_anti")
             rows = survivors.unionByName(new_rows.select(*survivors.columns))
-            self.table.replace_months(self.stale_months, rows, notes)
+            notes = {**(notes or {}), _ROWS_UPDATED: rows_ever_updated(self.table) + self.counts.updated}
+            self.table.replace_partitions(self.stale, rows, notes, new_keys=self.changes)
         elif notes:
             self.table.note(notes)
         return self.counts
@@ -46,14 +53,12 @@ class Merge:
 @contextmanager
 def merging(table: Table, changes: DataFrame, key: Sequence[str]) -> Iterator[Merge]:
     """Prepare a merge whose stored rows take more work than reading the ``new`` structs."""
-    old_month = month_of(f"old.{table.by_month_of}") if table.by_month_of else F.lit(None).cast(DATE)
     with cached(changes):
         *counts, stale = changes.agg(
             *(F.count_if(F.col("action") == action) for action in (INSERT, UPDATE, DELETE)),
-            # The struct keeps the null month, which a set of plain values would drop.
-            F.collect_set(F.when(F.col("action") != INSERT, F.struct(old_month.alias("month")))),
+            F.collect_set(F.when(F.col("action") != INSERT, table.partition_of(F.col("old")))),
         ).first()
-        yield Merge(table, changes, key, RowCounts(*counts), {entry["month"] for entry in stale})
+        yield Merge(table, changes, key, RowCounts(*counts), {Partition(*entry) for entry in stale})
 
 
 def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], notes: Notes | None = None) -> RowCounts:

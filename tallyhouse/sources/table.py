@@ -4,22 +4,24 @@ Spark cannot overwrite a folder that it is reading, and a stopped overwrite leav
 load writes to a new folder, is checked, and is then published by a small file that lists the folders
 making up the table::
 
-    <path>/load_id=<id>/[partition_month=<month>/]part-*.parquet
-    <path>/_published/<number>.json
+    <path>/load_id=<id>/[partition_month=<month>/][key_slice=<number>/]part-*.parquet
+    <path>/_published/<version>.json
 
-Readers see the old table until that file appears. Superseded folders are never deleted here; see
-:meth:`Table.superseded_folders`. Each table has one writer at a time.
+Readers see the old table until that file appears. Versions count up from 1 without gaps, and their files must be
+kept. Superseded folders are never deleted here; see :meth:`Table.superseded_folders`. Each table has one writer at
+a time.
 """
 
 import json
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,13 +29,12 @@ from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.times import date_of, month_of
 from tallyhouse.operators.constraints import ConstraintViolation, require_primary_key
 from tallyhouse.operators.filters import any_since
-from tallyhouse.operators.joins import fetch_keys
-from tallyhouse.schemas import DATE, TEXT, local_rows, row_type
+from tallyhouse.operators.joins import Salting, fetch_keys
+from tallyhouse.schemas import DATE, INT, TEXT, local_rows, row_type
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.partitioning import MONTH, SLICE, Partition, Slices
 
-MONTH = "partition_month"
 _LOAD = "load_id"
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHED = "_published"
 _LAST_RUN = "last_run"
 
@@ -43,9 +44,11 @@ type Months = Collection[date | None]
 
 @dataclass(frozen=True)
 class _Listing:
-    number: int = 0
+    version: int = 0
     folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    row_count: int = 0
+    layout: str = ""
 
 
 @dataclass(frozen=True)
@@ -59,22 +62,28 @@ class Table:
     spark: SparkSession
     path: str
     schema: StructType
-    by_month_of: str | None = None
-    """The date column whose calendar months partition the table. Null dates form one more partition."""
+    by_month_of: str | tuple[str, ...] = ()
+    """The date column, or the latest of several, whose months partition the table. Null forms one more month."""
+    slices: Slices | None = None
+    """A further division by key. A merge rewrites, and :meth:`fetch` opens, only the slices that it touches."""
+    sorted_by: Sequence[str] = ()
+    """The order inside each file, which lets a search for some keys skip most of it."""
     searched_times: Sequence[str] = ()
     """The timestamp columns by which :meth:`read_since` can skip files."""
     not_null: Sequence[str] = ()
     primary_key: Sequence[str] = ()
     zstd_level: int = 3
     regroup: bool = True
-    """Whether to gather rows by month before writing. Without it, each task writes a file to every month."""
+    """Whether to gather rows by partition before writing. Without it, each task writes a file to every partition."""
 
-    def read(self, months: Months | None = None, *, with_month: bool = False) -> DataFrame:
+    def read(self, months: Months | None = None, *, with_partition: bool = False) -> DataFrame:
         """The published rows. Given ``months``, other partitions are not even listed."""
-        folders = self._listing().folders
-        if months is not None:
-            folders = [folder for folder in folders if _month_in(folder) in months]
-        return self._scan(folders).select(*self.schema.names, *([MONTH] if with_month else []))
+        rows = self._scan_where(lambda partition: months is None or partition.month in months)
+        return rows.select(*self.schema.names, *(self._partition_columns() if with_partition else ()))
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The published rows of some partitions."""
+        return self._scan_where(lambda partition: partition in partitions).select(*self.schema.names)
 
     def read_between(self, start: date, end: date) -> DataFrame:
         """The rows dated from ``start`` up to but excluding ``end``, read from their months only."""
@@ -86,32 +95,70 @@ class Table:
     def read_since(self, moment: datetime, *columns: str) -> DataFrame:
         """The rows in which any of ``columns`` is at or after ``moment``.
 
-        Spark skips Parquet row groups by dates but not by timestamps without a zone. So the day of each
-        of the ``searched_times`` is stored beside it and is tested too.
+        Earlier months are left out if these columns decide the month. Spark skips Parquet row groups by dates but not
+        by timestamps without a zone, so the day of each of the ``searched_times`` is stored beside it and tested too.
         """
-        rows = self._scan(self._listing().folders).where(any_since(columns, moment))
+        first_month = moment.date().replace(day=1) if set(columns) <= set(self._month_columns) else date.min
+        rows = self._scan_where(lambda partition: (partition.month or date.min) >= first_month)
         if set(columns) <= set(self.searched_times):
             rows = rows.where(any_of(F.col(f"{name}_day") >= moment.date() for name in columns))
-        return rows.select(*self.schema.names)
+        return rows.where(any_since(columns, moment)).select(*self.schema.names)
+
+    def read_added(self, version: int, later_version: int) -> tuple[DataFrame, set[date | None]]:
+        """What a reader of one version must catch up on to reach a later one.
+
+        That is the months in which rows may have gone, and the rows of those months plus the rows added to others.
+        """
+        before, now = set(self._listing(version).folders), self._listing(later_version).folders
+        rewritten = {Partition.of_folder(folder).month for folder in before.difference(now)}
+        unread = [folder for folder in now if folder not in before or Partition.of_folder(folder).month in rewritten]
+        return self._scan(unread).select(*self.schema.names), rewritten
 
-    def fetch(self, batch: DataFrame, key: str) -> DataFrame:
+    def fetch(self, batch: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
         """The published rows whose ``key`` occurs in ``batch``."""
-        return self.read() if self.is_empty else fetch_keys(self.read(), batch, key)
+        return self._fetch(self._listing().folders, batch, key, salting)
+
+    def partition_of(self, row: Column) -> Column:
+        """The :class:`Partition`, as a struct, of a row given as a struct."""
+        values = {MONTH: F.lit(None).cast(DATE), SLICE: F.lit(None).cast(INT)} | self._partition_columns(row.getField)
+        return F.struct(*values.values())
 
     def months_of(self, rows: DataFrame) -> set[date | None]:
-        """The partitions that ``rows`` would be stored in."""
+        """The months that ``rows`` would be stored in."""
         if not self.by_month_of:
             return {None}
-        return {row[0] for row in rows.select(month_of(self.by_month_of)).distinct().collect()}
+        return {row[0] for row in rows.select(self._partition_columns()[MONTH]).distinct().collect()}
 
     @property
     def is_empty(self) -> bool:
         return not self._listing().folders
 
+    @property
+    def row_count(self) -> int:
+        """The number of rows, without reading any."""
+        return self._listing().row_count
+
+    @property
+    def version(self) -> int:
+        """The number of publications so far. It is found by doubling and halving, without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not self._folder.exists(_listing_file(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2 + 1, key=is_free) - 1
+
+    @property
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return set(map(Partition.of_folder, self._listing().folders))
+
     @property
     def months(self) -> set[date | None]:
         """The first days of the months that hold rows."""
-        return {_month_in(folder) for folder in self._listing().folders}
+        return {partition.month for partition in self.partitions}
 
     @property
     def notes(self) -> Notes:
@@ -134,34 +181,46 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Add ``rows``."""
-        return self.replace_months((), rows, notes)
+        return self.replace_partitions((), rows, notes)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self.replace_months(self.months, rows, notes)
+        return self.replace_partitions(self.partitions, rows, notes)
 
     def replace_months(self, months: Months, rows: DataFrame, notes: Notes | None = None) -> int:
-        """Retire the stored ``months`` and add ``rows``, whichever months they fall in.
-
-        A table without partitions counts as the single month None.
+        """Retire the stored ``months`` and add ``rows``. A table without months counts as the single month None."""
+        return self.replace_partitions({each for each in self.partitions if each.month in months}, rows, notes)
+
+    def replace_partitions(
+        self,
+        partitions: Collection[Partition],
+        rows: DataFrame,
+        notes: Notes | None = None,
+        new_keys: DataFrame | None = None,
+    ) -> int:
+        """Retire the stored ``partitions`` and add ``rows``, whichever partitions they fall in.
+
+        If most of the rows are only being carried over, ``new_keys`` limits the primary key check to the others.
         """
         current = self._listing()
         row_count, written = self._write(rows)
-        folders = [*(folder for folder in current.folders if _month_in(folder) not in months), *written]
-        self._check_primary_key(folders, written)
-        self._publish(_Listing(current.number + 1, folders, {**current.notes, **(notes or {})}))
+        kept = [folder for folder in current.folders if Partition.of_folder(folder) not in partitions]
+        if self.primary_key and written:
+            self._check_primary_key(kept, written, new_keys)
+        total = self._count_kept(current, kept) + row_count
+        self._publish(replace(current, folders=kept + written, notes={**current.notes, **(notes or {})}, row_count=total))
         return row_count
 
     def note(self, notes: Notes) -> None:
         """Publish notes without changing any row."""
         current = self._listing()
-        self._publish(_Listing(current.number + 1, current.folders, {**current.notes, **notes}))
+        self._publish(replace(current, notes={**current.notes, **notes}))
 
-    def compact(self, max_loads: int = 30) -> int:
-        """Rewrite the months that appends have spread over more than ``max_loads`` folders."""
-        loads = Counter(map(_month_in, self._listing().folders))
-        scattered = {month for month, count in loads.items() if count > max_loads}
-        return self.replace_months(scattered, self.read(scattered)) if scattered else 0
+    def compact(self, max_loads: int = 30, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+        """Rewrite, through ``condense``, the partitions that appends have spread over more than ``max_loads`` folders."""
+        loads = Counter(map(Partition.of_folder, self._listing().folders))
+        scattered = {partition for partition, count in loads.items() if count > max_loads}
+        return self.replace_partitions(scattered, condense(self.read_partitions(scattered))) if scattered else 0
 
     def superseded_folders(self) -> list[str]:
         """Folders outside the published table, for a retention job to remove while no load or reader runs."""
@@ -173,60 +232,102 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @property
+    def _month_columns(self) -> tuple[str, ...]:
+        return (self.by_month_of,) if isinstance(self.by_month_of, str) else self.by_month_of
+
+    @property
+    def _layout(self) -> str:
+        return f"months of {self._month_columns}, slices {self.slices}"
+
+    def _partition_columns(self, column: Callable[[str], Column] = F.col) -> dict[str, Column]:
+        values = {}
+        if dates := list(map(column, self._month_columns)):
+            values[MONTH] = month_of(F.greatest(*dates) if len(dates) > 1 else dates[0])
+        if self.slices:
+            key = self.slices.key
+            values[SLICE] = self.slices.slice_of(column(key).cast(self.schema[key].dataType))
+        return values
+
+    def _scan_where(self, is_wanted: Callable[[Partition], bool]) -> DataFrame:
+        return self._scan([folder for folder in self._listing().folders if is_wanted(Partition.of_folder(folder))])
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         days = {f"{name}_day": DATE for name in self.searched_times}
-        schema = row_type(*self.schema, **days, **{_LOAD: TEXT}, **({MONTH: DATE} if self.by_month_of else {}))
+        levels = {_LOAD: TEXT} | ({MONTH: DATE} if self.by_month_of else {}) | ({SLICE: INT} if self.slices else {})
+        schema = row_type(*self.schema, **days, **levels)
         if not folders:
             return local_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _fetch(self, folders: Sequence[str], batch: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
+        if folders and self.slices and self.slices.key == key:
+            touched = {row[0] for row in batch.select(self._partition_columns()[SLICE]).distinct().collect()}
+            folders = [folder for folder in folders if Partition.of_folder(folder).slice in touched]
+        rows = self._scan(folders).select(*self.schema.names)
+        return fetch_keys(rows, batch, key, salting) if folders else rows
+
     def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
+        partition = self._partition_columns()
+        days = {f"{name}_day": date_of(name) for name in self.searched_times}
         shaped = rows.select(*self.schema.names).to(self.schema)
-        shaped = shaped.select("*", *(date_of(name).alias(f"{name}_day") for name in self.searched_times))
-        if self.by_month_of:
-            shaped = shaped.withColumn(MONTH, month_of(self.by_month_of))
-            if self.regroup:
-                # Rebalancing gathers a small month in one file and splits a large one over many tasks.
-                shaped = shaped.hint("rebalance", MONTH)
-        written = Observation()
-        nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in self.not_null)
-        writer = shaped.observe(written, F.count("*").alias("_rows"), *nulls).write
+        shaped = shaped.select("*", *(value.alias(name) for name, value in (days | partition).items()))
+        if partition and self.regroup:
+            # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
+            shaped = shaped.hint("rebalance", *partition)
+        written, required = Observation(), list(dict.fromkeys((*self.not_null, *self.primary_key)))
+        nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in required)
+        shaped = shaped.observe(written, F.count("*").alias("_rows"), *nulls)
+        if self.sorted_by:
+            shaped = shaped.sortWithinPartitions(*partition, *self.sorted_by)
         load = f"{_LOAD}={uuid4().hex}"
-        writer.option("parquet.compression.codec.zstd.level", self.zstd_level).parquet(
-            f"{self.path}/{load}", partitionBy=MONTH if self.by_month_of else None, compression="zstd"
-        )
+        writer = shaped.write.option("parquet.compression.codec.zstd.level", self.zstd_level)
+        writer.parquet(f"{self.path}/{load}", partitionBy=list(partition), compression="zstd")
         counts = written.get
-        if with_nulls := [name for name in self.not_null if counts[name]]:
+        if with_nulls := [name for name in required if counts[name]]:
             raise ConstraintViolation(f"{self.path}: null in {', '.join(with_nulls)}")
         return counts["_rows"], self._folders_of(load) if counts["_rows"] else []
 
     def _folders_of(self, load: str) -> list[str]:
-        if not self.by_month_of:
-            return [load]
-        return [f"{load}/{name}" for name in self._folder.names(load) if name.startswith(f"{MONTH}=")]
-
-    def _check_primary_key(self, folders: Sequence[str], written: Sequence[str]) -> None:
-        if not (self.primary_key and written):
-            return
+        folders = [load]
+        for level in self._partition_columns():
+            folders = [f"{above}/{name}" for above in folders for name in self._folder.names(above) if level in name]
+        return folders
+
+    def _count_kept(self, current: _Listing, kept: Sequence[str]) -> int:
+        retired = sorted(set(current.folders).difference(kept))
+        if not retired:
+            return current.row_count
+        return current.row_count - self._scan(retired).count() if kept else 0
+
+    def _check_primary_key(self, kept: Sequence[str], written: Sequence[str], new_keys: DataFrame | None) -> None:
+        """Only the rows that share a key with a new one are compared; the others were checked when they came."""
         if self.by_month_of in self.primary_key:
-            touched = {_month_in(folder) for folder in written}
-            folders = [folder for folder in folders if _month_in(folder) in touched]
-        require_primary_key(self._scan(folders), self.primary_key, self.path)
-
-    def _listing(self) -> _Listing:
-        newest = self._folder.last_match(f"{_PUBLISHED}/*.json")
-        return _Listing(**json.loads(self._folder.read_text(f"{_PUBLISHED}/{newest}"))) if newest else _Listing()
-
-    def _publish(self, listing: _Listing) -> None:
+            touched = {Partition.of_folder(folder).month for folder in written}
+            kept = [folder for folder in kept if Partition.of_folder(folder).month in touched]
+        rivals = self._scan(written)
+        if kept or new_keys is not None:
+            rivals = self._fetch([*kept, *written], rivals if new_keys is None else new_keys, self.primary_key[0])
+        require_primary_key(rivals, self.primary_key, self.path)
+
+    def _listing(self, version: int | None = None) -> _Listing:
+        version = self.version if version is None else version
+        listing = _Listing(**json.loads(self._folder.read_text(_listing_file(version)))) if version else _Listing()
+        if listing.folders and listing.layout != self._layout:
+            raise ValueError(f"{self.path} is stored by {listing.layout}, not by {self._layout}")
+        return listing
+
+    def _publish(self, changed: _Listing) -> None:
+        """Make a changed copy of the current listing the next version."""
+        listing = replace(changed, version=changed.version + 1, layout=self._layout)
         draft = f"{_PUBLISHED}/{uuid4().hex}.draft"
         self._folder.create_text(draft, json.dumps(vars(listing)))
-        self._folder.move(draft, f"{_PUBLISHED}/{listing.number:012d}.json")
+        self._folder.move(draft, _listing_file(listing.version))
 
 
-def _month_in(folder: str) -> date | None:
-    month = folder.partition(f"/{MONTH}=")[2]
-    return None if month in ("", _NO_MONTH) else date.fromisoformat(month)
+def _listing_file(version: int) -> str:
+    return f"{_PUBLISHED}/{version:012d}.json"
 
 
 def create_table(rows: DataFrame, path: str, **layout) -> Table:

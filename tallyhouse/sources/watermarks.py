@@ -38,12 +38,16 @@ class Watermarks:
         """The mark of one table; see :func:`watermark_of`."""
         return watermark_of(self.table.read(), table_name)
 
-    def advance(self, table_names: Collection[str], run_at: datetime) -> None:
-        """Set the named tables' marks to the start of the run, adding the rows that are missing.
+    def advance(self, table_names: Collection[str], run_at: datetime, *, rewind: bool = False) -> None:
+        """Move the named tables' marks to the start of the run, adding the rows that are missing.
 
-        The start, not the end: a row changed while the load ran is then picked up by the next one.
+        The start, not the end: a row changed while the load ran is then picked up by the next one. A mark that is
+        later already, as when an older run is repeated, is set back only with ``rewind``.
         """
         advanced = local_rows(self.table.spark, [(name, run_at) for name in table_names], LOAD_MARKS.schema)
         with _advancing:
-            others = self.table.read().where(~F.col("table_name").isin(*table_names))
-            self.table.replace(others.unionByName(advanced).coalesce(1))
+            marks = self.table.read()
+            if rewind:
+                marks = marks.where(~F.col("table_name").isin(*table_names))
+            by_table = marks.unionByName(advanced).coalesce(1).groupBy("table_name")
+            self.table.replace(by_table.agg(F.max("last_load_date").alias("last_load_date")))

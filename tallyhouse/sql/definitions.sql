@@ -82,6 +82,59 @@ type_keys AS (
     FROM postings JOIN runs ON arrived_at < run_at WHERE transaction_type IS NOT NULL GROUP BY transaction_type
 ),
 
+-- What the full refreshes stage, and what each then finds, loads and re-sums.
+staged_postings AS (
+    SELECT s.*, min(run_at) AS staged_at FROM postings s
+    JOIN runs ON arrived_at < run_at AND (created_at >= watermark OR updated_at >= watermark) GROUP BY ALL
+),
+staged_accounts AS (
+    SELECT s.*, min(run_at) AS staged_at FROM analytic_accounts s
+    JOIN runs ON arrived_at < run_at AND (created_at >= watermark OR updated_at >= watermark) GROUP BY ALL
+),
+staged_ledger_accounts AS (
+    SELECT s.*, min(run_at) AS staged_at FROM synthetic_accounts s
+    JOIN runs ON arrived_at < run_at AND (created_at >= watermark OR updated_at >= watermark) GROUP BY ALL
+),
+staged_organizations AS (
+    SELECT s.*, min(run_at) AS staged_at FROM organizations s
+    JOIN runs ON arrived_at < run_at AND (created_at >= watermark OR updated_at >= watermark) GROUP BY ALL
+),
+refreshed_members AS (
+    SELECT * FROM staged_accounts JOIN runs ON staged_at <= run_at WHERE analytic_account_number IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY run_at, analytic_account_number
+        ORDER BY updated_at DESC, arrived_at DESC, organization_id DESC, synthetic_account_number DESC,
+                 balance DESC, created_at DESC) = 1
+),
+refreshed_newest AS (
+    SELECT * FROM staged_postings JOIN runs ON staged_at <= run_at
+    QUALIFY row_number() OVER (PARTITION BY run_at, transaction_id ORDER BY updated_at DESC, arrived_at DESC) = 1
+),
+refreshed_loadable AS (
+    SELECT *, greatest(created_at, updated_at) AS changed_at
+    FROM refreshed_newest SEMI JOIN refreshed_members USING (run_at, analytic_account_number)
+    WHERE transaction_date IS NOT NULL AND transaction_type IS NOT NULL
+),
+refreshed_fact AS (
+    SELECT * FROM refreshed_loadable QUALIFY run_at = min(run_at) OVER (PARTITION BY transaction_id)
+),
+refreshed_history_1 AS (
+    SELECT * FROM refreshed_loadable WHERE run_at = '2024-07-01' AND changed_at >= '1970-01-01'
+),
+refreshed_history_2 AS (
+    FROM refreshed_history_1 UNION ALL FROM refreshed_loadable
+    WHERE run_at = '2025-01-01' AND changed_at >= (SELECT coalesce(max(run_at), '1970-01-01') FROM refreshed_history_1)
+),
+refreshed_history_3 AS (
+    FROM refreshed_history_2 UNION ALL FROM refreshed_loadable
+    WHERE run_at = '2025-04-01' AND changed_at >= (SELECT coalesce(max(run_at), '1970-01-01') FROM refreshed_history_2)
+),
+refreshed_balances AS (
+    SELECT organization_id, run_at, sum(balance) AS balance FROM refreshed_members m
+    WHERE organization_id IN (SELECT organization_id FROM staged_organizations o WHERE o.staged_at <= m.run_at)
+    GROUP BY organization_id, run_at HAVING bool_or(updated_at >= watermark)
+),
+
 -- The version of an account that wins at each time of effect.
 account_states AS (
     SELECT *, coalesce(updated_at, created_at) AS valid_from

@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
@@ -19,6 +20,7 @@ from tallyhouse.sources.table import Table
 
 SOURCES = (
     *inputs.ACCOUNTING_SOURCES,
+    inputs.BRANCH_ORGANIZATIONS,
     inputs.LOANS,
     inputs.PAYMENTS,
     inputs.PAYMENTS_REPLICA,
@@ -78,6 +80,12 @@ def frame(spark, source, *rows):
     return local_rows(spark, rows, source.schema)
 
 
+def many(spark, source, row, ids):
+    """One row repeated for a range of ids."""
+    rows = spark.range(ids.start, ids.stop, ids.step).toDF(source.key)
+    return rows.crossJoin(frame(spark, source, row).drop(source.key))
+
+
 def write_rows(path, source, rows):
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(source.columns, row)) for row in rows]
@@ -115,6 +123,23 @@ def stop_publishing(path_ending):
         yield
 
 
+@contextmanager
+def work_done(spark):
+    """After the block, the rows that its Spark stages ``read`` from files, ``shuffled`` and ``wrote``."""
+    context = spark.sparkContext._jsc.sc()
+    first_job, work = context.dagScheduler().numTotalJobs(), SimpleNamespace(read=0, shuffled=0, wrote=0)
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    # Skipped stages did no work, and Spark forgets them first.
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.read += stage.inputRecords()
+        work.shuffled += stage.shuffleWriteRecords()
+        work.wrote += stage.outputRecords()
+
+
 def executed_plan(rows):
     """The physical plan after running it, so with the choices of adaptive execution."""
     rows.collect()

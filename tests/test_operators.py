@@ -14,7 +14,7 @@ from tallyhouse.operators.rows import bind_by_name, distinct_new_rows, latest_ro
 from tallyhouse.operators.temporal import as_of_join
 from tallyhouse.schemas import BIGINT, TEXT, local_rows, row_type
 from tallyhouse.session import session_settings
-from tests.support import executed_plan, listed
+from tests.support import executed_plan, listed, work_done
 
 
 def numbers(spark, names, rows):
@@ -166,7 +166,14 @@ def test_keys_are_broadcast_only_if_they_measure_small(spark, as_if_large, monke
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", limit)
     fetched = joins.fetch_keys(spark.range(100), numbers(spark, "id", [(5,), (5,), (None,), (40,)]), "id")
     assert listed(fetched) == [(5,), (40,)]
-    assert ("BroadcastHashJoin" in executed_plan(fetched)) == bool(limit)
+    assert ("BroadcastHashJoin [id" in executed_plan(fetched)) == bool(limit)
+
+
+def test_keys_too_many_to_broadcast_still_keep_other_stored_rows_out_of_the_shuffle(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 0)
+    with work_done(spark) as work:
+        assert len(joins.fetch_keys(spark.range(200_000), spark.range(0, 200_000, 100), "id").collect()) == 2000
+    assert work.shuffled < 10_000
 
 
 def test_keys_beyond_the_stored_ones_do_not_count_against_a_broadcast(spark, as_if_large, monkeypatch):

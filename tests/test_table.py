@@ -13,6 +13,7 @@ from tallyhouse.reports import RowCounts
 from tallyhouse.sources import workspace
 from tallyhouse.sources.inputs import PAYMENTS
 from tallyhouse.sources.merge import apply_changes
+from tallyhouse.sources.partitioning import Buckets, KeyRanges
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.watermarks import Watermarks
 from tests.support import at, day, frame, listed, payment
@@ -100,13 +101,14 @@ def test_compaction_rewrites_only_scattered_months(spark, table):
 def test_the_newest_of_many_loads_is_read(table):
     for run in range(2, 13):
         table.note({"run": run})
-    assert table.notes == {"run": 12}
+    assert (table.notes, table.version, table.row_count) == ({"run": 12}, 12, len(STORED))
 
 
 def test_watermarks_start_at_the_epoch_and_match_names_exactly(spark, tmp_path):
     marks = Watermarks(spark, str(tmp_path))
     marks.advance(["a", "b"], at("2024-01-01"))
     marks.advance(["a"], at("2024-03-10 02:30"))
+    marks.advance(["a"], at("2024-02-01"))
     assert [marks.get(name) for name in "abA"] == [at("2024-03-10 02:30"), at("2024-01-01"), EPOCH]
 
 
@@ -117,3 +119,13 @@ def test_a_snapshot_removes_only_itself(spark):
         assert file.exists()
     assert not file.exists()
     assert kept.count() == 3
+
+
+@pytest.mark.parametrize("slices", [KeyRanges("payment_id", bits=1), Buckets("payment_id", 5)])
+def test_a_fetch_opens_only_the_slices_of_its_keys(spark, tmp_path, slices):
+    table = Table(spark, str(tmp_path), PAYMENTS.schema, slices=slices)
+    table.append(frame(spark, PAYMENTS, *map(payment, [None, *range(-6, 6)])))
+    fetched = table.fetch(frame(spark, PAYMENTS, payment(-3)), "payment_id")
+    assert (listed(fetched), len(fetched.inputFiles())) == ([payment(-3)], 1)
+    with pytest.raises(ValueError, match="is stored by"):
+        replace(table, slices=Buckets("payment_id", 6)).read()

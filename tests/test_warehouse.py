@@ -1,14 +1,28 @@
 """Repeats, stops and options of the warehouse loads."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.functions.times import EPOCH
-from tallyhouse.plans.warehouse import dimensions, facts, marts, staging
+from tallyhouse.functions.times import EPOCH, timestamp
+from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.plans.warehouse import dimensions, facts, marts, quarantine, staging, star
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, DIMENSIONS, ORGANIZATION_DIMENSION, STAGING, Warehouse
 from tallyhouse.plans.warehouse.refresh import refresh_warehouse
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources.inputs import ACCOUNTING_SOURCES, ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS
-from tests.support import Stopped, account, at, frame, listed, organization, posting, stop_publishing, write_tables
+from tests.support import (
+    Stopped,
+    account,
+    at,
+    frame,
+    listed,
+    many,
+    organization,
+    posting,
+    stop_publishing,
+    work_done,
+    write_tables,
+)
 
 FIRST, SECOND, THIRD = at("2024-02-01"), at("2024-03-01"), at("2024-04-01")
 
@@ -60,8 +74,9 @@ def contents(warehouse):
         warehouse.skipped_postings,
         warehouse.organization_balances,
         warehouse.transactions_history,
+        warehouse.run_reports,
     ]
-    return [listed(table.read()) for table in tables]
+    return [listed(table.read().drop("execution_seconds")) for table in tables]
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +89,7 @@ def test_refresh_carries_changes_through_every_layer(undisturbed):
     warehouse, (_, second) = undisturbed
     fact = listed(warehouse.fact_transactions.read(), "transaction_id", "amount", "loaded_at")
     assert fact == [(1, 10, FIRST), (2, 10, SECOND), (5, 10, SECOND)]
-    skipped = listed(warehouse.skipped_postings.read(), "transaction_id", "skip_reason")
+    skipped = listed(quarantine.held_after(warehouse), "transaction_id", "skip_reason")
     assert skipped == [(3, "no_date"), (4, "no_type")]
     assert listed(warehouse.transactions_history.read(), "transaction_id", "amount") == [(1, 10), (1, 15), (5, 10)]
     assert listed(warehouse.organization_balances.read(), "organization_id", "total_balance") == [(1, 170), (2, None)]
@@ -88,9 +103,9 @@ def test_a_refresh_stopped_again_and_again_ends_like_an_undisturbed_one(warehous
     for table in ("staging/watermarks", "core/transaction_types", "core/skipped_postings", "mart/watermarks"):
         with stop_publishing(table), pytest.raises(Stopped):
             refresh_warehouse(warehouse, sources, SECOND)
-    repeat = refresh_warehouse(warehouse, sources, SECOND)
+    finishing, repeat = (refresh_warehouse(warehouse, sources, SECOND) for _ in range(2))
     assert contents(warehouse) == contents(undisturbed[0])
-    assert not any(counts.inserted or counts.updated for counts in repeat.values())
+    assert not any(counts.inserted or counts.updated for counts in (*finishing.values(), *repeat.values()))
 
 
 @pytest.mark.parametrize("table", ["staging/postings", "staging/watermarks"])
@@ -104,7 +119,7 @@ def test_a_stopped_staging_run_leaves_the_watermark(warehouse, sources, table):
 
 def test_compacting_twice_removes_nothing_more(warehouse, postings):
     table = warehouse.staging(POSTINGS)
-    table.append(postings)
+    table.append(postings.withColumn("staged_at", timestamp(THIRD)))
     assert [staging.compact_postings(table, FIRST).deleted for _ in range(2)] == [2, 0]
 
 
@@ -174,6 +189,121 @@ def test_two_history_runs_on_one_day(spark, warehouse, accounts, replace_today,
 
 def test_the_monthly_mart_takes_each_fact_once(undisturbed):
     warehouse, _ = undisturbed
-    counts = [marts.update_monthly_transactions(warehouse, run_at) for run_at in (FIRST, SECOND, FIRST, SECOND)]
-    assert counts == [RowCounts(1), RowCounts(2), RowCounts(), RowCounts()]
+    assert [marts.update_monthly_transactions(warehouse) for _ in range(2)] == [RowCounts(3), RowCounts()]
     assert listed(warehouse.monthly_transactions.read().groupBy().sum()) == [(30, 3)]
+
+
+def mart_and_fact_totals(warehouse):
+    marts.update_monthly_transactions(warehouse)
+    fact = warehouse.fact_transactions.read().select("amount", "transaction_count")
+    return [tuple(rows.groupBy().sum().first()) for rows in (warehouse.monthly_transactions.read(), fact)]
+
+
+def test_the_monthly_mart_follows_a_replaced_fact(warehouse, postings, accounts):
+    for today, totals in (("2024-04-01", (35, 3)), ("2024-04-02", (35, 3)), ("2026-02-11", (10, 1))):
+        facts.load_initial_facts(warehouse, postings, accounts, at(today).date())
+        assert mart_and_fact_totals(warehouse) == [totals] * 2
+
+
+def test_the_monthly_mart_takes_facts_whose_load_was_restarted_after_it_ran(warehouse, postings, accounts):
+    facts.load_fact_dimensions(warehouse, postings, accounts, FIRST)
+    with stop_publishing("fact_transactions"), pytest.raises(Stopped):
+        facts.load_missing_facts(warehouse, postings, FIRST)
+    assert mart_and_fact_totals(warehouse) == [(None, None)] * 2
+    facts.load_missing_facts(warehouse, postings, FIRST)
+    assert mart_and_fact_totals(warehouse) == [(10, 1)] * 2
+
+
+def test_the_run_report_counts_what_each_run_stored(undisturbed):
+    reports = undisturbed[0].run_reports.read()
+    assert reports.where("execution_seconds > 0").count() == 2 * 11
+    accounts = reports.where("table_name = 'analytic_accounts'").drop("table_name", "execution_seconds")
+    assert listed(accounts) == [
+        (FIRST, "core", 2, 0, 2),
+        (FIRST, "staging", 3, 0, 3),
+        (SECOND, "core", 1, 1, 3),
+        (SECOND, "staging", 2, 0, 5),
+    ]
+
+
+def test_the_quarantine_of_a_past_run_can_be_read_and_audited(undisturbed, postings):
+    warehouse, _ = undisturbed
+    then = quarantine.held_after(warehouse, FIRST)
+    assert listed(then, "transaction_id", "skip_reason") == [(2, "unknown_account"), (3, "no_date"), (4, "no_type")]
+    quarantine.require_accounted_for(warehouse, postings, quarantine.held_after(warehouse))
+    with pytest.raises(ConstraintViolation, match="posting 2 is loaded or quarantined 2 times"):
+        quarantine.require_accounted_for(warehouse, postings, then)
+
+
+def test_the_star_report_groups_by_any_dimension(undisturbed):
+    warehouse, _ = undisturbed
+    by_owner = star.star_totals(warehouse, ["organization_id", "account_type", "transaction_type"])
+    assert listed(by_owner) == [(1, None, "cashback", 10, 1, 1), (1, None, "deposit", 10, 1, 1), (2, None, "deposit", 10, 1, 1)]
+    assert listed(star.star_totals(warehouse, ["organization_name", "transaction_year"])) == [("Company", 2024, 30, 3, 2)]
+
+
+def test_the_audit_names_the_layer_at_which_a_posting_stopped(spark, undisturbed, postings):
+    source = postings.unionByName(frame(spark, POSTINGS, posting(6, amount=7, arrived_at="2024-02-20")))
+    assert listed(star.reconcile_with_source(undisturbed[0], source)) == [
+        (1, "outdated", "corrected_after_load", 15, 10, 5),
+        (3, "missing", "skipped", 10, None, 10),
+        (4, "missing", "skipped", 10, None, 10),
+        (6, "missing", "not_staged", 7, None, 7),
+    ]
+
+
+def test_later_loads_keep_the_buckets_that_a_warehouse_was_started_with(spark, tmp_path):
+    rows = [posting(number, when) for number in range(600) for when in ("2024-01-10", "2024-02-10")]
+    sources, root = write_tables(tmp_path, postings=rows, analytic_accounts=ACCOUNT_ROWS), str(tmp_path / "warehouse")
+    Warehouse.with_buckets(spark, root, 3)
+    for run_at in (FIRST, SECOND):
+        refresh_warehouse(Warehouse(spark, root), sources, run_at, ["postings", "analytic_accounts"])
+    by_id = star.key_placement(Warehouse(spark, root)).where("table_name != 'fact_transactions'")
+    places = listed(by_id.select("key_value", "bucket", "row_count").distinct())
+    assert len(places) == 600 and {row_count for *_, row_count in places} == {2}
+    assert all(160 < sum(bucket == number for _, bucket, _ in places) < 240 for number in range(3))
+    with pytest.raises(ValueError, match="still empty"):
+        Warehouse.with_buckets(spark, root, 4)
+
+
+def without_columns(folder, rows, *columns):
+    path = f"{write_tables(folder, postings=rows)}/postings.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(list(columns)), path)
+    return str(folder)
+
+
+def test_a_source_without_arrival_times_reaches_the_fact_in_the_run_that_reads_it(warehouse, tmp_path, accounts):
+    facts.load_fact_dimensions(warehouse, frame(warehouse.spark, POSTINGS), accounts, at("2024-01-02"))
+    live = without_columns(tmp_path, [posting(1), posting(2, updated_at="2030-01-01")], "arrived_at")
+    runs = [refresh_warehouse(warehouse, live, run_at, ["postings"]) for run_at in (FIRST, SECOND)]
+    assert [run["staging", "postings"].inserted for run in runs] == [2, 0]
+    assert listed(warehouse.staging(POSTINGS).read(), "transaction_id", "staged_at") == [(1, FIRST), (2, FIRST)]
+    assert listed(warehouse.fact_transactions.read(), "transaction_id", "loaded_at") == [(1, FIRST), (2, FIRST)]
+
+
+def test_a_source_that_lacks_another_column_is_refused(warehouse, tmp_path):
+    with pytest.raises(ValueError, match="lacks updated_at"):
+        staging.load_staging(warehouse, without_columns(tmp_path, POSTING_ROWS, "updated_at"), FIRST, ["postings"])
+    assert warehouse.watermarks(STAGING).get("postings") == EPOCH
+
+
+def test_repeating_an_older_run_lowers_no_watermark(warehouse, sources):
+    inserted = [staging.load_staging(warehouse, sources, run_at, ["postings"])[0].rows_inserted for run_at in (SECOND, FIRST)]
+    assert (inserted, warehouse.watermarks(STAGING).get("postings")) == ([6, 0], SECOND)
+
+
+def test_a_small_run_costs_what_its_increment_costs(spark, warehouse, tmp_path, as_if_large):
+    history = 200_000
+    loaded, stuck = posting(0), posting(0, transaction_type=None)
+    old = many(spark, POSTINGS, loaded, range(0, history, 2)).union(many(spark, POSTINGS, stuck, range(1, history, 2)))
+    old.write.parquet(str(tmp_path / "old" / "postings.parquet"))
+    frame(spark, ANALYTIC_ACCOUNTS, account("A")).write.parquet(str(tmp_path / "old" / "analytic_accounts.parquet"))
+    refresh_warehouse(warehouse, str(tmp_path / "old"), FIRST, ["postings", "analytic_accounts"])
+    new = [posting(history + 1, "2024-02-10"), posting(history + 2, "2024-03-10"), posting(1, "2024-03-10")]
+    refresh_warehouse(warehouse, write_tables(tmp_path / "new", postings=new), SECOND, ["postings"])
+    with work_done(spark) as work:
+        third = refresh_warehouse(warehouse, str(tmp_path / "new"), THIRD, ["postings"])
+    assert third["core", "fact_transactions"] == RowCounts(inserted=2, skipped=history // 2 - 1)
+    assert work.shuffled < 200 and work.wrote < 50
+    # The old id costs a page of the quarantine and one of the fact.
+    assert work.read < history / 4
