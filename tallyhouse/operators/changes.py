@@ -1,15 +1,11 @@
 """Row-level differences between what a table holds and what it should hold."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of, differs, holds
-from tallyhouse.operators.filters import arrived_before
-from tallyhouse.operators.joins import fetch_keys
 
 INSERT = "insert"
 UPDATE = "update"
@@ -58,36 +54,3 @@ def update_from(stored: DataFrame, source: DataFrame, key: str, columns: Sequenc
     return matched.select(
         key, F.lit(UPDATE).alias("action"), F.struct(*stored.columns).alias("old"), F.struct(*assigned).alias("new")
     )
-
-
-@dataclass(frozen=True)
-class Increment:
-    """The row versions that a run has not processed yet, beside those that earlier runs did.
-
-    Scheduled runs and stream batches both describe their input this way, and so share their merges.
-    """
-
-    new: DataFrame
-    earlier: DataFrame | None = None
-
-    @classmethod
-    def between(cls, versions: DataFrame, previous_run: datetime | None, run_at: datetime) -> "Increment":
-        """Split the versions visible at ``run_at`` by whether the previous run could see them."""
-        visible = versions.where(arrived_before(run_at))
-        if previous_run is None:
-            return cls(visible)
-        return cls(visible.where(~arrived_before(previous_run)), versions.where(arrived_before(previous_run)))
-
-    def everything(self) -> DataFrame:
-        """Earlier and new versions together."""
-        return self.new if self.earlier is None else self.earlier.unionByName(self.new)
-
-    def earlier_versions(self, key: str, of: DataFrame | None = None) -> DataFrame:
-        """The earlier versions of the keys in ``of``, by default of the keys that have new versions."""
-        if self.earlier is None:
-            return self.new.limit(0)
-        return fetch_keys(self.earlier, self.new if of is None else of, key)
-
-    def all_versions(self, key: str, of: DataFrame | None = None) -> DataFrame:
-        """The new versions together with :meth:`earlier_versions`."""
-        return self.earlier_versions(key, of).unionByName(self.new)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_of, months_from
-from tallyhouse.operators.changes import Increment, row_changes
+from tallyhouse.operators.changes import row_changes
+from tallyhouse.operators.joins import fetch_keys
 from tallyhouse.operators.rows import latest_rows
 from tallyhouse.operators.temporal import (
     as_of_join,
@@ -22,6 +23,7 @@ from tallyhouse.schemas import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIMESTAMP, row_
 from tallyhouse.sources.inputs import POSTINGS
 from tallyhouse.sources.merge import apply_changes
 from tallyhouse.sources.table import Notes, Table
+from tallyhouse.sources.versions import arrivals, visible
 from tallyhouse.sources.workspace import materialized
 
 TRACKED = (ORGANIZATION, LEDGER_ACCOUNT, "balance")
@@ -40,22 +42,24 @@ def account_history_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, by_month_of="valid_from")
 
 
-def merge_account_history(history: Table, accounts: Increment, notes: Notes) -> RowCounts:
-    """Rebuild the history of the accounts that have new versions, and store the difference.
+def merge_account_history(history: Table, new: DataFrame, earlier: DataFrame, notes: Notes) -> RowCounts:
+    """Rebuild the history of the accounts that have ``new`` versions, and store the difference.
 
     A late version can split a period, or bring back a version that had changed nothing when it came. So
-    a touched account is rebuilt from all of its versions rather than patched from its stored periods.
+    a touched account is rebuilt with all of its ``earlier`` versions rather than patched from its stored periods.
     """
     key = [ACCOUNT, "valid_from"]
-    rebuilt = validity_periods(accounts.all_versions(ACCOUNT), ACCOUNT, TRACKED)
-    changes = row_changes(history.fetch(accounts.new, ACCOUNT), rebuilt, key, deletes=True)
+    rebuilt = validity_periods(earlier.unionByName(new), ACCOUNT, TRACKED)
+    changes = row_changes(history.fetch(new, ACCOUNT), rebuilt, key, deletes=True)
     return reported(history.path, apply_changes(history, changes, key, notes))
 
 
 def load_account_history(history: Table, accounts: DataFrame, run_at: datetime) -> RowCounts:
     """Merge in the account versions that arrived since the history's last run."""
-    increment = Increment.between(accounts, history.last_run, run_at)
-    return merge_account_history(history, increment, history.run_note(run_at))
+    last_run = history.last_run
+    new = arrivals(accounts, last_run, run_at)
+    earlier = fetch_keys(visible(accounts, last_run), new, ACCOUNT) if last_run else new.limit(0)
+    return merge_account_history(history, new, earlier, history.run_note(run_at))
 
 
 def postings_with_account_state(postings: DataFrame, accounts: DataFrame) -> DataFrame:

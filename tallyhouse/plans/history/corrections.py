@@ -1,61 +1,100 @@
 """A fact table that follows corrections, and the reload of chosen months."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_of, timestamp
-from tallyhouse.operators.changes import Increment, row_changes
-from tallyhouse.operators.joins import Salting, fetch_keys, unmatched
+from tallyhouse.functions.times import date_of, month_of, timestamp
+from tallyhouse.operators.changes import row_changes
+from tallyhouse.operators.joins import Salting, fetch_keys, lookup, unmatched
 from tallyhouse.plans.ledger import ACCOUNT, DAILY_FACT, POSTING_ID, daily_facts
 from tallyhouse.reports import RowCounts, reported
-from tallyhouse.schemas import TIMESTAMP, row_type
+from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, row_type
 from tallyhouse.session import cached
+from tallyhouse.sources.inputs import POSTINGS
 from tallyhouse.sources.merge import apply_changes
+from tallyhouse.sources.partitioning import KeyRanges
+from tallyhouse.sources.seen import remember, seen_versions_table
 from tallyhouse.sources.table import Notes, Table
+from tallyhouse.sources.versions import Versions, arrivals
 
+_MERGES = "merges"
 
-def corrected_fact_table(spark: SparkSession, path: str) -> Table:
+
+def corrected_fact_table(spark: SparkSession, path: str, slices: KeyRanges = KeyRanges(POSTING_ID)) -> Table:
     """One row per booked posting, with the time of the run that last changed it."""
-    schema = row_type(*DAILY_FACT, merged_at=TIMESTAMP)
-    return Table(spark, path, schema, by_month_of="transaction_date", not_null=["transaction_date"])
+    schema, day = row_type(*DAILY_FACT, merged_at=TIMESTAMP), "transaction_date"
+    return Table(spark, path, schema, by_month_of=day, slices=slices, sorted_by=[POSTING_ID], not_null=[day])
+
+
+@dataclass(frozen=True)
+class MergeMemory:
+    """What the merges into a fact keep beside it, so that none has to search earlier deliveries."""
+
+    fact: Table
+
+    @property
+    def postings(self) -> Table:
+        """The latest version of every posting, booked or not."""
+        return seen_versions_table(self.fact.spark, POSTINGS, f"{self.fact.path}/memory/postings", self.fact.slices)
+
+    @property
+    def accounts(self) -> Table:
+        """The known account numbers, each with the number of the merge that brought it."""
+        return self._by_account("accounts", merge=BIGINT)
+
+    @property
+    def waiting(self) -> Table:
+        """The postings that came before their account."""
+        return self._by_account("waiting", transaction_id=BIGINT)
+
+    def _by_account(self, name: str, **columns) -> Table:
+        schema = row_type(analytic_account_number=TEXT, **columns)
+        return Table(self.fact.spark, f"{self.fact.path}/memory/{name}", schema, sorted_by=[ACCOUNT])
 
 
 def merge_corrections(
-    fact: Table, postings: Increment, accounts: Increment, merged_at: datetime, notes: Notes
+    fact: Table, postings: DataFrame, accounts: DataFrame, merged_at: datetime, notes: Notes
 ) -> RowCounts:
-    """Bring the fact in line with the postings that have a new version or whose account just appeared.
+    """Bring the fact in line with new versions of postings, and with the postings whose account just appeared.
 
-    A correction replaces its fact, also in another month, and a posting that stops qualifying is removed.
+    A correction replaces its fact, also in another month, and a posting that stops qualifying is removed. The fact is
+    published last. Writing the same rows to the memory twice does no harm, so a stopped merge can be repeated.
     """
-    with cached(_affected_ids(postings, accounts)) as affected:
-        current = daily_facts(postings.all_versions(POSTING_ID, of=affected), accounts.everything())
-        changes = row_changes(
-            fact.fetch(affected, POSTING_ID),
-            current.withColumn("merged_at", timestamp(merged_at)),
-            [POSTING_ID],
-            compare=DAILY_FACT.names,
-            deletes=True,
-        )
-        return reported(fact.path, apply_changes(fact, changes, [POSTING_ID], notes))
-
-
-def _affected_ids(postings: Increment, accounts: Increment) -> DataFrame:
-    changed = postings.new.select(POSTING_ID)
-    if postings.earlier is None:
-        return changed
-    opened = accounts.new.select(ACCOUNT).distinct()
-    if accounts.earlier is not None:
-        opened = unmatched(opened, accounts.earlier.select(ACCOUNT).distinct(), ACCOUNT)
-    released = fetch_keys(postings.earlier, opened, ACCOUNT, Salting(postings.earlier, POSTING_ID))
-    return changed.unionByName(released.select(POSTING_ID)).distinct()
-
-
-def load_corrections(fact: Table, postings: DataFrame, accounts: DataFrame, run_at: datetime) -> RowCounts:
+    memory, merge = MergeMemory(fact), fact.notes.get(_MERGES, 0) + 1
+    new = postings.select(*memory.postings.schema.names)
+    with cached(new.select(POSTING_ID).unionByName(_release_postings(memory, accounts, merge))) as affected:
+        versions = memory.postings.fetch(affected, POSTING_ID).unionByName(new)
+        salting = Salting(versions, POSTING_ID)
+        with cached(lookup(POSTINGS.latest(versions), memory.accounts.read(), ACCOUNT, salting=salting)) as current:
+            remember(memory.postings, current, POSTINGS.latest)
+            complete = current.dropna(subset=[ACCOUNT, "transaction_date", "transaction_type"])
+            memory.waiting.append(complete.where(F.isnull("merge")))
+            booked = complete.where(F.isnotnull("merge")).withColumn("transaction_date", date_of("transaction_date"))
+            wanted = booked.select(*DAILY_FACT.names, timestamp(merged_at).alias("merged_at"))
+            stored = fact.fetch(affected, POSTING_ID)
+            changes = row_changes(stored, wanted, [POSTING_ID], compare=DAILY_FACT.names, deletes=True)
+            return reported(fact.path, apply_changes(fact, changes, [POSTING_ID], {**notes, _MERGES: merge}))
+
+
+def _release_postings(memory: MergeMemory, accounts: DataFrame, merge: int) -> DataFrame:
+    """Learn the new account numbers, and return the ids of the postings that were waiting for them."""
+    known, waiting = memory.accounts, memory.waiting
+    with cached(accounts.select(ACCOUNT).dropna().distinct()) as numbers:
+        known.append(unmatched(numbers, known.fetch(numbers, ACCOUNT), ACCOUNT).withColumn("merge", F.lit(merge)))
+    for table in (known, waiting):
+        table.compact()
+    opened = known.read().where(F.col("merge") == merge)
+    return waiting.fetch(opened, ACCOUNT, Salting(waiting.read(), POSTING_ID)).select(POSTING_ID)
+
+
+def load_corrections(fact: Table, postings: Versions, accounts: Versions, run_at: datetime) -> RowCounts:
     """Merge in the postings and accounts that arrived since the fact's last run."""
-    increments = (Increment.between(versions, fact.last_run, run_at) for versions in (postings, accounts))
-    return merge_corrections(fact, *increments, run_at, fact.run_note(run_at))
+    new_versions = (arrivals(versions, fact.last_run, run_at) for versions in (postings, accounts))
+    return merge_corrections(fact, *new_versions, run_at, fact.run_note(run_at))
 
 
 def reload_months(

@@ -1,11 +1,13 @@
 """The landing folder and the lines of the files in it.
 
 A delivery is a plain file, or, if it is too large for one writer, a folder ``file_name=<name>`` of
-volumes. Every physical file starts with a header line.
+volumes. Every physical file starts with a header line. A delivery is known by its path under the landing folder.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tallyhouse.functions.text import matches
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import INT, TEXT, row_type
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.files import ANY_FILE_AGE, Folder
 from tallyhouse.sources.workspace import snapshot
 
 HEADER = "id,value"
@@ -24,11 +27,12 @@ LINES_PER_VOLUME = 100_000
 # quantifiers keep matching linear and off the stack however long a line is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _LINE = rf"\A({_FIELD}),({_FIELD})(?:,(?:{_FIELD}))*+\z"
-_VOLUME_PATH = r"/file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/volume=[^/]*/[^/]*\z"
+_VOLUME_PATH = r"\A(.*/)?file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/volume=[^/]*/[^/]*\z"
+_SCHEME_AND_HOST = r"\A[^/]*+(?://[^/]*+)?+"
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
-    """Turn archived ``(file_name, line_no, line_text)`` rows back into deliveries in a new folder."""
+    """Turn archived ``(file_name, line_no, line_text)`` rows back into deliveries, added to ``folder``."""
     place = ["file_name", "volume"]
     placed = lines.withColumn("volume", F.floor(F.col("line_no") / lines_per_volume))
     first_volume = F.min("volume").over(Window.partitionBy("file_name"))
@@ -39,7 +43,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_volume: int = LINES_P
         .repartition(shuffle_partitions(lines.sparkSession), *place)
         .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
     )
-    ordered.select(*place, "line_text").write.partitionBy(*place).text(folder, lineSep="\r\n")
+    ordered.select(*place, "line_text").write.mode("append").partitionBy(*place).text(folder, lineSep="\r\n")
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -48,7 +52,8 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     The text source is used because Spark's CSV source drops blank lines and repairs stray quotes, and
     both must be reported here.
     """
-    text = reader.schema(row_type(line=TEXT)).text(folder, lineSep="\n", recursiveFileLookup=True)
+    reader = reader.schema(row_type(line=TEXT)).options(**ANY_FILE_AGE)
+    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     line = F.col("line")
     return text.select(
         F.col("_metadata.file_path").alias("path"),
@@ -58,22 +63,33 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 @contextmanager
-def parsed_deliveries(scanned: DataFrame) -> Iterator[DataFrame]:
-    """Parse the output of :func:`scan_lines`, once, into a snapshot that several writes can share.
+def parsed_deliveries(scanned: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Parse what :func:`scan_lines` found under ``folder``, once, into a snapshot that several writes can share.
 
     Good lines have ``id`` and ``value``, bad ones ``reason`` and ``raw_line``, and headers none of them.
     """
     positioned = scanned.withColumn("position", F.monotonically_increasing_id())
     # The file list is stored too: once Spark knows how small it is, the lines are not shuffled to meet it.
-    with snapshot(parse_lines(positioned), "lines") as lines, snapshot(_physical_files(lines), "files") as files:
+    with (
+        snapshot(parse_lines(positioned), "lines") as lines,
+        snapshot(_physical_files(lines, folder), "files") as files,
+    ):
         is_data = F.col("position") != F.col("header_position")
         values = (F.when(is_data, F.col(name)).alias(name) for name in ("id", "value", "reason", "raw_line"))
         yield lookup(lines, files, "path", how="inner").select("file_name", *values)
 
 
-def _physical_files(lines: DataFrame) -> DataFrame:
+def _physical_files(lines: DataFrame, folder: str) -> DataFrame:
     first_lines = lines.where("in_first_split").groupBy("path").agg(F.min("position").alias("header_position"))
-    return first_lines.withColumn("file_name", _delivery_name(F.col("path")))
+    relative_path = _relative_to(Folder(lines.sparkSession, folder).uri, F.col("path"))
+    return first_lines.withColumn("file_name", _delivery_name(relative_path))
+
+
+def _relative_to(folder_uri: str, path: Column) -> Column:
+    """Levels are counted rather than compared, since the two are escaped differently. A wildcard ends the folder."""
+    levels = re.sub(_SCHEME_AND_HOST, "", folder_uri).split("/")[1:]
+    depth = sum(1 for _ in takewhile(lambda level: level and not re.search(r"[*?\[{]", level), levels))
+    return F.regexp_replace(path, f"{_SCHEME_AND_HOST}(?:/[^/]+){{0,{depth}}}/", "")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -113,5 +129,5 @@ def _delivery_name(path: Column) -> Column:
     def decoded(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    of_volume = decoded(decoded(F.regexp_extract(path, _VOLUME_PATH, 1)))
-    return F.when(path.rlike(_VOLUME_PATH), of_volume).otherwise(decoded(F.substring_index(path, "/", -1)))
+    subfolder, name = (decoded(F.regexp_extract(path, _VOLUME_PATH, group)) for group in (1, 2))
+    return F.when(path.rlike(_VOLUME_PATH), F.concat(subfolder, decoded(name))).otherwise(decoded(path))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import where_key_in, where_key_not_in
@@ -49,31 +49,50 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def load_whole_files(tables: LandingTables, folder: str) -> RowCounts:
     """Load each file that has no bad line and is not loaded yet. The others load nothing."""
-    is_clean = F.col("bad_lines") == 0
-    lines_loaded = F.when(is_clean, F.col("lines_loaded")).otherwise(0)
-    with parsed_deliveries(scan_lines(tables.spark.read, folder)) as parsed:
-        tables.file_report.replace(_file_summaries(parsed).withColumn("lines_loaded", lines_loaded))
-        accepted = where_key_in(good_lines(parsed), tables.file_report.read().where(is_clean), "file_name")
-        return reported(tables.rows.path, RowCounts(inserted=_append_new_files(tables.rows, accepted)))
+    with (
+        parsed_deliveries(scan_lines(tables.spark.read, folder), folder) as parsed,
+        snapshot(_file_summaries(parsed), "summaries") as files,
+    ):
+        accepted = where_key_in(good_lines(parsed), files.where(F.col("bad_lines") == 0), "file_name")
+        inserted = _append_new_files(tables.rows, accepted, files)
+        _report_files(tables, files)
+    return reported(tables.rows.path, RowCounts(inserted=inserted))
 
 
 def load_good_lines(tables: LandingTables, folder: str) -> RowCounts:
     """Load the good lines of each file that is not loaded yet, and quarantine its bad ones."""
-    with parsed_deliveries(scan_lines(tables.spark.read, folder)) as parsed:
-        inserted = _append_new_files(tables.rows, good_lines(parsed))
-        skipped = _append_new_files(tables.quarantine, bad_lines(parsed))
-        tables.file_report.replace(_file_summaries(parsed))
+    with (
+        parsed_deliveries(scan_lines(tables.spark.read, folder), folder) as parsed,
+        snapshot(_file_summaries(parsed), "summaries") as files,
+    ):
+        inserted = _append_new_files(tables.rows, good_lines(parsed), files)
+        skipped = _append_new_files(tables.quarantine, bad_lines(parsed), files)
+        _report_files(tables, files)
     return reported(tables.rows.path, RowCounts(inserted=inserted, skipped=skipped))
 
 
-def _append_new_files(table: Table, lines: DataFrame) -> int:
+def _append_new_files(table: Table, lines: DataFrame, files: DataFrame) -> int:
     if table.is_empty:
         return table.append(lines)
-    with snapshot(table.read().select("file_name").distinct(), "loaded") as loaded:
+    with snapshot(table.fetch(files, "file_name").select("file_name").distinct(), "loaded") as loaded:
         return table.append(where_key_not_in(lines, loaded, "file_name"))
 
 
+def _content() -> Column:
+    """Aggregate: a checksum of a file's good lines, in any order."""
+    return F.sum(F.when(F.isnotnull("id"), F.hash("id", "value")))
+
+
 def _file_summaries(parsed: DataFrame) -> DataFrame:
-    counts = parsed.groupBy("file_name").agg(F.count("id").alias("lines_loaded"), F.count("reason").alias("bad_lines"))
+    counts = parsed.groupBy("file_name").agg(_content().alias("content"), F.count("reason").alias("bad_lines"))
     examples = bad_lines(parsed).groupBy("file_name").agg(F.min(F.struct("reason", "raw_line")).alias("example"))
     return counts.join(examples.select("file_name", "example.*"), "file_name", "left")
+
+
+def _report_files(tables: LandingTables, files: DataFrame) -> None:
+    """Lines are counted in the stored table. A file that was overwritten after it had loaded is named as such."""
+    stored = tables.rows.fetch(files, "file_name").groupBy("file_name")
+    stored = stored.agg(F.count("*").alias("lines_loaded"), _content().alias("stored_content"))
+    reason = F.when(F.col("content") != F.col("stored_content"), "changed_after_load").otherwise(F.col("reason"))
+    report = files.join(stored, "file_name", "left").fillna({"lines_loaded": 0})
+    tables.file_report.replace(report.withColumn("reason", reason))

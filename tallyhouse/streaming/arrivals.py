@@ -29,7 +29,8 @@ def arrivals_table(spark: SparkSession, path: str) -> Table:
 
 def counted_versions_table(spark: SparkSession, path: str) -> Table:
     """The versions that the monitor has counted, so that it knows a redelivery in a later batch."""
-    return Table(spark, path, row_type(transaction_id=BIGINT, arrived_at=TIMESTAMP), searched_times=["arrived_at"])
+    schema = row_type(transaction_id=BIGINT, arrived_at=TIMESTAMP)
+    return Table(spark, path, schema, by_month_of="arrived_at", searched_times=["arrived_at"])
 
 
 def monitor_arrivals(postings: DataFrame, counted: Table, windows: Table, run: StreamRun) -> StreamingQuery:

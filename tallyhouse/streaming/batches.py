@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import timestamp
-from tallyhouse.operators.changes import Increment
-from tallyhouse.schemas import omitting
+from tallyhouse.sources.files import ANY_FILE_AGE
 from tallyhouse.sources.inputs import Source
 from tallyhouse.sources.table import Notes, Table
 
 
 def read_stream(spark: SparkSession, source: Source, inbox: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-    """The Parquet files that appear under ``inbox``, with the source's declared schema."""
-    reader = spark.readStream.schema(source.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+    """The Parquet files that appear under ``inbox``, however old, with the source's declared schema."""
+    reader = spark.readStream.schema(source.schema).options(maxBytesPerTrigger=max_bytes_per_batch, **ANY_FILE_AGE)
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
@@ -56,16 +55,6 @@ class Batch:
         return table.append(rows, self.notes) if self.is_due(table) else 0
 
 
-def seen_versions_table(spark: SparkSession, source: Source, path: str) -> Table:
-    """The versions that a stream has taken so far. Descriptions are most of the bytes and decide nothing."""
-    return Table(spark, path, omitting(source.schema, "description"))
-
-
-def increment_on(seen: Table, new: DataFrame) -> Increment:
-    """``new`` versions as an increment on those already ``seen``."""
-    return Increment(new.select(*seen.schema.names), None if seen.is_empty else seen.read())
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, and how it is triggered."""

@@ -6,55 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.changes import new_is_not_older, row_changes
 from tallyhouse.operators.rows import distinct_new_rows
 from tallyhouse.plans.history.accounts import merge_account_history
 from tallyhouse.plans.history.corrections import merge_corrections
 from tallyhouse.plans.landing.deliveries import parsed_deliveries, scan_lines
 from tallyhouse.plans.landing.loading import LandingTables, bad_lines, good_lines
+from tallyhouse.plans.ledger import ACCOUNT
 from tallyhouse.plans.replica.sync import of_open_loans
 from tallyhouse.reports import RowCounts, reported
-from tallyhouse.session import cached
 from tallyhouse.sources.inputs import PAYMENTS
 from tallyhouse.sources.merge import apply_changes
+from tallyhouse.sources.seen import remember
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.batches import Batch, StreamRun, increment_on
+from tallyhouse.streaming.batches import Batch, StreamRun
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def stage_versions(versions: DataFrame, staging: Table, run: StreamRun) -> StreamingQuery:
     """Append each version to staging once, however much later it is delivered again."""
 
     def apply(batch: Batch) -> None:
-        unstaged = distinct_new_rows(batch.rows, batch.contemporaries_in(staging))
+        staged = batch.contemporaries_in(staging).select(*versions.columns)
+        unstaged = distinct_new_rows(batch.rows, staged).withColumn("staged_at", timestamp(_now()))
         reported(staging.path, RowCounts(inserted=batch.append_to(staging, unstaged)))
 
     return run.start(versions, apply)
 
 
-def maintain_fact(
-    postings: DataFrame, accounts: DataFrame, seen_postings: Table, seen_accounts: Table, fact: Table, run: StreamRun
-) -> StreamingQuery:
+def maintain_fact(postings: DataFrame, accounts: DataFrame, fact: Table, run: StreamRun) -> StreamingQuery:
     """Keep the fact equal to the booked postings of both streams, in whatever order their rows come.
 
-    A posting whose account is unknown waits in ``seen_postings`` and loads in the batch that brings it.
+    A posting whose account is unknown waits, and loads in the batch that brings the account.
     """
-    as_postings = postings.select(F.struct(*seen_postings.schema.names).alias("posting"))
-    as_accounts = accounts.select(F.struct(*seen_accounts.schema.names).alias("account"))
+    as_postings = postings.drop("description").select(F.struct("*").alias("posting"))
 
     def apply(batch: Batch) -> None:
-        new_postings, account_rows = (
-            batch.rows.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("posting", "account")
-        )
-        # Every use of the few accounts would otherwise read all of the batch's postings again.
-        with cached(account_rows) as new_accounts:
-            if batch.is_due(fact):
-                now = datetime.now(UTC).replace(tzinfo=None)
-                increments = increment_on(seen_postings, new_postings), increment_on(seen_accounts, new_accounts)
-                merge_corrections(fact, *increments, now, batch.notes)
-            batch.append_to(seen_postings, new_postings)
-            batch.append_to(seen_accounts, new_accounts)
+        if batch.is_due(fact):
+            new_postings = batch.rows.dropna(subset="posting").select("posting.*")
+            merge_corrections(fact, new_postings, batch.rows.select(ACCOUNT), _now(), batch.notes)
 
-    return run.start(as_postings.unionByName(as_accounts, allowMissingColumns=True), apply)
+    return run.start(as_postings.unionByName(accounts.select(ACCOUNT), allowMissingColumns=True), apply)
 
 
 def maintain_account_history(accounts: DataFrame, seen: Table, history: Table, run: StreamRun) -> StreamingQuery:
@@ -62,8 +58,9 @@ def maintain_account_history(accounts: DataFrame, seen: Table, history: Table, r
 
     def apply(batch: Batch) -> None:
         if batch.is_due(history):
-            merge_account_history(history, increment_on(seen, batch.rows), batch.notes)
-        batch.append_to(seen, batch.rows)
+            merge_account_history(history, batch.rows, seen.fetch(batch.rows, ACCOUNT), batch.notes)
+        if batch.is_due(seen):
+            remember(seen, batch.rows, lambda versions: versions.distinct(), batch.notes)
 
     return run.start(accounts, apply)
 
@@ -82,10 +79,13 @@ def maintain_replica(payments: DataFrame, loans: DataFrame, replica: Table, run:
 
 
 def ingest_deliveries(folder: str, tables: LandingTables, run: StreamRun) -> StreamingQuery:
-    """Load the good lines, and quarantine the bad ones, of each file that appears in the landing folder."""
+    """Load the good lines, and quarantine the bad ones, of each file that appears in the landing folder.
+
+    A path is read once. A feed that reuses one file name must deliver it to a new subfolder each time.
+    """
 
     def apply(batch: Batch) -> None:
-        with parsed_deliveries(batch.rows) as parsed:
+        with parsed_deliveries(batch.rows, folder) as parsed:
             inserted = batch.append_to(tables.rows, good_lines(parsed))
             skipped = batch.append_to(tables.quarantine, bad_lines(parsed))
         reported(tables.rows.path, RowCounts(inserted=inserted, skipped=skipped))

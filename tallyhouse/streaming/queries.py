@@ -26,10 +26,11 @@ from tallyhouse.sources.inputs import (
     POSTINGS,
     Source,
 )
+from tallyhouse.sources.seen import seen_versions_table
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.workspace import work_folder
 from tallyhouse.streaming import arrivals, loads, totals
-from tallyhouse.streaming.batches import StreamRun, read_stream, seen_versions_table
+from tallyhouse.streaming.batches import StreamRun, read_stream
 from tallyhouse.streaming.replay import inbox_of, replay_files, replay_rows
 
 
@@ -58,16 +59,13 @@ def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table that a stream of postings fills, each version once."""
     staging = Warehouse(spark, work_folder(spark, "warehouse")).staging(POSTINGS)
     _replay(spark, data_dir, [POSTINGS], partial(loads.stage_versions, staging=staging))
-    return staging.read()
+    return staging.read().drop("staged_at")
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that streams of postings and accounts keep current."""
-    sources = [POSTINGS, ANALYTIC_ACCOUNTS]
-    seen_postings, seen_accounts = (_versions_table(spark, source) for source in sources)
     fact = corrected_fact_table(spark, work_folder(spark, "corrected_fact"))
-    start = partial(loads.maintain_fact, seen_postings=seen_postings, seen_accounts=seen_accounts, fact=fact)
-    _replay(spark, data_dir, sources, start)
+    _replay(spark, data_dir, [POSTINGS, ANALYTIC_ACCOUNTS], partial(loads.maintain_fact, fact=fact))
     return fact.read().drop("merged_at")
 
 

@@ -30,8 +30,7 @@ def replay_files(lines: DataFrame, waves: int, root: str) -> Iterator[None]:
     """Deliver all archived files, each whole, spread over ``waves`` waves in no particular order."""
     wave = F.pmod(F.xxhash64("file_name"), waves)
     for number in range(waves):
-        restore_files(lines.where(wave == number), f"{root}/pending/{number}")
-        _deliver(lines.sparkSession, root, number)
+        restore_files(lines.where(wave == number), inbox_of(root))
         yield
 
 

@@ -13,8 +13,9 @@ from tallyhouse.schemas import BIGINT, DATE, MONEY_TOTAL, TEXT, row_type
 from tallyhouse.session import cached
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, POSTINGS, Source
 from tallyhouse.sources.merge import accumulate
+from tallyhouse.sources.seen import remember
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.batches import Batch, StreamRun, increment_on
+from tallyhouse.streaming.batches import Batch, StreamRun
 
 
 def monthly_totals_table(spark: SparkSession, path: str) -> Table:
@@ -79,11 +80,11 @@ def _maintain(
 
     def apply(batch: Batch) -> None:
         if batch.is_due(totals):
-            versions = increment_on(seen, batch.rows)
-            with cached(source.latest(versions.earlier_versions(source.key))) as before:
+            with cached(source.latest(seen.fetch(batch.rows, source.key))) as before:
                 withdrawn = contributions(before).withColumns({name: -F.col(name) for name in measures})
-                added = contributions(source.latest(before.unionByName(versions.new)))
+                added = contributions(source.latest(before.unionByName(batch.rows)))
                 accumulate(totals, added.unionByName(withdrawn), group, batch.notes)
-        batch.append_to(seen, batch.rows)
+        if batch.is_due(seen):
+            remember(seen, source.latest(batch.rows), source.latest, batch.notes)
 
     return run.start(stream.select(*seen.schema.names), apply)

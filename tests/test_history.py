@@ -3,7 +3,20 @@ import pytest
 from tallyhouse.plans.history import accounts, corrections
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS
-from tests.support import Stopped, account, at, day, frame, listed, organization, posting, stop_publishing
+from tallyhouse.sources.partitioning import KeyRanges
+from tests.support import (
+    Stopped,
+    account,
+    at,
+    day,
+    frame,
+    listed,
+    many,
+    organization,
+    posting,
+    stop_publishing,
+    work_done,
+)
 
 FIRST, SECOND = at("2024-06-01"), at("2024-07-01")
 
@@ -82,3 +95,14 @@ def test_a_reload_empties_months_and_displaces_moved_postings(fact, staged):
     counts = [corrections.reload_months(fact, *staged, months, SECOND) for _ in range(2)]
     assert counts == [RowCounts(updated=1, deleted=1), RowCounts()]
     assert fact.months == {day("2024-02-01"), day("2024-04-01")}
+
+
+def test_a_batch_with_one_old_correction_touches_only_that_range_of_ids(spark, tmp_path, as_if_large):
+    fact = corrections.corrected_fact_table(spark, str(tmp_path), KeyRanges("transaction_id", bits=10))
+    known = frame(spark, ANALYTIC_ACCOUNTS, account("A"), account("NEW", "2024-06-10"))
+    corrections.load_corrections(fact, many(spark, POSTINGS, posting(0), range(40 * 1024)), known, FIRST)
+    batch = frame(spark, POSTINGS, posting(5, "2024-06-10"), posting(50_000, "2024-06-10"))
+    with work_done(spark) as work:
+        assert corrections.load_corrections(fact, batch, known, SECOND) == RowCounts(inserted=1, updated=1)
+    # A few passes over one of the forty ranges, in the memory and in the fact.
+    assert work.read < 6 * 1024 and work.wrote < 1100

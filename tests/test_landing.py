@@ -43,6 +43,18 @@ def test_files_load_wholly_once_and_after_repair(tables, landing):
     assert load_whole_files(tables, str(landing)) == RowCounts(1)
 
 
+@pytest.mark.parametrize("load", [load_whole_files, load_good_lines])
+def test_a_file_is_known_by_its_path_and_the_report_equals_the_rows_stored(tables, tmp_path, load):
+    landing = tmp_path / "land ing%"
+    for subfolder, lines in (("d1", "1,a"), ("d2", "1,b\n2,b"), ("d1", "1,overwritten\n2,c")):
+        (landing / subfolder).mkdir(parents=True, exist_ok=True)
+        (landing / subfolder / "data.csv").write_text(f"id,value\n{lines}\n")
+        load(tables, f"{landing}/")
+    assert listed(tables.rows.read()) == [("d1/data.csv", 1, "a"), ("d2/data.csv", 1, "b"), ("d2/data.csv", 2, "b")]
+    report = listed(tables.file_report.read(), "file_name", "lines_loaded", "reason")
+    assert report == [("d1/data.csv", 1, "changed_after_load"), ("d2/data.csv", 2, None)]
+
+
 def test_bad_lines_are_quarantined_once(tables, landing):
     assert [load_good_lines(tables, str(landing)) for _ in range(2)] == [RowCounts(3, skipped=2), RowCounts()]
     assert listed(tables.quarantine.read(), "reason", "raw_line") == [("bad_id", "id,value"), ("bad_shape", "")]

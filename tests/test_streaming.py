@@ -1,6 +1,8 @@
 """Streams fed in random order, and stopped between their writes, end with the same tables."""
 
+import os
 import random
+import time
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,16 +13,23 @@ from tallyhouse.plans.history.accounts import account_history_table
 from tallyhouse.plans.history.corrections import corrected_fact_table
 from tallyhouse.plans.landing.loading import LandingTables
 from tallyhouse.plans.replica.sync import replica_table
+from tallyhouse.sources import seen
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, LOANS, ORGANIZATIONS, PAYMENTS, PAYMENTS_REPLICA, POSTINGS
+from tallyhouse.sources.seen import seen_versions_table
 from tallyhouse.sources.table import Table
 from tallyhouse.sql import statement
 from tallyhouse.streaming import arrivals, loads, totals
-from tallyhouse.streaming.batches import StreamRun, read_stream, seen_versions_table
+from tallyhouse.streaming.batches import StreamRun, read_stream
 from tests.support import assert_same_rows, listed, run_sql, stop_publishing
 
 
+def back_date(file):
+    a_year_ago = time.time() - 366 * 86_400
+    os.utime(file, (a_year_ago, a_year_ago))
+
+
 class Rehearsal:
-    """Delivers the awkward tables in two halves, and stops the stream once during the second."""
+    """Delivers the awkward tables in two halves. The second is a year old, and the stream is stopped once in it."""
 
     def __init__(self, spark, data_dir, folder):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
@@ -52,6 +61,8 @@ class Rehearsal:
             inbox.mkdir(parents=True, exist_ok=True)
             middle = len(rows) // 2
             pq.write_table(rows[middle:] if half else rows[:middle], self.folder / "writing")
+            if half:
+                back_date(self.folder / "writing")
             (self.folder / "writing").rename(inbox / f"{half}.parquet")
 
     def check(self, rows, query):
@@ -69,19 +80,21 @@ def test_redelivered_versions_are_staged_once(spark, rehearsal):
     rehearsal.check(staging.read(), "stream_staging_load")
 
 
-def test_fact(spark, rehearsal):
+@pytest.mark.parametrize("stop_at", ["memory/waiting", "fact"])
+def test_fact(spark, rehearsal, stop_at):
     fact = corrected_fact_table(spark, rehearsal.path("fact"))
-    seen = {"seen_postings": rehearsal.seen(POSTINGS), "seen_accounts": rehearsal.seen(ANALYTIC_ACCOUNTS)}
-    start = partial(loads.maintain_fact, **seen, fact=fact)
-    rehearsal.play(start, [POSTINGS, ANALYTIC_ACCOUNTS], "seen_analytic_accounts")
+    rehearsal.play(partial(loads.maintain_fact, fact=fact), [POSTINGS, ANALYTIC_ACCOUNTS], stop_at)
     rehearsal.check(fact.read().drop("merged_at"), "stream_fact_upsert")
 
 
-def test_monthly_totals(spark, rehearsal):
+def test_monthly_totals(spark, rehearsal, monkeypatch):
+    monkeypatch.setattr(seen, "MAX_LOADS_PER_SLICE", 1)
     mart = totals.monthly_totals_table(spark, rehearsal.path("mart"))
     start = partial(totals.maintain_monthly_totals, seen=rehearsal.seen(POSTINGS), totals=mart)
     rehearsal.play(start, [POSTINGS], "seen_postings")
     rehearsal.check(mart.read(), "stream_monthly_totals")
+    remembered = rehearsal.seen(POSTINGS)
+    assert remembered.row_count == remembered.read().select("transaction_id").distinct().count()
 
 
 def test_organization_balances(spark, rehearsal):
@@ -116,7 +129,7 @@ def test_arrival_windows_span_batches(spark, rehearsal, order_by):
     rehearsal.check(windows.read(), "stream_six_hour_arrivals")
 
 
-def test_each_delivered_file_is_loaded_once(spark, tmp_path):
+def test_each_delivered_file_is_loaded_once_however_old_it_is(spark, tmp_path):
     landing, tables = tmp_path / "landing", LandingTables(spark, str(tmp_path / "tables"))
     landing.mkdir()
 
@@ -128,6 +141,7 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path):
     with stop_publishing("quarantine"), pytest.raises(StreamingQueryException):
         run()
     (landing / "b.csv").write_text("id,value\n1,x\n")
+    back_date(landing / "b.csv")
     run()
     run()
     assert listed(tables.rows.read()) == [("a.csv", 1, "x"), ("b.csv", 1, "x")]
@@ -149,12 +163,12 @@ def test_a_running_stream_picks_up_later_files(spark, rehearsal):
 
 
 def test_batches_run_adaptively_and_carry_their_streams_id(spark, rehearsal):
-    seen = []
+    recorded = []
 
     def record(batch):
-        seen.append((batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), batch.stream_id))
+        recorded.append((batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), batch.stream_id))
 
     rehearsal.deliver([PAYMENTS], 0)
     query = StreamRun(rehearsal.path("progress")).start(read_stream(spark, PAYMENTS, rehearsal.path("inbox")), record)
     query.awaitTermination()
-    assert seen == [("true", f"stream:{query.id}")]
+    assert recorded == [("true", f"stream:{query.id}")]
