@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import holds, portable_hash
 from tallyhouse.functions.times import month_of, timestamp_text
 from tallyhouse.operators.changes import DELETE, INSERT, row_changes
 from tallyhouse.operators.filters import LOOKBACK_DAYS, within_lookback
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.operators.rows import stacked
 from tallyhouse.plans.replica.sync import open_loans
 from tallyhouse.schemas import TEXT, TIMESTAMP
@@ -25,7 +25,8 @@ def disagreements(
         "action",
         F.col("new.amount").alias("source_amount"),
         F.col("old.amount").alias("replica_amount"),
-        "new.loan_id",
+        # A deleted payment needs no loan, but null would send all of them to one task.
+        F.when(F.col("action") == DELETE, F.col("old.loan_id")).otherwise(F.col("new.loan_id")).alias(LOANS.key),
         "new.payment_date",
         "new.updated_at",
     )
@@ -38,7 +39,8 @@ def disagreements(
         .when(~holds(within_lookback(today, days)), "outside_window")
         .otherwise("next_upsert")
     )
-    return lookup(changes, is_open, LOANS.key).select(
+    salting = Salting(source.unionByName(replica), PAYMENTS.key)
+    return lookup(changes, is_open, LOANS.key, salting=salting).select(
         PAYMENTS.key, kind.alias("kind"), "source_amount", "replica_amount", outlook.alias("outlook")
     )
 

@@ -43,8 +43,8 @@ def replica_update_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that made the replica equal to its source."""
     log = sync.change_log_table(spark, work_folder(spark, "replica_log"))
-    sync.full_sync(_replica_copy(spark, data_dir), log, PAYMENTS.read(spark, data_dir))
-    return log.read()
+    sync.full_sync(_replica_copy(spark, data_dir), log, PAYMENTS.read(spark, data_dir), TODAY)
+    return log.read().drop("run_date")
 
 
 def replica_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

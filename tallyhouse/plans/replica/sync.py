@@ -1,5 +1,6 @@
 """Ways to bring the payments replica up to date, from the cheapest to the most thorough."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -9,27 +10,37 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import differs
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.changes import INSERT, pair_rows, row_changes, update_from
-from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.operators.constraints import ConstraintViolation, require_primary_key
 from tallyhouse.operators.filters import LOOKBACK_DAYS, within_lookback
 from tallyhouse.operators.joins import Salting, where_key_in
 from tallyhouse.operators.rows import bind_by_name
 from tallyhouse.reports import RowCounts, reported
-from tallyhouse.schemas import TEXT, row_type
+from tallyhouse.schemas import DATE, TEXT, row_type
 from tallyhouse.session import cached
 from tallyhouse.sources.inputs import LOAN_OPEN, LOANS, PAYMENTS
 from tallyhouse.sources.merge import apply_changes
+from tallyhouse.sources.partitioning import KeyRanges
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.workspace import snapshot
 
 
-def replica_table(spark: SparkSession, path: str) -> Table:
-    """The replica. No write that would repeat a payment or leave its id null is published."""
-    return Table(spark, path, PAYMENTS.schema, by_month_of="payment_date", primary_key=[PAYMENTS.key])
+def replica_table(spark: SparkSession, path: str, slices: KeyRanges = KeyRanges(PAYMENTS.key)) -> Table:
+    """The replica, by month and id range. No write that would repeat a payment or leave its id null is published."""
+    key = [PAYMENTS.key]
+    return Table(spark, path, PAYMENTS.schema, "payment_date", slices, sorted_by=key, primary_key=key)
 
 
 def change_log_table(spark: SparkSession, path: str) -> Table:
-    """The payments that the last run applied, each with its ``action``."""
-    return Table(spark, path, row_type(*PAYMENTS.schema, action=TEXT))
+    """The payments that each day's runs applied, with their ``action``."""
+    schema = row_type(*PAYMENTS.schema, action=TEXT, run_date=DATE)
+    return Table(spark, path, schema, by_month_of="run_date", regroup=False)
+
+
+def _write_ahead(log: Table, entries: DataFrame, today: date, identity: Sequence[str]) -> None:
+    """Log changes before they are made. What an earlier attempt has logged today stands, and is not logged again."""
+    dated = entries.withColumns({"run_date": F.lit(today), "_entry": F.struct(*identity)})
+    logged = log.read_between(today, today + date.resolution).select(F.struct(*identity).alias("_entry"))
+    log.append(dated.join(logged, "_entry", "left_anti"))
 
 
 def open_loans(loans: DataFrame) -> DataFrame:
@@ -55,9 +66,10 @@ def rolling_upsert(
         snapshot(of_open_loans(source.where(within_lookback(today, days)), loans), "payments") as batch,
         cached(pair_rows(replica.fetch(batch, PAYMENTS.key), batch, key)) as pairs,
     ):
-        counts = apply_changes(replica, pairs.where(differs("old", "new")), key)
+        require_primary_key(batch, key, replica.path)
         action = F.when(F.col("action") == INSERT, "inserted").otherwise("replaced")
-        log.replace(pairs.select("new.*", action.alias("action")))
+        _write_ahead(log, pairs.select("new.*", action.alias("action")), today, PAYMENTS.columns)
+        counts = apply_changes(replica, pairs.where(differs("old", "new")), key)
     return reported(replica.path, counts)
 
 
@@ -78,14 +90,16 @@ def update_amounts(replica: Table, source: DataFrame, period_start: date) -> Upd
     return reported(replica.path, UpdateReport(matched_rows, counts.updated))
 
 
-def full_sync(replica: Table, log: Table, source: DataFrame) -> RowCounts:
+def full_sync(replica: Table, log: Table, source: DataFrame, today: date) -> RowCounts:
     """Make the replica equal to a snapshot of the source, log each change, and verify the outcome."""
 
     def differences() -> DataFrame:
         return row_changes(replica.read(), source, [PAYMENTS.key], deletes=True)
 
     with cached(differences()) as changes:
-        log.replace(changes.select(F.coalesce("new", "old").alias("row"), "action").select("row.*", "action"))
+        require_primary_key(changes, [PAYMENTS.key], replica.path)
+        entries = changes.select(F.coalesce("new", "old").alias("row"), "action").select("row.*", "action")
+        _write_ahead(log, entries, today, entries.columns)
         counts = apply_changes(replica, changes, [PAYMENTS.key])
     if not differences().isEmpty():
         raise ConstraintViolation(f"{replica.path} still differs from its source")

@@ -1,10 +1,12 @@
 import pytest
 
+from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.replica import comparison, sync
 from tallyhouse.reports import RowCounts
 from tallyhouse.session import session_settings
 from tallyhouse.sources.inputs import LOAN_CLOSED, LOANS, PAYMENTS
-from tests.support import Stopped, at, day, frame, listed, loan, payment, stop_publishing
+from tallyhouse.sources.partitioning import KeyRanges
+from tests.support import Stopped, at, day, frame, listed, loan, many, payment, stop_publishing, work_done
 
 TODAY = day("2025-04-01")
 REPLICATED = [payment(1, "2023-01-01"), payment(2, loan_id=2), payment(3), payment(4)]
@@ -33,14 +35,39 @@ def source(spark):
     return frame(spark, PAYMENTS, *AT_SOURCE)
 
 
-def test_rolling_upsert_is_atomic_and_repeatable(spark, replica, log, source):
+@pytest.mark.parametrize("stop_at", ["log", "replica"])
+def test_rolling_upsert_is_atomic_and_repeatable(spark, replica, log, source, stop_at):
     loans = frame(spark, LOANS, loan(1), loan(1), loan(2, LOAN_CLOSED))
-    with stop_publishing("replica"), pytest.raises(Stopped):
+    with stop_publishing(stop_at), pytest.raises(Stopped):
         sync.rolling_upsert(replica, log, source, loans, TODAY)
     assert listed(replica.read()) == REPLICATED
     counts = [sync.rolling_upsert(replica, log, source, loans, TODAY) for _ in range(2)]
     assert counts == [RowCounts(inserted=1, updated=1), RowCounts()]
     assert listed(replica.read()) == [AT_SOURCE[0], *REPLICATED[1:], AT_SOURCE[3]]
+    assert listed(log.read(), "payment_id", "action") == [(1, "replaced"), (4, "replaced"), (5, "inserted")]
+
+
+def test_each_day_keeps_its_own_log(spark, replica, log, source):
+    for today in (TODAY, day("2025-04-02")):
+        sync.rolling_upsert(replica, log, source.where("payment_id = 5"), frame(spark, LOANS, loan(1)), today)
+    assert listed(log.read(), "run_date", "action") == [(TODAY, "inserted"), (day("2025-04-02"), "replaced")]
+
+
+def test_a_batch_with_a_repeated_id_is_refused(spark, replica, log):
+    twice = frame(spark, PAYMENTS, payment(9), payment(9, amount=11))
+    with pytest.raises(ConstraintViolation):
+        sync.rolling_upsert(replica, log, twice, frame(spark, LOANS, loan(1)), TODAY)
+    assert listed(replica.read()) == REPLICATED and log.is_empty
+
+
+def test_a_small_batch_rewrites_and_checks_only_its_ranges_of_ids(spark, tmp_path, log, as_if_large):
+    replica = sync.replica_table(spark, str(tmp_path / "large"), KeyRanges("payment_id", bits=10))
+    replica.append(many(spark, PAYMENTS, payment(0), range(40 * 1024)))
+    batch = frame(spark, PAYMENTS, payment(5, amount=11), payment(50_000))
+    with work_done(spark) as work:
+        assert sync.rolling_upsert(replica, log, batch, frame(spark, LOANS, loan(1)), TODAY) == RowCounts(1, 1)
+    assert work.wrote < 1100 and work.shuffled < 3 * 1024 and work.read < 5 * 1024
+    assert replica.row_count == 40 * 1024 + 1
 
 
 def test_updates_stay_inside_the_open_period(replica, source):
@@ -51,9 +78,10 @@ def test_updates_stay_inside_the_open_period(replica, source):
 
 def test_full_sync_survives_a_stop(replica, log, source):
     with stop_publishing("replica"), pytest.raises(Stopped):
-        sync.full_sync(replica, log, source)
-    assert [sync.full_sync(replica, log, source) for _ in range(2)] == [RowCounts(1, 2, 1), RowCounts()]
+        sync.full_sync(replica, log, source, TODAY)
+    assert [sync.full_sync(replica, log, source, TODAY) for _ in range(2)] == [RowCounts(1, 2, 1), RowCounts()]
     assert listed(replica.read()) == AT_SOURCE
+    assert listed(log.read(), "payment_id", "action") == [(1, "update"), (2, "update"), (3, "delete"), (5, "insert")]
 
 
 def test_omitted_audit_columns_take_the_load_time(spark, replica):
