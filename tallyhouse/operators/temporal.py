@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import differs
 from tallyhouse.functions.times import timestamp
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.operators.ordered import OrderedGroups, last_known, next_row, previous_row, running_count
 from tallyhouse.operators.rows import latest_rows
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.workspace import materialized
 
 
 def with_effective_time(versions: DataFrame, key: str) -> DataFrame:
@@ -74,14 +75,17 @@ def split_periods(periods: DataFrame, history: DataFrame, key: str) -> DataFrame
     last_instant = F.coalesce(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), timestamp(datetime.max))
     ends = periods.withColumn("_end", F.explode(F.array("valid_from", last_instant)))
     version_at_end = F.coalesce("state._version", F.lit(0))
-    spanned = (
+    spans = (
         as_of_join(ends, numbered.select(key, "valid_from", "_version"), key, "_end")
-        # A fixed task count, as adaptive execution would size the tasks by their rows before they multiply.
-        .repartition(shuffle_partitions(periods.sparkSession), *periods.columns)
         .groupBy(*periods.columns)
-        .agg(F.explode(F.sequence(F.min(version_at_end), F.max(version_at_end))).alias("_version"))
+        .agg(F.min(version_at_end).alias("_first"), F.max(version_at_end).alias("_last"))
     )
+    spans = materialized(spans, "spans").withColumn("_period", F.xxhash64(*periods.columns))
+    each_version = {"_version": F.explode(F.sequence("_first", "_last"))}
+    # A fixed task count, as adaptive execution would size the tasks by their rows before they multiply.
+    spanned = spans.repartition(shuffle_partitions(periods.sparkSession), "_period").withColumns(each_version)
     bounds = {"valid_from": "_from", "valid_to": "_to"}
-    pieces = lookup(spanned, versions.withColumnsRenamed(bounds), key, "_version")
+    salting = Salting(spans.withColumns(each_version), "_period")
+    pieces = lookup(spanned, versions.withColumnsRenamed(bounds), key, "_version", salting=salting)
     clipped = {"valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to")}
     return pieces.withColumns(clipped).select(*periods.columns, *values)

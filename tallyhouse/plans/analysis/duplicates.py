@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
 from tallyhouse.operators.components import link_to_smallest, smallest_connected
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.plans.ledger import ORGANIZATION
 from tallyhouse.plans.quality.cleansing import registration_number
+from tallyhouse.sources.workspace import materialized
 
 
 def master_ids(organizations: DataFrame) -> DataFrame:
@@ -27,6 +28,6 @@ def master_ids(organizations: DataFrame) -> DataFrame:
 
 def duplicate_groups(organizations: DataFrame) -> DataFrame:
     """:func:`master_ids` with the number of ids in each group."""
-    mapped = master_ids(organizations)
+    mapped = materialized(master_ids(organizations), "master_ids")
     sizes = mapped.groupBy("master_id").agg(F.count("*").alias("group_size"))
-    return lookup(mapped, sizes, "master_id", how="inner")
+    return lookup(mapped, sizes, "master_id", how="inner", salting=Salting(mapped, ORGANIZATION))

@@ -1,84 +1,48 @@
 """Organizations that look like one company by name and address although they share no identifier.
 
-Names are reduced to a key that survives legal form, word order, case, script and common spelling
-variants. Organizations with the same evidence form a block, and each is suggested against the block's
-oldest company. A block of any size therefore yields one row per member, never all pairs.
+Entries that agree in both, but for one typo, form a block, and each is suggested against the block's oldest company.
+All members of a block agree, so a block of any size yields one row per member and never all pairs. Namesakes at
+different addresses are not suggested. A name alone counts only for an entry without an address, and only if no two
+different companies are known to bear it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import null_if_empty
-from tallyhouse.operators.joins import lookup, where_key_in
+from tallyhouse.operators.components import smallest_connected
+from tallyhouse.operators.joins import Salting, lookup, where_key_in
 from tallyhouse.operators.rows import stacked, top_rows
 from tallyhouse.plans.analysis.duplicates import master_ids
+from tallyhouse.plans.analysis.name_keys import address_key, name_key, one_letter_less
 from tallyhouse.plans.ledger import ORGANIZATION
 from tallyhouse.sources.workspace import materialized
 
-# Words that say what kind of company it is, not which one.
-LEGAL_FORMS = "ооо оао зао пао ао ип артель ooo oao zao pao ao artel ltd llc jsc plc inc co company trading".split()
-# Words that say what part of an address follows: town, street, house.
-ADDRESS_MARKERS = "г город ул улица д дом g gorod ul ulitsa d dom".split()
-
-# The Russian alphabet and each letter's Latin spelling. The hard and soft signs have none.
-ROMANIZATION = dict(
-    zip(
-        "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
-        "a,b,v,g,d,e,e,zh,z,i,i,k,l,m,n,o,p,r,s,t,u,f,h,c,ch,sh,shch,,i,,e,iu,ia".split(","),
-        strict=True,
-    )
-)
-# Latin spellings that romanizations disagree on, and the one they are all reduced to.
-RESPELLINGS = {"kh": "h", "ts": "c", "x": "ks", "w": "v", "y": "i", "j": "i", "io": "e", "ie": "e"}
-
-STRENGTHS = {"same_name_and_address": 1.0, "similar_name_same_address": 0.8, "same_name": 0.6}
-
-_SHORTEST_FUZZY_NAME = 5
-
-
-def match_words(text: str, ignored: list[str]) -> Column:
-    """The words of a text in one canonical Latin spelling, without the ``ignored`` ones."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    telling_words = F.regexp_replace(words, f"(?<![^ ])(?:{'|'.join(ignored)})(?![^ ])", "")
-    one_letter = {letter: latin for letter, latin in ROMANIZATION.items() if len(latin) == 1}
-    other_letters = {letter: latin for letter, latin in ROMANIZATION.items() if len(latin) != 1}
-    spelled = F.translate(telling_words, "".join(one_letter), "".join(one_letter.values()))
-    for variant, canonical in (other_letters | RESPELLINGS).items():
-        spelled = F.replace(spelled, F.lit(variant), F.lit(canonical))
-    return F.split(F.trim(F.regexp_replace(spelled, r"(\p{L})(?=\1)", "")), " +")
-
-
-def name_key(name: str) -> Column:
-    """What is left of a company's name for comparing; null if nothing is."""
-    return null_if_empty(F.concat_ws("", F.sort_array(match_words(name, LEGAL_FORMS))))
-
+SCORES = {
+    "same_name_and_address": 1.0,
+    "same_name_similar_address": 0.9,
+    "similar_name_same_address": 0.8,
+    "same_name_no_address": 0.5,
+}
 
-def address_key(address: str) -> Column:
-    """What is left of an address for comparing; null if nothing is."""
-    return null_if_empty(F.concat_ws(" ", match_words(address, ADDRESS_MARKERS)))
+_SHORTEST_FUZZY_KEY = 5
 
 
 def suggest_matches(organizations: DataFrame) -> DataFrame:
-    """One row per organization and older company that it seems to be, with the strongest ``evidence``.
+    """One row per organization and other company that it seems to be, with the strongest ``evidence`` and its ``score``.
 
-    Former names and addresses count too. Ids that identifiers already tie together are not suggested. The
-    ``score``, at most 1, falls with the number of companies that share the evidence: a popular name says little.
+    Former names and addresses count too. Ids that identifiers already tie together are not suggested.
     """
     spellings = organizations.select(ORGANIZATION, "organization_name", "address").distinct()
-    keyed = lookup(spellings, master_ids(organizations), ORGANIZATION, how="inner").select(
+    masters = materialized(master_ids(organizations), "master_ids")
+    entries = lookup(spellings, masters, ORGANIZATION, how="inner", salting=Salting(organizations, "address")).select(
         F.struct("master_id", ORGANIZATION, "organization_name").alias("member"),
         name_key("organization_name").alias("name"),
         address_key("address").alias("address"),
     )
-    block = ["evidence", "name", "address"]
-    members = _blocks(materialized(keyed, "name_keys").dropna(subset="name"))
-    companies = members.groupBy(*block, "member.master_id").agg(F.min("member").alias("member"))
-    oldest = companies.groupBy(*block).agg(F.min("member").alias("match"), F.count("*").alias("companies"))
-    mixed = oldest.where(F.col("companies") > 1)
-    strength = F.create_map(*(F.lit(item) for pair in STRENGTHS.items() for item in pair))[F.col("evidence")]
-    score = strength / F.sqrt(F.col("companies") - 1)
-    paired = lookup(members, mixed, *block, how="inner")
-    described = paired.where(F.col("member.master_id") != F.col("match.master_id")).select(
+    entries = materialized(entries, "name_keys").dropna(subset="name")
+    by_address = materialized(_matches_with_address(entries.dropna(subset="address")), "name_matches")
+    score = F.create_map(*(F.lit(item) for pair in SCORES.items() for item in pair))[F.col("evidence")]
+    described = by_address.unionByName(_matches_without_address(entries, by_address)).select(
         f"member.{ORGANIZATION}",
         "member.organization_name",
         F.col(f"match.{ORGANIZATION}").alias("match_id"),
@@ -90,17 +54,42 @@ def suggest_matches(organizations: DataFrame) -> DataFrame:
     return top_rows(described, [ORGANIZATION, "match_id"], best_first, 1).drop("place")
 
 
-def _blocks(keyed: DataFrame) -> DataFrame:
-    located = keyed.dropna(subset="address")
-    master = F.col("member.master_id")
-    shared = located.groupBy("address").agg((F.min(master) < F.max(master)).alias("shared")).where("shared")
-    # Two names one typo apart become equal when one letter, or none, is dropped from each.
-    name, length = F.col("name"), F.length("name")
-    dropped = F.transform(F.sequence(F.lit(1), length + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
-    neighbours = where_key_in(located.where(length >= _SHORTEST_FUZZY_NAME), shared, "address")
+def _matches_with_address(located: DataFrame) -> DataFrame:
     blocks = {
         "same_name_and_address": located,
-        "similar_name_same_address": neighbours.withColumn("name", F.explode(dropped)),
-        "same_name": keyed.withColumn("address", F.lit("")),
+        "same_name_similar_address": _misspelled(located, "address", exact="name"),
+        "similar_name_same_address": _misspelled(located, "name", exact="address"),
     }
-    return stacked(rows.withColumn("evidence", F.lit(evidence)) for evidence, rows in blocks.items())
+    members = materialized(stacked(rows.withColumn("evidence", F.lit(name)) for name, rows in blocks.items()), "blocks")
+    block, master = ["evidence", "name", "address"], F.col("member.master_id")
+    oldest = members.groupBy(*block).agg(F.min("member").alias("match"), F.max(master).alias("newest"))
+    mixed = oldest.where(F.col("match.master_id") < F.col("newest"))
+    return _between_companies(lookup(members, mixed, *block, how="inner", salting=Salting(members, "member")))
+
+
+def _misspelled(located: DataFrame, fuzzy: str, exact: str) -> DataFrame:
+    """The entries under every near form of their ``fuzzy`` key, if another company shares their ``exact`` one."""
+    master = F.col("member.master_id")
+    shared = located.groupBy(exact).agg((F.min(master) < F.max(master)).alias("shared")).where("shared")
+    long_enough = located.where(F.length(fuzzy) >= _SHORTEST_FUZZY_KEY)
+    neighbours = where_key_in(long_enough, shared, exact, Salting(located, "member"))
+    return neighbours.withColumn(fuzzy, F.explode(one_letter_less(F.col(fuzzy))))
+
+
+def _matches_without_address(entries: DataFrame, by_address: DataFrame) -> DataFrame:
+    links = by_address.select(F.col("member.master_id").alias("node"), F.col("match.master_id").alias("parent"))
+    entries = entries.withColumn("node", F.col("member.master_id"))
+    merged = lookup(entries, smallest_connected(links), "node", salting=Salting(entries, "member"))
+    is_located = F.isnotnull("address")
+    company = F.when(is_located, F.coalesce("parent", "node"))
+    bearers = merged.groupBy("name").agg(
+        F.coalesce(F.min(F.when(is_located, F.col("member"))), F.min("member")).alias("match"),
+        F.min(company).eqNullSafe(F.max(company)).alias("is_unambiguous"),
+    )
+    unlocated = entries.where(~is_located).withColumn("evidence", F.lit("same_name_no_address"))
+    salting = Salting(unlocated, "member")
+    return _between_companies(lookup(unlocated, bearers.where("is_unambiguous"), "name", how="inner", salting=salting))
+
+
+def _between_companies(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("member.master_id") != F.col("match.master_id")).select("member", "match", "evidence")

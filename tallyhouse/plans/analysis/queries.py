@@ -10,7 +10,7 @@ from tallyhouse.functions.times import timestamp
 from tallyhouse.plans.analysis import anomalies, duplicates, forecast, name_matching, type_imputation
 from tallyhouse.reports import reported
 from tallyhouse.session import cached
-from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS, read_sources
+from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, BRANCH_ORGANIZATIONS, ORGANIZATIONS, POSTINGS, read_sources
 from tallyhouse.sources.workspace import materialized, published, work_folder
 
 LEARN_BEFORE = date(2025, 1, 1)
@@ -36,6 +36,12 @@ def organization_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_matching.suggest_matches(ORGANIZATIONS.read(spark, data_dir))
 
 
+def branch_organization_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like organization_name_matching, over the register and the companies that branch clerks typed in."""
+    registered, typed_in = read_sources(spark, data_dir, ORGANIZATIONS, BRANCH_ORGANIZATIONS)
+    return name_matching.suggest_matches(registered.unionByName(typed_in, allowMissingColumns=True))
+
+
 def posting_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted types for untyped postings and for those held out of training, from 2025 on."""
     model = type_imputation.model_table(spark, work_folder(spark, "type_model"))

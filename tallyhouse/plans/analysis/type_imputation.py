@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.plans.ledger import POSTING_ID
 from tallyhouse.schemas import BIGINT, DOUBLE, INT, TEXT, row_type
 from tallyhouse.sources.inputs import POSTINGS
@@ -67,13 +67,17 @@ def train_type_model(training: DataFrame, model: Table) -> None:
 
 def predict_types(postings: DataFrame, model: Table) -> DataFrame:
     """Each posting's ``known_type`` beside the model's ``predicted_type`` and ``confidence``."""
-    stored = model.read()
-    decided = postings.select(POSTING_ID, "known_type", _contexts().alias("contexts"))
     levels = range(len(_SUPPORT_BY_LEVEL))
-    for level in levels:
+
+    def decisions(level: int) -> DataFrame:
         decision = F.struct("predicted_type", "confidence").alias(f"decision_{level}")
-        decisions = stored.where(F.col("level") == level).select("context", decision)
-        decided = lookup(decided.withColumn("context", F.col("contexts")[level]), decisions, "context")
+        return model.read().where(F.col("level") == level).select(F.col("context").alias(f"context_{level}"), decision)
+
+    described = postings.select(POSTING_ID, "known_type", *(_contexts()[at].alias(f"context_{at}") for at in levels))
+    decided = described.withColumn("decision_0", decisions(0).select("decision_0").scalar())
+    # A few common phrases cover most postings, so the contexts are as skewed as keys can be.
+    for level in levels[1:]:
+        decided = lookup(decided, decisions(level), f"context_{level}", salting=Salting(described, POSTING_ID))
     most_specific = F.coalesce(*(f"decision_{level}" for level in reversed(levels)))
     return decided.withColumn("decision", most_specific).select(POSTING_ID, "known_type", "decision.*")
 

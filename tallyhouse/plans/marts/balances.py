@@ -15,6 +15,7 @@ from tallyhouse.operators.ordered import OrderedGroups, running_count, running_s
 from tallyhouse.plans.ledger import ACCOUNT, LEDGER_ACCOUNT, POSTING_ID, booked_postings, booked_with, complete_postings
 from tallyhouse.plans.marts.turnover import flow_totals
 from tallyhouse.schemas import MONEY_TOTAL
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS
 
 
@@ -37,7 +38,8 @@ def daily_balances(postings: DataFrame, accounts: DataFrame, first_day: date, la
         .agg(F.sum("to_balance").alias("to_balance"), total("on_day").alias("on_day"), F.max("known").alias("known"))
     )
     by_day = Window.partitionBy(ACCOUNT).orderBy("day")
-    stretches = active_days.withColumns(
+    # A fixed task count, as adaptive execution would size the tasks by their rows before they multiply.
+    stretches = active_days.repartition(shuffle_partitions(postings.sparkSession), ACCOUNT).withColumns(
         {
             "known": F.max("known").over(by_day),
             "closing_balance": as_total(F.sum("to_balance").over(by_day)),

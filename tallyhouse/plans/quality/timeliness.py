@@ -12,7 +12,7 @@ from tallyhouse.functions.times import (
     plus_years,
     seconds_between,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Salting, lookup
 from tallyhouse.operators.quantiles import percentile_of, value_distribution
 from tallyhouse.plans.ledger import POSTING_ID
 from tallyhouse.schemas import BIGINT
@@ -43,7 +43,8 @@ def missed_versions(postings: DataFrame, hours_between_loads: int = HOURS_BETWEE
     versions = postings.select(POSTING_ID, "arrived_at", watermark.alias("watermark"), changed_at.alias("changed_at"))
     is_taken = holds(F.col("changed_at") >= F.col("watermark"))
     taken_ids = versions.where(is_taken).select(POSTING_ID).distinct().withColumn("taken", F.lit(True))
-    return lookup(versions.where(~is_taken).distinct(), taken_ids, POSTING_ID).select(
+    missed = versions.where(~is_taken)
+    return lookup(missed.distinct(), taken_ids, POSTING_ID, salting=Salting(missed, "arrived_at")).select(
         POSTING_ID,
         "arrived_at",
         "watermark",

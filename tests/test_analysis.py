@@ -1,5 +1,6 @@
 """The companies, addresses and mailboxes here are made up for the tests."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.analysis import anomalies, forecast, queries, type_imputation
 from tallyhouse.plans.analysis.duplicates import master_ids
 from tallyhouse.plans.analysis.name_matching import suggest_matches
-from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, ORGANIZATIONS, POSTINGS, read_sources
-from tests.support import account, at, day, frame, listed, organization, posting, write_tables
+from tallyhouse.plans.quality.cleansing import registration_number
+from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, BRANCH_ORGANIZATIONS, ORGANIZATIONS, POSTINGS, read_sources
+from tests.support import account, at, day, executed_plan, frame, listed, organization, posting, write_tables
 
 
 def test_a_long_chain_of_double_entries_has_one_original(spark, as_if_large):
@@ -35,26 +37,60 @@ def test_names_match_across_legal_form_script_and_typos(spark):
     ]
     assert listed(suggest_matches(frame(spark, ORGANIZATIONS, *rows)), "organization_id", "match_id", "evidence") == [
         (2, 1, "same_name_and_address"),
-        (3, 1, "same_name"),
         (4, 1, "similar_name_same_address"),
     ]
 
 
-def test_names_recover_the_groups_of_hidden_identifiers(spark, data_root):
-    organizations = ORGANIZATIONS.read(spark, f"{data_root}/sf0.1")
-    master = dict(listed(master_ids(organizations)))
+def matches(spark, *entries):
+    rows = [organization(number, name, address=address) for number, (name, address) in enumerate(entries, start=1)]
+    return listed(suggest_matches(frame(spark, ORGANIZATIONS, *rows)), "organization_id", "match_id", "evidence")
+
+
+def test_the_address_decides_between_namesakes(spark):
+    assert matches(
+        spark,
+        ("Ромашка", "г. Омск, ул. Морская, д. 9"),
+        ("Ромашка", "г. Сочи, ул. Морская, д. 9"),
+        ("Romashka", "Morskaya 9, Sochi"),
+        ("Romashka LLC", "9 Mosrkaya Street, office 12, Sochi"),
+        ("Ромашка", None),
+        ("ООО Вектор", "Тверь, Лесная 1"),
+        ("Общество с ограниченной ответственностью Вектор", "Тверь, Лесная 1"),
+        ("Vektor", " "),
+    ) == [
+        (3, 2, "same_name_and_address"),
+        (4, 2, "same_name_similar_address"),
+        (7, 6, "same_name_and_address"),
+        (8, 6, "same_name_no_address"),
+    ]
+
+
+def test_precision_and_recall_with_the_identifiers_hidden(spark, data_root):
+    registered, typed_in = read_sources(spark, f"{data_root}/sf0.1", ORGANIZATIONS, BRANCH_ORGANIZATIONS)
+    organizations = registered.unionByName(typed_in, allowMissingColumns=True)
+    numbered = organizations.where(F.isnotnull(registration_number("registration_number"))).select("organization_id")
+    truth = dict(listed(master_ids(organizations).join(numbered, "organization_id", "left_semi")))
     anonymous = organizations.withColumns(dict.fromkeys(["registration_number", "contact_info"], F.lit("")))
-    suggested = suggest_matches(anonymous).collect()
-    confirmed = [row for row in suggested if master[row.organization_id] == master[row.match_id]]
-    duplicates = {number for number in master if master[number] != number}
-    assert sum(row.score for row in confirmed) > 0.7 * sum(row.score for row in suggested)
-
-    # Suggestions point at the oldest bearer of a name, so two ids are reunited if they lead to the same one.
-    leads_to = {number: {number} for number in master}
-    for row in suggested:
-        leads_to[row.organization_id].add(row.match_id)
-    reunited = [number for number in duplicates if leads_to[number] & leads_to[master[number]]]
-    assert len(reunited) > 0.9 * len(duplicates)
+    group = {}
+    for pair in listed(suggest_matches(anonymous), "organization_id", "match_id"):
+        joined = frozenset().union(*(group.get(number, [number]) for number in pair))
+        group |= dict.fromkeys(joined, joined)
+
+    def pairs_alike_in(label):
+        return sum(size * (size - 1) // 2 for size in Counter(map(label, truth)).values())
+
+    right = pairs_alike_in(lambda number: (truth[number], group.get(number, number)))
+    assert right / pairs_alike_in(lambda number: group.get(number, number)) > 0.98
+    assert right / pairs_alike_in(truth.get) > 0.75
+
+
+def test_types_are_predicted_without_a_nested_loop_and_with_common_phrases_split(spark, tmp_path, as_if_large):
+    postings = type_imputation.labelled_postings(frame(spark, POSTINGS, *map(posting, range(100))))
+    model = type_imputation.model_table(spark, str(tmp_path))
+    type_imputation.train_type_model(postings, model)
+    plan = executed_plan(type_imputation.predict_types(postings, model))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert plan.count("Generate explode(sequence") == 3
 
 
 def test_predicted_types_beat_the_first_word_alone(spark, data_root):

@@ -14,6 +14,7 @@ WITHOUT_SQL = {
     "approx_amount_quantiles",
     "approx_column_distincts",
     "approx_hot_keys",
+    "branch_organization_matching",
     "generated_rows_daily_load",
     "loan_effective_rate",
     "loan_overdue_risk",
@@ -26,6 +27,8 @@ MEASURED_COLUMNS = {
     "payments_layout_trial": ["stored_bytes", "join_seconds"],
     "payments_rebucket": ["bucket"],
     "postings_even_spread": ["slice"],
+    "warehouse_key_layout": ["bucket"],
+    "warehouse_run_report": ["execution_seconds"],
 }
 PACKAGE_OF = {name: package for package in PACKAGES for name in queries_of(package)}
 SETTINGS_BY_INPUT = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
