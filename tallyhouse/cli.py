@@ -12,25 +12,35 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.operators.filters import LOOKBACK_DAYS
 from tallyhouse.plans.history import accounts, corrections
 from tallyhouse.plans.landing import generated, loading
 from tallyhouse.plans.replica import remote, sync
-from tallyhouse.plans.warehouse import facts, marts, staging
+from tallyhouse.plans.warehouse import facts, marts, staging, star
 from tallyhouse.plans.warehouse.model import Warehouse
-from tallyhouse.plans.warehouse.refresh import refresh_warehouse
+from tallyhouse.plans.warehouse.refresh import refresh_warehouse, refreshed_tables
 from tallyhouse.reports import logger, reported
 from tallyhouse.session import build_session
-from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, LOANS, PAYMENTS, POSTINGS, read_sources
+from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, LOANS, PAYMENTS, POSTINGS, Source
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.batches import StreamRun
 from tallyhouse.streaming.loads import ingest_deliveries
 
 
+def _read(spark: SparkSession, folder: str, *sources: Source) -> list[DataFrame]:
+    """A job refuses a source that lacks a column, rather than reading nulls and reporting success."""
+    return [source.read_checked(spark, folder) for source in sources]
+
+
+def create_warehouse(spark: SparkSession, warehouse: str, buckets: int) -> None:
+    """Start a warehouse whose large tables lie in buckets of their keys. Without this step they have none."""
+    Warehouse.with_buckets(spark, warehouse, buckets)
+
+
 def refresh(spark: SparkSession, sources: str, warehouse: str, run_at: datetime) -> None:
     """Run one full cycle: staging, dimensions, fact and marts."""
     refresh_warehouse(Warehouse(spark, warehouse), sources, run_at)
@@ -47,46 +57,58 @@ def compact_staging(spark: SparkSession, warehouse: str, keep_since: datetime) -
 
 
 def compact_files(spark: SparkSession, warehouse: str, max_loads: int = 30) -> None:
-    """Gather the months of the fact and the marts that appends have scattered over many folders."""
+    """Gather the partitions of staging, core and marts that appends have scattered over many folders."""
     target = Warehouse(spark, warehouse)
-    for table in (target.fact_transactions, target.transactions_history, target.monthly_transactions):
+    others = (target.skipped_postings, target.monthly_transactions, target.run_reports)
+    for table in (*refreshed_tables(target).values(), *others):
         reported(table.path, f"{table.compact(max_loads)} rows rewritten")
 
 
 def initial_facts(spark: SparkSession, sources: str, warehouse: str, today: date, years: int = 2) -> None:
     """Replace the fact with the trailing years of the source's postings."""
-    ledger = read_sources(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
+    ledger = _read(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
     facts.load_initial_facts(Warehouse(spark, warehouse), *ledger, today, years)
 
 
 def changed_facts(spark: SparkSession, sources: str, warehouse: str, run_at: datetime) -> None:
     """Append the source's postings changed since the fact's watermark, bypassing staging."""
     target = Warehouse(spark, warehouse)
-    postings, account_versions = read_sources(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
+    postings, account_versions = _read(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
     facts.load_fact_dimensions(target, postings, account_versions, run_at)
     facts.load_changed_facts(target, postings, run_at)
 
 
-def monthly_mart(spark: SparkSession, warehouse: str, run_at: datetime) -> None:
-    """Add newly loaded facts to the totals per account and month."""
-    marts.update_monthly_transactions(Warehouse(spark, warehouse), run_at)
+def monthly_mart(spark: SparkSession, warehouse: str) -> None:
+    """Bring the totals per account and month in line with the fact."""
+    marts.update_monthly_transactions(Warehouse(spark, warehouse))
+
+
+def star_report(spark: SparkSession, warehouse: str, name: str, by: list[str]) -> None:
+    """Total the stored fact by attributes of its dimensions, into the mart reports/NAME."""
+    table = star.publish_star_report(Warehouse(spark, warehouse), name, by)
+    reported(table.path, f"{table.row_count} rows")
+
+
+def audit_warehouse(spark: SparkSession, sources: str, warehouse: str, output: str) -> None:
+    """Write the postings that the stored fact lacks or has outdated, with the cause, to a new folder."""
+    star.reconcile_with_source(Warehouse(spark, warehouse), *_read(spark, sources, POSTINGS)).write.parquet(output)
 
 
 def account_history(spark: SparkSession, sources: str, history: str, run_at: datetime) -> None:
     """Merge new account versions into their validity periods."""
     table = accounts.account_history_table(spark, history)
-    accounts.load_account_history(table, ANALYTIC_ACCOUNTS.read(spark, sources), run_at)
+    accounts.load_account_history(table, *_read(spark, sources, ANALYTIC_ACCOUNTS), run_at)
 
 
 def merge_corrections(spark: SparkSession, sources: str, fact: str, run_at: datetime) -> None:
     """Carry corrected postings into the fact that follows corrections."""
-    ledger = read_sources(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
+    ledger = _read(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
     corrections.load_corrections(corrections.corrected_fact_table(spark, fact), *ledger, run_at)
 
 
 def reload_months(spark: SparkSession, sources: str, fact: str, run_at: datetime, months: list[date]) -> None:
     """Reload whole months of the fact that follows corrections."""
-    ledger = read_sources(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
+    ledger = _read(spark, sources, POSTINGS, ANALYTIC_ACCOUNTS)
     corrections.reload_months(corrections.corrected_fact_table(spark, fact), *ledger, months, run_at)
 
 
@@ -95,7 +117,7 @@ def upsert_replica(
 ) -> None:
     """Take the recent payments of open loans into the replica."""
     tables = sync.replica_table(spark, replica), sync.change_log_table(spark, log)
-    sync.rolling_upsert(*tables, *read_sources(spark, sources, PAYMENTS, LOANS), today, days)
+    sync.rolling_upsert(*tables, *_read(spark, sources, PAYMENTS, LOANS), today, days)
 
 
 def pull_replica(
@@ -104,7 +126,7 @@ def pull_replica(
     """Like upsert-replica, with the payments fetched from their database."""
     recent = remote.recent_payments(_connect(spark, database), PAYMENTS.name, today, days)
     tables = sync.replica_table(spark, replica), sync.change_log_table(spark, log)
-    sync.rolling_upsert(*tables, recent, LOANS.read(spark, sources), today, days)
+    sync.rolling_upsert(*tables, recent, *_read(spark, sources, LOANS), today, days)
 
 
 def copy_payments(spark: SparkSession, database: str, query: str, view: str, root: str) -> None:
@@ -124,10 +146,10 @@ def _connect(spark: SparkSession, settings_file: str) -> Database:
     return Database(spark, properties.pop("url"), properties)
 
 
-def sync_replica(spark: SparkSession, sources: str, replica: str, log: str) -> None:
+def sync_replica(spark: SparkSession, sources: str, replica: str, log: str, today: date) -> None:
     """Make the replica equal to the source, deletions included."""
     tables = sync.replica_table(spark, replica), sync.change_log_table(spark, log)
-    sync.full_sync(*tables, PAYMENTS.read(spark, sources))
+    sync.full_sync(*tables, *_read(spark, sources, PAYMENTS), today)
 
 
 def load_files(spark: SparkSession, landing: str, target: str) -> None:
@@ -158,6 +180,7 @@ def query(spark: SparkSession, name: str, sources: str, output: str = "") -> Non
 
 
 COMMANDS = (
+    create_warehouse,
     refresh,
     stage,
     compact_staging,
@@ -165,6 +188,8 @@ COMMANDS = (
     initial_facts,
     changed_facts,
     monthly_mart,
+    star_report,
+    audit_warehouse,
     account_history,
     merge_corrections,
     reload_months,

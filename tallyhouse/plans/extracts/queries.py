@@ -11,10 +11,11 @@ from tallyhouse.functions.times import EPOCH, date_of, plus_years, seconds_betwe
 from tallyhouse.operators.filters import LOOKBACK_DAYS, changed_since, since, within_lookback, within_trailing_years
 from tallyhouse.operators.joins import where_key_in, where_key_not_in
 from tallyhouse.operators.rows import first_rows, stacked
+from tallyhouse.plans.extracts.conversions import in_ledger_types
 from tallyhouse.plans.ledger import ACCOUNT, ORGANIZATION, POSTING_ID
 from tallyhouse.plans.replica.remote import WORKING_LOANS
 from tallyhouse.plans.replica.sync import of_open_loans, open_loans
-from tallyhouse.schemas import DOUBLE, MONEY, TEXT, TIMESTAMP
+from tallyhouse.schemas import DOUBLE, TEXT
 from tallyhouse.sources.inputs import (
     ACCOUNTING_SOURCES,
     ANALYTIC_ACCOUNTS,
@@ -139,13 +140,7 @@ def stamped_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_in_ledger_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments converted to the ledger's types: cents rounded half up, and null for what does not fit."""
-    return PAYMENTS.read(spark, data_dir).select(
-        PAYMENTS.key,
-        F.col(LOANS.key).cast(TEXT).alias("loan_number"),
-        F.col("payment_date").cast(TIMESTAMP).alias("paid_at"),
-        F.col("amount").try_cast(MONEY).alias("amount"),
-        date_of("created_at").alias("entry_date"),
-    )
+    return in_ledger_types(PAYMENTS.read(spark, data_dir))
 
 
 def posting_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
