@@ -26,7 +26,8 @@ def grow_tree(examples: np.ndarray, labels: np.ndarray, max_depth: int = 8, min_
         return majority
     _, feature, threshold = min(cuts)
     is_above = examples[:, feature] > threshold
-    at_most, above = (grow_tree(examples[side], labels[side], max_depth - 1, min_leaf) for side in (~is_above, is_above))
+    sides = (~is_above, is_above)
+    at_most, above = (grow_tree(examples[side], labels[side], max_depth - 1, min_leaf) for side in sides)
     return above if at_most == above else Split(feature, threshold, at_most, above)
 
 

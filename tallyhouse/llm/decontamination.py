@@ -124,7 +124,8 @@ def _prefixes(windows: DataFrame, corpus: DataFrame, containment: float, scratch
     shingles = placed.withColumn("shingle", _shingle(window, F.col("offset"), _width(window)))
     vocabulary = scratch.save(shingles.groupBy("shingle").agg(F.count("*").alias("in_benchmark")))
     matches = _probe(corpus.select("shingle"), vocabulary, values_per_row=2)
-    frequencies = vocabulary.rows.join(matches.groupBy("shingle").agg(F.count("*").alias("in_corpus")), "shingle", "left")
+    counted = matches.groupBy("shingle").agg(F.count("*").alias("in_corpus"))
+    frequencies = vocabulary.rows.join(counted, "shingle", "left")
     by_rarity = Window.partitionBy("window_id").orderBy(F.asc_nulls_first("in_corpus"), "in_benchmark", "offset")
     ranked = lookup(shingles, frequencies, "shingle").withColumn("rank", F.row_number().over(by_rarity))
     prefix_length = F.size(window) - _width(window) + 2 - _needed(window, containment)

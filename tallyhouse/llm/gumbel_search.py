@@ -61,7 +61,8 @@ def top_paths(lattice: Lattice, seeds: np.ndarray, k: int) -> tuple[list[Paths],
 def log_inclusion(log_probabilities: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """The log-probability that a path's perturbed value exceeds the threshold, and so that it is in the sample."""
     margin = log_probabilities - thresholds
-    return np.where(margin < -_NOISE_RANGE, margin, np.log(-np.expm1(-np.exp(margin.clip(-_NOISE_RANGE, _NOISE_RANGE)))))
+    probabilities = -np.expm1(-np.exp(margin.clip(-_NOISE_RANGE, _NOISE_RANGE)))
+    return np.where(margin < -_NOISE_RANGE, margin, np.log(probabilities))
 
 
 def _gumbel(bits: np.ndarray) -> np.ndarray:
@@ -75,11 +76,12 @@ def _best_priorities(agenda: _Prefixes, n_texts: int) -> np.ndarray:
 
 
 def _complete(lattice: Lattice, prefixes: _Prefixes, earlier: list[Paths], seeds: np.ndarray) -> Paths:
-    """Run each prefix to the end of its text. A step's random bits depend only on the seed and the place in the text."""
+    """Run each prefix to the end of its text. A step's random bits depend only on the seed and its place."""
     starts, ends = lattice.text_offsets[prefixes.text], lattice.text_offsets[prefixes.text + 1]
     edge_at = np.full(lattice.text_offsets[-1], -1, np.int32)
     for turn, parent in enumerate(earlier):
-        first, last = (np.searchsorted(parent.positions, at[prefixes.parent == turn]) for at in (starts, prefixes.position))
+        is_child = prefixes.parent == turn
+        first, last = (np.searchsorted(parent.positions, at[is_child]) for at in (starts, prefixes.position))
         inherited = ranges(first, last - first)
         edge_at[parent.positions[inherited]] = parent.edges[inherited]
 

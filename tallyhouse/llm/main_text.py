@@ -20,7 +20,9 @@ _PAGE_BREAK = "<!doctype html>"
 _MAIN_TEXT_MARK = "¶"
 
 
-def extract_main_text(pages: DataFrame, tree: Tree | None = None, keys: Sequence[str] = ("page_id", "url")) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, tree: Tree | None = None, keys: Sequence[str] = ("page_id", "url")
+) -> DataFrame:
     """One row per input row: its ``keys``, the main ``text`` of its whole ``html``, and that text's ``n_chars``.
 
     The kept blocks are joined in page order by a line feed. A null or empty page, or one without main text, gives
@@ -51,7 +53,8 @@ def block_table(pages: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFra
 
     results = f"blocks array<struct<text string, {', '.join(f'{name} double' for name in FEATURES)}>>"
     described = map_texts(pages, lambda htmls: list(map(describe, htmls)), results, keys, text="html")
-    return described.select(*keys, F.posexplode("blocks").alias("position", "block")).select(*keys, "position", "block.*")
+    blocks = described.select(*keys, F.posexplode("blocks").alias("position", "block"))
+    return blocks.select(*keys, "position", "block.*")
 
 
 def learn_tree(labelled_blocks: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tree:

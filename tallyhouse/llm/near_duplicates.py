@@ -6,6 +6,7 @@ joined into classes. Only signatures and the shingles of candidates are shuffled
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -51,7 +52,8 @@ def drop_near_duplicates(docs: DataFrame, matching: DocumentMatching = DocumentM
     """
     copies = _classes(docs, matching).rows.where(F.col("class_size") > 1)
     listings = copies.groupBy("document", (F.col("document") == F.col("first")).alias("is_first")).count()
-    exceptions = keep(listings.where(~F.col("is_first") | (F.col("count") > 1)), "copies", firsts=F.count_if("is_first"))
+    loses_rows = ~F.col("is_first") | (F.col("count") > 1)
+    exceptions = keep(listings.where(loses_rows), "copies", firsts=F.count_if("is_first"))
     marked = exceptions.onto(docs.select(document_key().alias("document"), packed(docs)), "document", how="left")
     staying = marked.where(F.isnull("is_first")).select("row")
     if exceptions.measures["firsts"]:
@@ -65,7 +67,7 @@ def _classes(docs: DataFrame, matching: DocumentMatching) -> Stored:
     keyed = docs.select(document_key().alias("document"), "text")
     similarity = Similarity(matching.threshold, features=lambda occurrences: occurrences)
     with scratch_space(docs.sparkSession, "near-duplicates") as scratch:
-        signed = map_texts(keyed, lambda texts: _sign(texts, matching), "digest binary, bands array<long>", ["document"])
+        signed = map_texts(keyed, partial(_sign, matching=matching), "digest binary, bands array<long>", ["document"])
         signed = scratch.save(signed).rows
         precedence = F.struct(F.isnull("document.doc_id").alias("is_unnamed"), "document")
         bags = signed.groupBy("digest").agg(
@@ -74,8 +76,9 @@ def _classes(docs: DataFrame, matching: DocumentMatching) -> Stored:
         bags = scratch.save(bags.withColumn("node", F.monotonically_increasing_id())).rows
 
         def fetch_occurrences(nodes: Stored) -> DataFrame:
-            wanted = scratch.save(nodes.onto(bags, "node").select("node", "precedence.document")).onto(keyed, "document")
-            return map_texts(wanted, lambda texts: _occurrences(texts, matching), "content array<long>", ["node"])
+            wanted = scratch.save(nodes.onto(bags, "node").select("node", "precedence.document"))
+            texts = wanted.onto(keyed, "document")
+            return map_texts(texts, partial(_occurrences, matching=matching), "content array<long>", ["node"])
 
         rooted = similar_components(bags, fetch_occurrences, similarity, scratch).onto(bags, "node", how="left")
         rooted = rooted.select("digest", "precedence", "copies", F.coalesce("root", "node").alias("root"))
@@ -83,7 +86,9 @@ def _classes(docs: DataFrame, matching: DocumentMatching) -> Stored:
         plural = scratch.save(rooted.groupBy("root").agg(*summary).where(F.col("class_size") > 1))
         members = scratch.save(plural.onto(rooted, "root").select("digest", "first", "class_size"))
         classes = members.onto(signed, "digest", how="left").select(
-            "document", F.coalesce("first", "document").alias("first"), F.coalesce("class_size", F.lit(1)).alias("class_size")
+            "document",
+            F.coalesce("first", "document").alias("first"),
+            F.coalesce("class_size", F.lit(1)).alias("class_size"),
         )
         return keep(classes, "near-duplicate-classes")
 

@@ -16,6 +16,8 @@ _NORMALIZATION_PROBE = " Aﬁ  \t\n"
 _ZIPF_OFFSET = 10
 _DRAW_BITS = 32
 
+type Matches = list[tuple[int, np.ndarray, np.ndarray]]
+
 
 class Vocabulary:
     """The pieces of a model as bytes, with a log-probability each.
@@ -62,7 +64,7 @@ class Vocabulary:
         cuts[1:-1] = ~self._adjacent[data[:-1].astype(np.uint16) << 8 | data[1:]]
         return cuts
 
-    def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> Matches:
         """For each length, which of the ``starts`` have a piece of it that fits their ``room``, and those pieces.
 
         A start that has none gets the piece for its single byte.
@@ -117,9 +119,10 @@ class Lattice:
         self.targets = np.where(left > 0, levels[left - 1] + rank[self.sources], END)
         self._weigh(alpha * vocabulary.log_probabilities[self.pieces], levels)
 
-    def _add_edges(self, matches: list[tuple[int, np.ndarray, np.ndarray]], n_nodes: int) -> None:
+    def _add_edges(self, matches: Matches, n_nodes: int) -> None:
         """Each node's edges lie together, the longest first."""
-        self.edge_offsets = offsets_of(np.bincount(np.concatenate([nodes for _, nodes, _ in matches]), minlength=n_nodes))
+        degrees = np.bincount(np.concatenate([nodes for _, nodes, _ in matches]), minlength=n_nodes)
+        self.edge_offsets = offsets_of(degrees)
         self.pieces, self.lengths = np.empty((2, self.edge_offsets[-1]), np.int32)
         free = self.edge_offsets[:-1].copy()
         for length, nodes, pieces in reversed(matches):

@@ -62,7 +62,8 @@ def sample_segmentations(
                 ]
                 yield pa.record_batch(columns, names=schema.names)
 
-    return keyed_texts(docs, ["doc_id"]).withColumn("seed", F.xxhash64(F.lit(seed), "doc_id")).mapInArrow(sample, schema)
+    seeded = keyed_texts(docs, ["doc_id"]).withColumn("seed", F.xxhash64(F.lit(seed), "doc_id"))
+    return seeded.mapInArrow(sample, schema)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, keys: Sequence[str] = ("doc_id", "sample")) -> DataFrame:
@@ -77,7 +78,8 @@ def decode_pieces(rows: DataFrame, model_path: str, keys: Sequence[str] = ("doc_
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *carried, ids = batch.columns
-            texts = _vocabulary(model.value).decode(ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy()))
+            offsets = offsets_of(ids.value_lengths().to_numpy())
+            texts = _vocabulary(model.value).decode(ids.flatten().to_numpy(), offsets)
             yield pa.record_batch([*carried, pa.array(texts, pa.string())], names=schema.names)
 
     return rows.select(*keys, F.array_compact(F.coalesce("ids", F.array()))).mapInArrow(decode, schema)

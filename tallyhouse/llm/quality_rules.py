@@ -104,7 +104,8 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(joined.alias("words"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
-        repeats = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda i: ordered[i].words == ordered[i - 1].words)
+        after_first = F.sequence(F.lit(1), F.size(ordered) - 1)
+        repeats = F.filter(after_first, lambda i: ordered[i].words == ordered[i - 1].words)
         starts = F.array_distinct(F.flatten(F.transform(repeats, lambda i: F.slice(ordered, i, 2).start)))
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
 
@@ -125,5 +126,5 @@ def _statistics(counts: Column) -> Column:
         "repeated_line_share": ("n_dup_lines", "n_lines"),
         "words_per_line": ("n_words", "n_lines"),
     }
-    shares = ((counts[part] / F.greatest(counts[whole], F.lit(1))).alias(name) for name, (part, whole) in ratios.items())
-    return F.struct(*shares)
+    shares = {name: counts[part] / F.greatest(counts[whole], F.lit(1)) for name, (part, whole) in ratios.items()}
+    return F.struct(*(share.alias(name) for name, share in shares.items()))

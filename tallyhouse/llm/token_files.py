@@ -28,7 +28,7 @@ BLOCK_TOKENS = 2**20
 _FREQUENCIES = "token int, frequency int"
 _BLOCKS = "start long, doc_ids array<long>, lengths array<long>, content binary"
 _BLOCK_SCHEMA = pa.schema(
-    [("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("content", pa.binary())]
+    {"start": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "content": pa.binary()}
 )
 # A row is over a megabyte. Small row groups bound what writers and readers hold, and let a file be split finely.
 _LARGE_ROWS = {"parquet.block.size": str(2**23), "parquet.page.size.row.check.min": "2"}

@@ -49,8 +49,8 @@ def documents(spark, rows):
 def odd_rows():
     """The odd texts, a very long one, a repeated row, an id used twice, and a null id."""
     shared = prose("shared", 70)
-    others = [(900, prose("long", 30_000)), (901, shared), (901, shared), (901, prose("other", 60)), (None, prose("unnamed", 55))]
-    return [*enumerate(ODD_TEXTS, start=800), *others]
+    others = [(900, prose("long", 30_000)), (901, shared), (901, shared), (901, prose("other", 60))]
+    return [*enumerate(ODD_TEXTS, start=800), *others, (None, prose("unnamed", 55))]
 
 
 def counted(rows, *columns):

@@ -39,7 +39,8 @@ def test_hits_equal_those_of_sliding_every_window(spark, broadcast_values):
     two_words = [" ".join(generator.choices("xy", k=size)) for size in (14, 12, 7, *[60] * 30)]
     items = [(10, ITEM), (9, ITEM), (9, ITEM), (2, "One"), (3, "Été_chaud"), (4, None), (5, "?!"), (None, "a b c d")]
     items += enumerate(two_words[:3], start=20)
-    texts = [" ".join(words[:9]), " ".join(words[-10:]), f"so, {'--'.join(words[3:20]).upper()}! {ITEM}", " ".join(words[::-1])]
+    respelled = f"so, {'--'.join(words[3:20]).upper()}! {ITEM}"
+    texts = [" ".join(words[:9]), " ".join(words[-10:]), respelled, " ".join(words[::-1])]
     rows = [*enumerate([*texts, "été chaud", "Été Chaud a b c d a b c", *two_words[3:]]), (1, "clean"), *odd_rows()]
     with session_settings(spark, {BROADCAST_VALUES_SETTING: broadcast_values}):
         found = find_contamination(documents(spark, rows), benchmark(spark, items))

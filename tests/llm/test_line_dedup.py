@@ -15,7 +15,7 @@ def shingles(line):
 
 def brute_force(texts):
     split = [(text or "").split("\n") for text in texts]
-    places = [(doc, number) for doc, lines in enumerate(split) for number, line in enumerate(lines) if line.strip(BLANKS)]
+    places = [(doc, at) for doc, lines in enumerate(split) for at, line in enumerate(lines) if line.strip(BLANKS)]
     roots = brute_force_components([shingles(split[doc][number]) for doc, number in places])
     removed = {place for index, place in enumerate(places) if roots[index] != index}
     for doc, lines in enumerate(split):

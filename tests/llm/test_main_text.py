@@ -52,7 +52,7 @@ def test_furniture_goes_wherever_it_stands(wrapper, furniture):
     ("inside", "text"),
     [
         ("<p>a &amp;lt; b&nbsp;&#x263A;&#65; &copy\n\t c </p>", "a &lt; b ☺A © c"),
-        ("<P title='1 > 0'>un<B>bro</B>ken, 1 < 2<p><b>next<br>line<br> <br>block", "unbroken, 1 < 2\nnext line\nblock"),
+        ("<P title='1 > 0'>un<B>bro</B>ken, 1 < 2<p><b>a<br>line<br> <br>block", "unbroken, 1 < 2\na line\nblock"),
         ("<p>Yes.</p><p>Yes.</p><p><a href=/x>A link alone</a></p></div></span>", "Yes.\nYes.\nA link alone"),
         ("<p>An <svg><path d='M0'/><g></g></svg> icon", "An icon"),
         (f"<p>&#{'9' * 5000};", "�"),
@@ -83,7 +83,8 @@ def test_sample_pages_give_exactly_their_articles(data_root):
 
 def test_odd_rows_and_empty_table(spark):
     long_text = "\n".join(prose(seed, 50) for seed in range(1000))
-    rows = [(1, None, None), (None, "u", ""), *[(2, "v", "<main>😀</main>")] * 2, (3, "w", long_text.replace("\n", "<p>"))]
+    rows = [(1, None, None), (None, "u", ""), *[(2, "v", "<main>😀</main>")] * 2]
+    rows.append((3, "w", long_text.replace("\n", "<p>")))
     pages = spark.createDataFrame(rows, PAGES).withColumns({"text": F.lit(1), "n_chars": F.lit("x")})
     wanted = [(1, None, "", 0), (None, "u", "", 0), *[(2, "v", "😀", 1)] * 2, (3, "w", long_text, len(long_text))]
     assert counted(extract_main_text(pages)) == Counter(wanted)

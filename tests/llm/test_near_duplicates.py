@@ -77,7 +77,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, without_broadcasts):
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text, other = prose(1, 120), prose(2, 120)
-    docs = documents(spark, [(5, text), (3, edited(text, 0, 1)), (None, text), (7, other), (7, other), (8, None), (9, "")])
+    rows = [(5, text), (3, edited(text, 0, 1)), (None, text), (7, other), (7, other), (8, None), (9, "")]
+    docs = documents(spark, rows)
     staying = drop_near_duplicates(docs)
     assert staying.dtypes == docs.dtypes
     assert counted(staying, "doc_id", "row") == Counter([(3, "row"), (7, "row"), (8, "row")])

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from tallyhouse.llm.personal_data import find_personal_data, redact_personal_data, spans_in
 from tests.llm.corpus import counted, documents, odd_rows
 
-FRAGMENTS = [*"a.@-+ (0", "b.org", "1.2", "255.", "256", "007", "4111 1111", "1111", "+49", " at ", "[dot]", "two ", "１"]
+FRAGMENTS = [*"a.@-+ (0", "b.org", "1.2", "255.", "256", "007", "4111 1111", "1111", "+49"]
+FRAGMENTS += [" at ", "[dot]", "two ", "１"]
 
 
 def digits(text):
@@ -32,8 +33,9 @@ PLAIN_RULES = {
 @settings(deadline=None, database=None, derandomize=True, max_examples=2000)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40).map("".join))
 def test_plain_spans_are_those_of_plain_regular_expressions(text):
-    rules = PLAIN_RULES.items()
-    wanted = [(kind, *found.span()) for kind, (pattern, check) in rules for found in re.finditer(pattern, text) if check(found[0])]
+    wanted = []
+    for kind, (pattern, is_valid) in PLAIN_RULES.items():
+        wanted += [(kind, *found.span()) for found in re.finditer(pattern, text) if is_valid(found[0])]
     spans = spans_in(text)
     assert [span[:3] for span in spans if not span.disguised] == wanted
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
@@ -57,10 +59,13 @@ def test_plain_spans_are_those_of_plain_regular_expressions(text):
 )
 def test_a_disguised_identifier_maps_back_to_exactly_its_characters(kind, disguised):
     text = f"İ 😀 ﬁrst​ (dot) see {disguised}, thanks"
-    assert [(span.kind, text[span.start : span.end], span.disguised) for span in spans_in(text)] == [(kind, disguised, True)]
+    (span,) = spans_in(text)
+    assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguised, True)
 
 
-@pytest.mark.parametrize("text", ["Look at example.org at one", "We met at the dot on the map", "one or two, at most three"])
+@pytest.mark.parametrize(
+    "text", ["Look at example.org at one", "We met at the dot on the map", "one or two, at most three"]
+)
 def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []
 

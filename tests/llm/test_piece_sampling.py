@@ -29,7 +29,8 @@ def all_segmentations(library, marked):
     if not marked:
         return [()]
     heads = ((library.piece_to_id(marked[:end]), marked[end:]) for end in range(1, len(marked) + 1))
-    return [(head, *tail) for head, rest in heads if head != library.unk_id() for tail in all_segmentations(library, rest)]
+    known = ((head, rest) for head, rest in heads if head != library.unk_id())
+    return [(head, *tail) for head, rest in known for tail in all_segmentations(library, rest)]
 
 
 def exact_distribution(library, vocabulary, text):

@@ -35,7 +35,8 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_encoded(spark, tmp_path
     }
     labels = [(number, int(number in clean)) for number in range(10, 45)]
     rows = [*(clean | junk | special).items(), (3, clean[3])]
-    encoded = corpus_pipeline.run(spark, corpus_folder(tmp_path, documents=rows, labels=labels, benchmark=[(1, question)]))
+    folder = corpus_folder(tmp_path, documents=rows, labels=labels, benchmark=[(1, question)])
+    encoded = corpus_pipeline.run(spark, folder)
     decoded = decode_pieces(encoded, piece_model, ["doc_id"]).collect()
     assert sorted(map(tuple, decoded)) == sorted([*clean.items(), (52, own_line)] * 3)
 

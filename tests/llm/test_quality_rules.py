@@ -26,7 +26,8 @@ def plain_counts(text):
 
 def test_counts_equal_a_plain_computation(spark):
     generator = random.Random(0)
-    scrambled = ["".join(generator.choices(["a ", "b\n", "c\t", "#", "é😀 ", "\n", "\r"], k=size)) for size in range(120)]
+    fragments = ["a ", "b\n", "c\t", "#", "é😀 ", "\n", "\r"]
+    scrambled = ["".join(generator.choices(fragments, k=size)) for size in range(120)]
     half = prose("half", 15)
     on_the_edge = [prose(0, 49), prose(0, 50), *(f"{half} {prose(1, between)} {half}" for between in (29, 30))]
     rows = [*enumerate([*scrambled, *on_the_edge, f"{prose(2, 20_000)} " * 2]), *odd_rows()]
@@ -48,14 +49,16 @@ def test_covering_finds_two_planted_rules_despite_wrong_labels():
 def test_learned_rules_predict_labels_that_they_never_saw(spark, data_root):
     docs, labels = (read_table(spark, f"{data_root}/sf0.01", name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 3 > 0"))
-    held_out = judge_quality(docs, rules).where("not base_failed").join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    undecided = judge_quality(docs, rules).where("not base_failed")
+    held_out = undecided.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     assert any(not row.kept for row in held_out)
     assert np.mean([row.kept == row.quality for row in held_out]) > 0.95
 
 
 def test_filter_keeps_columns_and_copes_with_odd_labels(spark, no_documents):
     docs = documents(spark, odd_rows())
-    labels = spark.createDataFrame([(None, 0), (901, None), (901, 1), (901, 1), (800, 0), (5, 0)], "doc_id long, quality int")
+    odd_labels = [(None, 0), (901, None), (901, 1), (901, 1), (800, 0), (5, 0)]
+    labels = spark.createDataFrame(odd_labels, "doc_id long, quality int")
     staying = drop_low_quality(docs, learn_quality_rules(docs, labels))
     assert staying.dtypes == docs.dtypes
     assert counted(staying, "doc_id") == {(900,): 1, (901,): 3, (None,): 1}
