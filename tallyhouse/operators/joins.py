@@ -145,11 +145,12 @@ class _Keys:
             return self.in_span()
         cell = F.shiftright(self.key, ((int(self.greatest) - int(self.least)) // _MAX_KEY_RANGES).bit_length())
         cells = self.rows.dropna(subset=self.key).groupBy(cell).agg(F.min(self.key), F.max(self.key)).collect()
-        return F.expr(" OR ".join(f"`{self.key}` >= {low} AND `{self.key}` <= {high}" for _, low, high in sorted(cells)))
+        ranges = (f"`{self.key}` >= {low} AND `{self.key}` <= {high}" for _, low, high in sorted(cells))
+        return F.expr(" OR ".join(ranges))
 
 
 def _bloom_filtered(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows whose key may be in the batch. The broadcast filter has a fixed size; a key sets three bits of a word."""
+    """The rows whose key may be in the batch. The broadcast filter has a fixed size; a key sets three bits."""
     key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
     word = F.pmod(key_hash, _BLOOM_FILTER_WORDS).alias("_word")
     places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))

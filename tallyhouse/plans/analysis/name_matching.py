@@ -28,7 +28,7 @@ _SHORTEST_FUZZY_KEY = 5
 
 
 def suggest_matches(organizations: DataFrame) -> DataFrame:
-    """One row per organization and other company that it seems to be, with the strongest ``evidence`` and its ``score``.
+    """One row per organization and other company that it seems to be, with the best ``evidence`` and its ``score``.
 
     Former names and addresses count too. Ids that identifiers already tie together are not suggested.
     """

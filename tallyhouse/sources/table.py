@@ -207,8 +207,8 @@ class Table:
         kept = [folder for folder in current.folders if Partition.of_folder(folder) not in partitions]
         if self.primary_key and written:
             self._check_primary_key(kept, written, new_keys)
-        total = self._count_kept(current, kept) + row_count
-        self._publish(replace(current, folders=kept + written, notes={**current.notes, **(notes or {})}, row_count=total))
+        total, notes = self._count_kept(current, kept) + row_count, {**current.notes, **(notes or {})}
+        self._publish(replace(current, folders=kept + written, notes=notes, row_count=total))
         return row_count
 
     def note(self, notes: Notes) -> None:
@@ -217,7 +217,7 @@ class Table:
         self._publish(replace(current, notes={**current.notes, **notes}))
 
     def compact(self, max_loads: int = 30, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
-        """Rewrite, through ``condense``, the partitions that appends have spread over more than ``max_loads`` folders."""
+        """Rewrite, through ``condense``, the partitions that are spread over more than ``max_loads`` folders."""
         loads = Counter(map(Partition.of_folder, self._listing().folders))
         scattered = {partition for partition, count in loads.items() if count > max_loads}
         return self.replace_partitions(scattered, condense(self.read_partitions(scattered))) if scattered else 0

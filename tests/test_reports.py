@@ -46,7 +46,8 @@ def test_a_stored_balance_is_compared_with_the_postings_up_to_its_time(books):
 def test_the_rollup_tells_a_subtotal_from_an_unknown_type(spark, books):
     postings, accounts = books
     asset = row_of(SYNTHETIC_ACCOUNTS, synthetic_account_number="10", account_type="asset")
-    assert listed(turnover.chart_rollup(postings, chart_of_accounts(accounts, frame(spark, SYNTHETIC_ACCOUNTS, asset)))) == [
+    chart = chart_of_accounts(accounts, frame(spark, SYNTHETIC_ACCOUNTS, asset))
+    assert listed(turnover.chart_rollup(postings, chart)) == [
         (0, None, None, None, 160, 4),
         (1, None, None, None, 50, 1),
         (1, "asset", None, None, 110, 3),

@@ -238,8 +238,13 @@ def test_the_quarantine_of_a_past_run_can_be_read_and_audited(undisturbed, posti
 def test_the_star_report_groups_by_any_dimension(undisturbed):
     warehouse, _ = undisturbed
     by_owner = star.star_totals(warehouse, ["organization_id", "account_type", "transaction_type"])
-    assert listed(by_owner) == [(1, None, "cashback", 10, 1, 1), (1, None, "deposit", 10, 1, 1), (2, None, "deposit", 10, 1, 1)]
-    assert listed(star.star_totals(warehouse, ["organization_name", "transaction_year"])) == [("Company", 2024, 30, 3, 2)]
+    assert listed(by_owner) == [
+        (1, None, "cashback", 10, 1, 1),
+        (1, None, "deposit", 10, 1, 1),
+        (2, None, "deposit", 10, 1, 1),
+    ]
+    by_name = star.star_totals(warehouse, ["organization_name", "transaction_year"])
+    assert listed(by_name) == [("Company", 2024, 30, 3, 2)]
 
 
 def test_the_audit_names_the_layer_at_which_a_posting_stopped(spark, undisturbed, postings):
@@ -288,7 +293,8 @@ def test_a_source_that_lacks_another_column_is_refused(warehouse, tmp_path):
 
 
 def test_repeating_an_older_run_lowers_no_watermark(warehouse, sources):
-    inserted = [staging.load_staging(warehouse, sources, run_at, ["postings"])[0].rows_inserted for run_at in (SECOND, FIRST)]
+    runs = [staging.load_staging(warehouse, sources, run_at, ["postings"]) for run_at in (SECOND, FIRST)]
+    inserted = [report.rows_inserted for (report,) in runs]
     assert (inserted, warehouse.watermarks(STAGING).get("postings")) == ([6, 0], SECOND)
 
 
