@@ -77,7 +77,7 @@ def _classes(docs: DataFrame, matching: DocumentMatching) -> Stored:
 
         def fetch_occurrences(nodes: Stored) -> DataFrame:
             wanted = scratch.save(nodes.onto(bags, "node").select("node", "precedence.document"))
-            texts = wanted.onto(keyed, "document")
+            texts = wanted.onto(keyed, "document").select("node", "text").distinct()
             return map_texts(texts, partial(_occurrences, matching=matching), "content array<long>", ["node"])
 
         rooted = similar_components(bags, fetch_occurrences, similarity, scratch).onto(bags, "node", how="left")
