@@ -143,7 +143,7 @@ def work_done(spark):
 def executed_plan(rows):
     """The physical plan after running it, so with the choices of adaptive execution."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def run_sql(sql, data_dir):
