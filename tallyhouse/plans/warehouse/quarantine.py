@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.joins import Salting, fetch_keys, unmatched
-from tallyhouse.operators.rows import latest_rows, stacked
+from tallyhouse.operators.rows import stacked, top_rows
 from tallyhouse.plans.ledger import POSTING_ID
 from tallyhouse.plans.warehouse.dimensions import last_key
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, TYPE_DIMENSION, Warehouse
@@ -25,7 +25,8 @@ MISSING_MEMBER = {"unknown_account": ACCOUNT_DIMENSION, "unknown_type": TYPE_DIM
 
 def still_held(entries: DataFrame) -> DataFrame:
     """Each posting's last entry, unless that is its release."""
-    return latest_rows(entries, [POSTING_ID], ["tried_at"]).dropna(subset="skip_reason")
+    last_first = [F.desc("tried_at"), F.asc_nulls_first("skip_reason")]
+    return top_rows(entries, [POSTING_ID], last_first, 1).drop("place").dropna(subset="skip_reason")
 
 
 def held_after(warehouse: Warehouse, run_at: datetime = datetime.max) -> DataFrame:
