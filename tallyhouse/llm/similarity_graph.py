@@ -5,15 +5,15 @@ is connected already needs no verification, so the components are found in two p
 
 1. Every member of a bucket is compared with its most central member only. That joins a group of near copies of any
    size at linear cost.
-2. Buckets that still span several components are settled exactly. A few strays are compared with the other members.
-   Where there are many, as when unrelated texts share a passage, a prefix filter over their rarest features says
-   which of them can be similar at all.
+2. Buckets that still span several components are settled exactly. A prefix filter over the rarest features of their
+   members says which pairs can be similar at all; for texts that merely share a passage, none can.
 
 No bucket is capped and no candidate is dropped. Everything here is DataFrame code.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,7 @@ from tallyhouse.llm.scratch import Scratch, Stored
 from tallyhouse.operators.components import smallest_connected
 from tallyhouse.operators.joins import lookup
 
-FEW_STRAYS = 8
-"""Up to this many members outside a bucket's largest component are compared directly. It steers cost, not results."""
+_RANK_BITS = 57
 
 
 @dataclass(frozen=True)
@@ -33,15 +32,17 @@ class Similarity:
 
     threshold: float
     features: Callable[[Column], Column]
-    """From a node's content to an array of distinct integers."""
+    """From a node's content to an array of integers. Repeats count once."""
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
-    def reached(self, shared: Column, size: Column, other_size: Column) -> Column:
-        """In decimal arithmetic, so that a pair exactly at the threshold counts."""
-        return shared >= F.lit(self.threshold).cast("decimal(7,6)") * (size + other_size - shared)
+    def reach(self, shared: Column, size: Column) -> Column:
+        """The greatest size of a set that is similar to one of ``size`` if they have ``shared`` features in common."""
+        # In whole numbers, so that a pair exactly at the threshold counts.
+        part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        return F.call_function("div", shared.cast("long") * (whole + part), F.lit(part)) - size
 
 
 def similar_components(
@@ -63,10 +64,11 @@ def similar_components(
     followers = pivots.onto(members, "bucket").where(F.col("node") != F.col("other"))
     roots = _union(_verified(followers, contents, similarity), scratch)
 
-    unsettled = _unsettled_pairs(followers.select("bucket", "node"), roots, contents, similarity, scratch)
-    if unsettled is None:
+    unsettled = scratch.save(_unsettled_nodes(followers, roots, scratch))
+    if not unsettled.count:
         return roots
-    late_links = scratch.save(_verified(unsettled, contents, similarity))
+    pairs = _prefix_filtered_pairs(unsettled.onto(contents, "node"), similarity, scratch)
+    late_links = scratch.save(_verified(pairs, contents, similarity))
     if not late_links.count:
         return roots
     return _union(late_links.rows.unionByName(roots.rows.withColumnRenamed("root", "other")), scratch)
@@ -79,8 +81,16 @@ def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
     loaded = lookup(lookup(pairs, contents, "node", how="inner"), others, "other", how="inner")
     ours, theirs = similarity.features(F.col("content")), similarity.features(F.col("other_content"))
     featured = loaded.select("node", "other", F.inline(F.array(F.struct(ours.alias("ours"), theirs.alias("theirs")))))
-    is_similar = similarity.reached(F.size(F.array_intersect("ours", "theirs")), F.size("ours"), F.size("theirs"))
-    return featured.where(is_similar).select("node", "other")
+    united = featured.withColumn("union", once(F.size(F.array_union("ours", "theirs"))))
+
+    def similar(size: Column, other_size: Column) -> Column:
+        return other_size <= similarity.reach(size + other_size - F.col("union"), size)
+
+    # Counting repeats overstates the similarity, so it rules most dissimilar pairs out before the dearer count.
+    possible = united.where(similar(F.size("ours"), F.size("theirs")))
+    sizes = F.struct(*(F.size(F.array_distinct(name)).alias(name) for name in ("ours", "theirs")))
+    counted = possible.select("node", "other", "union", F.inline(F.array(sizes)))
+    return counted.where(similar(F.col("ours"), F.col("theirs"))).select("node", "other")
 
 
 def _union(links: DataFrame, scratch: Scratch) -> Stored:
@@ -90,44 +100,15 @@ def _union(links: DataFrame, scratch: Scratch) -> Stored:
     return scratch.save(ends.distinct())
 
 
-def _rooted(rows: DataFrame, roots: Stored) -> DataFrame:
-    return roots.onto(rows, "node", how="left").withColumn("root", F.coalesce("root", "node"))
-
-
-def _unsettled_pairs(
-    followers: DataFrame, roots: Stored, contents: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame | None:
-    """Every pair that could still join two components, or None if no bucket spans two."""
-    members = _rooted(followers, roots).withColumn("is_indexed", F.lit(True))
-    mixed = scratch.save(_mixed_buckets(members), most_strays=F.max("strays"))
-    if not mixed.count:
-        return None
-    members = mixed.onto(members, "bucket")
-    met = _across_components(members.where(F.col("strays") <= FEW_STRAYS))
-    pairs = met.select("node", F.col("index.node").alias("other"))
-    if mixed.measures["most_strays"] <= FEW_STRAYS:
-        return pairs
-    crowded = scratch.save(members.where(F.col("strays") > FEW_STRAYS).select("node", "root").distinct())
-    return pairs.unionByName(_prefix_filtered_pairs(crowded.onto(contents, "node"), similarity, scratch))
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several components: the ``main_root`` of the largest, and the number of other members."""
-    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("members"))
-    largest = F.max(F.struct("members", "root"))
-    strays = F.sum("members") - largest.members
-    return parts.groupBy("bucket").agg(largest.root.alias("main_root"), strays.alias("strays")).where("strays > 0")
-
+def _unsettled_nodes(followers: DataFrame, roots: Stored, scratch: Scratch) -> DataFrame:
+    """The nodes that share a bucket with another component, apart from the member that all were compared with."""
+    rooted = roots.onto(followers, "node", how="left").withColumn("root", F.coalesce("root", "node"))
+    mixed = scratch.save(rooted.groupBy("bucket").agg(_spans_components()).where("spans").select("bucket"))
+    return mixed.onto(rooted, "bucket").select("node", "root").distinct()
 
-def _across_components(members: DataFrame) -> DataFrame:
-    """Each member beside the indexed members of its bucket, as a struct ``index``, that lie in other components.
 
-    The join key keeps the members of the largest component from ever meeting each other.
-    """
-    in_main = F.col("root") == F.col("main_root")
-    indexed = members.where("is_indexed").select("bucket", in_main.alias("to_main"), F.struct("*").alias("index"))
-    probing = members.withColumn("to_main", F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True]))))
-    return lookup(probing, indexed, "bucket", "to_main", how="inner").where(F.col("root") != F.col("index.root"))
+def _spans_components() -> Column:
+    return (F.min("root") < F.max("root")).alias("spans")
 
 
 def _prefix_filtered_pairs(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -136,21 +117,50 @@ def _prefix_filtered_pairs(nodes: DataFrame, similarity: Similarity, scratch: Sc
     With all features ordered by rarity, a pair shares at most what is ``left`` of either from that feature on. See
     Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
     """
-    features = nodes.select("node", "root", F.explode(similarity.features(F.col("content"))).alias("bucket"))
-    spans = (F.min("root") < F.max("root")).alias("spans")
-    spread = features.groupBy("bucket").agg(F.count("*").alias("frequency"), spans)
-    crossing = scratch.save(spread.where("spans").drop("spans"))
-    # A feature confined to one component counts as the rarest of all, and is not worth listing.
-    by_rarity = F.sort_array(F.collect_list(F.when(F.isnotnull("frequency"), F.struct("frequency", "bucket"))))
-    ordered = crossing.onto(features, "bucket", how="left").groupBy("node", "root")
-    ordered = ordered.agg(F.count("*").alias("size"), by_rarity.bucket.alias("buckets"))
-    placed = ordered.select("*", F.size("buckets").alias("listed"), F.posexplode("buckets").alias("rank", "bucket"))
-    size, left = F.col("size"), F.col("listed") - F.col("rank")
-    # The smaller node of a pair is the indexed one, and needs the shorter prefix.
-    prefixes = placed.where(similarity.reached(left, size, left)).select(
-        "bucket", "node", "root", "size", left.alias("left"), similarity.reached(left, size, size).alias("is_indexed")
-    )
-    prefixes = scratch.save(prefixes).rows
-    met = _across_components(scratch.save(_mixed_buckets(prefixes)).onto(prefixes, "bucket"))
-    possible = similarity.reached(F.least("left", "index.left"), size, F.col("index.size"))
-    return met.where((F.col("index.size") <= size) & possible).select("node", F.col("index.node").alias("other"))
+    size, reach = F.col("size"), F.col("reach")
+    ranked = _ranked_features(nodes, similarity, scratch).withColumn("reach", similarity.reach(F.col("left"), size))
+    holders = _contested(scratch.save(ranked.where(F.col("left") <= reach).drop("left")).rows, scratch)
+
+    # The smaller node of a pair is the indexed one, which needs the shorter prefix. The second join key keeps the
+    # holders from a feature's largest component from ever meeting each other.
+    in_main, index = F.col("root") == F.col("main_root"), F.col("index")
+    described = F.struct("node", "root", "size", "reach").alias("index")
+    indexed = holders.where(size <= reach).select("feature", in_main.alias("to_main"), described)
+    probing = holders.withColumn("to_main", F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True]))))
+    possible = (index.size <= F.least(size, reach)) & (size <= index.reach) & (index.root != F.col("root"))
+    met = lookup(probing, indexed, "feature", "to_main", how="inner")
+    return met.where(possible).select("node", index.node.alias("other"))
+
+
+def _contested(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The holders of features that span components, each with the ``main_root`` of the largest of those.
+
+    A holder from that component is left out if its size fits no holder outside it.
+    """
+    size, reach, is_stray = F.col("size"), F.col("reach"), F.col("root") != F.col("main_root")
+    bounds = (F.min(size).alias("size"), F.max(reach).alias("reach"))
+    parts = scratch.save(prefixes.groupBy("feature", "root").agg(F.count("*").alias("members"), *bounds)).rows
+    main_root = F.max(F.struct("members", "root")).root.alias("main_root")
+    mains = scratch.save(parts.groupBy("feature").agg(main_root, _spans_components()).where("spans").drop("spans"))
+    strays = mains.onto(parts, "feature").where(is_stray).groupBy("feature", "main_root")
+    strays = scratch.save(strays.agg(F.min(size).alias("stray_size"), F.max(reach).alias("stray_reach")))
+    fits_a_stray = (size <= F.col("stray_reach")) & (F.col("stray_size") <= reach)
+    return strays.onto(prefixes, "feature").where(is_stray | fits_a_stray)
+
+
+def _ranked_features(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each node's ``size`` and features, with the number ``left`` from each on.
+
+    A feature confined to one component counts as the rarest of all, and is not worth listing. The others get the
+    order of magnitude of their frequency as their leading bits, so that sorting them as numbers sorts by rarity.
+    """
+    listed = nodes.select("node", "root", once(similarity.features(F.col("content"))).alias("features"))
+    each_feature = F.explode(F.array_distinct("features")).alias("feature")
+    features = scratch.save(listed.select("node", "root", each_feature)).rows
+    magnitude = F.shiftleft(F.floor(F.log2(F.count("*"))), _RANK_BITS)
+    ranked = magnitude.bitwiseOR(F.shiftrightunsigned(F.xxhash64("feature"), 64 - _RANK_BITS)).alias("ranked")
+    crossing = scratch.save(features.groupBy("feature").agg(ranked, _spans_components()).where("spans").drop("spans"))
+    by_node = crossing.onto(features, "feature", how="left").groupBy("node", "root")
+    ordered = by_node.agg(F.count("*").alias("size"), F.sort_array(F.collect_list("ranked")).alias("ranked"))
+    placed = ordered.select("*", F.size("ranked").alias("listed"), F.posexplode("ranked").alias("place", "feature"))
+    return placed.select("feature", "node", "root", "size", (F.col("listed") - F.col("place")).alias("left"))
