@@ -2,19 +2,22 @@
 
 import json
 import os
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import as_binary, from_binary, offsets_of
 from tallyhouse.llm.token_transducer import is_word_tokenizer
 
-MAX_REMEMBERED_WORDS = 500_000
-_MAX_REMEMBERED_CHARACTERS = 32
+MAX_REMEMBERED_WORDS = 1_200_000
+_MAX_REMEMBERED_BYTES = 48
+_WORDS_PER_QUESTION = 256
+_SEPARATOR = b" 0 "
+"""A digit is always a word and a token by itself."""
 
 
 def id_type(vocabulary_size: int) -> np.dtype:
@@ -33,37 +36,56 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._by_word = is_word_tokenizer(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as one array, and where those of each text start in it."""
         if not self._by_word:
             return self._ask(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.flatten().dictionary_encode()
-        encoded = pa.array(self._encode_words(distinct.dictionary.to_pylist()), pa.large_binary())
+        data, text_offsets = from_binary(texts)
+        starts = _word_starts(data, text_offsets)
+        distinct = as_binary(data, starts).dictionary_encode()
+        encoded = pa.array(self._encode_words(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         ids, word_offsets = from_binary(encoded.take(distinct.indices), id_type(self.vocabulary_size))
-        return ids, word_offsets[offsets_of(words.value_lengths().to_numpy())]
+        return ids, word_offsets[np.searchsorted(starts, text_offsets)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        # Frequent words were met early, so it is the latest that make room.
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            # Frequent words were met early, so it is the latest that make room.
             for _ in range(len(self._remembered) - MAX_REMEMBERED_WORDS * 3 // 4):
                 self._remembered.popitem()
         encoded = list(map(self._remembered.get, words))
         unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        answers = as_binary(*self._ask([words[number] for number in unknown])).to_pylist()
-        for number, ids in zip(unknown, answers, strict=True):
-            encoded[number] = ids
-            if len(words[number]) <= _MAX_REMEMBERED_CHARACTERS:
-                self._remembered[words[number]] = ids
+        for numbers in batched(unknown, _WORDS_PER_QUESTION):
+            for number, ids in zip(numbers, self._ask_together([words[number] for number in numbers]), strict=True):
+                encoded[number] = ids
+                if len(words[number]) <= _MAX_REMEMBERED_BYTES:
+                    self._remembered[words[number]] = ids
         return encoded
 
+    def _ask_together(self, words: list[bytes]) -> list[bytes]:
+        """One text costs the library far less than many. The words' own zeros are counted, to tell them from ours."""
+        ids, _ = self._ask([(_SEPARATOR.join(words) + _SEPARATOR).decode()])
+        zeros_so_far = np.cumsum([word.count(b"0") + 1 for word in words])
+        separators = np.flatnonzero(ids == ids[-1])[zeros_so_far - 1]
+        ends = np.append(0, separators - np.arange(len(words)))
+        return as_binary(np.delete(ids, separators), ends).to_numpy(zero_copy_only=False).tolist()
+
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         runs = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(runs), id_type(self.vocabulary_size)), offsets_of(list(map(len, runs)))
 
 
+def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Places that the tokenizer never looks across: before a space or line feed, and between a letter and , or ."""
+    before, after = data[:-1], data[1:]
+    ends_word = (before >= ord("a")) & (before <= ord("z")) & ((after == ord(",")) | (after == ord(".")))
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ends_word | (after == ord(" ")) | (after == ord("\n"))
+    cuts[text_offsets] = True
+    return np.flatnonzero(cuts)
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> TokenEncoder:
     """A worker keeps its encoder from task to task. It uses one thread, since Spark runs a task per core."""
