@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.functions.times import EPOCH, timestamp
 from tallyhouse.operators.constraints import ConstraintViolation
-from tallyhouse.plans.warehouse import dimensions, facts, marts, quarantine, staging, star
+from tallyhouse.plans.warehouse import dimensions, facts, marts, quarantine, queries, staging, star
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, DIMENSIONS, ORGANIZATION_DIMENSION, STAGING, Warehouse
 from tallyhouse.plans.warehouse.refresh import refresh_warehouse
 from tallyhouse.reports import RowCounts
@@ -313,3 +313,8 @@ def test_a_small_run_costs_what_its_increment_costs(spark, warehouse, tmp_path,
     assert work.shuffled < 200 and work.wrote < 50
     # The old id costs a page of the quarantine and one of the fact.
     assert work.read < history / 4
+
+
+def test_the_key_lookup_knows_members_however_late_they_arrived(spark, tmp_path):
+    late = write_tables(tmp_path, postings=[posting(1, "2030-01-01")], analytic_accounts=[account("A", "2030-01-01")])
+    assert listed(queries.star_key_lookup(spark, late)) == [(1, 1, 1, None)]
