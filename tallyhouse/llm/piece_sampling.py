@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.gumbel_search import log_inclusion, top_paths
 from tallyhouse.llm.piece_lattice import Lattice, Vocabulary
-from tallyhouse.llm.workers import keyed_texts, prepare_workers, schema_after
+from tallyhouse.llm.workers import in_slices, keyed_texts, prepare_workers, schema_after
 
 SAMPLES = 3
 ALPHA = 0.5
 
+_LATTICE_BYTES = 2**20
+"""The text in one lattice, which takes about a hundred times as much memory."""
 _SAMPLE_COLUMNS = "sample int, ids array<int>, log_probability double, log_inclusion double, decodes_exactly boolean"
 
 
@@ -45,7 +47,7 @@ def sample_segmentations(
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model.value)
-        for batch in batches:
+        for batch in in_slices(batches, _LATTICE_BYTES):
             texts = batch["text"].to_pylist()
             lattice = Lattice(vocabulary, texts, alpha)
             turns, thresholds = top_paths(lattice, batch["seed"].to_numpy().view(np.uint64), samples)

@@ -47,6 +47,13 @@ def keyed_texts(rows: DataFrame, keys: Sequence[str], text: str = "text") -> Dat
     return rows.select(*keys, F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias(text))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """All rows, in batches of roughly ``slice_bytes`` or of one row."""
+    for batch in batches:
+        rows = max(1, len(batch) * slice_bytes // max(batch.nbytes, 1))
+        yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
+
 def schema_after(rows: DataFrame, keys: Sequence[str], results: str) -> StructType:
     """The ``keys`` of ``rows``, followed by the columns that ``results`` declares."""
     return StructType([*(StructField(key, rows.schema[key].dataType) for key in keys), *StructType.fromDDL(results)])

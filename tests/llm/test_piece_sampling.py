@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -9,6 +10,7 @@ from tallyhouse.llm.arrays import stream
 from tallyhouse.llm.gumbel_search import log_inclusion, top_paths
 from tallyhouse.llm.piece_lattice import Lattice, Vocabulary
 from tallyhouse.llm.piece_sampling import decode_pieces, sample_segmentations
+from tallyhouse.llm.workers import in_slices
 from tests.llm.corpus import counted, documents, odd_rows, prose
 
 ALPHA = 0.2
@@ -84,6 +86,18 @@ def test_draws_depend_on_the_seed_and_not_on_the_batch(vocabulary):
     assert draw(vocabulary, ["", ""], 3) == [[((), 0, 0)]] * 2
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 30, 10**6])
+def test_slicing_batches_keeps_every_row(slice_bytes):
+    batches = [pa.record_batch({"row": pa.array(rows, pa.int64())}) for rows in (range(10), [], range(10, 17))]
+    assert [row for part in in_slices(batches, slice_bytes) for row in part["row"].to_pylist()] == list(range(17))
+
+
+def test_a_batch_of_several_lattices(spark, piece_model):
+    docs = documents(spark, [(number, prose(number, 20_000)) for number in range(12)]).coalesce(1)
+    wanted = {(number, sample, True): 1 for number in range(12) for sample in range(3)}
+    assert counted(sample_segmentations(docs, piece_model), "doc_id", "sample", "decodes_exactly") == wanted
+
+
 def test_samples_are_distinct_and_decode_to_their_texts(spark, piece_model, library):
     rows = odd_rows()
     encoded = sample_segmentations(documents(spark, rows), piece_model)
