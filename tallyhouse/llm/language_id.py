@@ -2,10 +2,11 @@
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.language_model import LanguageModel, Prediction, train
+from tallyhouse.llm.scratch import scratch_space
 from tallyhouse.llm.workers import map_texts
 
 EXAMPLES_PER_LANGUAGE = 1000
@@ -26,16 +27,14 @@ def learn_languages(
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of a sample. Rows without a language or a letter are ignored.
 
-    The sample takes distinct whole texts in the order of their hashes, from each language in turn, up to
-    ``examples_per_language`` and to ``max_examples`` and ``max_bytes`` in all. Predictions will be rejected below
+    The sample takes distinct whole texts in the order of their hashes, evenly from all languages: about
+    ``examples_per_language``, and at most ``max_examples`` and ``max_bytes`` in all. Predictions will be rejected below
     the score at which the share ``max_error`` of held-back examples is wrong.
     """
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER.pattern))
     keyed = labelled.withColumn("key", F.xxhash64("lang", "text"))
-    sized = keyed.select("lang", "key", F.octet_length("text").alias("bytes")).distinct()
-    ranked = sized.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
     keys, room = [], max_bytes
-    for example in ranked.where(F.col("turn") <= examples_per_language).orderBy("turn", "lang").take(max_examples):
+    for example in _balanced_sample(keyed, examples_per_language, max_examples):
         if example.bytes <= room:
             keys.append(example.key)
             room -= example.bytes
@@ -44,6 +43,15 @@ def learn_languages(
     return train([(lang, text) for _, lang, text in sorted(sample.collect())], max_error)
 
 
+def _balanced_sample(keyed: DataFrame, per_language: int, limit: int) -> list[Row]:
+    """A text's rank in its language is estimated from its hash, so no language is gathered in one task to sort it."""
+    with scratch_space(keyed.sparkSession, "languages") as scratch:
+        sized = scratch.save(keyed.select("lang", "key", F.octet_length("text").alias("bytes")).distinct()).rows
+        counted = scratch.save(sized.groupBy("lang").count()).onto(sized, "lang")
+        rank = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
+        return counted.where(rank <= per_language).orderBy(rank, "key").take(limit)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, the likeliest language ``lang_pred``, its ``score``, and ``rejected``.
 
