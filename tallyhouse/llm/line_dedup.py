@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.expressions import document_key, let, once, packed
 from tallyhouse.llm.scratch import Stored, keep, scratch_space
 from tallyhouse.llm.similarity_graph import Similarity, similar_components
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import session_settings
 
 _BLANKS = " \t\r\x0b\x0c"
-_CHARACTER_BYTES = 4
-_LOW_31_BITS = 2**31 - 1
+_CHARACTER_BYTES = 2
+# Every shingle looks up its line and bin, so as many of those as possible should fit the aggregation's first map.
+_LARGE_FIRST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     """One row per input row: ``doc_id``, the ``text`` without repeated lines, ``n_lines`` before, and ``n_removed``.
 
     Lines end at line feeds and are compared without the white space around them, padded so that every character
-    lies in equally many shingles. The line that stays is the earliest by ``doc_id``, then by a hash of the text,
-    then by position; a null id comes first. Blank lines always stay and are not counted.
+    lies in equally many shingles; one beyond U+FFFF counts as two. The line that stays is the earliest by ``doc_id``,
+    null first, then by a hash of the text, then by position. Blank lines always stay and are not counted.
 
     A null text stays null. Rows equal in id and text are one document and get the same result. Other columns are
     ignored, and the work is linear in the length of a line.
@@ -62,7 +65,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 def _deduplicated(docs: DataFrame, matching: LineMatching) -> DataFrame:
     rows = docs.select(document_key().alias("document"), packed(docs))
-    marked = _staying_lines(docs, matching).onto(rows, "document", how="left")
+    marked = lookup(rows, _staying_lines(docs, matching), "document")
     staying = F.coalesce("staying", F.array()).alias("staying")
     split = marked.select("row", staying, once(F.split("row.text", "\n")).alias("lines"))
     blanks = F.array_compact(F.transform("lines", lambda line, number: F.when(_trimmed(line) == "", number)))
@@ -77,32 +80,38 @@ def _deduplicated(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _staying_lines(docs: DataFrame, matching: LineMatching) -> Stored:
+def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that has any, the numbers of its lines that are the first of their component."""
-    lines = _lines(docs)
-    similarity = Similarity(matching.threshold, lambda line: _shingle_set(line, matching))
+    keyed = docs.select(once(document_key()).alias("document"), "text")
+    similarity = Similarity(matching.threshold, lambda line: _shingles(line, matching))
     with scratch_space(docs.sparkSession, "line-dedup") as scratch:
-        signed = scratch.save(_signed(lines, matching)).rows
+        with session_settings(docs.sparkSession, _LARGE_FIRST_MAP):
+            signed = scratch.save(_signed(_lines(keyed), matching)).rows
 
         def fetch_lines(nodes: Stored) -> DataFrame:
-            places = scratch.save(nodes.onto(signed, "node").select("node", "place"))
-            return places.onto(lines, "place").select("node", F.col("line").alias("content")).distinct()
+            by_document = nodes.onto(signed, "node").groupBy("place.document")
+            wanted = by_document.agg(F.collect_list(F.struct("node", "place.number")).alias("wanted"))
+            found = scratch.save(wanted, values=F.sum(2 * F.size("wanted"))).onto(keyed, "document")
+            split = found.select("wanted", once(F.split("text", "\n")).alias("lines"))
+            content = _trimmed(F.col("lines")[F.col("number")]).alias("content")
+            return split.select("lines", F.inline("wanted")).select("node", content).distinct()
 
         roots = similar_components(signed, fetch_lines, similarity, scratch)
         linked = roots.onto(signed, "node").groupBy("root").agg(F.min("place").alias("place"))
         alone = roots.onto(signed, "node", how="left").where(F.isnull("root"))
         firsts = linked.select("place.*").unionByName(alone.select("place.*"))
         staying = firsts.groupBy("document").agg(F.collect_list("number").alias("staying"))
-        return keep(staying, "staying-lines", values=F.sum(F.size("staying")))
+        return keep(staying, "staying-lines").rows
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+    """Trimming walks the whole line, so it is skipped where neither end can be white space."""
+    ends = (F.substring(line.cast("binary"), place, 1) for place in (1, -1))
+    return F.when(F.least(*ends) <= b" ", F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(keyed: DataFrame) -> DataFrame:
     """Every ``line`` that is not blank, with its ``place`` in the corpus."""
-    keyed = docs.select(once(document_key()).alias("document"), "text")
     split = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     trimmed = split.select(F.struct("document", "number").alias("place"), once(_trimmed(F.col("line"))).alias("line"))
     return trimmed.where(F.col("line") != "")
@@ -120,15 +129,11 @@ def _signed(lines: DataFrame, matching: LineMatching) -> DataFrame:
     key = flat.columns[:-1]
     placed = flat.withColumn("start", F.explode(_starts(F.col("padded"), matching)))
     shingles = placed.select(*key, _shingle(F.col("padded"), F.col("start"), matching).alias("shingle"))
-    binned = shingles.select(
-        *key,
-        (F.shiftrightunsigned("shingle", 32) % matching.rows).alias("bin"),
-        F.col("shingle").bitwiseAND(_LOW_31_BITS).alias("value"),
-    )
-    # Multiplying by an odd number permutes the 31-bit values, and the product cannot overflow.
-    factors = {f"band_{band}": random.Random(band).getrandbits(31) | 1 for band in range(matching.bands)}
-    minima = (F.min((F.col("value") * factor).bitwiseAND(_LOW_31_BITS)).alias(band) for band, factor in factors.items())
-    bands = F.array(*(F.bit_xor(F.xxhash64(F.lit(factor), "bin", band)) for band, factor in factors.items()))
+    binned = shingles.withColumn("bin", F.col("shingle").bitwiseAND(0xFFFF) % matching.rows)
+    # Shingle hashes are random already, so flipping a random choice of their bits is permutation enough.
+    masks = {f"band_{band}": random.Random(band).getrandbits(64) - 2**63 for band in range(matching.bands)}
+    minima = (F.min(F.col("shingle").bitwiseXOR(mask)).alias(band) for band, mask in masks.items())
+    bands = F.array(*(F.xxhash64(F.lit(mask), F.bit_xor(band)) for band, mask in masks.items()))
     signed = binned.groupBy(*key, "bin").agg(*minima).groupBy(*key).agg(bands.alias("bands"))
     place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "number")
     return signed.select(F.monotonically_increasing_id().alias("node"), place.alias("place"), "bands")
@@ -137,7 +142,7 @@ def _signed(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def _padded(line: Column, matching: LineMatching) -> Column:
     """The line in a fixed-width encoding, where cutting out a shingle does not mean counting from the start."""
     padding = F.lit("\n" * (matching.shingle_characters - 1))
-    return F.encode(F.concat(padding, F.make_valid_utf8(line), padding), "UTF-32")
+    return F.encode(F.concat(padding, line, padding), "UTF-16LE")
 
 
 def _starts(padded: Column, matching: LineMatching) -> Column:
@@ -149,8 +154,8 @@ def _shingle(padded: Column, start: Column, matching: LineMatching) -> Column:
     return F.xxhash64(F.substring(padded, start, _CHARACTER_BYTES * matching.shingle_characters))
 
 
-def _shingle_set(line: Column, matching: LineMatching) -> Column:
+def _shingles(line: Column, matching: LineMatching) -> Column:
     def shingles(padded: Column) -> Column:
         return F.transform(_starts(padded, matching), lambda start: _shingle(padded, start, matching))
 
-    return F.array_distinct(let(_padded(line, matching), shingles))
+    return let(_padded(line, matching), shingles)
