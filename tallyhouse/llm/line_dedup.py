@@ -2,22 +2,30 @@
 
 Equal lines are collapsed first. Each distinct line gets a MinHash signature of its character shingles, lines that
 share a band are verified by their exact Jaccard similarity, and union-find joins the links into components. Of each
-component only the first line of the corpus stays. Everything runs as DataFrame code inside the JVM.
+component only the first line of the corpus stays. Two lines of similarity 0.8 share a band with probability 0.998, and
+from 0.85 on with more than 0.9999.
 
-Each band is a one-permutation MinHash: the shingles are dealt into one bin per row, and a band holds the minimum of
-its own hash function in every bin. A shingle thus updates 16 minima rather than 80. Two lines of similarity 0.8 share
-a band with probability 0.998, and from 0.85 on with more than 0.9999.
+By default everything runs as DataFrame code inside the JVM. Each band is then a one-permutation MinHash: the shingles
+are dealt into one bin per row, and a band holds the minimum of its own hash function in every bin. A shingle thus
+updates 16 minima rather than 80. With ``LineMatching(vectorized=True)``, tasks sign and verify lines in NumPy instead.
 """
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import document_key, let, once, packed
+from tallyhouse.llm.line_sketches import band_keys, overlaps
 from tallyhouse.llm.scratch import Stored, keep, scratch_space
 from tallyhouse.llm.similarity_graph import Similarity, similar_components
+from tallyhouse.llm.vectorized_similarity import SLICE_BYTES, VectorizedSimilarity
+from tallyhouse.llm.workers import in_slices, keyed_texts, schema_after
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import session_settings
 
@@ -35,6 +43,8 @@ class LineMatching:
     shingle_characters: int = 8
     bands: int = 16
     rows: int = 5
+    vectorized: bool = False
+    """Sign and verify in NumPy. That takes less CPU and shuffles fewer bytes, but needs Python on the executors."""
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -83,10 +93,10 @@ def _deduplicated(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that has any, the numbers of its lines that are the first of their component."""
     keyed = docs.select(once(document_key()).alias("document"), "text")
-    similarity = Similarity(matching.threshold, lambda line: _shingles(line, matching))
+    sign = _signed_in_batches if matching.vectorized else _signed
     with scratch_space(docs.sparkSession, "line-dedup") as scratch:
         with session_settings(docs.sparkSession, _LARGE_FIRST_MAP):
-            signed = scratch.save(_signed(_lines(keyed), matching)).rows
+            signed = scratch.save(sign(_lines(keyed), matching)).rows
 
         def fetch_lines(nodes: Stored) -> DataFrame:
             by_document = nodes.onto(signed, "node").groupBy("place.document")
@@ -96,7 +106,7 @@ def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
             content = _trimmed(F.col("lines")[F.col("number")]).alias("content")
             return split.select("lines", F.inline("wanted")).select("node", content).distinct()
 
-        roots = similar_components(signed, fetch_lines, similarity, scratch)
+        roots = similar_components(signed, fetch_lines, _similarity(matching), scratch)
         linked = roots.onto(signed, "node").groupBy("root").agg(F.min("place").alias("place"))
         alone = roots.onto(signed, "node", how="left").where(F.isnull("root"))
         firsts = linked.select("place.*").unionByName(alone.select("place.*"))
@@ -104,6 +114,13 @@ def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         return keep(staying, "staying-lines").rows
 
 
+def _similarity(matching: LineMatching) -> Similarity:
+    features = partial(_shingles, matching=matching)
+    if matching.vectorized:
+        return VectorizedSimilarity(matching.threshold, features, partial(overlaps, width=matching.shingle_characters))
+    return Similarity(matching.threshold, features)
+
+
 def _trimmed(line: Column) -> Column:
     """Trimming walks the whole line, so it is skipped where neither end can be white space."""
     ends = (F.substring(line.cast("binary"), place, 1) for place in (1, -1))
@@ -117,12 +134,34 @@ def _lines(keyed: DataFrame) -> DataFrame:
     return trimmed.where(F.col("line") != "")
 
 
+def _digest() -> dict[str, Column]:
+    return {"digest_a": F.xxhash64("line"), "digest_b": F.xxhash64(F.lit(1), "line")}
+
+
+def _signed_in_batches(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Like :func:`_signed`, but lines are signed where they are read, so that only their bands are shuffled."""
+    digest = _digest()
+    keys = [*digest, "place"]
+    texts = keyed_texts(lines.withColumns(digest), keys, "line")
+    schema = schema_after(texts, keys, "bands array<long>")
+    width, bands, rows = matching.shingle_characters, matching.bands, matching.rows
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, SLICE_BYTES):
+            buckets = band_keys(batch["line"].to_pylist(), width, bands, rows)
+            listed = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * bands, buckets.ravel())
+            yield batch.select(keys).append_column("bands", listed)
+
+    distinct = texts.mapInArrow(sign, schema).groupBy(*digest).agg(F.min(F.struct("place", "bands")).alias("first"))
+    return distinct.select(F.monotonically_increasing_id().alias("node"), "first.*")
+
+
 def _signed(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """A ``node`` per distinct line, with its first ``place`` and its ``bands``.
 
     All three aggregations are keyed by the line's 128-bit digest. They share one shuffle, of lines and not of shingles.
     """
-    digest = {"digest_a": F.xxhash64("line"), "digest_b": F.xxhash64(F.lit(1), "line")}
+    digest = _digest()
     distinct = lines.withColumns(digest).groupBy(*digest).agg(F.min(F.struct("place", "line")).alias("first"))
     padded = once(_padded(F.col("first.line"), matching)).alias("padded")
     flat = distinct.select(*digest, "first.place.document.*", "first.place.number", padded)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, read_table, tokenizer_file
 from tallyhouse.llm.language_id import identify_languages, learn_languages
-from tallyhouse.llm.line_dedup import dedup_lines
+from tallyhouse.llm.line_dedup import LineMatching, dedup_lines
 from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.near_duplicates import near_duplicate_classes
 from tallyhouse.llm.personal_data import KINDS, find_personal_data
@@ -32,7 +32,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
-    return dedup_lines(read_table(spark, data_dir, "documents"))
+    return dedup_lines(read_table(spark, data_dir, "documents"), LineMatching(vectorized=True))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,12 +38,37 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold in whole numbers, so that a pair exactly at it counts."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
     def reach(self, shared: Column, size: Column) -> Column:
         """The greatest size of a set that is similar to one of ``size`` if they have ``shared`` features in common."""
-        # In whole numbers, so that a pair exactly at the threshold counts.
-        part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        part, whole = self.ratio
         return F.call_function("div", shared.cast("long") * (whole + part), F.lit(part)) - size
 
+    def shared_buckets(self, signed: DataFrame) -> DataFrame:
+        """Each ``bucket`` that occurs more than once among all ``bands``, with its ``size``."""
+        buckets = signed.select(F.explode("bands").alias("bucket"))
+        return buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
+        """``node`` and ``other`` of the pairs whose ``content`` and ``other_content`` are similar."""
+        ours, theirs = self.features(F.col("content")), self.features(F.col("other_content"))
+        both = F.struct(ours.alias("ours"), theirs.alias("theirs"))
+        featured = pairs.select("node", "other", F.inline(F.array(both)))
+        united = featured.withColumn("union", once(F.size(F.array_union("ours", "theirs"))))
+
+        def similar(size: Column, other_size: Column) -> Column:
+            return other_size <= self.reach(size + other_size - F.col("union"), size)
+
+        # Counting repeats overstates the similarity, so it rules most dissimilar pairs out before the dearer count.
+        possible = united.where(similar(F.size("ours"), F.size("theirs")))
+        sizes = F.struct(*(F.size(F.array_distinct(name)).alias(name) for name in ("ours", "theirs")))
+        counted = possible.select("node", "other", "union", F.inline(F.array(sizes)))
+        return counted.where(similar(F.col("ours"), F.col("theirs"))).select("node", "other")
+
 
 def similar_components(
     signed: DataFrame, fetch_contents: Callable[[Stored], DataFrame], similarity: Similarity, scratch: Scratch
@@ -54,7 +79,7 @@ def similar_components(
     nodes that share a bucket and returns their ``node`` and ``content``, so that no other text is moved.
     """
     memberships = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = scratch.save(memberships.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    shared = scratch.save(similarity.shared_buckets(signed))
     members = scratch.save(shared.onto(memberships, "bucket")).rows
     candidates = scratch.save(members.groupBy("node").agg(F.sum("size").alias("centrality")))
     contents = scratch.save(fetch_contents(candidates)).rows
@@ -78,19 +103,7 @@ def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
     """The distinct pairs of ``node`` and ``other`` whose contents are similar."""
     pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
     others = contents.select(F.col("node").alias("other"), F.col("content").alias("other_content"))
-    loaded = lookup(lookup(pairs, contents, "node", how="inner"), others, "other", how="inner")
-    ours, theirs = similarity.features(F.col("content")), similarity.features(F.col("other_content"))
-    featured = loaded.select("node", "other", F.inline(F.array(F.struct(ours.alias("ours"), theirs.alias("theirs")))))
-    united = featured.withColumn("union", once(F.size(F.array_union("ours", "theirs"))))
-
-    def similar(size: Column, other_size: Column) -> Column:
-        return other_size <= similarity.reach(size + other_size - F.col("union"), size)
-
-    # Counting repeats overstates the similarity, so it rules most dissimilar pairs out before the dearer count.
-    possible = united.where(similar(F.size("ours"), F.size("theirs")))
-    sizes = F.struct(*(F.size(F.array_distinct(name)).alias(name) for name in ("ours", "theirs")))
-    counted = possible.select("node", "other", "union", F.inline(F.array(sizes)))
-    return counted.where(similar(F.col("ours"), F.col("theirs"))).select("node", "other")
+    return similarity.confirmed(lookup(lookup(pairs, contents, "node", how="inner"), others, "other", how="inner"))
 
 
 def _union(links: DataFrame, scratch: Scratch) -> Stored:

@@ -1,13 +1,19 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.line_dedup import dedup_lines, drop_repeated_lines
+from tallyhouse.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, brute_force_components, counted, documents, edited, prose
 
 BLANKS = " \t\r\x0b\x0c"
 
 
+@pytest.fixture(params=[False, True], ids=["in_the_jvm", "vectorized"])
+def matching(request):
+    return LineMatching(vectorized=request.param)
+
+
 def shingles(line):
     padded = "\n" * 7 + line.strip(BLANKS) + "\n" * 7
     return Counter({padded[start : start + 8] for start in range(len(padded) - 7)})
@@ -23,7 +29,7 @@ def brute_force(texts):
         yield doc, texts[doc] and "\n".join(staying), len(lines) - len(staying)
 
 
-def test_result_equals_that_of_comparing_all_lines(spark, without_broadcasts):
+def test_result_equals_that_of_comparing_all_lines(spark, without_broadcasts, matching):
     notice, opening, long_line = prose("notice", 50), prose("opening", 40), prose("long", 20_000)
     texts = [
         *(f"{prose(seed, 12)}\n\n{edited(notice, seed, seed % 5)}\nShare this" for seed in range(40)),
@@ -34,18 +40,18 @@ def test_result_equals_that_of_comparing_all_lines(spark, without_broadcasts):
         edited(long_line, 0, 9),
         *ODD_TEXTS,
     ]
-    result = dedup_lines(documents(spark, enumerate(texts)))
+    result = dedup_lines(documents(spark, enumerate(texts)), matching)
     assert counted(result, "doc_id", "text", "n_removed") == Counter(brute_force(texts))
 
 
-def test_stage_form_keeps_columns_and_drops_only_emptied_documents(spark):
+def test_stage_form_keeps_columns_and_drops_only_emptied_documents(spark, matching):
     rows = [(None, "a\nb"), (1, "b\nc"), (2, "a\n\nc"), (3, "d"), (3, "d"), (3, "e"), (4, None), (5, " ")]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    result = drop_repeated_lines(docs)
+    result = drop_repeated_lines(docs, matching)
     assert result.dtypes == docs.dtypes
     wanted = [(None, "a\nb", 3), (1, "c", 1), (3, "d", 1), (3, "d", 1), (3, "e", 1), (4, None, None), (5, " ", 1)]
     assert counted(result, "doc_id", "text", "n_chars") == Counter(wanted)
 
 
-def test_empty_table(no_documents):
-    assert dedup_lines(no_documents).isEmpty()
+def test_empty_table(no_documents, matching):
+    assert dedup_lines(no_documents, matching).isEmpty()
