@@ -33,6 +33,8 @@ _BLANKS = " \t\r\x0b\x0c"
 _CHARACTER_BYTES = 2
 # Every shingle looks up its line and bin, so as many of those as possible should fit the aggregation's first map.
 _LARGE_FIRST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+# Joins need no sort where every partition of one side was measured to be this small.
+_MEASURED_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,8 @@ def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
             content = _trimmed(F.col("lines")[F.col("number")]).alias("content")
             return split.select("lines", F.inline("wanted")).select("node", content).distinct()
 
-        roots = similar_components(signed, fetch_lines, _similarity(matching), scratch)
+        with session_settings(docs.sparkSession, _MEASURED_HASH_JOINS):
+            roots = similar_components(signed, fetch_lines, _similarity(matching), scratch)
         linked = roots.onto(signed, "node").groupBy("root").agg(F.min("place").alias("place"))
         alone = roots.onto(signed, "node", how="left").where(F.isnull("root"))
         firsts = linked.select("place.*").unionByName(alone.select("place.*"))
