@@ -5,15 +5,16 @@ share a band are verified by their exact Jaccard similarity, and union-find join
 component only the first line of the corpus stays. Two lines of similarity 0.8 share a band with probability 0.998, and
 from 0.85 on with more than 0.9999.
 
-By default everything runs as DataFrame code inside the JVM. Each band is then a one-permutation MinHash: the shingles
-are dealt into one bin per row, and a band holds the minimum of its own hash function in every bin. A shingle thus
-updates 16 minima rather than 80. With ``LineMatching(vectorized=True)``, tasks sign and verify lines in NumPy instead.
+By default everything runs as DataFrame code inside the JVM. Every row of every band then has a permutation of its own
+over all shingles, so that a pair missed by one band has the same chance in the next, however short its lines are.
+With ``LineMatching(vectorized=True)``, tasks sign and verify lines in NumPy instead.
 """
 
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from tallyhouse.session import session_settings
 
 _BLANKS = " \t\r\x0b\x0c"
 _CHARACTER_BYTES = 2
-# Every shingle looks up its line and bin, so as many of those as possible should fit the aggregation's first map.
+_LOW_31_BITS = 2**31 - 1
+# Every shingle looks up its line, so as many lines as possible should fit the aggregation's first map.
 _LARGE_FIRST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 # Joins need no sort where every partition of one side was measured to be this small.
 _MEASURED_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
@@ -162,7 +164,7 @@ def _signed_in_batches(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def _signed(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """A ``node`` per distinct line, with its first ``place`` and its ``bands``.
 
-    All three aggregations are keyed by the line's 128-bit digest. They share one shuffle, of lines and not of shingles.
+    Both aggregations are keyed by the line's 128-bit digest. They share one shuffle, of lines and not of shingles.
     """
     digest = _digest()
     distinct = lines.withColumns(digest).groupBy(*digest).agg(F.min(F.struct("place", "line")).alias("first"))
@@ -170,13 +172,13 @@ def _signed(lines: DataFrame, matching: LineMatching) -> DataFrame:
     flat = distinct.select(*digest, "first.place.document.*", "first.place.number", padded)
     key = flat.columns[:-1]
     placed = flat.withColumn("start", F.explode(_starts(F.col("padded"), matching)))
-    shingles = placed.select(*key, _shingle(F.col("padded"), F.col("start"), matching).alias("shingle"))
-    binned = shingles.withColumn("bin", F.col("shingle").bitwiseAND(0xFFFF) % matching.rows)
-    # Shingle hashes are random already, so flipping a random choice of their bits is permutation enough.
-    masks = {f"band_{band}": random.Random(band).getrandbits(64) - 2**63 for band in range(matching.bands)}
-    minima = (F.min(F.col("shingle").bitwiseXOR(mask)).alias(band) for band, mask in masks.items())
-    bands = F.array(*(F.xxhash64(F.lit(mask), F.bit_xor(band)) for band, mask in masks.items()))
-    signed = binned.groupBy(*key, "bin").agg(*minima).groupBy(*key).agg(bands.alias("bands"))
+    value = _shingle(F.col("padded"), F.col("start"), matching).bitwiseAND(_LOW_31_BITS)
+    shingles = placed.select(*key, once(value).alias("value"))
+    # Multiplying by an odd number permutes the 31-bit values, and the product cannot overflow.
+    factors = (random.Random(component).getrandbits(31) | 1 for component in range(matching.bands * matching.rows))
+    minima = (F.min((F.col("value") * factor).bitwiseAND(_LOW_31_BITS)) for factor in factors)
+    bands = F.array(*(F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(batched(minima, matching.rows))))
+    signed = shingles.groupBy(*key).agg(bands.alias("bands"))
     place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "number")
     return signed.select(F.monotonically_increasing_id().alias("node"), place.alias("place"), "bands")
 

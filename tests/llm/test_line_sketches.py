@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm.expressions import document_key
+from tallyhouse.llm.line_dedup import LineMatching, _lines, _signed
 from tallyhouse.llm.line_sketches import band_keys, overlaps, signatures
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 
 LINES = st.text("ab \x00é😀", min_size=1, max_size=30)
 
@@ -48,3 +50,14 @@ def test_signatures_are_unbiased_and_bands_find_pairs_at_the_threshold(length):
     assert np.array_equal(5 * shared, 4 * union)
     assert np.mean(signatures(lines, 8, 80) == signatures(others, 8, 80)) == pytest.approx(0.8, abs=0.005)
     assert np.mean((band_keys(lines, 8, 16, 5) == band_keys(others, 8, 16, 5)).any(axis=1)) >= 0.995
+
+
+@pytest.mark.parametrize("length", [72, 180, 900])
+def test_bands_made_in_the_jvm_find_pairs_at_the_threshold(spark, length):
+    lines, others = pairs_at_the_threshold(length, 1000)
+    keyed = documents(spark, enumerate(lines + others)).select(document_key().alias("document"), "text")
+    signed = _signed(_lines(keyed), LineMatching()).orderBy("place").collect()
+    ours, theirs = np.array([row.bands for row in signed]).reshape(2, 1000, 16)
+    assert np.mean((ours == theirs).any(axis=1)) >= 0.995
+    # Independent bands agree in a binomial number of places; correlated ones spread wider.
+    assert np.var((ours == theirs).sum(axis=1)) == pytest.approx(16 * 0.8**5 * (1 - 0.8**5), rel=0.15)
