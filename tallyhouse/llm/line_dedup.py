@@ -5,6 +5,9 @@ share a band are verified by their exact Jaccard similarity, and union-find join
 component only the first line of the corpus stays. Two lines of similarity 0.8 share a band with probability 0.998, and
 from 0.85 on with more than 0.9999.
 
+One changed character spoils too many of a short line's shingles, so short lines are matched a second time by narrower
+ones, and either kind of link counts. Long lines are not: they share many narrow shingles even if they are unrelated.
+
 By default everything runs as DataFrame code inside the JVM. Every row of every band then has a permutation of its own
 over all shingles, so that a pair missed by one band has the same chance in the next, however short its lines are.
 With ``LineMatching(vectorized=True)``, tasks sign and verify lines in NumPy instead.
@@ -12,7 +15,7 @@ With ``LineMatching(vectorized=True)``, tasks sign and verify lines in NumPy ins
 
 import random
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.expressions import document_key, let, once, packed
 from tallyhouse.llm.line_sketches import band_keys, overlaps
 from tallyhouse.llm.scratch import Stored, keep, scratch_space
-from tallyhouse.llm.similarity_graph import Similarity, similar_components
+from tallyhouse.llm.similarity_graph import Similarity, merged_components, similar_components
 from tallyhouse.llm.vectorized_similarity import SLICE_BYTES, VectorizedSimilarity
 from tallyhouse.llm.workers import in_slices, keyed_texts, schema_after
 from tallyhouse.operators.joins import lookup
@@ -49,6 +52,9 @@ class LineMatching:
     rows: int = 5
     vectorized: bool = False
     """Sign and verify in NumPy. That takes less CPU and shuffles fewer bytes, but needs Python on the executors."""
+    short_shingle_characters: int = 4
+    short_line_characters: int = 80
+    """Two lines of at most this length also count as one if their ``short_shingle_characters`` shingles are similar."""
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -98,9 +104,12 @@ def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that has any, the numbers of its lines that are the first of their component."""
     keyed = docs.select(once(document_key()).alias("document"), "text")
     sign = _signed_in_batches if matching.vectorized else _signed
+    narrow = replace(matching, shingle_characters=matching.short_shingle_characters)
+    short_lines = _lines(keyed).where(F.length("line") <= matching.short_line_characters)
     with scratch_space(docs.sparkSession, "line-dedup") as scratch:
         with session_settings(docs.sparkSession, _LARGE_FIRST_MAP):
             signed = scratch.save(sign(_lines(keyed), matching)).rows
+            short = scratch.save(sign(short_lines, narrow).drop("node").join(signed.drop("bands"), "place"))
 
         def fetch_lines(nodes: Stored) -> DataFrame:
             by_document = nodes.onto(signed, "node").groupBy("place.document")
@@ -112,6 +121,9 @@ def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
         with session_settings(docs.sparkSession, _MEASURED_HASH_JOINS):
             roots = similar_components(signed, fetch_lines, _similarity(matching), scratch)
+            if short.count:
+                short_roots = similar_components(short.rows, fetch_lines, _similarity(narrow), scratch)
+                roots = merged_components(roots, short_roots, scratch)
         linked = roots.onto(signed, "node").groupBy("root").agg(F.min("place").alias("place"))
         alone = roots.onto(signed, "node", how="left").where(F.isnull("root"))
         firsts = linked.select("place.*").unionByName(alone.select("place.*"))

@@ -99,6 +99,13 @@ def similar_components(
     return _union(late_links.rows.unionByName(roots.rows.withColumnRenamed("root", "other")), scratch)
 
 
+def merged_components(roots: Stored, other_roots: Stored, scratch: Scratch) -> Stored:
+    """The components that two results of :func:`similar_components` over the same nodes form together."""
+    if not other_roots.count:
+        return roots
+    return _union(roots.rows.unionByName(other_roots.rows).withColumnRenamed("root", "other"), scratch)
+
+
 def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of ``node`` and ``other`` whose contents are similar."""
     pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()

@@ -44,6 +44,22 @@ def test_result_equals_that_of_comparing_all_lines(spark, without_broadcasts, ma
     assert counted(result, "doc_id", "text", "n_removed") == Counter(brute_force(texts))
 
 
+def test_short_lines_with_one_changed_character_count_as_one(spark, matching):
+    # The notices are made up for the test.
+    notice = "Copyright {} Example Inc. All rights reserved."
+    apart = ["Copyright 2023 Other Ltd. Some rights reserved.", prose("long", 20_000), prose("unrelated", 20_000)]
+    rows = [(None, notice.format(2023)), (1, notice.format(2024)), *enumerate(apart, start=2)]
+    result = dedup_lines(documents(spark, rows), matching)
+    assert counted(result, "doc_id", "n_removed") == Counter([(None, 0), (1, 1), (2, 0), (3, 0), (4, 0)])
+
+
+def test_links_of_both_shingle_widths_form_one_component(spark, matching):
+    middle = prose("middle", 30)[: matching.short_line_characters - 1] + "."
+    changed_twice, no_longer_short = f"{middle[:20]}1{middle[21:50]}2{middle[51:]}", middle + "!"
+    result = dedup_lines(documents(spark, enumerate([changed_twice, no_longer_short, middle])), matching)
+    assert counted(result, "doc_id", "n_removed") == Counter([(0, 0), (1, 1), (2, 1)])
+
+
 def test_stage_form_keeps_columns_and_drops_only_emptied_documents(spark, matching):
     rows = [(None, "a\nb"), (1, "b\nc"), (2, "a\n\nc"), (3, "d"), (3, "d"), (3, "e"), (4, None), (5, " ")]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
