@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+from tallyhouse.llm.top_level_domains import TOP_LEVEL_DOMAINS
+
 type Edit = tuple[int, int, str]
 """The start and end of some source characters, and what is written in their place."""
 type Transducer = Callable[[str], Iterator[Edit]]
@@ -37,10 +39,19 @@ _NUMBER = re.compile(rf"{_NUMERAL.pattern}(?:[ ().\[\]-]{{1,3}}(?:{_DOT}[ )\]]{{
 _BRACKETED_MARK = re.compile(rf"[(\[{{<] ?(?:(?P<at>{_AT}|@)|{_DOT}|\.) ?[)\]}}>] ?")
 _SPOKEN_MARK = re.compile(rf" (?<=[a-z0-9] )(?:(?P<sign>@)|(?P<at>{_AT})|{_DOT}) (?=[a-z0-9])")
 _DISGUISED_DOMAIN = re.compile(rf"[a-z0-9.-]{{1,253}}+(?: {_DOT} | ?[(\[{{<] ?(?:{_DOT}|\.) ?[)\]}}>] ?)[a-z]")
-_LAST_LABEL = re.compile(r"(?:com|org|net|edu|gov|info|biz|io|co|uk|us|eu|de|fr|es|ru)\b")
+_LAST_LABEL = re.compile(r"(?:xn--[a-z0-9-]{1,59}+|[a-z]{2,63}+)\b")
 _CHAIN_STEP = re.compile(rf"[a-z0-9-]{{1,63}}+(?:\.| {_DOT} | ?[(\[{{<] ?(?:{_DOT}|\.) ?[)\]}}>] ?)")
 _MAX_LABELS = 8
 
+# Many top-level domains are English words too, as in "at this point in time" and "at some point you will".
+_DETERMINER = "(?:a|the|this|that|some|any|one|no|each|every|which|what|another)"
+_SHORT_WORD = r"(?:am|as|at|be|by|do|in|is|it|me|mr|ms|my|no|so|to)\b"
+_LONGER_WORD = r"(?!(?:com|org|net|edu|gov|info|biz)\b)[a-z]{3}"
+_NOUN_PHRASE = re.compile(
+    rf"(?<= at )(?:(?:{_DETERMINER} (?:dot|point)|[0-9]+ point) (?={_SHORT_WORD}|{_LONGER_WORD})"
+    rf"|[a-z-]+ point (?={_SHORT_WORD}))"
+)
+
 
 def fold_homoglyphs(text: str) -> Iterator[Edit]:
     """Look-alike letters, wide and styled forms and foreign digits become ASCII; invisible characters go."""
@@ -75,7 +86,7 @@ def read_spelled_digits(text: str) -> Iterator[Edit]:
 
 
 def read_spoken_marks(text: str) -> Iterator[Edit]:
-    """Free-standing "dot" and "@" become signs; "at" only before a domain that is disguised and has a common ending."""
+    """Free-standing "dot" and "@" become signs; "at" only before a domain that is disguised and has a real ending."""
     lowered = _lowered(text)
     for mark in _SPOKEN_MARK.finditer(lowered):
         if not mark["at"] or _is_disguised_domain(lowered, mark.end()):
@@ -85,11 +96,14 @@ def read_spoken_marks(text: str) -> Iterator[Edit]:
 def _is_disguised_domain(text: str, position: int) -> bool:
     if not _DISGUISED_DOMAIN.match(text, position):
         return False
+    prose = _NOUN_PHRASE.match(text, position)
     for _ in range(_MAX_LABELS):
         if not (step := _CHAIN_STEP.match(text, position)):
             break
         position = step.end()
-        if _LAST_LABEL.match(text, position):
+        if prose and position == prose.end():
+            continue
+        if (label := _LAST_LABEL.match(text, position)) and label[0] in TOP_LEVEL_DOMAINS:
             return True
     return False
 

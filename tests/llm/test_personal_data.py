@@ -70,6 +70,35 @@ def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []
 
 
+@pytest.mark.parametrize(
+    "domain",
+    [
+        *(f"example dot {ending}" for ending in ("nl", "it", "ca", "ch", "JP", "dev", "in", "museum", "xn--p1ai")),
+        "example point ch",
+        "one dot nl",
+        "a dot example dot it",
+    ],
+)
+def test_a_spoken_mailbox_may_end_in_any_top_level_domain(domain):
+    text = f"Write to jo at {domain} today"
+    assert spans_in(text) == [("email", len("Write to "), text.index(" today"), True)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "We are at this point in time",
+        "And at some point you stop",
+        "Look at the dot in the middle",
+        "Water at boiling point is hot",
+        "It stands at 3 point one",
+        "jo at example dot nowhere",
+    ],
+)
+def test_prose_and_unknown_endings_are_no_spoken_mailbox(text):
+    assert spans_in(text) == []
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "@a", "a@", "+1 ", "one ", " at a dot", "[at]", "я"])
 def test_hostile_text_takes_linear_time(unit):
     assert ("email", 0, 14, False) in spans_in("jo@example.org, " + unit * 50_000)
