@@ -7,7 +7,6 @@ sets do in features. See Sandes et al., "Bitmap Filter: Speeding up Exact Set Si
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain columns: with an array, the code generated for a comparison is too long for the JVM to compile.
 _WORDS = [f"bits_{number}" for number in range(16)]
 FINGERPRINT = ["size", *_WORDS]
 

@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.expressions import document_key, let, once, packed
 from tallyhouse.llm.line_sketches import band_keys, overlaps
-from tallyhouse.llm.scratch import Stored, keep, scratch_space
+from tallyhouse.llm.scratch import Scratch, Stored, keep, scratch_space
 from tallyhouse.llm.similarity_graph import Similarity, merged_components, similar_components
 from tallyhouse.llm.vectorized_similarity import SLICE_BYTES, VectorizedSimilarity
 from tallyhouse.llm.workers import in_slices, keyed_texts, schema_after
@@ -103,13 +104,11 @@ def _deduplicated(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that has any, the numbers of its lines that are the first of their component."""
     keyed = docs.select(once(document_key()).alias("document"), "text")
-    sign = _signed_in_batches if matching.vectorized else _signed
+    sign = _signed_in_one_pass if matching.vectorized else _signed_in_two_passes
     narrow = replace(matching, shingle_characters=matching.short_shingle_characters)
-    short_lines = _lines(keyed).where(F.length("line") <= matching.short_line_characters)
+    lines = _lines(keyed).withColumn("is_short", F.substring("line", matching.short_line_characters + 1, 1) == "")
     with scratch_space(docs.sparkSession, "line-dedup") as scratch:
-        with session_settings(docs.sparkSession, _LARGE_FIRST_MAP):
-            signed = scratch.save(sign(_lines(keyed), matching)).rows
-            short = scratch.save(sign(short_lines, narrow).drop("node").join(signed.drop("bands"), "place"))
+        signed, short = sign(lines, matching, narrow, scratch)
 
         def fetch_lines(nodes: Stored) -> DataFrame:
             by_document = nodes.onto(signed, "node").groupBy("place.document")
@@ -155,22 +154,40 @@ def _digest() -> dict[str, Column]:
     return {"digest_a": F.xxhash64("line"), "digest_b": F.xxhash64(F.lit(1), "line")}
 
 
-def _signed_in_batches(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Like :func:`_signed`, but lines are signed where they are read, so that only their bands are shuffled."""
+def _signed_in_two_passes(
+    lines: DataFrame, matching: LineMatching, narrow: LineMatching, scratch: Scratch
+) -> tuple[DataFrame, Stored]:
+    """The stored result of :func:`_signed`, and each short line's ``node`` with the ``bands`` of narrow shingles."""
+    with session_settings(lines.sparkSession, _LARGE_FIRST_MAP):
+        signed = scratch.save(_signed(lines, matching)).rows
+        short = _signed(lines.where("is_short"), narrow).drop("node")
+        return signed, scratch.save(short.join(signed.drop("bands"), "place"))
+
+
+def _signed_in_one_pass(
+    lines: DataFrame, matching: LineMatching, narrow: LineMatching, scratch: Scratch
+) -> tuple[DataFrame, Stored]:
+    """Like :func:`_signed_in_two_passes`, but lines are signed where they are read and only their bands shuffled."""
     digest = _digest()
     keys = [*digest, "place"]
-    texts = keyed_texts(lines.withColumns(digest), keys, "line")
-    schema = schema_after(texts, keys, "bands array<long>")
-    width, bands, rows = matching.shingle_characters, matching.bands, matching.rows
+    texts = keyed_texts(lines.withColumns(digest), [*keys, "is_short"], "line")
+    schema = schema_after(texts, keys, "bands array<long>, short_bands array<long>")
+
+    def listed(chosen: pa.Array, is_chosen: np.ndarray, how: LineMatching) -> pa.ListArray:
+        buckets = band_keys(chosen.to_pylist(), how.shingle_characters, how.bands, how.rows) if len(chosen) else []
+        return pa.ListArray.from_arrays(offsets_of(is_chosen * how.bands), pa.array(np.ravel(buckets), pa.int64()))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, SLICE_BYTES):
-            buckets = band_keys(batch["line"].to_pylist(), width, bands, rows)
-            listed = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * bands, buckets.ravel())
-            yield batch.select(keys).append_column("bands", listed)
-
-    distinct = texts.mapInArrow(sign, schema).groupBy(*digest).agg(F.min(F.struct("place", "bands")).alias("first"))
-    return distinct.select(F.monotonically_increasing_id().alias("node"), "first.*")
+            line, is_short = batch["line"], batch["is_short"].to_numpy(zero_copy_only=False)
+            signed = batch.select(keys).append_column("bands", listed(line, np.ones_like(is_short), matching))
+            yield signed.append_column("short_bands", listed(line.filter(is_short), is_short, narrow))
+
+    first = F.min(F.struct("place", "bands", "short_bands")).alias("first")
+    distinct = texts.mapInArrow(sign, schema).groupBy(*digest).agg(first)
+    both = scratch.save(distinct.select(F.monotonically_increasing_id().alias("node"), "first.*")).rows
+    short = both.where(F.size("short_bands") > 0).select("node", F.col("short_bands").alias("bands"))
+    return both.drop("short_bands"), scratch.save(short)
 
 
 def _signed(lines: DataFrame, matching: LineMatching) -> DataFrame:

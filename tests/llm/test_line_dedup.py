@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, brute_force_components, counted, documents, edited, prose
+from tests.support import work_done
 
 BLANKS = " \t\r\x0b\x0c"
 
@@ -69,5 +70,14 @@ def test_stage_form_keeps_columns_and_drops_only_emptied_documents(spark, matchi
     assert counted(result, "doc_id", "text", "n_chars") == Counter(wanted)
 
 
+def test_both_shingle_widths_are_signed_in_one_scan(spark, tmp_path):
+    rows = [(0, "a short line"), (1, prose("long", 40)), *((number, "") for number in range(2, 5000))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents"))
+    with work_done(spark) as work:
+        result = dedup_lines(spark.read.parquet(str(tmp_path / "documents")), LineMatching(vectorized=True))
+    assert len(rows) <= work.read < 2 * len(rows)
+    assert counted(result, "doc_id", "text") == Counter(rows)
+
+
 def test_empty_table(no_documents, matching):
     assert dedup_lines(no_documents, matching).isEmpty()
