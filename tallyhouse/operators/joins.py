@@ -16,11 +16,14 @@ from tallyhouse.operators.skew import hot_keys
 from tallyhouse.session import shuffle_partitions
 
 MAX_BROADCAST_KEY_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 2**17
 MAX_SALTS = 4096
 _SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 16
 _MAX_KEY_RANGES = 32
-_BLOOM_FILTER_WORDS = 2**21
+_BLOOM_KEYS_PER_WORD = 8
+_MIN_BLOOM_WORDS = 2**14
+_MAX_BLOOM_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -109,31 +112,37 @@ def fetch_keys(stored: DataFrame, batch: DataFrame, key: str, salting: Salting |
     are small enough to broadcast, nothing stored is shuffled; otherwise only what passes a Bloom filter of them.
     """
     keys = _Keys.of(batch, key)
-    if keys.size > MAX_BROADCAST_KEY_BYTES:
+    if not keys.fit_a_broadcast:
         # Most serial keys in a batch are new and lie beyond the stored ones, so they cannot match.
         batch = batch.where(_Keys.of(stored.where(keys.in_span()), key).in_span())
         keys = _Keys.of(batch, key)
     candidates = stored.where(keys.in_ranges())
-    if keys.size > MAX_BROADCAST_KEY_BYTES:
-        return where_key_in(_bloom_filtered(candidates, batch, key), batch, key, salting)
+    if not keys.fit_a_broadcast:
+        return where_key_in(_bloom_filtered(candidates, keys).hint("merge"), batch, key, salting)
     return candidates.join(F.broadcast(batch.select(key)), key, "left_semi").select(*stored.columns)
 
 
 @dataclass(frozen=True)
 class _Keys:
-    """The bounds of a key, as text to keep Python's idea of time zones out of them, and roughly its bytes."""
+    """The bounds of a key, as text to keep Python's idea of time zones out of them, its count and roughly its bytes."""
 
     rows: DataFrame
     key: str
     least: str | None
     greatest: str | None
+    count: int
     size: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "_Keys":
         key_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
-        *bounds, size = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.sum(key_bytes)).first()
-        return cls(rows, key, *bounds, size or 0)
+        extremes = F.min(key).cast("string"), F.max(key).cast("string")
+        *bounds, count, size = rows.agg(*extremes, F.count(key), F.sum(key_bytes)).first()
+        return cls(rows, key, *bounds, count, size or 0)
+
+    @property
+    def fit_a_broadcast(self) -> bool:
+        return self.count <= MAX_BROADCAST_ROWS and self.size <= MAX_BROADCAST_KEY_BYTES
 
     def in_span(self) -> Column:
         kind = self.rows.schema[self.key].dataType
@@ -149,13 +158,14 @@ class _Keys:
         return F.expr(" OR ".join(ranges))
 
 
-def _bloom_filtered(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows whose key may be in the batch. The broadcast filter has a fixed size; a key sets three bits."""
-    key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
-    word = F.pmod(key_hash, _BLOOM_FILTER_WORDS).alias("_word")
+def _bloom_filtered(rows: DataFrame, keys: _Keys) -> DataFrame:
+    """The rows whose key may be among ``keys``. A key sets three bits; the filter has a byte per key, up to a bound."""
+    key_hash = F.xxhash64(F.col(keys.key).cast(rows.schema[keys.key].dataType))
+    length = min(max(keys.count // _BLOOM_KEYS_PER_WORD, _MIN_BLOOM_WORDS), _MAX_BLOOM_WORDS)
+    word = F.pmod(key_hash, length).alias("_word")
     places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = batch.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    words = keys.rows.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     met = rows.select("*", word).join(F.broadcast(words), "_word")
     return met.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)

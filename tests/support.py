@@ -125,9 +125,12 @@ def stop_publishing(path_ending):
 
 @contextmanager
 def work_done(spark):
-    """After the block, the rows that its Spark stages ``read`` from files, ``shuffled`` and ``wrote``."""
+    """After the block, the rows that its Spark stages ``read`` from files, ``shuffled`` and ``wrote``.
+
+    ``sent`` is the bytes of all task results, which include whatever was gathered for a broadcast.
+    """
     context = spark.sparkContext._jsc.sc()
-    first_job, work = context.dagScheduler().numTotalJobs(), SimpleNamespace(read=0, shuffled=0, wrote=0)
+    first_job, work = context.dagScheduler().numTotalJobs(), SimpleNamespace(read=0, shuffled=0, wrote=0, sent=0)
     yield work
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
@@ -138,6 +141,7 @@ def work_done(spark):
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
         work.wrote += stage.outputRecords()
+        work.sent += stage.resultSize()
 
 
 def executed_plan(rows):

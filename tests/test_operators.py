@@ -176,6 +176,14 @@ def test_keys_too_many_to_broadcast_still_keep_other_stored_rows_out_of_the_shuf
     assert work.shuffled < 10_000
 
 
+@pytest.mark.parametrize("keys", [400_000, 1_000_000])
+def test_a_large_batch_is_fetched_without_gathering_its_keys(spark, keys):
+    with work_done(spark) as work:
+        fetched = joins.fetch_keys(spark.range(3 * keys), spark.range(0, 3 * keys, 3), "id")
+        assert tuple(fetched.agg(F.count("*"), F.max(F.col("id") % 3)).first()) == (keys, 0)
+    assert work.sent < 3 * keys
+
+
 def test_keys_beyond_the_stored_ones_do_not_count_against_a_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 1000)
     fetched = joins.fetch_keys(spark.range(100), spark.range(98, 10_000), "id")
