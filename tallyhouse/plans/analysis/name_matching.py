@@ -6,7 +6,7 @@ different addresses are not suggested. A name alone counts only for an entry wit
 different companies are known to bear it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import smallest_connected
@@ -15,6 +15,7 @@ from tallyhouse.operators.rows import stacked, top_rows
 from tallyhouse.plans.analysis.duplicates import master_ids
 from tallyhouse.plans.analysis.name_keys import address_key, name_key, one_letter_less
 from tallyhouse.plans.ledger import ORGANIZATION
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.workspace import materialized
 
 SCORES = {
@@ -25,6 +26,8 @@ SCORES = {
 }
 
 _SHORTEST_FUZZY_KEY = 5
+_FORMS_PER_TASK = 250_000
+_KEYS = ("name", "address")
 
 
 def suggest_matches(organizations: DataFrame) -> DataFrame:
@@ -55,25 +58,31 @@ def suggest_matches(organizations: DataFrame) -> DataFrame:
 
 
 def _matches_with_address(located: DataFrame) -> DataFrame:
-    blocks = {
-        "same_name_and_address": located,
-        "same_name_similar_address": _misspelled(located, "address", exact="name"),
-        "similar_name_same_address": _misspelled(located, "name", exact="address"),
+    """Entries with equal keys have the same matches, so these are found once for each distinct pair of keys."""
+    distinct = materialized(located.groupBy(*_KEYS).agg(F.min("member").alias("match")), "distinct_keys")
+    found = {
+        "same_name_and_address": distinct,
+        "same_name_similar_address": _misspelled(distinct, "address", exact="name"),
+        "similar_name_same_address": _misspelled(distinct, "name", exact="address"),
     }
-    members = materialized(stacked(rows.withColumn("evidence", F.lit(name)) for name, rows in blocks.items()), "blocks")
-    block, master = ["evidence", "name", "address"], F.col("member.master_id")
-    oldest = members.groupBy(*block).agg(F.min("member").alias("match"), F.max(master).alias("newest"))
-    mixed = oldest.where(F.col("match.master_id") < F.col("newest"))
-    return _between_companies(lookup(members, mixed, *block, how="inner", salting=Salting(members, "member")))
-
-
-def _misspelled(located: DataFrame, fuzzy: str, exact: str) -> DataFrame:
-    """The entries under every near form of their ``fuzzy`` key, if another company shares their ``exact`` one."""
-    master = F.col("member.master_id")
-    shared = located.groupBy(exact).agg((F.min(master) < F.max(master)).alias("shared")).where("shared")
-    long_enough = located.where(F.length(fuzzy) >= _SHORTEST_FUZZY_KEY)
-    neighbours = where_key_in(long_enough, shared, exact, Salting(located, "member"))
-    return neighbours.withColumn(fuzzy, F.explode(one_letter_less(F.col(fuzzy))))
+    matches = materialized(stacked(rows.withColumn("evidence", F.lit(name)) for name, rows in found.items()), "blocks")
+    return _between_companies(lookup(located, matches, *_KEYS, how="inner", salting=Salting(located, "member")))
+
+
+def _misspelled(distinct: DataFrame, fuzzy: str, exact: str) -> DataFrame:
+    """Each pair of keys with the oldest ``match`` under a near form of its ``fuzzy`` key, if that is not its own.
+
+    Only keys one letter away share a form, so no block is large. The number of tasks follows the number of forms.
+    """
+    long_enough = distinct.where(F.length(fuzzy) >= _SHORTEST_FUZZY_KEY)
+    shared = long_enough.groupBy(exact).count().where(F.col("count") > 1)
+    neighbours = materialized(where_key_in(long_enough, shared, exact, Salting(distinct, fuzzy)), "neighbours")
+    form_count = neighbours.agg(F.sum(F.length(fuzzy) + 1)).first()[0] or 0
+    tasks = max(shuffle_partitions(distinct.sparkSession), form_count // _FORMS_PER_TASK + 1)
+    forms = neighbours.repartition(tasks, *_KEYS).withColumn("form", F.explode(one_letter_less(F.col(fuzzy))))
+    oldest = F.min("match").over(Window.partitionBy(exact, "form"))
+    met = forms.repartition(tasks, exact, "form").withColumn("oldest", oldest)
+    return met.where(F.col("oldest") < F.col("match")).select(*_KEYS, F.col("oldest").alias("match")).distinct()
 
 
 def _matches_without_address(entries: DataFrame, by_address: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.analysis import anomalies, forecast, queries, type_imputation
+from tallyhouse.plans.analysis import anomalies, forecast, name_matching, queries, type_imputation
 from tallyhouse.plans.analysis.duplicates import master_ids
 from tallyhouse.plans.analysis.name_matching import suggest_matches
 from tallyhouse.plans.quality.cleansing import registration_number
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, BRANCH_ORGANIZATIONS, ORGANIZATIONS, POSTINGS, read_sources
-from tests.support import account, at, day, executed_plan, frame, listed, organization, posting, write_tables
+from tests.support import account, at, day, executed_plan, frame, listed, organization, posting, work_done, write_tables
 
 
 def test_a_long_chain_of_double_entries_has_one_original(spark, as_if_large):
@@ -65,6 +65,16 @@ def test_the_address_decides_between_namesakes(spark):
     ]
 
 
+def test_near_forms_are_made_once_for_entries_with_equal_keys(spark, monkeypatch):
+    monkeypatch.setattr(name_matching, "_FORMS_PER_TASK", 4, raising=False)
+    copies = [("Северная Звезда", "Новгород, Набережная 12")] * 1000
+    with work_done(spark) as work:
+        found = matches(spark, ("Северная Звезда", "Новгород, Набрежная 12"), *copies)
+    similar = [(number, 1, "same_name_similar_address") for number in range(2, 1002)]
+    assert found == sorted(similar + [(number, 2, "same_name_and_address") for number in range(3, 1002)])
+    assert work.wrote < 10 * len(copies)
+
+
 def test_precision_and_recall_with_the_identifiers_hidden(spark, data_root):
     registered, typed_in = read_sources(spark, f"{data_root}/sf0.1", ORGANIZATIONS, BRANCH_ORGANIZATIONS)
     organizations = registered.unionByName(typed_in, allowMissingColumns=True)
