@@ -75,6 +75,14 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return outermost_join is None or outermost_join[0] == "BroadcastHashJoin"
 
 
+def sized(table: DataFrame, row_count: int) -> DataFrame:
+    """``table``, marked to be joined by a shuffle if it has too many rows to broadcast.
+
+    The optimizer goes by the bytes of the files, which hold sorted keys in a small part of their size in memory.
+    """
+    return table.hint("merge") if row_count > MAX_BROADCAST_ROWS else table
+
+
 def where_key_in(rows: DataFrame, other: DataFrame, key: str, salting: Salting | None = None) -> DataFrame:
     """The rows whose key occurs in ``other``. Repeats there multiply nothing, and null matches nothing."""
     return lookup(rows, other.select(key).distinct(), key, how="inner", salting=salting)

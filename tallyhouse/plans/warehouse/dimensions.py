@@ -47,7 +47,7 @@ def merge_members(
     """
     table = warehouse.dimension(dimension)
     key, surrogate_key = dimension.natural_key, dimension.surrogate_key
-    stored, members = table.read(), _members(dimension, arrivals)
+    stored, members = table.read_for_lookup(), _members(dimension, arrivals)
     if overwrite and dimension.attributes:
         changes = row_changes(stored, members, [key]).where(new_is_not_older())
     else:

@@ -29,7 +29,7 @@ from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.times import date_of, month_of
 from tallyhouse.operators.constraints import ConstraintViolation, require_primary_key
 from tallyhouse.operators.filters import any_since
-from tallyhouse.operators.joins import Salting, fetch_keys
+from tallyhouse.operators.joins import Salting, fetch_keys, sized
 from tallyhouse.schemas import DATE, INT, TEXT, local_rows, row_type
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.partitioning import MONTH, SLICE, Partition, Slices
@@ -81,6 +81,10 @@ class Table:
         rows = self._scan_where(lambda partition: months is None or partition.month in months)
         return rows.select(*self.schema.names, *(self._partition_columns() if with_partition else ()))
 
+    def read_for_lookup(self) -> DataFrame:
+        """The published rows as the right side of a left join, which broadcasts them only if they are few."""
+        return sized(self.read(), self.row_count)
+
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The published rows of some partitions."""
         return self._scan_where(lambda partition: partition in partitions).select(*self.schema.names)
