@@ -56,7 +56,7 @@ def resolve_keys(warehouse: Warehouse, postings: DataFrame, like: DataFrame) ->
     """
     resolved = postings
     for dimension in (ACCOUNT_DIMENSION, TYPE_DIMENSION):
-        keys = warehouse.dimension(dimension).read().select(dimension.natural_key, dimension.surrogate_key)
+        keys = warehouse.dimension(dimension).read_for_lookup().select(dimension.natural_key, dimension.surrogate_key)
         resolved = lookup(resolved, keys, dimension.natural_key, salting=Salting(like, POSTING_ID))
     return resolved.withColumn(
         "skip_reason",

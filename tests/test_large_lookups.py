@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.ledger import ACCOUNT
+from tallyhouse.plans.ledger import ACCOUNT, POSTING_ID
 from tallyhouse.plans.warehouse import dimensions, facts
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, POSTINGS
-from tests.support import account, at, frame, many, posting, work_done
+from tests.support import account, at, frame, listed, many, posting, work_done
 
 FIRST, SECOND = at("2024-02-01"), at("2024-03-01")
 ACCOUNTS = 200_000
@@ -39,3 +39,10 @@ def test_a_dimension_load_does_not_gather_the_stored_members(spark, warehouse):
     with work_done(spark) as work:
         assert dimensions.load_dimension(warehouse, ACCOUNT_DIMENSION, arrivals, SECOND) == RowCounts(inserted=1)
     assert work.sent < FEW_BYTES
+
+
+def test_keys_are_resolved_without_gathering_the_accounts(spark, warehouse, postings):
+    with work_done(spark) as work:
+        resolved = facts.resolve_keys(warehouse, postings, postings)
+        assert listed(resolved, POSTING_ID, "skip_reason") == [(1, None), (2, "unknown_account")]
+    assert work.sent < FEW_BYTES
