@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import differs
 from tallyhouse.functions.money import total
 from tallyhouse.functions.times import date_of, month_of
-from tallyhouse.operators.joins import Salting, lookup
+from tallyhouse.operators.joins import Salting, lookup, sized
 from tallyhouse.operators.rows import stacked
 from tallyhouse.plans.ledger import ACCOUNT, POSTING_ID
 from tallyhouse.plans.warehouse.model import (
@@ -50,10 +50,10 @@ def star_totals(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
     accounts = stored_accounts = warehouse.dimension(ACCOUNT_DIMENSION).read()
     for dimension, columns in _ACCOUNT_DETAILS:
         if not set(columns).isdisjoint(by):
-            details = warehouse.dimension(dimension).read().select(dimension.natural_key, *columns)
+            details = warehouse.dimension(dimension).read_for_lookup().select(dimension.natural_key, *columns)
             accounts = lookup(accounts, details, dimension.natural_key, salting=Salting(stored_accounts, _ACCOUNT_KEY))
     return (
-        lookup(sums, accounts, _ACCOUNT_KEY)
+        lookup(sums, sized(accounts, warehouse.dimension(ACCOUNT_DIMENSION).row_count), _ACCOUNT_KEY)
         .groupBy(*by)
         .agg(
             total("amount").alias("total_amount"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.ledger import ACCOUNT, POSTING_ID
-from tallyhouse.plans.warehouse import dimensions, facts
+from tallyhouse.plans.warehouse import dimensions, facts, star
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, POSTINGS
@@ -46,3 +46,9 @@ def test_keys_are_resolved_without_gathering_the_accounts(spark, warehouse, post
         resolved = facts.resolve_keys(warehouse, postings, postings)
         assert listed(resolved, POSTING_ID, "skip_reason") == [(1, None), (2, "unknown_account")]
     assert work.sent < FEW_BYTES
+
+
+def test_a_report_does_not_gather_the_accounts(spark, warehouse):
+    with work_done(spark) as work:
+        assert listed(star.star_totals(warehouse, ["organization_id", "account_type"])) == [(1, None, 10, 1, 1)]
+    assert work.sent < FEW_BYTES
