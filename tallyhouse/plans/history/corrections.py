@@ -68,8 +68,8 @@ def merge_corrections(
     new = postings.select(*memory.postings.schema.names)
     with cached(new.select(POSTING_ID).unionByName(_release_postings(memory, accounts, merge))) as affected:
         versions = memory.postings.fetch(affected, POSTING_ID).unionByName(new)
-        salting = Salting(versions, POSTING_ID)
-        with cached(lookup(POSTINGS.latest(versions), memory.accounts.read(), ACCOUNT, salting=salting)) as current:
+        known, salting = memory.accounts.read_for_lookup(), Salting(versions, POSTING_ID)
+        with cached(lookup(POSTINGS.latest(versions), known, ACCOUNT, salting=salting)) as current:
             remember(memory.postings, current, POSTINGS.latest)
             complete = current.dropna(subset=[ACCOUNT, "transaction_date", "transaction_type"])
             memory.waiting.append(complete.where(F.isnull("merge")))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.history import corrections
 from tallyhouse.plans.ledger import ACCOUNT, POSTING_ID
 from tallyhouse.plans.warehouse import dimensions, facts, star
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, Warehouse
@@ -52,3 +53,10 @@ def test_a_report_does_not_gather_the_accounts(spark, warehouse):
     with work_done(spark) as work:
         assert listed(star.star_totals(warehouse, ["organization_id", "account_type"])) == [(1, None, 10, 1, 1)]
     assert work.sent < FEW_BYTES
+
+
+def test_a_merge_does_not_gather_the_known_accounts(spark, tmp_path, postings, accounts):
+    fact = corrections.corrected_fact_table(spark, str(tmp_path))
+    with work_done(spark) as work:
+        assert corrections.load_corrections(fact, postings, accounts, FIRST) == RowCounts(inserted=1)
+    assert work.sent < FEW_BYTES
