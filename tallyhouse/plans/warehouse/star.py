@@ -76,8 +76,8 @@ def reconcile_with_source(warehouse: Warehouse, postings: DataFrame) -> DataFram
     """
     stored = facts = warehouse.fact_transactions.read().drop(ACCOUNT, _TYPE)
     for dimension in (ACCOUNT_DIMENSION, TYPE_DIMENSION):
-        members = warehouse.dimension(dimension).read().select(dimension.surrogate_key, dimension.natural_key)
-        facts = lookup(facts, members, dimension.surrogate_key, salting=Salting(stored, POSTING_ID))
+        keys = warehouse.dimension(dimension).read_for_lookup().select(dimension.surrogate_key, dimension.natural_key)
+        facts = lookup(facts, keys, dimension.surrogate_key, salting=Salting(stored, POSTING_ID))
     values = F.struct(ACCOUNT, date_of("transaction_date").alias("day"), _TYPE, "amount")
     version = [POSTING_ID, "arrived_at"]
     wanted = POSTINGS.latest(postings).select(*version, values.alias("source"))

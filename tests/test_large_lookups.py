@@ -60,3 +60,9 @@ def test_a_merge_does_not_gather_the_known_accounts(spark, tmp_path, postings, a
     with work_done(spark) as work:
         assert corrections.load_corrections(fact, postings, accounts, FIRST) == RowCounts(inserted=1)
     assert work.sent < FEW_BYTES
+
+
+def test_a_reconciliation_does_not_gather_the_accounts(spark, warehouse, postings):
+    with work_done(spark) as work:
+        assert listed(star.reconcile_with_source(warehouse, postings), POSTING_ID, "kind") == [(2, "missing")]
+    assert work.sent < FEW_BYTES
