@@ -7,6 +7,7 @@ from 0.85 on with more than 0.9999.
 
 One changed character spoils too many of a short line's shingles, so short lines are matched a second time by narrower
 ones, and either kind of link counts. Long lines are not: they share many narrow shingles even if they are unrelated.
+Both kinds are found in one graph, where every line is an even node and a short line the next odd node too.
 
 By default everything runs as DataFrame code inside the JVM. Every row of every band then has a permutation of its own
 over all shingles, so that a pair missed by one band has the same chance in the next, however short its lines are.
@@ -15,8 +16,7 @@ With ``LineMatching(vectorized=True)``, tasks sign and verify lines in NumPy ins
 
 import random
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.expressions import document_key, let, once, packed
 from tallyhouse.llm.line_sketches import band_keys, overlaps
-from tallyhouse.llm.scratch import Scratch, Stored, keep, scratch_space
-from tallyhouse.llm.similarity_graph import Similarity, merged_components, similar_components
+from tallyhouse.llm.scratch import Stored, keep, scratch_space
+from tallyhouse.llm.similarity_graph import Similarity, similar_components
 from tallyhouse.llm.vectorized_similarity import SLICE_BYTES, VectorizedSimilarity
 from tallyhouse.llm.workers import in_slices, keyed_texts, schema_after
 from tallyhouse.operators.joins import lookup
@@ -37,8 +37,11 @@ from tallyhouse.session import session_settings
 _BLANKS = " \t\r\x0b\x0c"
 _CHARACTER_BYTES = 2
 _LOW_31_BITS = 2**31 - 1
-# Every shingle looks up its line, so as many lines as possible should fit the aggregation's first map.
-_LARGE_FIRST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+# Updating an aggregate costs far more than a comparison, so each update brings the least of this many shingles.
+_BLOCK_SHINGLES = 32
+_WRAPPING_PRODUCTS = {"spark.sql.ansi.enabled": "false"}
+# What the content of an odd node starts with, and no line can.
+_NARROW_MARK = "\n"
 # Joins need no sort where every partition of one side was measured to be this small.
 _MEASURED_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
@@ -104,36 +107,57 @@ def _deduplicated(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _staying_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that has any, the numbers of its lines that are the first of their component."""
     keyed = docs.select(once(document_key()).alias("document"), "text")
-    sign = _signed_in_one_pass if matching.vectorized else _signed_in_two_passes
-    narrow = replace(matching, shingle_characters=matching.short_shingle_characters)
-    lines = _lines(keyed).withColumn("is_short", F.substring("line", matching.short_line_characters + 1, 1) == "")
+    sign = _signed_in_numpy if matching.vectorized else _signed
+    similarity = _similarity(matching)
     with scratch_space(docs.sparkSession, "line-dedup") as scratch:
-        signed, short = sign(lines, matching, narrow, scratch)
+        signed = scratch.save(sign(_lines(keyed), matching, matching.short_line_characters)).rows
 
         def fetch_lines(nodes: Stored) -> DataFrame:
             by_document = nodes.onto(signed, "node").groupBy("place.document")
             wanted = by_document.agg(F.collect_list(F.struct("node", "place.number")).alias("wanted"))
             found = scratch.save(wanted, values=F.sum(2 * F.size("wanted"))).onto(keyed, "document")
             split = found.select("wanted", once(F.split("text", "\n")).alias("lines"))
-            content = _trimmed(F.col("lines")[F.col("number")]).alias("content")
+            mark = F.when(_is_narrow(F.col("node")), _NARROW_MARK).otherwise("")
+            content = F.concat(mark, _trimmed(F.col("lines")[F.col("number")])).alias("content")
             return split.select("lines", F.inline("wanted")).select("node", content).distinct()
 
         with session_settings(docs.sparkSession, _MEASURED_HASH_JOINS):
-            roots = similar_components(signed, fetch_lines, _similarity(matching), scratch, screened=True)
-            if short.count:
-                short_roots = similar_components(short.rows, fetch_lines, _similarity(narrow), scratch, screened=True)
-                roots = merged_components(roots, short_roots, scratch)
-        linked = roots.onto(signed, "node").groupBy("root").agg(F.min("place").alias("place"))
-        alone = roots.onto(signed, "node", how="left").where(F.isnull("root"))
+            roots = similar_components(signed, fetch_lines, similarity, scratch, screened=True, item=_line_of)
+        lines = signed.where(~_is_narrow(F.col("node")))
+        linked = roots.onto(lines, "node").groupBy("root").agg(F.min("place").alias("place"))
+        alone = roots.onto(lines, "node", how="left").where(F.isnull("root"))
         firsts = linked.select("place.*").unionByName(alone.select("place.*"))
         staying = firsts.groupBy("document").agg(F.collect_list("number").alias("staying"))
         return keep(staying, "staying-lines").rows
 
 
+def _is_narrow(node: Column) -> Column:
+    return node.bitwiseAND(1) == 1
+
+
+def _line_of(node: Column) -> Column:
+    return node.bitwiseAND(~1)
+
+
 def _similarity(matching: LineMatching) -> Similarity:
-    features = partial(_shingles, matching=matching)
+    """Marked contents are compared by narrow shingles, and the others by wide ones."""
+    wide, narrow = matching.shingle_characters, matching.short_shingle_characters
+
+    def features(content: Column) -> Column:
+        of_marked = _shingles(F.btrim(content, F.lit(_NARROW_MARK)), narrow)
+        return F.when(content.startswith(_NARROW_MARK), of_marked).otherwise(_shingles(content, wide))
+
+    def count_overlaps(contents: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        widths = np.array([narrow if content.startswith(_NARROW_MARK) else wide for content in contents])
+        shared, union = np.zeros((2, len(contents)), np.int64)
+        for width in set(widths.tolist()):
+            chosen = np.flatnonzero(widths == width)
+            sides = ([side[number].removeprefix(_NARROW_MARK) for number in chosen] for side in (contents, others))
+            shared[chosen], union[chosen] = overlaps(*sides, width)
+        return shared, union
+
     if matching.vectorized:
-        return VectorizedSimilarity(matching.threshold, features, partial(overlaps, width=matching.shingle_characters))
+        return VectorizedSimilarity(matching.threshold, features, count_overlaps)
     return Similarity(matching.threshold, features)
 
 
@@ -154,81 +178,98 @@ def _digest() -> dict[str, Column]:
     return {"digest_a": F.xxhash64("line"), "digest_b": F.xxhash64(F.lit(1), "line")}
 
 
-def _signed_in_two_passes(
-    lines: DataFrame, matching: LineMatching, narrow: LineMatching, scratch: Scratch
-) -> tuple[DataFrame, Stored]:
-    """The stored result of :func:`_signed`, and each short line's ``node`` with the ``bands`` of narrow shingles."""
-    with session_settings(lines.sparkSession, _LARGE_FIRST_MAP):
-        signed = scratch.save(_signed(lines, matching)).rows
-        short = _signed(lines.where("is_short"), narrow).drop("node")
-        return signed, scratch.save(short.join(signed.drop("bands"), "place"))
+def _is_short(characters: int) -> Column:
+    return F.substring("line", characters + 1, 1) == ""
+
 
+def _even_node() -> Column:
+    return (2 * F.monotonically_increasing_id()).alias("node")
 
-def _signed_in_one_pass(
-    lines: DataFrame, matching: LineMatching, narrow: LineMatching, scratch: Scratch
-) -> tuple[DataFrame, Stored]:
-    """Like :func:`_signed_in_two_passes`, but lines are signed where they are read and only their bands shuffled."""
+
+def _signed_in_numpy(lines: DataFrame, matching: LineMatching, short_characters: int) -> DataFrame:
+    """Like :func:`_signed`, but lines are signed where they are read and only their bands shuffled."""
     digest = _digest()
     keys = [*digest, "place"]
-    texts = keyed_texts(lines.withColumns(digest), [*keys, "is_short"], "line")
+    described = lines.withColumns({**digest, "is_short": _is_short(short_characters)})
+    texts = keyed_texts(described, [*keys, "is_short"], "line")
     schema = schema_after(texts, keys, "bands array<long>, short_bands array<long>")
 
-    def listed(chosen: pa.Array, is_chosen: np.ndarray, how: LineMatching) -> pa.ListArray:
-        buckets = band_keys(chosen.to_pylist(), how.shingle_characters, how.bands, how.rows) if len(chosen) else []
-        return pa.ListArray.from_arrays(offsets_of(is_chosen * how.bands), pa.array(np.ravel(buckets), pa.int64()))
+    def listed(line: pa.Array, is_chosen: np.ndarray, width: int) -> pa.ListArray:
+        chosen = line.filter(is_chosen).to_pylist()
+        buckets = band_keys(chosen, width, matching.bands, matching.rows) if chosen else []
+        return pa.ListArray.from_arrays(offsets_of(is_chosen * matching.bands), pa.array(np.ravel(buckets), pa.int64()))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, SLICE_BYTES):
             line, is_short = batch["line"], batch["is_short"].to_numpy(zero_copy_only=False)
-            signed = batch.select(keys).append_column("bands", listed(line, np.ones_like(is_short), matching))
-            yield signed.append_column("short_bands", listed(line.filter(is_short), is_short, narrow))
+            bands = listed(line, np.ones_like(is_short), matching.shingle_characters)
+            short_bands = listed(line, is_short, matching.short_shingle_characters)
+            yield batch.select(keys).append_column("bands", bands).append_column("short_bands", short_bands)
 
     first = F.min(F.struct("place", "bands", "short_bands")).alias("first")
-    distinct = texts.mapInArrow(sign, schema).groupBy(*digest).agg(first)
-    both = scratch.save(distinct.select(F.monotonically_increasing_id().alias("node"), "first.*")).rows
-    short = both.where(F.size("short_bands") > 0).select("node", F.col("short_bands").alias("bands"))
-    return both.drop("short_bands"), scratch.save(short)
+    distinct = texts.mapInArrow(sign, schema).groupBy(*digest).agg(first).select(_even_node(), "first.*")
+    both = distinct.select("node", "place", F.posexplode(F.array("bands", "short_bands")).alias("odd", "bands"))
+    return both.where(F.size("bands") > 0).select((F.col("node") + F.col("odd")).alias("node"), "place", "bands")
 
 
-def _signed(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """A ``node`` per distinct line, with its first ``place`` and its ``bands``.
+def _signed(lines: DataFrame, matching: LineMatching, short_characters: int = 0) -> DataFrame:
+    """A ``node`` per distinct line, with its first ``place`` and its ``bands``; two up to ``short_characters``.
 
     Both aggregations are keyed by the line's 128-bit digest. They share one shuffle, of lines and not of shingles.
     """
-    digest = _digest()
+    digest, node, width = _digest(), F.col("node"), F.col("width")
     distinct = lines.withColumns(digest).groupBy(*digest).agg(F.min(F.struct("place", "line")).alias("first"))
-    padded = once(_padded(F.col("first.line"), matching)).alias("padded")
-    flat = distinct.select(*digest, "first.place.document.*", "first.place.number", padded)
+    flat = distinct.select(*digest, _even_node(), "first.place.document.*", "first.place.number", "first.line")
     key = flat.columns[:-1]
-    placed = flat.withColumn("start", F.explode(_starts(F.col("padded"), matching)))
-    value = _shingle(F.col("padded"), F.col("start"), matching).bitwiseAND(_LOW_31_BITS)
-    shingles = placed.select(*key, once(value).alias("value"))
-    # Multiplying by an odd number permutes the 31-bit values, and the product cannot overflow.
-    factors = (random.Random(component).getrandbits(31) | 1 for component in range(matching.bands * matching.rows))
-    minima = (F.min((F.col("value") * factor).bitwiseAND(_LOW_31_BITS)) for factor in factors)
-    bands = F.array(*(F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(batched(minima, matching.rows))))
-    signed = shingles.groupBy(*key).agg(bands.alias("bands"))
+    width_of_node = F.when(_is_narrow(node), matching.short_shingle_characters).otherwise(matching.shingle_characters)
+    blocks = (
+        flat.withColumn("node", F.explode(F.sequence(node, node + _is_short(short_characters).cast("long"))))
+        .withColumn("width", width_of_node)
+        .withColumn("padded", once(_padded(F.col("line"), width)))
+        .withColumn("last", _last_start(F.col("padded"), width))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_CHARACTER_BYTES * _BLOCK_SHINGLES))))
+    )
+    # The last block is filled up with the last shingle, which changes no minimum.
+    starts = (F.least(F.col("start") + _CHARACTER_BYTES * offset, "last") for offset in range(_BLOCK_SHINGLES))
+    values = {f"value_{offset}": _value(_shingle(F.col("padded"), start, width)) for offset, start in enumerate(starts)}
+    with session_settings(lines.sparkSession, _WRAPPING_PRODUCTS):
+        signed = blocks.withColumns(values).groupBy(*key).agg(_bands(list(values), matching).alias("bands"))
     place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "number")
-    return signed.select(F.monotonically_increasing_id().alias("node"), place.alias("place"), "bands")
+    return signed.select("node", place.alias("place"), "bands")
+
+
+def _value(shingle: Column) -> Column:
+    """31 bits of a shingle's hash as the upper bits of an integer, in the same order."""
+    return (2 * shingle.bitwiseAND(_LOW_31_BITS) - 2**31).cast("int")
 
 
-def _padded(line: Column, matching: LineMatching) -> Column:
+def _bands(values: list[str], matching: LineMatching) -> Column:
+    """The bucket keys, as an aggregate over blocks of ``values``. A wrapping product by an odd number permutes them."""
+    factors = (random.Random(component).getrandbits(31) | 1 for component in range(matching.bands * matching.rows))
+    permuted = (", ".join(f"{value} * {factor}" for value in values) for factor in factors)
+    minima = (F.expr(f"min(least({products}))") for products in permuted)
+    return F.array(*(F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(batched(minima, matching.rows))))
+
+
+def _padded(line: Column, width: Column) -> Column:
     """The line in a fixed-width encoding, where cutting out a shingle does not mean counting from the start."""
-    padding = F.lit("\n" * (matching.shingle_characters - 1))
+    padding = F.repeat(F.lit("\n"), width - 1)
     return F.encode(F.concat(padding, line, padding), "UTF-16LE")
 
 
-def _starts(padded: Column, matching: LineMatching) -> Column:
-    last = F.length(padded) - _CHARACTER_BYTES * matching.shingle_characters + 1
-    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+def _last_start(padded: Column, width: Column) -> Column:
+    return F.length(padded) - _CHARACTER_BYTES * width + 1
+
 
+def _shingle(padded: Column, start: Column, width: Column) -> Column:
+    return F.xxhash64(F.substring(padded, start, _CHARACTER_BYTES * width))
 
-def _shingle(padded: Column, start: Column, matching: LineMatching) -> Column:
-    return F.xxhash64(F.substring(padded, start, _CHARACTER_BYTES * matching.shingle_characters))
 
+def _shingles(line: Column, characters: int) -> Column:
+    width = F.lit(characters)
 
-def _shingles(line: Column, matching: LineMatching) -> Column:
     def shingles(padded: Column) -> Column:
-        return F.transform(_starts(padded, matching), lambda start: _shingle(padded, start, matching))
+        starts = F.sequence(F.lit(1), _last_start(padded, width), F.lit(_CHARACTER_BYTES))
+        return F.transform(starts, lambda start: _shingle(padded, start, width))
 
-    return let(_padded(line, matching), shingles)
+    return let(_padded(line, width), shingles)

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import session_settings
+from tallyhouse.session import session_settings, shuffle_partitions
 from tallyhouse.sources.workspace import temporary_folder, work_folder
 
 BROADCAST_VALUES_SETTING = "spark.tallyhouse.llm.broadcastValues"
 DEFAULT_BROADCAST_VALUES = 2_000_000
 
+_KEY_ROWS_PER_FILE = 2**18
 # Once a table is written, the shuffles that led to it are never read again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -54,12 +55,22 @@ class Stored:
 class Scratch:
     """Writes the intermediate tables of one job. They cut the lineage and outlive any executor."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, files: int | None = None) -> None:
         self._folder = folder
+        self._files = files
         self._numbers = count()
 
+    def for_keys(self, row_count: int) -> "Scratch":
+        """A part of this space for narrow tables of at most ``row_count`` rows, which get only the files they need.
+
+        With a file per shuffle partition, making and opening the files of a small table costs more than its rows.
+        """
+        return Scratch(f"{self._folder}/{next(self._numbers)}", row_count // _KEY_ROWS_PER_FILE + 1)
+
     def save(self, rows: DataFrame, compression: str = "snappy", **measures: Column) -> Stored:
         spark, path = rows.sparkSession, f"{self._folder}/{next(self._numbers)}"
+        if self._files and self._files < shuffle_partitions(spark):
+            rows = rows.repartition(self._files)
         measures = {"count": F.count(F.lit(1)), **measures}
         observation = Observation()
         observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines
+from tallyhouse.llm.queries import texts_without_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, brute_force_components, counted, documents, edited, prose
 from tests.support import work_done
 
@@ -79,5 +80,16 @@ def test_both_shingle_widths_are_signed_in_one_scan(spark, tmp_path):
     assert counted(result, "doc_id", "text") == Counter(rows)
 
 
+def test_the_named_query_signs_in_one_scan_without_python_workers(spark, tmp_path, monkeypatch):
+    rows = [(0, "a short line"), (1, prose("long", 40)), *((number, "") for number in range(2, 5000))]
+    docs = documents(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *_: pytest.fail("needs Python on the executors"))
+    with work_done(spark) as work:
+        result = texts_without_repeated_lines(spark, str(tmp_path))
+    assert len(rows) <= work.read < 2 * len(rows)
+    assert counted(result, "doc_id", "text") == Counter(rows)
+
+
 def test_empty_table(no_documents, matching):
     assert dedup_lines(no_documents, matching).isEmpty()

@@ -1,12 +1,14 @@
 import random
+from itertools import batched
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import document_key
-from tallyhouse.llm.line_dedup import LineMatching, _lines, _signed
+from tallyhouse.llm.line_dedup import LineMatching, _lines, _shingles, _signed, _value
 from tallyhouse.llm.line_sketches import band_keys, overlaps, signatures
 from tests.llm.corpus import documents, prose
 
@@ -61,3 +63,19 @@ def test_bands_made_in_the_jvm_find_pairs_at_the_threshold(spark, length):
     assert np.mean((ours == theirs).any(axis=1)) >= 0.995
     # Independent bands agree in a binomial number of places; correlated ones spread wider.
     assert np.var((ours == theirs).sum(axis=1)) == pytest.approx(16 * 0.8**5 * (1 - 0.8**5), rel=0.15)
+
+
+def test_blocks_give_the_minima_over_all_shingles_at_any_length(spark):
+    lines = [f"{prose(length, 100)[:length]}." for length in range(130)]
+    docs = documents(spark, enumerate(lines))
+    signed = _signed(_lines(docs.select(document_key().alias("document"), "text")), LineMatching())
+
+    def minimum(component):
+        factor = random.Random(component).getrandbits(31) | 1
+        return F.min(_value(F.col("shingle").bitwiseAND(2**31 - 1) * factor))
+
+    bands = (F.xxhash64(F.lit(band), *map(minimum, rows)) for band, rows in enumerate(batched(range(80), 5)))
+    one_by_one = docs.withColumn("shingle", F.explode(_shingles(F.col("text"), 8))).groupBy("doc_id")
+    assert dict(signed.select("place.document.doc_id", "bands").collect()) == dict(
+        one_by_one.agg(F.array(*bands)).collect()
+    )

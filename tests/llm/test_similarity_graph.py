@@ -8,6 +8,7 @@ from tallyhouse.llm import similarity_graph
 from tallyhouse.llm.line_dedup import LineMatching, dedup_lines
 from tallyhouse.llm.scratch import scratch_space
 from tallyhouse.llm.similarity_graph import Similarity, similar_components
+from tallyhouse.session import session_settings
 from tests.llm.corpus import brute_force_components, counted, documents, prose
 from tests.support import work_done
 
@@ -39,3 +40,12 @@ def test_lines_that_share_buckets_by_chance_do_not_have_their_shingles_stored_or
         result = dedup_lines(documents(spark, enumerate(texts)), LineMatching(rows=1))
         assert counted(result, "text") == Counter((text,) for text in texts)
     assert max(work.wrote, work.shuffled) < shingles / 4
+
+
+def test_a_small_graph_is_not_written_as_a_file_per_shuffle_partition(spark):
+    nodes = spark.range(200).selectExpr("id AS node", "array(id div 2) AS content", "array(id div 2) AS bands")
+    fixed_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, fixed_partitions), scratch_space(spark, "test") as scratch:
+        roots = similar_components(nodes, lambda _: nodes.drop("bands"), Similarity(0.8, lambda own: own), scratch)
+        assert dict(roots.rows.collect()) == {node: node - node % 2 for node in range(200)}
+        assert len(roots.rows.inputFiles()) == 1
