@@ -22,6 +22,7 @@ _SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 16
 _MAX_KEY_RANGES = 32
 _BLOOM_KEYS_PER_WORD = 8
+_BLOOM_WORDS_PER_ROW = 32
 _MIN_BLOOM_WORDS = 2**14
 _MAX_BLOOM_WORDS = 2**20
 
@@ -167,13 +168,20 @@ class _Keys:
 
 
 def _bloom_filtered(rows: DataFrame, keys: _Keys) -> DataFrame:
-    """The rows whose key may be among ``keys``. A key sets three bits; the filter has a byte per key, up to a bound."""
+    """The rows whose key may be among ``keys``. A key sets three bits; the filter has a byte per key, up to a bound.
+
+    Its words travel as arrays: with a row for each, the row and its key would take more room than the word.
+    """
     key_hash = F.xxhash64(F.col(keys.key).cast(rows.schema[keys.key].dataType))
     length = min(max(keys.count // _BLOOM_KEYS_PER_WORD, _MIN_BLOOM_WORDS), _MAX_BLOOM_WORDS)
-    word = F.pmod(key_hash, length).alias("_word")
+    word = F.pmod(key_hash, length).cast("int").alias("_word")
     places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = keys.rows.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    met = rows.select("*", word).join(F.broadcast(words), "_word")
-    return met.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+    row = F.call_function("div", F.col("_word"), F.lit(_BLOOM_WORDS_PER_ROW)).alias("_row")
+    slot = F.col("_word") % _BLOOM_WORDS_PER_ROW
+    slots = (F.bit_or(F.when(slot == number, F.col("_bits")).otherwise(0)) for number in range(_BLOOM_WORDS_PER_ROW))
+    packed = words.groupBy(row).agg(F.array(*slots).alias("_words"))
+    met = rows.select("*", word).select("*", row).join(F.broadcast(packed), "_row")
+    return met.where(F.col("_words")[slot].bitwiseAND(bits) == bits).select(*rows.columns)

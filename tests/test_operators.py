@@ -184,6 +184,14 @@ def test_a_large_batch_is_fetched_without_gathering_its_keys(spark, keys):
     assert work.sent < 3 * keys
 
 
+def test_the_filter_of_a_large_batch_travels_in_about_a_byte_per_key(spark):
+    keys = 3_000_000
+    with work_done(spark) as work:
+        fetched = joins.fetch_keys(spark.range(0, 2 * keys, 1, 4), spark.range(0, 2 * keys, 2, 4), "id")
+        assert tuple(fetched.agg(F.count("*"), F.max(F.col("id") % 2)).first()) == (keys, 0)
+    assert work.sent < 1.4 * keys
+
+
 def test_keys_beyond_the_stored_ones_do_not_count_against_a_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 1000)
     fetched = joins.fetch_keys(spark.range(100), spark.range(98, 10_000), "id")
