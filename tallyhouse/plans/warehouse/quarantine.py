@@ -64,7 +64,9 @@ def due_for_retry(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
 def with_releases(skipped: DataFrame, retried: DataFrame, run_at: datetime) -> DataFrame:
     """A run's entries: the postings that it skipped, and a release for each retried one that is not among them."""
     release = {"skip_reason": F.lit(None), "tried_at": timestamp(run_at)}
-    return skipped.select(*retried.columns).unionByName(unmatched(retried, skipped, POSTING_ID).withColumns(release))
+    # The skipped postings grow with the batch and mostly outnumber the retried ones, so a broadcast would save little.
+    released = unmatched(retried, skipped.hint("merge"), POSTING_ID)
+    return skipped.select(*retried.columns).unionByName(released.withColumns(release))
 
 
 def require_accounted_for(warehouse: Warehouse, tried: DataFrame, quarantined: DataFrame) -> None:

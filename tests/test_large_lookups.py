@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import timestamp
 from tallyhouse.plans.history import corrections
 from tallyhouse.plans.ledger import ACCOUNT, POSTING_ID
-from tallyhouse.plans.warehouse import dimensions, facts, star
+from tallyhouse.plans.warehouse import dimensions, facts, quarantine, star
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, POSTINGS
@@ -66,3 +67,14 @@ def test_a_reconciliation_does_not_gather_the_accounts(spark, warehouse, posting
     with work_done(spark) as work:
         assert listed(star.reconcile_with_source(warehouse, postings), POSTING_ID, "kind") == [(2, "missing")]
     assert work.sent < FEW_BYTES
+
+
+def test_releases_are_found_without_gathering_the_skipped_postings(spark):
+    def held(ids):
+        reason = F.lit("unknown_account").alias("skip_reason")
+        return ids.select(F.xxhash64("id").alias(POSTING_ID), "id", reason, timestamp(FIRST).alias("tried_at"))
+
+    with work_done(spark) as work:
+        entries = quarantine.with_releases(held(spark.range(ACCOUNTS)), held(spark.range(-1, 2)), SECOND)
+        assert listed(entries.where(F.isnull("skip_reason")), "id", "tried_at") == [(-1, SECOND)]
+    assert work.sent < ACCOUNTS
