@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import date_of, month_of, timestamp
 from tallyhouse.operators.changes import row_changes
-from tallyhouse.operators.joins import Salting, fetch_keys, lookup, unmatched
+from tallyhouse.operators.joins import Salting, fetch_keys, lookup, sized, unmatched
 from tallyhouse.plans.ledger import ACCOUNT, DAILY_FACT, POSTING_ID, daily_facts
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, row_type
@@ -84,7 +84,8 @@ def _release_postings(memory: MergeMemory, accounts: DataFrame, merge: int) -> D
     """Learn the new account numbers, and return the ids of the postings that were waiting for them."""
     known, waiting = memory.accounts, memory.waiting
     with cached(accounts.select(ACCOUNT).dropna().distinct()) as numbers:
-        known.append(unmatched(numbers, known.fetch(numbers, ACCOUNT), ACCOUNT).withColumn("merge", F.lit(merge)))
+        seen_before = sized(known.fetch(numbers, ACCOUNT), known.row_count)
+        known.append(unmatched(numbers, seen_before, ACCOUNT).withColumn("merge", F.lit(merge)))
     for table in (known, waiting):
         table.compact()
     opened = known.read().where(F.col("merge") == merge)

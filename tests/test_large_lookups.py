@@ -78,3 +78,13 @@ def test_releases_are_found_without_gathering_the_skipped_postings(spark):
         entries = quarantine.with_releases(held(spark.range(ACCOUNTS)), held(spark.range(-1, 2)), SECOND)
         assert listed(entries.where(F.isnull("skip_reason")), "id", "tried_at") == [(-1, SECOND)]
     assert work.sent < ACCOUNTS
+
+
+def test_a_merge_does_not_gather_the_accounts_that_arrive_again(spark, tmp_path, accounts):
+    memory = corrections.MergeMemory(corrections.corrected_fact_table(spark, str(tmp_path)))
+    numbers = accounts.select(F.md5(ACCOUNT).substr(1, 20).alias(ACCOUNT))
+    memory.accounts.append(numbers.withColumn("merge", F.lit(1)))
+    with work_done(spark) as work:
+        assert corrections._release_postings(memory, numbers, 2).isEmpty()
+    assert memory.accounts.row_count == ACCOUNTS
+    assert work.sent < FEW_BYTES
