@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
 from tallyhouse.operators.changes import DELETE, INSERT, UPDATE
+from tallyhouse.operators.joins import sized
 from tallyhouse.reports import RowCounts
 from tallyhouse.session import cached
 from tallyhouse.sources.partitioning import Partition
@@ -41,6 +42,7 @@ class Merge:
         """
         if self.counts != RowCounts():
             displaced = self.changes.where(F.col("action") != INSERT).select(*self.key)
+            displaced = sized(displaced, self.counts.updated + self.counts.deleted)
             survivors = self.table.read_partitions(self.stale).join(displaced, list(self.key), "left_anti")
             rows = survivors.unionByName(new_rows.select(*survivors.columns))
             notes = {**(notes or {}), _ROWS_UPDATED: rows_ever_updated(self.table) + self.counts.updated}

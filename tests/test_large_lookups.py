@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
+from tallyhouse.operators.changes import row_changes
 from tallyhouse.plans.history import corrections
 from tallyhouse.plans.ledger import ACCOUNT, POSTING_ID
 from tallyhouse.plans.warehouse import dimensions, facts, quarantine, star
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources.inputs import ANALYTIC_ACCOUNTS, POSTINGS
+from tallyhouse.sources.merge import apply_changes
+from tallyhouse.sources.table import create_table
 from tests.support import account, at, frame, listed, many, posting, work_done
 
 FIRST, SECOND = at("2024-02-01"), at("2024-03-01")
@@ -88,3 +91,13 @@ def test_a_merge_does_not_gather_the_accounts_that_arrive_again(spark, tmp_path,
         assert corrections._release_postings(memory, numbers, 2).isEmpty()
     assert memory.accounts.row_count == ACCOUNTS
     assert work.sent < FEW_BYTES
+
+
+def test_many_totals_are_updated_without_gathering_their_keys(spark, tmp_path, accounts):
+    zeros = accounts.select(F.md5(ACCOUNT).substr(1, 20).alias(ACCOUNT), F.lit(0).alias("total"))
+    totals = create_table(zeros, str(tmp_path))
+    changes = row_changes(totals.read(), zeros.withColumn("total", F.lit(1)), [ACCOUNT], deletes=True)
+    with work_done(spark) as work:
+        assert apply_changes(totals, changes, [ACCOUNT]) == RowCounts(updated=ACCOUNTS)
+    assert listed(totals.read().groupBy("total").count()) == [(1, ACCOUNTS)]
+    assert work.sent < FEW_BYTES
