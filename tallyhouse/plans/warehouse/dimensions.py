fact_skipped_postings: read each load's batch once

Symptom: The three fact loads read postings again for every key search, sample and validation, and two of them built the same dimensions.
Evidence: On 1.84 million postings the query read 142.4 million rows, in 170 file scans and 419 stages.
Fix: Later runs keep their increment while they load it, a first run ranks versions in one pass, validation uses the rows just tried, types are counted in one pass, and the two repeated loads share their dimensions.
Effect: at 1 GB of input CPU 2820 -> 2411 s, shuffle 10.55 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 45.31 -> 32.55 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11612 -> 8819 s, shuffle 65.65 -> 59.12 GB, spill 2.34 -> 3.02 GB, read 290.05 -> 197.36 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3464 -> 2433 s, shuffle 10.55 -> 9.50 GB, spill 0.00 -> 0.00 GB, read 46.12 -> 32.14 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,5 +1,7 @@
 """Staging to dimensions: one member per natural key, under a surrogate key that never changes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 
@@ -46,8 +48,16 @@ def merge_members(
     without a natural key are counted as skipped.
     """
     table = warehouse.dimension(dimension)
+    with _members(dimension, arrivals) as (members, keyless):
+        counts = _store_members(table, dimension, members, run_at, overwrite)
+    return reported(table.path, replace(counts, skipped=keyless))
+
+
+def _store_members(
+    table: Table, dimension: Dimension, members: DataFrame, run_at: datetime, overwrite: bool
+) -> RowCounts:
     key, surrogate_key = dimension.natural_key, dimension.surrogate_key
-    stored, members = table.read_for_lookup(), _members(dimension, arrivals)
+    stored = table.read_for_lookup()
     if overwrite and dimension.attributes:
         changes = row_changes(stored, members, [key]).where(new_is_not_older())
     else:
@@ -59,16 +69,23 @@ def merge_members(
     with merging(table, changes, [key]) as merge:
         keyed = with_next_keys(inserts, key, surrogate_key, taken, merge.counts.inserted)
         notes = {**table.run_note(run_at), _LAST_KEY: taken + merge.counts.inserted}
-        counts = merge.publish(keyed.unionByName(updates).withColumn("changed_at", timestamp(run_at)), notes)
-    return reported(table.path, replace(counts, skipped=arrivals.where(F.col(key).isNull()).count()))
+        return merge.publish(keyed.unionByName(updates).withColumn("changed_at", timestamp(run_at)), notes)
 
 
-def _members(dimension: Dimension, arrivals: DataFrame) -> DataFrame:
+@contextmanager
+def _members(dimension: Dimension, arrivals: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The arriving members, and the number of rows without a natural key.
+
+    Members without attributes are only mentioned in a far larger table, so one count per key gives both.
+    """
+    key = dimension.natural_key
+    columns = [key, *dimension.attributes, *(F.lit(text).alias(name) for name, text in dimension.labels.items())]
     if dimension.attributes:
-        members = dimension.source.latest(arrivals).select(dimension.natural_key, *dimension.attributes)
-    else:
-        members = arrivals.select(dimension.natural_key).dropna().distinct()
-    return members.select("*", *(F.lit(text).alias(name) for name, text in dimension.labels.items()))
+        yield dimension.source.latest(arrivals).select(*columns), arrivals.where(F.col(key).isNull()).count()
+        return
+    with cached(arrivals.groupBy(key).count()) as mentions:
+        keyless = sum(row["count"] for row in mentions.where(F.col(key).isNull()).collect())
+        yield mentions.dropna(subset=key).select(*columns), keyless
 
 
 def account_key_map(warehouse: Warehouse) -> Table:

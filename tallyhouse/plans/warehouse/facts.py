@@ -4,13 +4,14 @@ The loads differ in which postings they consider. All take a posting's latest vi
 change a loaded fact, and put what they cannot load in quarantine.
 """
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.functions.times import date_of, timestamp
+from tallyhouse.functions.times import EPOCH, date_of, timestamp
 from tallyhouse.operators.filters import changed_since, since, within_trailing_years
 from tallyhouse.operators.joins import Salting, fetch_keys, lookup, unmatched
 from tallyhouse.plans.ledger import POSTING_ID
@@ -53,6 +54,9 @@ def resolve_keys(warehouse: Warehouse, postings: DataFrame, like: DataFrame) ->
     """Add both surrogate keys, and a ``skip_reason`` that is null if the posting can be loaded.
 
     ``like``, the versions that the postings were chosen from, is sampled for hot keys.
+
+    Loads that use the same dimensions should take turns. Planning a lookup makes Spark discard a cache over that
+    dimension which another thread is still filling, and its rows are then computed twice.
     """
     resolved = postings
     for dimension in (ACCOUNT_DIMENSION, TYPE_DIMENSION):
@@ -73,16 +77,29 @@ def loadable(resolved: DataFrame) -> DataFrame:
     return accepted.withColumn("transaction_date", date_of("transaction_date"))
 
 
-def latest_changed_since(postings: Versions, watermark: datetime, run_at: datetime) -> DataFrame:
+def changed_versions(postings: Versions, watermark: datetime, run_at: datetime) -> AbstractContextManager[DataFrame]:
+    """The batch of a load: the visible versions created or updated since the watermark, without descriptions."""
+    return _batch(versions.changes(postings, watermark, run_at).drop("description"), is_first=watermark <= EPOCH)
+
+
+def latest_changed_since(
+    postings: Versions, watermark: datetime, run_at: datetime, batch: DataFrame | None = None
+) -> DataFrame:
     """The postings whose latest visible version was created or updated since the watermark.
 
     A version that passes only by its creation time can be outranked by one that does not pass at all, so
-    the other versions of such postings are looked up. Being new, their ids lie in a narrow range.
+    the other versions of such postings are looked up. Being new, their ids lie in a narrow range. A first load has
+    no history to leave out, so it ranks all versions in one pass instead.
+
+    A caller that holds the :func:`changed_versions` passes them as ``batch``, and gets their columns back.
     """
     changed = changed_since(watermark)
-    candidates = versions.changes(postings, watermark, run_at)
+    candidates = versions.changes(postings, watermark, run_at) if batch is None else batch
+    visible = versions.visible(postings, run_at).select(*candidates.columns)
+    if watermark <= EPOCH:
+        return POSTINGS.latest(visible).where(changed)
     only_created = candidates.where(~holds(since("updated_at", watermark)))
-    rivals = fetch_keys(versions.visible(postings, run_at).where(~holds(changed)), only_created, POSTING_ID)
+    rivals = fetch_keys(visible.where(~holds(changed)), only_created, POSTING_ID)
     return POSTINGS.latest(candidates.unionByName(rivals)).where(changed)
 
 
@@ -92,12 +109,19 @@ def latest_in_window(postings: DataFrame, today: date, years: int = INITIAL_YEAR
 
 
 def load_initial_facts(
-    warehouse: Warehouse, postings: DataFrame, accounts: DataFrame, today: date, years: int = INITIAL_YEARS
+    warehouse: Warehouse,
+    postings: DataFrame,
+    accounts: DataFrame,
+    today: date,
+    years: int = INITIAL_YEARS,
+    *,
+    validate: bool = False,
 ) -> RowCounts:
     """Fill both dimensions and replace the fact with the postings of the trailing ``years``.
 
     A first load takes all that the source holds, whenever it arrived. It sets the watermark, so that the next
-    :func:`load_changed_facts` does not bring back the years left out.
+    :func:`load_changed_facts` does not bring back the years left out. With ``validate``, it first makes sure that
+    each tried posting is stored in the fact or in the quarantine, and not in both.
     """
     run_at = datetime.combine(today, time.min)
     fill_fact_dimensions(warehouse, postings, accounts, run_at)
@@ -105,24 +129,28 @@ def load_initial_facts(
     with cached(resolve_keys(warehouse, candidates, postings)) as resolved:
         inserted = warehouse.fact_transactions.replace(_fact_rows(resolved, run_at))
         skipped = warehouse.skipped_postings.replace(_skipped_rows(resolved, run_at), {_COMPLETE_UNTIL: None})
+        if validate:
+            quarantine.require_accounted_for(warehouse, resolved, quarantine.skipped_in(warehouse, run_at))
     warehouse.watermarks(CORE).advance([FACT_WATERMARK], run_at)
     return reported(warehouse.fact_transactions.path, RowCounts(inserted=inserted, skipped=skipped))
 
 
 def load_changed_facts(
-    warehouse: Warehouse, postings: Versions, run_at: datetime, *, only_new: bool = True
+    warehouse: Warehouse, postings: Versions, run_at: datetime, *, only_new: bool = True, validate: bool = False
 ) -> RowCounts:
     """Append the postings changed since the fact's watermark, then advance it.
 
     A skipped posting gets another chance only if it changes again. With ``only_new`` off, a corrected
-    posting is appended beside its loaded version.
+    posting is appended beside its loaded version. With ``validate``, the watermark moves only if each tried posting
+    is stored exactly once, in the fact or in this run's quarantine.
     """
     fact, entries = warehouse.fact_transactions, warehouse.skipped_postings
     watermarks = warehouse.watermarks(CORE)
     watermark = watermarks.get(FACT_WATERMARK)
     inserted = skipped = 0
     with (
-        cached(latest_changed_since(postings, watermark, run_at).drop("description")) as tried,
+        changed_versions(postings, watermark, run_at) as batch,
+        cached(latest_changed_since(postings, watermark, run_at, batch)) as tried,
         cached(resolve_keys(warehouse, _not_loaded(warehouse, tried, tried) if only_new else tried, tried)) as resolved,
     ):
         if fact.awaits(run_at):
@@ -133,6 +161,8 @@ def load_changed_facts(
             notes = {**entries.run_note(run_at), _COMPLETE_UNTIL: None}
             entries.append(quarantine.with_releases(rejected, retried, run_at), notes)
             skipped = rejected.count()
+        if validate:
+            quarantine.require_accounted_for(warehouse, tried, quarantine.skipped_in(warehouse, run_at))
     watermarks.advance([FACT_WATERMARK], run_at)
     return reported(fact.path, RowCounts(inserted=inserted, skipped=skipped))
 
@@ -151,9 +181,11 @@ def load_missing_facts(warehouse: Warehouse, staged: Versions, run_at: datetime)
     if last_run and last_run >= run_at:
         return reported(fact.path, RowCounts(skipped=noted[_HELD]))
     columns = [name for name in POSTINGS.columns if name in entries.schema.names]
-    arrivals = versions.arrivals(staged, last_run, run_at).select(*columns)
     members = quarantine.members_note(warehouse)
-    with cached(quarantine.due_for_retry(warehouse, arrivals)) as retried:
+    with (
+        _batch(versions.arrivals(staged, last_run, run_at).select(*columns), is_first=not last_run) as arrivals,
+        cached(quarantine.due_for_retry(warehouse, arrivals)) as retried,
+    ):
         pending = arrivals.unionByName(retried.select(*columns))
         candidates = _not_loaded(warehouse, POSTINGS.latest(pending), pending)
         with cached(resolve_keys(warehouse, candidates, pending)) as resolved:
@@ -165,6 +197,11 @@ def load_missing_facts(warehouse: Warehouse, staged: Versions, run_at: datetime)
     return reported(fact.path, RowCounts(inserted=inserted, skipped=held))
 
 
+def _batch(rows: DataFrame, *, is_first: bool) -> AbstractContextManager[DataFrame]:
+    """Keep an increment, whose keys are measured and sampled several times. A first batch is the whole history."""
+    return nullcontext(rows) if is_first else cached(rows)
+
+
 def _not_loaded(warehouse: Warehouse, candidates: DataFrame, their_versions: DataFrame) -> DataFrame:
     return unmatched(candidates, warehouse.fact_transactions.fetch(their_versions, POSTING_ID), POSTING_ID)
 

@@ -82,6 +82,8 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    dimensions_of: "Warehouse | None" = None
+    """Another warehouse whose dimensions this one uses, so that they are loaded once for both facts."""
 
     @classmethod
     def with_buckets(cls, spark: SparkSession, root: str, buckets: int) -> "Warehouse":
@@ -128,7 +130,7 @@ class Warehouse:
 
     def dimension(self, dimension: Dimension) -> Table:
         """One row per member, with the runs that inserted it and last changed it."""
-        return self.table(CORE, dimension.name, dimension.schema)
+        return (self.dimensions_of or self).table(CORE, dimension.name, dimension.schema)
 
     @property
     def fact_transactions(self) -> Table:

@@ -1,9 +1,8 @@
 """Named warehouse queries. Each replays past runs into a fresh warehouse and returns what it then holds."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +36,8 @@ REPORT_BY = ("organization_id", "account_type", "transaction_type", "transaction
 _FACT_SOURCES = (POSTINGS.name, ANALYTIC_ACCOUNTS.name)
 _SKIPPED_VALUES = ("transaction_id", "analytic_account_number", "amount", "transaction_date", "transaction_type")
 
-type _Runs = Iterator[tuple[datetime, DataFrame, DataFrame]]
-"""After each run of a load: its start, the postings that it tried, and its stored quarantine."""
+type _Runs = Iterator[tuple[str, datetime, DataFrame]]
+"""After each validated run of a load: the load's name, the run's start, and its stored quarantine."""
 
 
 def _fresh_warehouse(spark: SparkSession) -> Warehouse:
@@ -211,32 +210,29 @@ def fact_skipped_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine that each of the three fact loads leaves after each run, with the reason for every posting."""
     postings, accounts = read_sources(spark, data_dir, POSTINGS, ANALYTIC_ACCOUNTS)
 
-    def new_ids(warehouse: Warehouse) -> _Runs:
+    def repeated(warehouse: Warehouse) -> _Runs:
+        watermarked = replace(_fresh_warehouse(spark), dimensions_of=warehouse)
         for run_at in RUN_TIMES:
             facts.load_fact_dimensions(warehouse, postings, accounts, run_at)
             facts.load_missing_facts(warehouse, postings, run_at)
-            yield run_at, versions.visible(postings, run_at), quarantine.held_after(warehouse, run_at)
-
-    def incremental(warehouse: Warehouse) -> _Runs:
-        for watermark, run_at in pairwise((EPOCH, *RUN_TIMES)):
-            facts.load_fact_dimensions(warehouse, postings, accounts, run_at)
-            facts.load_changed_facts(warehouse, postings, run_at)
-            tried = facts.latest_changed_since(postings, watermark, run_at)
-            yield run_at, tried, quarantine.skipped_in(warehouse, run_at)
+            held = quarantine.held_after(warehouse, run_at)
+            quarantine.require_accounted_for(warehouse, versions.visible(postings, run_at), held)
+            yield "new_ids", run_at, held
+            facts.load_changed_facts(watermarked, postings, run_at, validate=True)
+            yield "incremental", run_at, quarantine.skipped_in(watermarked, run_at)
 
     def initial(warehouse: Warehouse) -> _Runs:
-        facts.load_initial_facts(warehouse, postings, accounts, TODAY)
-        yield RUN_TIMES[-1], facts.latest_in_window(postings, TODAY), quarantine.skipped_in(warehouse, RUN_TIMES[-1])
-
-    def replay(load: Callable[[Warehouse], _Runs]) -> DataFrame:
-        warehouse, quarantines = _fresh_warehouse(spark), []
-        for run_at, tried, held in load(warehouse):
-            quarantine.require_accounted_for(warehouse, tried, held)
-            labels = F.lit(load.__name__).alias("load_name"), timestamp(run_at).alias("run_at")
+        facts.load_initial_facts(warehouse, postings, accounts, TODAY, validate=True)
+        yield "initial", RUN_TIMES[-1], quarantine.skipped_in(warehouse, RUN_TIMES[-1])
+
+    def replay(loads: Callable[[Warehouse], _Runs]) -> DataFrame:
+        quarantines = []
+        for load_name, run_at, held in loads(_fresh_warehouse(spark)):
+            labels = F.lit(load_name).alias("load_name"), timestamp(run_at).alias("run_at")
             quarantines.append(held.select(*labels, *_SKIPPED_VALUES, F.col("skip_reason").alias("reason")))
         return stacked(quarantines)
 
-    return stacked(concurrently(spark, replay, [new_ids, incremental, initial]))
+    return stacked(concurrently(spark, replay, [repeated, initial]))
 
 
 def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
