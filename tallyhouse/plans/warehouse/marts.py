@@ -10,11 +10,10 @@ from tallyhouse.functions.times import EPOCH, date_of, month_of, timestamp
 from tallyhouse.operators.changes import row_changes
 from tallyhouse.operators.filters import since
 from tallyhouse.plans.ledger import ORGANIZATION, POSTING_ID
-from tallyhouse.plans.warehouse.facts import latest_changed_since, loadable, resolve_keys
+from tallyhouse.plans.warehouse.facts import changed_versions, latest_changed_since, loadable, resolve_keys
 from tallyhouse.plans.warehouse.model import ACCOUNT_DIMENSION, MART, ORGANIZATION_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts, reported
 from tallyhouse.session import cached
-from tallyhouse.sources import versions
 from tallyhouse.sources.merge import apply_changes
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.versions import Versions
@@ -62,15 +61,15 @@ def update_transactions_history(
     mart = warehouse.transactions_history
     day = run_at.date()
     bound = datetime.combine(newest_load_date(mart), time.min)
-    changed = latest_changed_since(staged, bound, run_at)
-    resolved = resolve_keys(warehouse, changed, versions.changes(staged, bound, run_at))
-    dated = loadable(resolved).withColumns({"load_date": F.lit(day), "update_date": F.lit(day)})
-    if bound.date() < day or not replace_today:
-        counts = RowCounts(inserted=mart.append(dated))
-    else:
-        recorded_today = mart.read_between(day, day + date.resolution)
-        changes = row_changes(recorded_today, dated.select(*mart.schema.names), [POSTING_ID, "load_date"])
-        counts = apply_changes(mart, changes, [POSTING_ID, "load_date"])
+    with changed_versions(staged, bound, run_at) as batch:
+        resolved = resolve_keys(warehouse, latest_changed_since(staged, bound, run_at, batch), batch)
+        dated = loadable(resolved).withColumns({"load_date": F.lit(day), "update_date": F.lit(day)})
+        if bound.date() < day or not replace_today:
+            counts = RowCounts(inserted=mart.append(dated))
+        else:
+            recorded_today = mart.read_between(day, day + date.resolution)
+            changes = row_changes(recorded_today, dated.select(*mart.schema.names), [POSTING_ID, "load_date"])
+            counts = apply_changes(mart, changes, [POSTING_ID, "load_date"])
     warehouse.watermarks(MART).advance([HISTORY_WATERMARK], run_at)
     return reported(mart.path, counts)
 

@@ -8,7 +8,7 @@ from tallyhouse.business_calendar import RUN_TIMES
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.filters import changed_since
-from tallyhouse.plans.warehouse import dimensions, facts, queries
+from tallyhouse.plans.warehouse import dimensions, facts, marts, queries
 from tallyhouse.plans.warehouse.model import CORE, TYPE_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources import versions
@@ -100,3 +100,22 @@ def test_a_load_that_loses_a_posting_fails_its_validation_and_leaves_the_waterma
         else:
             facts.load_changed_facts(warehouse, postings, FIRST, validate=True)
     assert warehouse.watermarks(CORE).get(facts.FACT_WATERMARK) == EPOCH
+
+
+def test_a_later_history_load_reads_its_changes_once(spark, warehouse, sources):
+    postings = POSTINGS.read(spark, sources)
+    facts.load_fact_dimensions(warehouse, postings, ANALYTIC_ACCOUNTS.read(spark, sources), THIRD)
+    marts.update_transactions_history(warehouse, postings, FIRST)
+    with work_done(spark) as work:
+        assert marts.update_transactions_history(warehouse, postings, SECOND) == RowCounts(inserted=PER_RUN - 1)
+    # One pass for the changes, one for the versions that may outrank them, and the mart's last month.
+    assert work.read < 3 * ROWS
+
+
+def test_the_history_takes_copies_once_and_leaves_out_postings_without_a_key_or_a_change(spark, warehouse):
+    postings = frame(spark, POSTINGS, *ODD_ROWS)
+    facts.load_fact_dimensions(warehouse, postings, frame(spark, ANALYTIC_ACCOUNTS, account("A")), THIRD)
+    inserted = [marts.update_transactions_history(warehouse, postings, run_at).inserted for run_at in RUN_TIMES]
+    assert inserted == [2, 2, 0]
+    history = listed(warehouse.transactions_history.read(), "transaction_id", "amount")
+    assert history == [(1, 10), (1, 15), (5, 10), (6, 10)]
