@@ -1,6 +1,6 @@
 """One full cycle of the warehouse, meant to run four times a day."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -59,17 +59,23 @@ def _load_layers(
         for each in DIMENSIONS
         if each.source.name in table_names
     }
-    later_loads = {}
+    # The history waits for the fact, since both resolve their keys in the same dimensions; see resolve_keys.
+    posting_loads, balance_loads = {}, {}
     if POSTINGS.name in table_names:
-        later_loads[CORE, "fact_transactions"] = partial(load_missing_facts, warehouse, postings, run_at)
-        later_loads[MART, "transactions_history"] = partial(update_transactions_history, warehouse, postings, run_at)
+        posting_loads[CORE, "fact_transactions"] = partial(load_missing_facts, warehouse, postings, run_at)
+        posting_loads[MART, "transactions_history"] = partial(update_transactions_history, warehouse, postings, run_at)
     if ANALYTIC_ACCOUNTS.name in table_names and ORGANIZATIONS.name in table_names:
-        later_loads[MART, "organization_balances"] = partial(update_organization_balances, warehouse, run_at)
-    for loads in (dimension_loads, later_loads):
-        outcomes.update(zip(loads, concurrently(warehouse.spark, timed, loads.values())))
+        balance_loads[MART, "organization_balances"] = partial(update_organization_balances, warehouse, run_at)
+    outcomes.update(zip(dimension_loads, concurrently(warehouse.spark, timed, dimension_loads.values())))
+    for finished in concurrently(warehouse.spark, _in_turn, [posting_loads, balance_loads]):
+        outcomes.update(finished)
     return outcomes
 
 
+def _in_turn(loads: Mapping[TableName, Callable[[], RowCounts]]) -> dict[TableName, tuple[RowCounts, float]]:
+    return {name: timed(load) for name, load in loads.items()}
+
+
 def _tally(table: Table) -> tuple[int, int]:
     return table.row_count, rows_ever_updated(table)
 

@@ -8,7 +8,7 @@ from tallyhouse.business_calendar import RUN_TIMES
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.filters import changed_since
-from tallyhouse.plans.warehouse import dimensions, facts, marts, queries
+from tallyhouse.plans.warehouse import dimensions, facts, marts, queries, refresh
 from tallyhouse.plans.warehouse.model import CORE, TYPE_DIMENSION, Warehouse
 from tallyhouse.reports import RowCounts
 from tallyhouse.sources import versions
@@ -119,3 +119,17 @@ def test_the_history_takes_copies_once_and_leaves_out_postings_without_a_key_or_
     assert inserted == [2, 2, 0]
     history = listed(warehouse.transactions_history.read(), "transaction_id", "amount")
     assert history == [(1, 10), (1, 15), (5, 10), (6, 10)]
+
+
+def test_a_refresh_plans_the_history_only_after_the_fact_load_has_ended(warehouse, sources):
+    quarantined = []
+
+    def update_history(*arguments):
+        quarantined.append(warehouse.skipped_postings.row_count)
+        return marts.update_transactions_history(*arguments)
+
+    with patch.object(refresh, "update_transactions_history", update_history):
+        report = refresh.refresh_warehouse(warehouse, sources, FIRST, ["postings", "analytic_accounts"])
+    # The quarantine is the last table that the fact load publishes.
+    assert quarantined == [1]
+    assert report["mart", "transactions_history"] == RowCounts(inserted=PER_RUN - 1)
